@@ -1,0 +1,57 @@
+"""The scrape and load jobs as streams. They meet only in the log, so each runs on its own."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
+
+from airledger.functions.fields import DEFAULT_YEAR
+from airledger.operators.stations import DEFAULT_SITE, Site
+from airledger.plans.load import refresh_warehouse
+from airledger.plans.scrape import ingest_pages
+from airledger.sources.pages import stream_pages
+from airledger.sources.play_log import log_table
+from airledger.sources.stations import scan_stations
+from airledger.sources.table import MicroBatch
+from airledger.sources.warehouse import Warehouse
+from airledger.streaming.runner import start_stream
+
+
+def stream_ingest(
+    spark: SparkSession,
+    stations_path: str,
+    landing_path: str,
+    log_path: str,
+    progress_path: str,
+    *,
+    site: Site = DEFAULT_SITE,
+    files_per_batch: int | None = None,
+    every: str | None = None,
+) -> StreamingQuery:
+    """Append the tracks of newly landed pages to the log. Each batch rereads the station list."""
+    log = log_table(spark, log_path)
+
+    def apply(pages: DataFrame, source: MicroBatch) -> None:
+        if not log.summary().includes(source):
+            ingest_pages(scan_stations(spark, stations_path), pages, log, site, source)
+
+    landing = stream_pages(spark, landing_path, files_per_batch)
+    return start_stream(landing, apply, progress_path, every=every)
+
+
+def stream_refresh(
+    spark: SparkSession,
+    log_path: str,
+    warehouse_path: str,
+    progress_path: str,
+    *,
+    year: int = DEFAULT_YEAR,
+    every: str | None = None,
+) -> StreamingQuery:
+    """Fold new log records into the warehouse. Each batch is one run in the audit table."""
+    warehouse = Warehouse(spark, warehouse_path)
+
+    def apply(records: DataFrame, source: MicroBatch) -> None:
+        # The audit entry is a load's last step, so it tells whether all the others are done.
+        if not warehouse.audit.summary().includes(source):
+            refresh_warehouse(records, warehouse, year=year, source=source)
+
+    return start_stream(log_table(spark, log_path).read_stream(), apply, progress_path, every=every)
