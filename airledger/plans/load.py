@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from airledger import schemas
 from airledger.functions.fields import DEFAULT_YEAR
 from airledger.operators import dimensions, plays
-from airledger.operators.records import check_log, rejected_records, valid_records
+from airledger.operators.records import check_log, rejected_records, typed_records, valid_records
 from airledger.runtime import concurrently, distinct_dates, materialize, measured, small_frame
 from airledger.sources.play_log import scan_play_log
 from airledger.sources.staging import Staging
@@ -88,20 +88,24 @@ def insert_artists(records: DataFrame, artist: Table) -> int:
     return artist.append(dimensions.new_artists(records, artist.read(), last_id))
 
 
-def insert_songs(records: DataFrame, song: Table) -> int:
-    """Add unlinked songs for the unseen content ids and return how many there were."""
-    return song.append(dimensions.new_songs(records, song.read()))
+def insert_songs(checked: DataFrame, warehouse: Warehouse) -> int:
+    """Add unlinked songs for the unseen content ids and return how many there were.
+
+    Only the content id matters here, so only records with a bad one are quarantined.
+    """
+    warehouse.quarantine.replace(rejected_records(checked.where(F.col("song_id").isNull())))
+    return warehouse.song.append(dimensions.new_songs(typed_records(checked), warehouse.song.read()))
 
 
-def link_songs(records: DataFrame, song: Table, artist: DataFrame) -> tuple[DataFrame, int]:
-    """Fill in missing artist ids. Returns the songs, with ``linked``, and the number linked."""
+def link_songs(records: DataFrame, song: Table, artist: DataFrame) -> DataFrame:
+    """Fill in missing artist ids and return the songs, with the changed ones marked ``linked``."""
     linked = dimensions.backfill_artist_ids(song.read(), dimensions.first_credits(records, artist))
     linked, seen = measured(linked, n_linked=F.count_if("linked"))
     linked, n_linked = materialize(linked), seen.get["n_linked"]
     if n_linked:
         song.replace(linked)
     logger.info("linked %d songs in %s", n_linked, song.folder.path)
-    return linked, n_linked
+    return linked
 
 
 def unstored_plays(batch: Batch, play: Table) -> DataFrame:

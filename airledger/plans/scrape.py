@@ -10,7 +10,7 @@ from airledger import schemas
 from airledger.operators.stations import DEFAULT_SITE, Site, station_pages
 from airledger.operators.tracks import explode_tracks, stamp_context, track_lists
 from airledger.runtime import materialize
-from airledger.sources.pages import scan_pages
+from airledger.sources.pages import scan_page_files, scan_pages
 from airledger.sources.play_log import append_play_log, log_table
 from airledger.sources.stations import scan_stations
 from airledger.sources.table import MicroBatch, Table
@@ -60,3 +60,12 @@ def run_scrape(
     if report_path:
         Table(spark, report_path, schemas.PAGE_COUNTS).append(scrape.page_counts)
     return scrape
+
+
+def gather_page_files(
+    spark: SparkSession, files_path: str, pages_path: str, site: Site = DEFAULT_SITE
+) -> Table:
+    """Turn a folder of saved HTML files, one subfolder per station, into a table of pages."""
+    pages = Table(spark, pages_path, schemas.PAGE_FILES)
+    logger.info("gathered %d pages", pages.replace(scan_page_files(spark, files_path, site)))
+    return pages

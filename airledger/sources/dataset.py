@@ -27,6 +27,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+    return [read_table(spark, data_dir, name) for name in names]
+
+
 def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table of raw text so that parsing it uses every core, even if it is one small file."""
     rows = read_table(spark, data_dir, name)
