@@ -250,7 +250,7 @@ def parse_page(html: str) -> Element:
             path.end(tag.name)
         elif tag.name:
             path.start(tag)
-        elif markup != "</>":
+        elif markup[1] in "!?/" and markup != "</>":
             # A comment matches nothing, but it parts the texts on its two sides.
             path.elements[-1].children.append(Element(tag, []))
     return path.elements[0]

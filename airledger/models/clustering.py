@@ -84,7 +84,9 @@ def _cluster_sketches(profiles: DataFrame, k: int) -> DataFrame:
         .sortWithinPartitions("station")
         .select("station", array_to_vector(dense).alias("features"))
     )
-    fits = [partial(KMeans(k=k, seed=seed, predictionCol="cluster").fit, sketches) for seed in _SEEDS]
+    # The block solver fails when there are fewer distinct points than clusters.
+    runs = [KMeans(k=k, seed=seed, solver="row", predictionCol="cluster") for seed in _SEEDS]
+    fits = [partial(run.fit, sketches) for run in runs]
     best = min(concurrently(spark, *fits), key=lambda model: round(model.summary.trainingCost, 6))
     return scratch_table(best.transform(sketches).select("station", "cluster"))
 

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from airledger.analytics import catalog
 from airledger.operators.records import valid_records
 from airledger.queries.definitions import AIRINGS, CATALOG, TYPED_STAGED
-from airledger.queries.loading import checked_staging
+from airledger.queries.inputs import checked_staging
 from airledger.sources.dataset import read_table, read_tables
 
 _FOLDED = r"""trim(regexp_replace(

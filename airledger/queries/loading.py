@@ -9,24 +9,13 @@ from airledger.operators.joins import lookup
 from airledger.plans import load, log_upkeep
 from airledger.plans.end_to_end import named_plays, run_scrape_and_load
 from airledger.queries.definitions import DECODED, KEY, NEW_PLAY_ID, TEXTS, TYPED_LOG, TYPED_STAGED
+from airledger.queries.inputs import checked_staging, warehouse_copy
 from airledger.runtime import scratch_dir
 from airledger.schemas import PLAY_KEY
-from airledger.sources.dataset import read_for_parsing, read_table, table_path
+from airledger.sources.dataset import read_table, table_path
 from airledger.sources.warehouse import Warehouse
 
 
-def warehouse_copy(spark: SparkSession, data_dir: str, *tables: str) -> Warehouse:
-    """A scratch warehouse that starts with these tables of the data set."""
-    sources = {name: "staged_plays" if name == "staging" else name for name in tables}
-    rows = {name: read_table(spark, data_dir, source) for name, source in sources.items()}
-    return Warehouse(spark, scratch_dir(spark, "warehouse")).copy_in(**rows)
-
-
-def checked_staging(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The data set's staged rows with their parsed values."""
-    return records.check_staged(read_for_parsing(spark, data_dir, "staged_plays"))
-
-
 def _typed_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.typed_records(checked_staging(spark, data_dir))
 
@@ -73,7 +62,7 @@ def refresh_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("id") > (table.summary().last_id or 0) for table in (warehouse.artist, warehouse.play)
     )
     old_songs = warehouse.song.read().select("contentid", F.lit(False).alias("is_new")).distinct()
-    load.run_load(spark, table_path(data_dir, "play_log"), warehouse.path)
+    load.run_load(spark, table_path(spark, data_dir, "play_log"), warehouse.path)
 
     artists = warehouse.artist.read()
     songs = lookup(warehouse.song.read(), old_songs, "contentid", "left").fillna({"is_new": True})
@@ -111,14 +100,14 @@ def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the load job twice and return the audit table, which shows that a rerun adds nothing."""
     warehouse = warehouse_copy(spark, data_dir, "artist", "song", "play", "staging")
     for _ in range(2):
-        load.run_load(spark, table_path(data_dir, "play_log"), warehouse.path)
+        load.run_load(spark, table_path(spark, data_dir, "play_log"), warehouse.path)
     return warehouse.audit.read()
 
 
 def pages_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a log and a warehouse from the raw pages: who played which song by whom, and when."""
     folder = scratch_dir(spark, "end-to-end")
-    inputs = table_path(data_dir, "station_list"), table_path(data_dir, "landed_pages")
+    inputs = table_path(spark, data_dir, "station_list"), table_path(spark, data_dir, "landed_pages")
     warehouse = Warehouse(spark, f"{folder}/warehouse")
     run_scrape_and_load(spark, *inputs, f"{folder}/log", warehouse.path)
     return named_plays(warehouse).select(*PLAY_KEY, "title", "artist_name")
@@ -131,7 +120,7 @@ def load_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refill a copy of the staging table from the log and read it back."""
     warehouse = warehouse_copy(spark, data_dir, "staging")
     quarantine = warehouse.quarantine.folder.path
-    log_upkeep.load_staging(spark, table_path(data_dir, "play_log"), warehouse.staging, quarantine)
+    log_upkeep.load_staging(spark, table_path(spark, data_dir, "play_log"), warehouse.staging, quarantine)
     return warehouse.staging.read()
 
 

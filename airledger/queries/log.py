@@ -13,7 +13,7 @@ from airledger.sources.dataset import read_for_parsing, read_table, table_path
 
 
 def _log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return play_log.scan_play_log(spark, table_path(data_dir, "play_log"))
+    return play_log.scan_play_log(spark, table_path(spark, data_dir, "play_log"))
 
 
 IMPORT_PLAYS_JSON_SQL = f"WITH {DECODED} SELECT seq, corrupt, {TEXTS} FROM decoded"
@@ -30,7 +30,7 @@ LIST_PLAYS_SQL = f"WITH {DECODED} SELECT seq, playdate, playtime, tracktitle FRO
 def list_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the list job and read back its listing: number, date, time and title of each record."""
     listing = f"{scratch_dir(spark, 'list')}/listing"
-    return log_upkeep.run_list(spark, table_path(data_dir, "play_log"), listing).read()
+    return log_upkeep.run_list(spark, table_path(spark, data_dir, "play_log"), listing).read()
 
 
 PLAY_COUNT_SQL = "SELECT count(*) AS n_records FROM play_log"
@@ -63,7 +63,7 @@ UNION ALL SELECT seq, 'contentid', contentid FROM readable WHERE song_id IS NULL
 def validate_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fault that keeps a log record from being loaded, with the text at fault."""
     quarantine = f"{scratch_dir(spark, 'validate')}/quarantine"
-    return log_upkeep.run_validate(spark, table_path(data_dir, "play_log"), quarantine)
+    return log_upkeep.run_validate(spark, table_path(spark, data_dir, "play_log"), quarantine)
 
 
 COMPACT_PLAY_LOG_SQL = f"""
@@ -77,7 +77,7 @@ def compact_play_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the log by scan date without repeated records, and read it back."""
     folder = scratch_dir(spark, "compact")
     outputs = f"{folder}/records", f"{folder}/quarantine"
-    return log_upkeep.run_compact(spark, table_path(data_dir, "play_log"), *outputs).read()
+    return log_upkeep.run_compact(spark, table_path(spark, data_dir, "play_log"), *outputs).read()
 
 
 APPEND_PLAY_LOG_SQL = f"""
@@ -92,7 +92,7 @@ FROM staged
 def append_play_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append another scraper's records to a copy of the log and read the whole log back."""
     path = f"{scratch_dir(spark, 'append')}/log"
-    log = play_log.copy_play_log(spark, table_path(data_dir, "play_log"), path)
+    log = play_log.copy_play_log(spark, table_path(spark, data_dir, "play_log"), path)
     appended = (F.col("seq") > (log.summary().last_id or 0)).alias("appended")
     play_log.append_play_log(read_table(spark, data_dir, "staged_plays"), ["seq"], log)
     return records.import_plays_json(log.read()).select("seq", appended, *RECORD_FIELDS)

@@ -85,8 +85,8 @@ def page_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the scrape job on a copy of the log and read back the records that it appended."""
     folder = scratch_dir(spark, "scrape")
-    log = copy_play_log(spark, table_path(data_dir, "play_log"), f"{folder}/log")
+    log = copy_play_log(spark, table_path(spark, data_dir, "play_log"), f"{folder}/log")
     last_seq = log.summary().last_id or 0
-    inputs = table_path(data_dir, "station_list"), table_path(data_dir, "landed_pages")
+    inputs = table_path(spark, data_dir, "station_list"), table_path(spark, data_dir, "landed_pages")
     run_scrape(spark, *inputs, log.folder.path, report_path=f"{folder}/page_counts")
     return import_plays_json(log.read().where(F.col("seq") > last_seq)).select("seq", *RECORD_FIELDS)

@@ -13,7 +13,8 @@ from airledger.operators.joins import lookup
 from airledger.operators.records import import_plays_json
 from airledger.plans.end_to_end import named_plays
 from airledger.queries.definitions import CATALOG, KEY, TYPED_LOG
-from airledger.queries.loading import LOADED, warehouse_copy
+from airledger.queries.inputs import warehouse_copy
+from airledger.queries.loading import LOADED
 from airledger.runtime import scratch_dir
 from airledger.schemas import PLAY_KEY, RECORD_FIELDS
 from airledger.sources.dataset import read_table, read_tables, table_path
@@ -30,7 +31,7 @@ def _replay_pages(
     """Land the pages bit by bit and stream them into the log at ``<folder>/log``."""
     landing = Table(spark, f"{folder}/landing", schemas.LANDED_PAGES)
     paths = landing.folder.path, f"{folder}/log", f"{folder}/scrape_progress"
-    scrape = partial(jobs.stream_ingest, spark, table_path(data_dir, "station_list"), *paths)
+    scrape = partial(jobs.stream_ingest, spark, table_path(spark, data_dir, "station_list"), *paths)
     replay(read_table(spark, data_dir, "landed_pages"), "page_id", landing, scrape, *followers)
 
 

@@ -1,9 +1,15 @@
-"""A data set: one folder that holds each input table as ``<name>.parquet``."""
+"""A data set: one folder that holds input tables by name.
+
+A table is either plain Parquet at ``<name>.parquet`` or one that this library keeps at ``<name>``, so
+a warehouse is a data set too.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from airledger import schemas
 from airledger.runtime import spread
+from airledger.sources.folder import Folder
+from airledger.sources.table import Table
 
 SCHEMAS = {
     "station_list": schemas.STATION_LIST,
@@ -18,13 +24,16 @@ SCHEMAS = {
 }
 
 
-def table_path(data_dir: str, name: str) -> str:
-    return f"{str(data_dir).rstrip('/')}/{name}.parquet"
+def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    for candidate in (f"{name}.parquet", name):
+        if (place := Folder(spark, data_dir) / candidate).exists():
+            return place.path
+    raise FileNotFoundError(f"{data_dir} has no table {name}")
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    return Table(spark, table_path(spark, data_dir, name), SCHEMAS[name]).read()
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
