@@ -4,10 +4,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airledger.analytics.airings import airing_counts, song_catalog
+from airledger.functions.hashing import wide_hash
 from airledger.functions.text import base_title, folded_name
 from airledger.operators.dimensions import unlinked_songs
 from airledger.operators.graph import connected_groups, links_by_shared_key
-from airledger.runtime import materialize
+from airledger.runtime import fan_out, materialize
 
 # Names shorter than this are too easily one letter away from another artist's.
 MIN_LENGTH_FOR_TYPOS = 8
@@ -138,13 +139,12 @@ def _typo_patterns(spellings: DataFrame) -> DataFrame:
     """Keys that two spellings share exactly when they are one edit apart.
 
     A pattern is the spelling with a wildcard in place of one character or between two. It is
-    reduced to a digest, so that a long name does not shuffle the square of its length.
+    reduced to 128 bits of hash, so that a long name does not shuffle the square of its length.
     """
     at, name = F.col("at"), F.col("spelling")
 
     def pattern(resume: int) -> Column:
-        rest = F.concat(F.left(name, at), F.substr(name, at + resume))
-        return F.unhex(F.md5(F.concat_ws(":", at, rest)))
+        return wide_hash(F.left(name, at), F.substr(name, at + resume))
 
-    places = spellings.withColumn("at", F.explode(F.sequence(F.lit(0), F.length(name))))
+    places = fan_out(spellings, "node").withColumn("at", F.explode(F.sequence(F.lit(0), F.length(name))))
     return places.select("node", F.explode(F.array(pattern(1), pattern(2))).alias("key"))

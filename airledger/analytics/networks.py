@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airledger.analytics.airings import airings
+from airledger.functions.hashing import fingerprint
 from airledger.operators.graph import hops_to_lowest
 from airledger.operators.joins import lookup
-from airledger.operators.overlap import fingerprint, overlapping_pairs
+from airledger.operators.overlap import overlapping_pairs
 from airledger.runtime import materialize
 
 # A simulcast shares this many airings, and this part of the airings of the smaller station.

@@ -1,6 +1,6 @@
 """The health of the scrapers, as the landed pages and the stored plays show it."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airledger.analytics.airings import sightings
@@ -91,30 +91,29 @@ def station_coverage(stations: DataFrame, pages: DataFrame, site: Site = DEFAULT
 
 
 def scan_overlap(play: DataFrame) -> DataFrame:
-    """How many of each scan's tracks the station's scan before it had shown already."""
-    scan_times = play.select(*SCAN_KEY).distinct()
-    scans = materialize(
-        with_previous(scan_times, ["station"], "scantime", F.to_date("scantime")).select(
-            *SCAN_KEY, F.col("previous.scantime").alias("previous_scan")
-        )
-    )
-    tracks = sightings(play).select(*PLAY_KEY).distinct()
-    shown = tracks.withColumnRenamed("scantime", "previous_scan").withColumn("shown", F.lit(True))
-    counts = (
-        lookup(lookup(tracks, scans, SCAN_KEY), shown, ["previous_scan", *AIRING_KEY], "left")
-        .groupBy(*SCAN_KEY)
-        .agg(F.count("*").alias("n_tracks"), F.count("shown").alias("n_shared"))
+    """How many of each scan's tracks the station's scan before it had shown already.
+
+    A track is shared if the last scan that showed it is that previous scan.
+    """
+    scans = with_previous(play.select(*SCAN_KEY).distinct(), ["station"], "scantime", F.to_date("scantime"))
+    last_shown = F.lag("scantime").over(Window.partitionBy(*AIRING_KEY).orderBy("scantime"))
+    tracks = (
+        sightings(play)
+        .select(*PLAY_KEY)
+        .distinct()
+        .withColumn("last_shown", last_shown)
+        .groupBy(*SCAN_KEY, "last_shown")
+        .agg(F.count("*").alias("n"))
     )
+    previous_scan = F.col("previous.scantime")
     return (
-        scans.join(counts, list(SCAN_KEY), "left")
-        .fillna(0, ["n_tracks", "n_shared"])
-        .select(
-            *SCAN_KEY,
-            (F.col("scantime") - F.col("previous_scan")).cast("bigint").alias("gap_seconds"),
-            "n_tracks",
-            "n_shared",
-            (F.col("previous_scan").isNotNull() & (F.col("n_shared") == 0)).alias("possible_gap"),
+        scans.join(tracks, list(SCAN_KEY), "left")
+        .groupBy(*SCAN_KEY, (F.col("scantime") - previous_scan).cast("bigint").alias("gap_seconds"))
+        .agg(
+            F.zeroifnull(F.sum("n")).alias("n_tracks"),
+            F.sum(F.when(F.col("last_shown") == previous_scan, F.col("n")).otherwise(0)).alias("n_shared"),
         )
+        .withColumn("possible_gap", F.col("gap_seconds").isNotNull() & (F.col("n_shared") == 0))
     )
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from airledger.analytics.airings import airing_counts
 from airledger.models.features import unit_profiles
 from airledger.operators.joins import lookup
-from airledger.runtime import concurrently, materialize, measured, scratch_table
+from airledger.runtime import concurrently, fan_out, materialize, measured, scratch_table
 
 _SKETCH_SIZE = 256
 _SEEDS = (1, 2, 3)
@@ -78,7 +78,7 @@ def _cluster_sketches(profiles: DataFrame, k: int) -> DataFrame:
     )
     # MLlib draws its first centres by position, so the layout has to be the same on every run.
     sketches = materialize(
-        cells.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "station")
+        fan_out(cells, "station")
         .groupBy("station")
         .agg(by_position)
         .sortWithinPartitions("station")

@@ -1,9 +1,10 @@
 """Graph algorithms as repeated joins and aggregations.
 
 Every step ends in a shared table, so plans stay short and a lost executor costs one step at most.
-No node's neighbours are ever gathered in one place.
+The links of a hub are never gathered in one place.
 """
 
+from functools import reduce
 from itertools import count
 
 import numpy as np
@@ -13,8 +14,10 @@ from pyspark.sql import functions as F
 from airledger.operators.joins import lookup
 from airledger.runtime import measured, scratch_table
 
-# Steps of the walk that one PageRank cycle takes before it combines them.
+# Steps of the walk that one PageRank cycle takes before it combines them, and between two writes.
 _STEPS_PER_CYCLE = 12
+_STEPS_PER_TABLE = 4
+_LINKS_PER_BUNDLE = 1024
 
 
 def _both_ways(links: DataFrame) -> DataFrame:
@@ -95,6 +98,24 @@ def hops_to_lowest(links: DataFrame) -> DataFrame:
     return known
 
 
+def bundle_links(links: DataFrame) -> DataFrame:
+    """Store ``(node, target, weight)`` links as rows of ``node`` and about a thousand ``links`` at most.
+
+    A step along the links then joins a few rows per node instead of one per link.
+    """
+    links = links.toDF("node", "target", "weight")
+    n_bundles = links.groupBy("node").agg(F.ceil(F.count("*") / _LINKS_PER_BUNDLE).alias("n_bundles"))
+    placed = lookup(links, n_bundles, "node").withColumn("bundle", F.pmod(F.xxhash64("target"), "n_bundles"))
+    bundles = placed.groupBy("node", "bundle").agg(F.collect_list(F.struct("target", "weight")).alias("links"))
+    return scratch_table(bundles.drop("bundle"))
+
+
+def sent_along(bundles: DataFrame, values: DataFrame) -> DataFrame:
+    """One row per link, with its target as ``node``, its ``weight`` and the ``values`` of its source."""
+    carried = [name for name in values.columns if name != "node"]
+    return lookup(bundles, values, "node").select(F.inline("links").alias("node", "weight"), *carried)
+
+
 def page_rank(
     nodes: DataFrame, moves: DataFrame, damping: float = 0.85, tolerance: float = 1e-6
 ) -> DataFrame:
@@ -106,7 +127,7 @@ def page_rank(
     (restarted GMRES). That needs less than half the shuffles of plain power iteration. The errors
     of all scores together stay below ``tolerance``.
     """
-    moves = scratch_table(moves.withColumn("probability", F.col("probability") * damping))
+    moves = bundle_links(moves.select("node", "target", F.col("probability") * damping))
     state = nodes.select("node", F.lit(0.0).alias("visits"), F.lit(1.0).alias("residual"))
     state, unexplained = _counted_table(state)
     total = 0.0
@@ -128,19 +149,18 @@ def page_rank(
 def _walk(state: DataFrame, moves: DataFrame) -> DataFrame:
     """Per node, its ``visits`` and the residual that reaches it after 0, 1, ... steps."""
     mass = state.select("node", F.col("residual").alias("mass"))
-    trail = state.select("node", F.col("residual").alias("mass"), F.lit(0).alias("step"), "visits")
+    trail, unsaved = [mass.withColumn("step", F.lit(0))], []
     for step in range(1, _STEPS_PER_CYCLE + 1):
-        mass = (
-            lookup(moves, mass, "node")
-            .groupBy(F.col("target").alias("node"))
-            .agg(F.sum(F.col("mass") * F.col("probability")).alias("mass"))
-        )
-        trail = trail.union(mass.select("node", "mass", F.lit(step), F.lit(0.0)))
+        mass = sent_along(moves, mass).groupBy("node").agg(F.expr("sum(mass * weight) AS mass"))
+        unsaved.append(mass.withColumn("step", F.lit(step)))
+        if step % _STEPS_PER_TABLE == 0:
+            trail.append(scratch_table(reduce(DataFrame.union, unsaved)))
+            mass, unsaved = trail[-1].where(F.col("step") == step).drop("step"), []
     by_step = [
         F.sum(F.when(F.col("step") == step, F.col("mass")).otherwise(0.0)).alias(f"after_{step}")
         for step in range(_STEPS_PER_CYCLE + 1)
     ]
-    return trail.groupBy("node").agg(F.sum("visits").alias("visits"), *by_step)
+    return reduce(DataFrame.union, trail).groupBy("node").agg(*by_step).join(state, "node")
 
 
 def _explained_by_step() -> list[str]:

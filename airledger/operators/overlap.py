@@ -14,6 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from airledger.functions.hashing import fingerprint
 from airledger.operators.joins import lookup
 from airledger.runtime import materialize
 
@@ -23,12 +24,6 @@ _SMALL_CROWD = 8
 _SKIPPED_SHARE = 0.75
 
 
-def fingerprint(column: str) -> Column:
-    """An aggregate that identifies a set of distinct values by its size and 128 bits of hash."""
-    halves = [F.bit_xor(F.xxhash64(F.lit(seed), column)).alias(f"hash_{seed}") for seed in (1, 2)]
-    return F.struct(F.count("*").alias("size"), *halves)
-
-
 def overlapping_pairs(
     members: DataFrame, least_shared: Callable[[Column, Column], Column]
 ) -> DataFrame:

@@ -28,18 +28,20 @@ def import_plays_json(log: DataFrame) -> DataFrame:
     A payload is corrupt, and its texts null, unless it is one well-formed JSON object whose record
     keys hold strings or null. A null or absent key gives ''.
     """
-    parsed = with_columns_once(log, _parsed=payload.parse_record_keys(F.col("payload")))
-    record = F.col("_record")
+    text, pieces, record = F.col("payload"), F.col("_pieces"), F.col("_record")
+    parsed = with_columns_once(log, _pieces=payload.split_plain_record(text))
+    parsed = with_columns_once(parsed, _parsed=F.when(pieces.isNull(), payload.parse_record_keys(text)))
     mistyped = reduce(or_, [payload.holds_other_type(record, key) for key in JSON_KEYS.values()])
-    texts = {
-        name: F.when(~F.col("corrupt"), F.coalesce(payload.string_at(record, key), F.lit("")))
-        for name, key in JSON_KEYS.items()
-    }
+
+    def decoded(key: str) -> Column:
+        value = F.coalesce(payload.plain_string_at(pieces, key), payload.string_at(record, key), F.lit(""))
+        return F.when(~F.col("corrupt"), value)
+
     return (
         parsed.withColumn("_record", payload.sole_object(F.col("_parsed")))
-        .withColumn("corrupt", record.isNull() | mistyped)
-        .withColumns(texts)
-        .drop("_parsed", "_record")
+        .withColumn("corrupt", pieces.isNull() & (record.isNull() | mistyped))
+        .withColumns({name: decoded(key) for name, key in JSON_KEYS.items()})
+        .drop("_pieces", "_parsed", "_record")
     )
 
 

@@ -119,7 +119,8 @@ def merge_plays(batch: Batch, warehouse: Warehouse) -> DataFrame:
     """Add the batch's missing plays and return them. Stored rows stay as they are."""
     added = materialize(unstored_plays(batch, warehouse.play))
     warehouse.quarantine.replace(batch.rejected)
-    logger.info("merged %d plays into %s", warehouse.play.append(added), warehouse.path)
+    n_added = warehouse.play.append(added, deduplicated=True)
+    logger.info("merged %d plays into %s", n_added, warehouse.path)
     return added
 
 
@@ -169,7 +170,7 @@ def _fold_plays(batch: Batch, play: Table) -> int:
     """Add the batch's plays, leave one row per key and return the number of duplicates."""
     stored = play.summary()
     if stored.deduplicated:
-        return batch.n_valid - play.append(unstored_plays(batch, play))
+        return batch.n_valid - play.append(unstored_plays(batch, play), deduplicated=True)
     # A table taken over from elsewhere may hold repeats, so its first load rewrites it once.
     everything = plays.append_plays(play.read(), batch.valid, stored.last_id or 0, batch.seq_range)
     n_kept = play.replace(with_scan_date(plays.dedup_plays(everything)), deduplicated=True)
@@ -190,13 +191,13 @@ def refresh_warehouse(
     anything is written. The whole log replaces the quarantine, and a micro-batch adds to it.
     """
     batch = prepare_batch(check_log(log, year), strict=strict)
-    set_aside = warehouse.quarantine.append if source else warehouse.quarantine.replace
+    quarantine = warehouse.quarantine
     n_duplicates, (n_artists, n_songs, n_linked), staged, _ = concurrently(
         warehouse.spark,
         lambda: _fold_plays(batch, warehouse.play),
         lambda: _fold_dimensions(batch.valid, warehouse),
         lambda: warehouse.staging.load(batch.checked.where(~F.col("corrupt"))),
-        lambda: set_aside(batch.rejected, source),
+        lambda: quarantine.append(batch.rejected, source) if source else quarantine.replace(batch.rejected),
     )
     counts = LoadCounts(
         cleared=staged.n_removed,

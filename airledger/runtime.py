@@ -97,11 +97,20 @@ def with_columns_once(rows: DataFrame, **columns: Column) -> DataFrame:
 
 
 def spread(scan: DataFrame, key: str) -> DataFrame:
-    """Give every core a share of a file scan that has few splits; leave larger scans alone."""
+    """Give every core a share of a small file scan; leave a scan with more splits than cores alone.
+
+    Even one split per core is not enough to go by, as splits that hold no row group are empty.
+    """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    if scan.isStreaming or 2 * scan.rdd.getNumPartitions() > cores:
-        return scan
-    return scan.repartition(cores, key)
+    return scan if scan.rdd.getNumPartitions() > cores else scan.repartition(cores, key)
+
+
+def fan_out(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition by ``keys`` at full width, ahead of a step that does much work for each small row.
+
+    Adaptive execution sizes tasks by their input and would leave such a step to very few.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

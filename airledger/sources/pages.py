@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from airledger import schemas
 from airledger.operators.stations import DEFAULT_SITE, Site
-from airledger.runtime import small_frame, spread
+from airledger.runtime import fan_out, small_frame, spread
 from airledger.sources.table import Table
 
 _ENTRY = "path STRING, is_file BOOLEAN, n_bytes BIGINT, modified_ns BIGINT"
@@ -71,14 +71,12 @@ def scan_page_files(spark: SparkSession, folder: str, site: Site = DEFAULT_SITE)
                 texts = [read_text(path) for path in files["path"].to_pylist()]
                 yield files.append_column("html", pa.array(texts, pa.string()))
 
-    # A name is tiny next to the work it stands for, so the task count must not follow its size.
-    n_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     top = small_frame(spark, [(root,)], "path STRING").mapInArrow(list_entries, _ENTRY)
-    stations = top.where(~F.col("is_file")).repartition(n_tasks, "path")
+    stations = fan_out(top.where(~F.col("is_file")), "path")
     files = stations.mapInArrow(list_entries, _ENTRY).where(
         F.col("is_file") & F.col("path").rlike(_PAGE_FILE)
     )
-    pages = files.repartition(n_tasks, "path").mapInArrow(read_files, f"{_ENTRY}, html STRING")
+    pages = fan_out(files, "path").mapInArrow(read_files, f"{_ENTRY}, html STRING")
 
     station = F.regexp_extract("path", _PAGE_FILE, 1)
     since_epoch = F.make_dt_interval(secs=F.expr("modified_ns div 1000000000"))

@@ -10,10 +10,10 @@ a consistent view, and a job that stops midway leaves the table as it was. A tab
 at a time and needs a file system that renames folders atomically.
 """
 
+import dataclasses
 import json
 import uuid
 from collections.abc import Iterable
-from dataclasses import asdict, dataclass, field
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,7 +33,7 @@ class MicroBatch(NamedTuple):
     number: int
 
 
-@dataclass(frozen=True)
+@dataclasses.dataclass(frozen=True)
 class Summary:
     """Facts published with the rows, which spare later jobs a scan of the whole table."""
 
@@ -42,7 +42,7 @@ class Summary:
     n_rows: int = 0
     last_id: int | None = None
     deduplicated: bool = True
-    streams: dict[str, int] = field(default_factory=dict)
+    streams: dict[str, int] = dataclasses.field(default_factory=dict)
 
     def includes(self, source: MicroBatch | None) -> bool:
         return source is not None and source.number <= self.streams.get(source.stream, -1)
@@ -71,6 +71,8 @@ class Table:
     def summary(self) -> Summary:
         version = _highest(self.folder, "version")
         if not version:
+            if self.folder.holds_data():
+                raise ValueError(f"{self.folder.path} holds other data; copy it into a new table first")
             return Summary()
         batches = self.folder / f"version={version}"
         newest = batches / f"batch={_highest(batches, 'batch')}"
@@ -98,25 +100,25 @@ class Table:
         reader = self.spark.readStream.schema(self.schema).option("recursiveFileLookup", "true")
         return reader.parquet(path)
 
-    def append(self, rows: DataFrame, source: MicroBatch | None = None) -> int:
-        """Add rows and return their number. A micro-batch that is already in adds nothing."""
-        stored = self.summary()
-        if stored.includes(source):
-            return 0
-        place = Summary(max(stored.version, 1), stored.batch + 1, stored.n_rows)
-        return self._publish(rows, stored, place, stored.deduplicated, source)
-
-    def replace(
+    def append(
         self, rows: DataFrame, source: MicroBatch | None = None, *, deduplicated: bool = False
     ) -> int:
-        """Make ``rows`` the table's content and return their number.
+        """Add rows and return their number. A micro-batch that is already in adds nothing.
 
-        ``deduplicated`` records that no key occurs twice; those who append must keep that true.
+        ``deduplicated`` vouches that the rows repeat no key, neither their own nor a stored one.
         """
         stored = self.summary()
         if stored.includes(source):
-            return stored.n_rows
-        return self._publish(rows, stored, Summary(stored.version + 1, 1), deduplicated, source)
+            return 0
+        streams = stored.streams | dict([source] if source else [])
+        base = dataclasses.replace(stored, version=max(stored.version, 1), streams=streams)
+        return self._publish(rows, base, deduplicated)
+
+    def replace(self, rows: DataFrame, *, deduplicated: bool = False) -> int:
+        """Make ``rows`` the table's content and return their number."""
+        stored = self.summary()
+        base = Summary(version=stored.version + 1, last_id=stored.last_id, streams=stored.streams)
+        return self._publish(rows, base, deduplicated)
 
     def clear(self) -> int:
         """Empty the table and return the number of rows removed."""
@@ -127,33 +129,24 @@ class Table:
     def _no_rows(self) -> DataFrame:
         return small_frame(self.spark, [], self.schema)
 
-    def _publish(
-        self,
-        rows: DataFrame,
-        stored: Summary,
-        place: Summary,
-        deduplicated: bool,
-        source: MicroBatch | None,
-    ) -> int:
-        if not stored.version and self.folder.holds_data():
-            raise ValueError(f"{self.folder.path} holds other data; copy it into a new table first")
+    def _publish(self, rows: DataFrame, base: Summary, deduplicated: bool) -> int:
+        """Write the batch that follows ``base``. A version's first batch arrives with its folder."""
         pending = self.folder / f"_pending-{uuid.uuid4().hex}"
-        target = self.folder / f"version={place.version}"
-        if place.batch == 1:
-            batch = pending / "batch=1"
+        target = self.folder / f"version={base.version}"
+        if base.batch:
+            batch, target = pending, target / f"batch={base.batch + 1}"
         else:
-            batch, target = pending, target / f"batch={place.batch}"
+            batch = pending / "batch=1"
 
         n_rows, last_id = self._write(rows.select(*self.columns), batch.path)
-        summary = Summary(
-            version=place.version,
-            batch=place.batch,
-            n_rows=place.n_rows + n_rows,
-            last_id=max({stored.last_id, last_id} - {None}, default=None),
-            deduplicated=deduplicated,
-            streams={**stored.streams, **dict([source] if source else [])},
+        summary = dataclasses.replace(
+            base,
+            batch=base.batch + 1,
+            n_rows=base.n_rows + n_rows,
+            last_id=max({base.last_id, last_id} - {None}, default=None),
+            deduplicated=base.deduplicated and deduplicated,
         )
-        batch.write_text(_SUMMARY_FILE, json.dumps(asdict(summary)))
+        batch.write_text(_SUMMARY_FILE, json.dumps(dataclasses.asdict(summary)))
         pending.move_to(target)
         return n_rows
 

@@ -7,6 +7,7 @@ from airledger.functions.fields import DEFAULT_YEAR
 from airledger.operators.stations import DEFAULT_SITE, Site
 from airledger.plans.load import refresh_warehouse
 from airledger.plans.scrape import ingest_pages
+from airledger.runtime import spread
 from airledger.sources.pages import stream_pages
 from airledger.sources.play_log import log_table
 from airledger.sources.stations import scan_stations
@@ -31,7 +32,7 @@ def stream_ingest(
 
     def apply(pages: DataFrame, source: MicroBatch) -> None:
         if not log.summary().includes(source):
-            ingest_pages(scan_stations(spark, stations_path), pages, log, site, source)
+            ingest_pages(scan_stations(spark, stations_path), spread(pages, "page_id"), log, site, source)
 
     landing = stream_pages(spark, landing_path, files_per_batch)
     return start_stream(landing, apply, progress_path, every=every)
@@ -52,6 +53,6 @@ def stream_refresh(
     def apply(records: DataFrame, source: MicroBatch) -> None:
         # The audit entry is a load's last step, so it tells whether all the others are done.
         if not warehouse.audit.summary().includes(source):
-            refresh_warehouse(records, warehouse, year=year, source=source)
+            refresh_warehouse(spread(records, "seq"), warehouse, year=year, source=source)
 
     return start_stream(log_table(spark, log_path).read_stream(), apply, progress_path, every=every)

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from airledger.runtime import spread
 from airledger.sources.table import Table
 
 
@@ -24,6 +23,6 @@ def replay(
 ) -> None:
     """Append ``rows`` to ``target`` in order of ``key``, resuming the streams after each delivery."""
     for delivery in deliveries(rows, key, n_deliveries):
-        target.append(spread(delivery, key))
+        target.append(delivery)
         for start in starts:
             start().awaitTermination()

@@ -17,7 +17,7 @@ from airledger.functions.fields import DEFAULT_YEAR
 from airledger.operators.joins import lookup, not_stored
 from airledger.operators.ordering import top_per_group
 from airledger.operators.records import check_log, valid_records
-from airledger.runtime import materialize, materialize_with_dates, scratch_table
+from airledger.runtime import materialize, materialize_with_dates, scratch_table, spread
 from airledger.schemas import AIRING_KEY, SCAN_KEY
 from airledger.sources.keyed_table import KeyedTable
 from airledger.sources.play_log import log_table
@@ -32,32 +32,26 @@ class LiveView(ABC):
     """A result that follows the log. Its folder holds the output, its memory and its progress."""
 
     output: Table | KeyedTable
-    output_mode = "append"
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, str(path)
 
-    def follow(
-        self, log_path: str, *, year: int = DEFAULT_YEAR, every: str | None = None
-    ) -> StreamingQuery:
+    def follow(self, log_path: str, *, year: int = DEFAULT_YEAR, every: str | None = None) -> StreamingQuery:
         """Start or resume the stream of the log's valid records into this view."""
-        records = valid_records(check_log(log_table(self.spark, log_path).read_stream(), year))
-        progress_path = f"{self.path}/progress"
-        return start_stream(
-            self.prepare(records), self.apply, progress_path, every=every, output_mode=self.output_mode
-        )
+
+        def apply_decoded(log: DataFrame, source: MicroBatch) -> None:
+            self.apply(valid_records(check_log(spread(log, "seq"), year)), source)
+
+        growing_log = log_table(self.spark, log_path).read_stream()
+        return start_stream(growing_log, apply_decoded, f"{self.path}/progress", every=every)
 
     def read(self) -> DataFrame:
         """The result so far."""
         return self.output.read()
 
-    def prepare(self, records: DataFrame) -> DataFrame:
-        """The part of the work that runs within the stream."""
-        return records
-
     @abstractmethod
     def apply(self, batch: DataFrame, source: MicroBatch) -> None:
-        """Take in one batch of prepared rows. Taking it in again changes nothing."""
+        """Take in one batch of typed records. Taking it in again changes nothing."""
 
     def _by_date(self, name: str, schema: str, date_column: str) -> Table:
         schema = f"{schema}, {date_column} DATE"
@@ -116,19 +110,19 @@ class HourlyAirplay(LiveView):
 class NowPlaying(LiveView):
     """The newest track of each station's latest scan. The state is one row per station."""
 
-    output_mode = "update"
-
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
         times = "scantime TIMESTAMP_NTZ, playtime TIMESTAMP_NTZ"
         schema = f"station STRING, seq BIGINT, {times}, contentid BIGINT, {_TRACK}"
         self.output = KeyedTable(spark, f"{path}/stations", schema, ["station"])
 
-    def prepare(self, records: DataFrame) -> DataFrame:
+    def follow(self, log_path: str, *, year: int = DEFAULT_YEAR, every: str | None = None) -> StreamingQuery:
+        records = valid_records(check_log(log_table(self.spark, log_path).read_stream(), year))
         # Pages list the newest track first, so within a scan the lowest seq wins.
         recency = F.struct("scantime", F.bitwise_not("seq"))
         latest = F.max_by(F.struct(*self.output.columns), recency).alias("latest")
-        return records.groupBy("station").agg(latest).select("latest.*")
+        changes = records.groupBy("station").agg(latest).select("latest.*")
+        return start_stream(changes, self.apply, f"{self.path}/progress", every=every, output_mode="update")
 
     def apply(self, batch: DataFrame, source: MicroBatch) -> None:
         # The state is saved only if the batch is computed, even when the output has it already.
