@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from airledger.analytics.airings import sightings
 from airledger.functions.clock import seconds_between, span
-from airledger.operators.joins import lookup
-from airledger.operators.ordering import assign_sequence, with_previous
+from airledger.operators.ordering import assign_sequence, with_previous_time
 from airledger.operators.stations import DEFAULT_SITE, Site, station_urls
 from airledger.operators.tracks import TRACK_FIELDS, raw_track_lists, track_lists
 from airledger.runtime import materialize
@@ -95,7 +94,7 @@ def scan_overlap(play: DataFrame) -> DataFrame:
 
     A track is shared if the last scan that showed it is that previous scan.
     """
-    scans = with_previous(play.select(*SCAN_KEY).distinct(), ["station"], "scantime", F.to_date("scantime"))
+    scans = with_previous_time(play.select(*SCAN_KEY).distinct(), "station", "scantime")
     last_shown = F.lag("scantime").over(Window.partitionBy(*AIRING_KEY).orderBy("scantime"))
     tracks = (
         sightings(play)
@@ -105,7 +104,7 @@ def scan_overlap(play: DataFrame) -> DataFrame:
         .groupBy(*SCAN_KEY, "last_shown")
         .agg(F.count("*").alias("n"))
     )
-    previous_scan = F.col("previous.scantime")
+    previous_scan = F.col("previous")
     return (
         scans.join(tracks, list(SCAN_KEY), "left")
         .groupBy(*SCAN_KEY, (F.col("scantime") - previous_scan).cast("bigint").alias("gap_seconds"))

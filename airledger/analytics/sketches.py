@@ -15,6 +15,8 @@ DAILY_REACH = "play_date DATE, n_rows BIGINT, airings BINARY, songs BINARY, stat
 _REGISTER_BITS = 14
 # Quantiles are off by at most one part in this many ranks.
 _QUANTILE_ACCURACY = 2000
+# The sketches of all tasks are first merged in this many groups, so no task has to merge them all.
+_MERGE_GROUPS = 256
 
 
 def daily_reach(play: DataFrame) -> DataFrame:
@@ -73,10 +75,14 @@ def heavy_songs(play: DataFrame, min_share: float = 0.005, max_error: float = 0.
     # A frequent-items sketch of m counters is off by at most 3.5 / m of the total.
     n_counters = math.ceil(3.5 / (max_error / 2))
     n_listed = math.ceil(1 / (min_share - max_error))
-    top = F.call_function("approx_top_k", "contentid", F.lit(n_listed), F.lit(n_counters))
+    merged = f"approx_top_k_estimate(approx_top_k_combine(sketch, {n_counters}), {n_listed})"
     return (
         play.where(F.col("contentid").isNotNull())
-        .agg(top.alias("top"), F.count("*").alias("n_total"))
+        .groupBy(F.spark_partition_id() % _MERGE_GROUPS)
+        .agg(F.expr(f"approx_top_k_accumulate(contentid, {n_counters}) AS sketch"), F.count("*").alias("n"))
+        # Grouping by a constant gives no row for no input; merging no sketches would fail.
+        .groupBy(F.lit("all"))
+        .agg(F.expr(merged).alias("top"), F.sum("n").alias("n_total"))
         .select(F.inline("top").alias("contentid", "approx_rows"), "n_total")
         .where(F.col("approx_rows") >= F.col("n_total") * (min_share - max_error / 2))
     )

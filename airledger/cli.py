@@ -19,6 +19,7 @@ from airledger.queries import airplay, catalog, learning, loading, log, monitori
 from airledger.session import build_session
 from airledger.sources.dataset import read_tables
 from airledger.sources.play_log import copy_play_log, scan_play_log
+from airledger.sources.staging import DatabaseStaging
 from airledger.sources.warehouse import Warehouse
 from airledger.streaming import jobs, views
 
@@ -58,10 +59,17 @@ def scrape(
 
 
 def load(
-    spark: SparkSession, log: str, warehouse: str, *, year: int = DEFAULT_YEAR, strict: bool = False
+    spark: SparkSession,
+    log: str,
+    warehouse: str,
+    *,
+    year: int = DEFAULT_YEAR,
+    strict: bool = False,
+    staging: Sequence[str] = (),
 ) -> None:
     """Fold the whole log into the warehouse."""
-    run_load(spark, log, warehouse, year=year, strict=strict)
+    database = DatabaseStaging(spark, *staging) if staging else None
+    run_load(spark, log, warehouse, year=year, strict=strict, staging=database)
 
 
 def scrape_and_load(
@@ -116,6 +124,13 @@ def dedup(spark: SparkSession, warehouse: str) -> None:
     remove_duplicate_plays(Warehouse(spark, warehouse).play)
 
 
+def compact_warehouse(spark: SparkSession, warehouse: str) -> None:
+    """Merge the files that many small loads have added to artist, song and play."""
+    tables = Warehouse(spark, warehouse)
+    for table in (tables.artist, tables.song, tables.play):
+        table.compact()
+
+
 def publish_history(spark: SparkSession, warehouse: str, table: str) -> None:
     """Publish every airing with its title and artist, partitioned by play date."""
     publish_play_history(*read_tables(spark, warehouse, "play", "song", "artist"), table)
@@ -175,6 +190,7 @@ COMMANDS = (
     import_log,
     import_warehouse,
     dedup,
+    compact_warehouse,
     publish_history,
     report,
     stream_scrape,
@@ -197,6 +213,7 @@ def build_parser() -> argparse.ArgumentParser:
         "site": {"type": _site, "help": "a station's page address, with {station} for its id"},
         "year": {"type": int, "help": "the year of the play dates (default: %(default)s)"},
         "strict": {"action": "store_true", "help": "fail on any bad record before writing"},
+        "staging": {"nargs": 2, "metavar": ("JDBC_URL", "TABLE"), "help": "stage in a database table"},
         "counts": {"help": "a table to which each page's track count is added"},
         "every": {"help": "keep running at this interval, such as '5 minutes', instead of catching up once"},
     }

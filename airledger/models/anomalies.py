@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from airledger.functions.clock import seconds_between, span
 from airledger.operators.joins import lookup
+from airledger.operators.plays import dedup_plays
 from airledger.runtime import materialize
-from airledger.schemas import PLAY_KEY, SCAN_KEY
+from airledger.schemas import SCAN_KEY
 
 # The measures, each with the least spread that is assumed of it, however steady a station is.
 _LEAST_SPREAD = {"n_tracks": 4.0, "lag_minutes": 5.0, "novelty": 0.3}
@@ -31,11 +32,12 @@ def scan_measures(play: DataFrame) -> DataFrame:
     played, scanned = F.col("playtime"), F.col("scantime")
     aired = F.when(played > scanned + span(hours=12), played - span(days=1)).otherwise(played)
     scans = materialize(
-        lookup(play.select(*PLAY_KEY).distinct(), song_days, ["station", "contentid"])
+        lookup(dedup_plays(play), song_days, ["station", "contentid"])
         .groupBy(*SCAN_KEY)
         .agg(
             F.count("*").alias("n_tracks"),
-            F.max(aired).alias("newest"),
+            # Pages list the newest track first, and ids follow the page.
+            F.min_by(aired, F.when(played.isNotNull(), F.col("id"))).alias("newest"),
             F.avg(F.ln(F.col("song_days") - 0.5)).alias("familiarity"),
         )
     )

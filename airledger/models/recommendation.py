@@ -7,7 +7,7 @@ and a station reads down the lists of its groups, so stations are never compared
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airledger.models.features import TEST_DAYS, aged_airings, unit_profiles
@@ -56,13 +56,21 @@ def recommend_songs(play: DataFrame, n_picks: int = 10) -> Recommendations:
     return Recommendations(picks, {"hit_rate": hit_rate, "popularity_hit_rate": baseline})
 
 
+def _reach(known: DataFrame) -> DataFrame:
+    return known.groupBy("contentid").agg(F.count("*").alias("reach"))
+
+
 def _peer_picks(known: DataFrame, n_picks: int) -> DataFrame:
-    def group(seed: int):
+    # Sharing a song that airs everywhere says little, so such songs are drawn less often.
+    evidence = F.col("recent") / F.sqrt("reach")
+
+    def group(seed: int) -> Column:
         uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "contentid"), 12) + 0.5) / 2**52
-        return F.xxhash64(F.lit(seed), F.min_by("contentid", -F.ln(uniform) / F.col("recent")))
+        return F.xxhash64(F.lit(seed), F.min_by("contentid", -F.ln(uniform) / evidence))
 
     groups = F.array(F.lit(_EVERYONE).cast("bigint"), *map(group, range(_GROUPS_PER_STATION)))
-    joined = known.groupBy("station").agg(F.explode(groups).alias("peers"))
+    weighed = lookup(known, _reach(known), "contentid")
+    joined = weighed.groupBy("station").agg(F.explode(groups).alias("peers"))
     sizes = joined.groupBy("peers").agg(F.count("*").alias("size")).where(F.col("size") > 1)
     memberships = materialize(lookup(joined, sizes, "peers"))
 
@@ -78,7 +86,7 @@ def _peer_picks(known: DataFrame, n_picks: int) -> DataFrame:
 
 def _popular_picks(known: DataFrame, n_picks: int) -> DataFrame:
     everyone = F.lit(_EVERYONE).alias("peers")
-    votes = known.groupBy("contentid").agg(F.count("*").cast("double").alias("vote"), everyone)
+    votes = _reach(known).select(everyone, "contentid", F.col("reach").alias("vote"))
     return _best_unaired(known.select("station", everyone).distinct(), votes, known, n_picks)
 
 

@@ -105,9 +105,12 @@ def bundle_links(links: DataFrame) -> DataFrame:
     """
     links = links.toDF("node", "target", "weight")
     n_bundles = links.groupBy("node").agg(F.ceil(F.count("*") / _LINKS_PER_BUNDLE).alias("n_bundles"))
-    placed = lookup(links, n_bundles, "node").withColumn("bundle", F.pmod(F.xxhash64("target"), "n_bundles"))
-    bundles = placed.groupBy("node", "bundle").agg(F.collect_list(F.struct("target", "weight")).alias("links"))
-    return scratch_table(bundles.drop("bundle"))
+    return scratch_table(
+        lookup(links, n_bundles, "node")
+        .groupBy("node", F.pmod(F.xxhash64("target"), "n_bundles"))
+        .agg(F.collect_list(F.struct("target", "weight")).alias("links"))
+        .select("node", "links")
+    )
 
 
 def sent_along(bundles: DataFrame, values: DataFrame) -> DataFrame:

@@ -63,33 +63,23 @@ def carry_forward(rows: DataFrame, order: str, columns: Sequence[str]) -> DataFr
     )
 
 
-def with_previous(
-    rows: DataFrame, keys: Sequence[str], time: str, period: Column, values: Sequence[str] = ()
-) -> DataFrame:
-    """Add ``previous``: the ``time`` and ``values`` of the key's row before, null for its first.
+def with_previous_time(events: DataFrame, key: str, time: str) -> DataFrame:
+    """Add to distinct ``(key, time)`` rows the key's ``previous`` time, null for its first.
 
-    Rows must be unique by ``keys`` and ``time``, and ``period`` must be a coarse form of ``time``,
-    such as its date. No window spans more than one period of a key, however busy the key is. The
-    last row of each period is handed on to the key's next period to bridge the boundary.
+    No window spans more than one day of a key, however busy the key is. The last time of each day
+    is handed on to the key's next day to bridge the gap.
     """
-    rows = rows.select(*keys, period.alias("_period"), F.struct(time, *values).alias("_entry"))
-    following = F.lead("_period").over(Window.partitionBy(*keys).orderBy("_period"))
-    moment = F.col(f"_entry.{time}")
-    last_entry = F.struct(
-        F.max(moment).alias(time), *[F.max_by(f"_entry.{name}", moment).alias(name) for name in values]
-    )
+    days = events.select(key, time, F.to_date(time).alias("_day"))
     handed_on = (
-        rows.groupBy(*keys, "_period")
-        .agg(last_entry.alias("_entry"))
-        .withColumns({"_period": following, "_handed_on": F.lit(True)})
-        .where(F.col("_period").isNotNull())
+        days.groupBy(key, "_day")
+        .agg(F.max(time).alias(time))
+        .withColumn("_day", F.lead("_day").over(Window.partitionBy(key).orderBy("_day")))
     )
-    in_period = Window.partitionBy(*keys, "_period").orderBy(moment)
     return (
-        rows.unionByName(handed_on, allowMissingColumns=True)
-        .withColumn("previous", F.lag("_entry").over(in_period))
-        .where(F.col("_handed_on").isNull())
-        .select(*keys, "_entry.*", "previous")
+        days.unionByName(handed_on)
+        .withColumn("previous", F.lag(time).over(Window.partitionBy(key, "_day").orderBy(time)))
+        .where(F.col("_day") == F.to_date(time))
+        .drop("_day")
     )
 
 

@@ -45,38 +45,10 @@ def scan_page_files(spark: SparkSession, folder: str, site: Site = DEFAULT_SITE)
     uri = re.sub(r"^s3a:", "s3:", str(folder)) if ":" in str(folder) else os.path.abspath(folder)
     file_system, root = fs.FileSystem.from_uri(uri)
 
-    def list_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for path in batch["path"].to_pylist():
-                entries = [
-                    {
-                        "path": entry.path,
-                        "is_file": entry.is_file,
-                        "n_bytes": entry.size or 0,
-                        "modified_ns": entry.mtime_ns or 0,
-                    }
-                    for entry in file_system.get_file_info(fs.FileSelector(path))
-                ]
-                if entries:
-                    yield from pa.Table.from_pylist(entries).to_batches(10_000)
-
-    def read_text(path: str) -> str:
-        with file_system.open_input_stream(path) as stream:
-            return stream.read().decode(errors="replace")
-
-    def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, len(batch), _FILES_PER_BATCH):
-                files = batch.slice(start, _FILES_PER_BATCH)
-                texts = [read_text(path) for path in files["path"].to_pylist()]
-                yield files.append_column("html", pa.array(texts, pa.string()))
-
-    top = small_frame(spark, [(root,)], "path STRING").mapInArrow(list_entries, _ENTRY)
-    stations = fan_out(top.where(~F.col("is_file")), "path")
-    files = stations.mapInArrow(list_entries, _ENTRY).where(
-        F.col("is_file") & F.col("path").rlike(_PAGE_FILE)
-    )
-    pages = fan_out(files, "path").mapInArrow(read_files, f"{_ENTRY}, html STRING")
+    top = _entries_of(small_frame(spark, [(root,)], "path STRING"), file_system)
+    entries = _entries_of(fan_out(top.where(~F.col("is_file")), "path"), file_system)
+    files = entries.where(F.col("is_file") & F.col("path").rlike(_PAGE_FILE))
+    pages = _with_html(fan_out(files, "path"), file_system)
 
     station = F.regexp_extract("path", _PAGE_FILE, 1)
     since_epoch = F.make_dt_interval(secs=F.expr("modified_ns div 1000000000"))
@@ -88,3 +60,36 @@ def scan_page_files(spark: SparkSession, folder: str, site: Site = DEFAULT_SITE)
         "n_bytes",
         "html",
     )
+
+
+def _entries_of(folders: DataFrame, file_system: fs.FileSystem) -> DataFrame:
+    def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for path in (path for batch in batches for path in batch["path"].to_pylist()):
+            found = file_system.get_file_info(fs.FileSelector(path))
+            for start in range(0, len(found), _FILES_PER_BATCH):
+                entries = found[start : start + _FILES_PER_BATCH]
+                yield pa.record_batch(
+                    {
+                        "path": [entry.path for entry in entries],
+                        "is_file": [entry.is_file for entry in entries],
+                        "n_bytes": [entry.size or 0 for entry in entries],
+                        "modified_ns": [entry.mtime_ns or 0 for entry in entries],
+                    }
+                )
+
+    return folders.mapInArrow(list_folders, _ENTRY)
+
+
+def _with_html(files: DataFrame, file_system: fs.FileSystem) -> DataFrame:
+    def read_text(path: str) -> str:
+        with file_system.open_input_stream(path) as stream:
+            return stream.read().decode(errors="replace")
+
+    def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), _FILES_PER_BATCH):
+                some = batch.slice(start, _FILES_PER_BATCH)
+                texts = [read_text(path) for path in some["path"].to_pylist()]
+                yield some.append_column("html", pa.array(texts, pa.string()))
+
+    return files.mapInArrow(read_files, f"{_ENTRY}, html STRING")

@@ -51,7 +51,7 @@ class DatabaseStaging:
 
     Spark's JDBC writer commits task by task, so a failed write leaves part of a batch behind and a
     retried task may write its rows twice. Tasks therefore fill a side table, and one transaction
-    then swaps its rows in, after checking their number. ``options`` are Spark's JDBC options, such
+    then swaps its rows in, without any such repeats. ``options`` are Spark's JDBC options, such
     as ``user``, ``batchsize`` and ``numPartitions``.
     """
 
@@ -82,12 +82,15 @@ class DatabaseStaging:
     def _swap_in(self, side_table: str, n_expected: int) -> Reloaded:
         with self._transaction() as statement:
             into, select = (_column_list(statement, name) for name in (self.table, side_table))
+            arrived = statement.executeQuery(f"SELECT COUNT(*) FROM {side_table}")
+            arrived.next()
+            quantifier = "DISTINCT" if arrived.getLong(1) > n_expected else "ALL"
             n_removed = statement.executeLargeUpdate(f"DELETE FROM {self.table}")
             n_written = statement.executeLargeUpdate(
-                f"INSERT INTO {self.table} ({into}) SELECT {select} FROM {side_table}"
+                f"INSERT INTO {self.table} ({into}) SELECT {quantifier} {select} FROM {side_table}"
             )
             if n_written != n_expected:
-                raise RuntimeError(f"{n_written} rows arrived for {n_expected} records; load again")
+                raise RuntimeError(f"{n_written} rows arrived for {n_expected} records")
         return Reloaded(n_removed, n_written)
 
     def _create(self, table: str) -> None:

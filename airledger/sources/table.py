@@ -120,6 +120,12 @@ class Table:
         base = Summary(version=stored.version + 1, last_id=stored.last_id, streams=stored.streams)
         return self._publish(rows, base, deduplicated)
 
+    def compact(self) -> None:
+        """Rewrite the batches as one, so that readers have fewer files to list and open."""
+        stored = self.summary()
+        if stored.batch > 1:
+            self.replace(self.read(), deduplicated=stored.deduplicated)
+
     def clear(self) -> int:
         """Empty the table and return the number of rows removed."""
         n_removed = self.summary().n_rows

@@ -36,7 +36,8 @@ def record(**texts: str) -> dict[str, str]:
 
 
 def payload(**texts: str) -> str:
-    return json.dumps({JSON_KEYS[name]: text for name, text in record(**texts).items()})
+    keyed = {JSON_KEYS[name]: text for name, text in record(**texts).items()}
+    return json.dumps(keyed, ensure_ascii=False, separators=(",", ":"))
 
 
 def page(tracks: list[tuple], date: str = "Monday, Dec 4") -> str:
@@ -152,8 +153,9 @@ def _pages(chance: random.Random) -> list[tuple]:
         return tuple(chance.choice([text] * 5 + [None]) for text in (*texts, str(chance.choice(CONTENT_IDS))))
 
     bodies = [page([track() for _ in range(size)]) for size in (0, 1, 6, 6)] + [None, "", "<h1>503"]
+    moments = [evening + timedelta(hours=3.5, microseconds=late) for evening in EVENINGS for late in (0, 9)]
     return [
-        (url(station), chance.choice(EVENINGS) + timedelta(hours=3.5, microseconds=chance.choice([0, 9])), html)
+        (url(station), chance.choice(moments), html)
         for station in STATIONS
         for html in chance.choices(bodies, k=14)
     ]

@@ -21,6 +21,7 @@ def test_from_saved_files_to_a_report(spark, tmp_path):
     assert run("load @log @warehouse --strict") == 1
     assert not (tmp_path / "warehouse").exists()
     assert run("load @log @warehouse") == 0
+    assert run("compact-warehouse @warehouse") == 0
     assert rows_of(Warehouse(spark, tmp_path / "warehouse").artist.read()) == [(1, "Bo & Co")]
 
     assert run("report station_top_artists @warehouse @top") == 0

@@ -34,7 +34,8 @@ PAGE = """
 @pytest.fixture
 def pages(spark):
     bodies = [PAGE, "<p class=playlist-track-container><p class=playlist-date-header><span>D", None, ""]
-    return small_frame(spark, [(n, "u", minute(0), html) for n, html in enumerate(bodies)], schemas.LANDED_PAGES)
+    rows = [(page_id, "u", minute(0), html) for page_id, html in enumerate(bodies)]
+    return small_frame(spark, rows, schemas.LANDED_PAGES)
 
 
 def test_missing_markup_is_inherited_within_a_page_only(pages):
@@ -73,7 +74,9 @@ def landed(data_dir):
 )
 def test_tracks_of_sample_pages(spark, medium_data, query, extract):
     expected = [
-        (page_id, pos, *track) for page_id, *_, html in landed(medium_data) for pos, track in enumerate(extract(html))
+        (page_id, pos, *track)
+        for page_id, *_, html in landed(medium_data)
+        for pos, track in enumerate(extract(html))
     ]
     assert_same_rows(query(spark, medium_data).collect(), expected)
 
@@ -103,8 +106,9 @@ def test_pages_without_tracks_count_zero(spark, awkward_data):
 
 
 def test_texts_and_records_of_arbitrary_pages(spark, medium_data):
-    roots = {page_id: plain.tree(html) for page_id, html in sql_rows(medium_data, "SELECT page_id, html FROM pages")}
-    texts = [(page_id, plain.text(root, "article", "h1"), plain.text(root, ".ad")) for page_id, root in roots.items()]
+    pages = sql_rows(medium_data, "SELECT page_id, html FROM pages")
+    roots = {page_id: plain.tree(html) for page_id, html in pages}
+    texts = [(at, plain.text(root, "article", "h1"), plain.text(root, ".ad")) for at, root in roots.items()]
     assert_same_rows(scraping.page_text(spark, medium_data).collect(), texts)
     items = [
         (page_id, pos, plain.text(item), plain.text(item, "a"), plain.find(item, "a").get("href"))
@@ -115,7 +119,8 @@ def test_texts_and_records_of_arbitrary_pages(spark, medium_data):
 
 
 def test_null_pages_and_links_without_an_address(spark, awkward_data):
-    assert rows_of(scraping.page_text(spark, awkward_data)) == [(1, None, None), (2, None, None), (3, "a b c", None)]
+    texts = rows_of(scraping.page_text(spark, awkward_data))
+    assert texts == [(1, None, None), (2, None, None), (3, "a b c", None)]
     assert rows_of(scraping.page_records(spark, awkward_data)) == [(3, 0, "b", "b", ""), (3, 1, "c", "c", "")]
 
 

@@ -68,7 +68,7 @@ def test_three_loads_of_a_growing_log(spark, tmp_path):
         (303, "Drift", 1),
     ]
     assert (plays[:7], len(plays)) == (after_first[2], 8)
-    assert [table.summary().version for table in (warehouse.artist, warehouse.song, warehouse.play)] == [1] * 3
+    assert all(table.summary().version == 1 for table in (warehouse.artist, warehouse.song, warehouse.play))
 
 
 def taken_over(spark, path):
@@ -88,7 +88,7 @@ def undisturbed(spark, tmp_path_factory):
 
 
 @pytest.mark.parametrize("table", ["artist", "song", "play"])
-def test_a_load_that_stopped_at_any_table_is_completed_by_a_rerun(spark, tmp_path, undisturbed, stop_at, table):
+def test_a_rerun_completes_a_load_that_stopped(spark, tmp_path, undisturbed, stop_at, table):
     warehouse = taken_over(spark, tmp_path)
     with stop_at(table), pytest.raises(InterruptedError):
         load.refresh_warehouse(log_of(spark, PAYLOADS), warehouse)
@@ -113,8 +113,8 @@ def test_bad_records_stop_a_strict_load_and_are_quarantined_otherwise(spark, tmp
 
 def test_a_merge_reads_only_its_scan_dates_and_adds_nothing_twice(spark, tmp_path):
     warehouse = taken_over(spark, tmp_path)
-    far_apart = small_frame(spark, [(-(2**63), PAYLOADS[0]), (2**63 - 1, PAYLOADS[2])], "seq BIGINT, payload STRING")
-    batch = load.prepare_batch(check_log(far_apart))
+    far_apart = [(-(2**63), PAYLOADS[0]), (2**63 - 1, PAYLOADS[2])]
+    batch = load.prepare_batch(check_log(small_frame(spark, far_apart, "seq BIGINT, payload STRING")))
     assert "= 2017-12-04)], PushedFilters" in final_plan(warehouse.play.read_partitions(batch.scan_dates))
     assert rows_of(load.merge_plays(batch, warehouse), "id") == [(61,), (62,)]
     assert rows_of(load.merge_plays(batch, warehouse)) == []
@@ -145,7 +145,8 @@ def test_a_scrape_creates_its_log_and_reports_every_page(spark, tmp_path, stop_a
 
 
 def test_pages_reach_the_warehouse(spark, small_data, tmp_path):
-    payloads = [made_up.payload(**dict(zip(schemas.RECORD_FIELDS, row[2:]))) for row in logged_records(small_data)]
+    records = [dict(zip(schemas.RECORD_FIELDS, row[2:], strict=True)) for row in logged_records(small_data)]
+    payloads = [made_up.payload(**texts) for texts in records]
     logged = made_up.write_data_set(tmp_path, {"play_log": list(enumerate(payloads))})
     statement = f"""
         WITH {TYPED_LOG} SELECT DISTINCT {KEY}, min(tracktitle) OVER w, arg_min(trackartist, seq) OVER w
@@ -169,11 +170,13 @@ def test_validation_quarantines_each_faulty_record_with_its_payload(spark, awkwa
     assert not list(tmp_path.iterdir())
     log_upkeep.run_validate(spark, log_path, tmp_path)
     faulty = f"WITH {TYPED_LOG} FROM play_log ANTI JOIN records USING (seq) ORDER BY seq"
-    assert rows_of(quarantine_table(spark, tmp_path).read(), "seq", "payload") == sql_rows(awkward_data, faulty)
+    quarantined = quarantine_table(spark, tmp_path).read()
+    assert rows_of(quarantined, "seq", "payload") == sql_rows(awkward_data, faulty)
 
 
 def test_exported_files_hold_one_payload_per_line(spark, awkward_data, tmp_path):
     exported = log_upkeep.write_json_lines(read_table(spark, awkward_data, "staged_plays"), tmp_path / "out")
-    lines = [line.decode() for path in Path(tmp_path, "out").glob("part-*") for line in path.read_bytes().splitlines()]
+    files = Path(tmp_path, "out").glob("part-*")
+    lines = [line.decode() for path in files for line in path.read_bytes().splitlines()]
     assert sorted(lines) == [payload for (payload,) in rows_of(exported, "payload")]
     assert all(list(json.loads(line)) == list(schemas.JSON_KEYS.values()) for line in lines)

@@ -24,12 +24,13 @@ def play(spark, medium_data):
 
 @pytest.fixture(scope="module")
 def play_with_other_last_week(play, medium_data):
-    [(start,)] = sql_rows(medium_data, f"WITH {AIRINGS} SELECT min(playtime)::DATE FROM airings WHERE {HELD_OUT}")
+    statement = f"WITH {AIRINGS} SELECT min(playtime)::DATE FROM airings WHERE {HELD_OUT}"
+    [(start,)] = sql_rows(medium_data, statement)
     return play.withColumn("contentid", F.col("contentid") + (F.to_date("playtime") >= start).cast("int"))
 
 
-def stations_airing(spark, songs_by_station):
-    aired = [(name, song, minute(at)) for name, songs in songs_by_station.items() for at, song in enumerate(songs)]
+def stations_airing(spark, playlists):
+    aired = [(name, song, minute(at)) for name, songs in playlists.items() for at, song in enumerate(songs)]
     return play_of(spark, aired)
 
 
@@ -61,7 +62,8 @@ def test_there_are_no_more_clusters_than_distinct_profiles(spark):
 
 
 def test_formats_are_learned_and_the_saved_model_labels_new_stations(spark, play, medium_data, tmp_path):
-    predictions = training.train_format_model(play, read_table(spark, medium_data, "station_formats"), tmp_path)
+    labels = read_table(spark, medium_data, "station_formats")
+    predictions = training.train_format_model(play, labels, tmp_path)
     labelled = predictions.where("label IS NOT NULL").collect()
     metrics = metrics_in(spark, tmp_path)
     assert metrics["held_out_accuracy"] == np.mean([row.predicted == row.label for row in labelled])
@@ -90,7 +92,8 @@ def test_no_station_is_predicted_from_its_own_label(spark, labels, expected):
 def test_recommendations_beat_popularity_on_the_held_out_week(
     spark, play, play_with_other_last_week, medium_data, tmp_path
 ):
-    seen = sql_rows(medium_data, f"WITH {AIRINGS} SELECT DISTINCT station, contentid, {HELD_OUT} FROM airings")
+    statement = f"WITH {AIRINGS} SELECT DISTINCT station, contentid, {HELD_OUT} FROM airings"
+    seen = sql_rows(medium_data, statement)
     earlier, later = ({row[:2] for row in seen if row[2] == held_out} for held_out in (False, True))
     picks = rows_of(training.evaluate_recommendations(play, tmp_path))
     stations = sorted({station for station, _ in earlier})
@@ -101,7 +104,8 @@ def test_recommendations_beat_popularity_on_the_held_out_week(
     by_reach = sorted(reach.index, key=lambda song: (-reach[song], song))
     popular = [[(name, song) for song in by_reach if (name, song) not in earlier][:10] for name in stations]
     metrics = metrics_in(spark, tmp_path)
-    assert metrics["popularity_hit_rate"] == pytest.approx(np.mean([pick in later for pick in sum(popular, [])]))
+    popular_hits = [pick in later for picks_of_station in popular for pick in picks_of_station]
+    assert metrics["popularity_hit_rate"] == pytest.approx(np.mean(popular_hits))
     assert metrics["hit_rate"] == pytest.approx(np.mean([row[4] for row in picks]))
     assert metrics["hit_rate"] > 2 * metrics["popularity_hit_rate"]
 
@@ -110,23 +114,26 @@ def test_recommendations_beat_popularity_on_the_held_out_week(
 
 
 def test_a_station_with_few_candidates_gets_them_all(spark):
-    aired = [("a", song, minute(song)) for song in range(200)] + [("b", song, minute(song)) for song in range(2, 201)]
+    aired = [("a", song, minute(song)) for song in range(200)]
+    aired += [("b", song, minute(song)) for song in range(2, 201)]
     picks = recommendation.recommend_songs(play_of(spark, [*aired, ("b", 1, minute(20_000))])).picks
-    assert rows_of(picks, "station", "contentid", "hit") == [("a", 200, False), ("b", 0, False), ("b", 1, True)]
+    expected = [("a", 200, False), ("b", 0, False), ("b", 1, True)]
+    assert rows_of(picks, "station", "contentid", "hit") == expected
 
 
 def test_the_forecast_holds_up_against_its_baselines(spark, play, play_with_other_last_week, tmp_path):
     forecasts = training.evaluate_forecast(play, tmp_path)
     metrics, rows = metrics_in(spark, tmp_path), forecasts.collect()
-    assert metrics["model_error"] == pytest.approx(np.mean([abs(row.forecast - row.actual_airings) for row in rows]))
+    errors = [abs(row.forecast - row.actual_airings) for row in rows]
+    assert metrics["model_error"] == pytest.approx(np.mean(errors))
     assert metrics["model_error"] < min(metrics["zero_error"], 1.1 * metrics["previous_week_error"])
     blind = forecast.forecast_song_airplay(play_with_other_last_week)
     assert_same_rows(blind.drop("actual_airings").collect(), forecasts.drop("actual_airings").collect())
 
 
 def test_one_week_of_history_is_forecast_to_repeat(spark):
-    day = 1440
-    aired = [("a", 1, minute(0)), ("b", 1, minute(7 * day - 1)), ("a", 1, minute(7 * day)), ("a", 2, minute(13 * day))]
+    songs_and_days = [(1, 0), (1, 6.999), (1, 7), (2, 13)]
+    aired = [("a", song, minute(day * 1440)) for song, day in songs_and_days]
     assert rows_of(forecast.forecast_song_airplay(play_of(spark, aired))) == [(1, 2, 1, 2.0)]
 
 
@@ -146,7 +153,7 @@ def test_the_neighbour_search_finds_most_true_neighbours(play):
     vectors = embeddings.song_vectors(play).checkpoint()
     ids, matrix = map(np.array, zip(*vectors.collect(), strict=True))
     cosines = matrix @ matrix.T - 3 * np.eye(len(ids))
-    true = {(song, ids[other]) for song, row in zip(ids, cosines, strict=True) for other in row.argsort()[-5:]}
+    true = {(ids[at], ids[other]) for at, row in enumerate(cosines) for other in row.argsort()[-5:]}
     found = rows_of(embeddings.nearest_neighbours(vectors, block_size=128), "contentid", "neighbour_id")
     assert len(found) == len(true)
     assert len(true & set(found)) > 0.9 * len(true)
@@ -158,7 +165,8 @@ def test_planted_faults_are_found_and_named(spark):
     for number in range(80):
         scanned, fault = minute(number * 300), faults.get(number)
         if fault != "frozen_page":
-            newest = scanned + timedelta(minutes=(300 if fault == "wrong_clock" else 60) - chance.randrange(5))
+            hours_ahead = 5 if fault == "wrong_clock" else 1
+            newest = scanned + timedelta(hours=hours_ahead, minutes=-chance.randrange(5))
             first_song = 1000 if fault == "wrong_feed" else 0
             shown = [
                 (first_song + chance.randrange(40), newest - timedelta(minutes=4 * at))

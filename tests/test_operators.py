@@ -13,7 +13,7 @@ from airledger.operators.itemsets import frequent_pairs_and_triples
 from airledger.operators.joins import lookup, not_stored
 from airledger.operators.overlap import overlapping_pairs
 from airledger.runtime import small_frame
-from tests.helpers import final_plan, groups_of, rows_of, spark_settings
+from tests.helpers import final_plan, groups_of, minute, rows_of, spark_settings
 
 NO_BROADCAST_AND_EARLY_SKEW = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -41,12 +41,12 @@ def test_sequences_and_ranks_run_across_partitions(spark, many_partitions):
     assert rows_of(ranked, "n", "id") == sorted(expected)
 
 
-def test_the_previous_row_is_found_across_empty_periods(spark):
-    times = {"a": [1, 2, 19, 20, 75], "b": [50]}
-    rows = small_frame(spark, [(key, t, -t) for key in times for t in times[key]], "key STRING, t INT, v INT")
-    result = ordering.with_previous(rows, ["key"], "t", F.floor(F.col("t") / 10), ["v"])
-    expected = [(key, t, old, old and -old) for key in times for old, t in pairwise([None, *times[key]])]
-    assert rows_of(result, "key", "t", "previous.t", "previous.v") == expected
+def test_the_previous_time_is_found_across_empty_days(spark):
+    times = {"a": [minute(n) for n in (0, 1, 1439, 1440, 9000)], "b": [minute(5000)]}
+    rows = [(key, at) for key in times for at in times[key]]
+    events = small_frame(spark, rows, "k STRING, t TIMESTAMP_NTZ")
+    expected = [(key, at, before) for key in times for before, at in pairwise([None, *times[key]])]
+    assert rows_of(ordering.with_previous_time(events, "k", "t")) == expected
 
 
 def test_top_rows_are_limited_before_the_shuffle(spark):
@@ -132,7 +132,9 @@ def test_frequent_sets_count_oversized_baskets_too(spark, n_oversized):
             for items in combinations(sorted(basket), size):
                 counts[items] += 1
     expected = [
-        (list(items), n, [counts[item,] for item in items]) for items, n in counts.items() if len(items) > 1 and n >= 8
+        (list(items), n, [counts[item,] for item in items])
+        for items, n in counts.items()
+        if len(items) > 1 and n >= 8
     ]
     members = [(at, item) for at, basket in enumerate(baskets) for item in basket]
     found = frequent_pairs_and_triples(small_frame(spark, members, "basket INT, item INT"), 8)

@@ -18,7 +18,8 @@ from tests.helpers import groups_of, minute, play_of, rows_of, sql_rows
 
 
 def folded(name: str | None) -> str:
-    bare = "".join(char for char in unicodedata.normalize("NFD", name or "") if unicodedata.category(char) != "Mn")
+    decomposed = unicodedata.normalize("NFD", name or "")
+    bare = "".join(char for char in decomposed if unicodedata.category(char) != "Mn")
     lowered = re.sub("[A-Z]", lambda match: match[0].lower(), bare).replace("&", "and")
     return re.sub(r"(?a)\s+", " ", lowered).strip(" ").removeprefix("the ")
 
@@ -33,7 +34,8 @@ def test_artist_aliases_match_a_comparison_of_all_pairs(spark, medium_data):
     chance = random.Random(2)
     names = [name for (name,) in sql_rows(medium_data, "SELECT name FROM artist")]
     names += ["".join(chance.choices("ab🎄", k=chance.randint(7, 9))) for _ in range(300)]
-    names += [None, None, "", " ", "The Zoë & Co", "zoe  AND co", "abcdefgh", "bacdefgh", "x" * 900, "x" * 901]
+    names += [None, None, "", " ", "The Zoë & Co", "zoe  AND co"]
+    names += ["abcdefgh", "bacdefgh", "x" * 900, "x" * 901]
     keys = [folded(name) for name in names]
     links = []
     for a, b in combinations(range(len(keys)), 2):
@@ -91,7 +93,8 @@ def test_reach_estimates_are_within_five_percent(spark, medium_data):
 
 
 def test_lag_quantiles_are_within_half_a_percent_of_rank(spark, medium_data):
-    statement = f"SELECT station, list(epoch(first_seen - playtime)) FROM ({airplay.COLLAPSE_AIRINGS_SQL}) GROUP BY 1"
+    statement = f"""
+        SELECT station, list(epoch(first_seen - playtime)) FROM ({airplay.COLLAPSE_AIRINGS_SQL}) GROUP BY 1"""
     lags = dict(sql_rows(medium_data, statement))
     estimates = rows_of(monitoring.approx_scan_lag(spark, medium_data))
     assert {row[:2] for row in estimates} == {(station, len(values)) for station, values in lags.items()}

@@ -26,7 +26,8 @@ def test_station_lines_are_kept_as_written(spark, tmp_path):
 def test_lines_are_numbered_in_order_across_file_splits(spark, tmp_path, many_partitions):
     (tmp_path / "list.txt").write_text("".join(f"s{at}\n" for at in range(1, 301)))
     with spark_settings(spark, {"spark.sql.files.maxPartitionBytes": "200"}):
-        assert rows_of(scan_stations(spark, tmp_path / "list.txt")) == [(at, f"s{at}") for at in range(1, 301)]
+        lines = rows_of(scan_stations(spark, tmp_path / "list.txt"))
+    assert lines == [(at, f"s{at}") for at in range(1, 301)]
 
 
 def test_page_files_round_trip_with_the_empty_ones(spark, tmp_path):
@@ -46,13 +47,30 @@ def test_page_files_round_trip_with_the_empty_ones(spark, tmp_path):
     ]
 
 
+@pytest.fixture
+def database_url(spark, tmp_path):
+    """A database of Spark's bundled Derby, which runs inside this JVM: no server and no port."""
+    spark._jvm.java.lang.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
+    return f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
+
+
 @pytest.fixture(params=["folder", "database"])
-def staging(request, spark, tmp_path):
+def staging(request, spark, tmp_path, database_url):
     if request.param == "folder":
-        return FolderStaging(spark, tmp_path)
-    # Spark's bundled Derby runs inside this JVM: it is no server and opens no port.
-    spark._jvm.java.lang.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
-    return DatabaseStaging(spark, f"jdbc:derby:memory:{uuid.uuid4().hex};create=true", "staging")
+        return FolderStaging(spark, tmp_path / "staging")
+    return DatabaseStaging(spark, database_url, "staging")
+
+
+def test_rows_that_a_retried_task_wrote_twice_are_staged_once(spark, database_url):
+    class WritingTwice(DatabaseStaging):
+        def _insert(self, records, table):
+            super()._insert(records.union(records), table)
+
+    column_types = ", ".join(f"{name} VARCHAR(99)" for name in schemas.RECORD_FIELDS)
+    staging = WritingTwice(spark, database_url, "staging", {"createTableColumnTypes": column_types})
+    rows = [(seq, *record().values()) for seq in (1, 2)]
+    assert staging.load(small_frame(spark, rows, schemas.STAGING)) == (0, 2)
+    assert rows_of(staging.read()) == rows
 
 
 def test_staging_is_replaced_whole_or_not_at_all(spark, staging):

@@ -1,3 +1,5 @@
+import dataclasses
+
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -54,6 +56,18 @@ def test_a_micro_batch_is_taken_once_per_stream(table, frame):
     assert rows_of(table.read(), "id") == [(0,), (0,), (1,)]
 
 
+def test_compaction_keeps_the_rows_and_what_is_known_about_them(table, frame):
+    for number in range(2):
+        table.append(frame((number, 0)), MicroBatch("a", number), deduplicated=True)
+    before = table.summary()
+    table.compact()
+    assert table.summary() == dataclasses.replace(before, version=2, batch=1)
+    assert rows_of(table.read()) == [(0, 0), (1, 0)]
+    assert before.deduplicated
+    table.append(frame((0, 0)))
+    assert not table.summary().deduplicated
+
+
 def test_one_partition_is_read_alone(table, frame):
     table.append(frame((1, 1), (2, 2)))
     assert rows_of(table.read_partitions([2])) == [(2, 2)]
