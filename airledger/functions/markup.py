@@ -122,7 +122,7 @@ class _OpenElements:
 
     def text(self, text: str) -> None:
         if self.names[-1] in ("html", "head") and text.strip("\t\n\f "):
-            self._enter_body()
+            self._start_section(Tag("<body>"))
         if self.interrupted:
             self._resume_formatting()
         siblings, at = self._place(misplaced=not text.isspace())
@@ -134,24 +134,30 @@ class _OpenElements:
     def start(self, tag: Tag) -> None:
         name, names = tag.name, self.names
         if name in ("html", "head", "body"):
-            return self._start_section(tag)
-        if names[-1] in ("html", "head") and name not in _HEAD_CONTENT:
-            self._enter_body()
+            self._start_section(tag)
+            return
         if name in _TABLE_PARTS and "table" not in names:
-            return None
+            return
+        if names[-1] in ("html", "head") and name not in _HEAD_CONTENT:
+            self._start_section(Tag("<body>"))
         for ended, shields in _IMPLIED_ENDS.get(name, ()):
             if not ended.isdisjoint(names):
                 self._close(self._find(ended, shields))
+
         if name in _HEADINGS and names[-1] in _HEADINGS:
             self._close(len(names) - 1)
         elif name == "a" and (self.interrupted or "a" in names):
             self._end_formatting(name)
-        if self.interrupted and name not in _BLOCKS and name not in _TABLE_PARTS | _HEAD_CONTENT:
+        elif name in ("td", "th") and names[-1] != "tr":
+            self.start(Tag("<tr>"))
+        elif name == "tr" and names[-1] == "table":
+            self.start(Tag("<tbody>"))
+
+        if self.interrupted and name not in _BLOCKS | _TABLE_PARTS | _HEAD_CONTENT:
             self._resume_formatting()
         self._push(tag, [tag.raw_text] if tag.raw_text else [])
         if name in _VOID or (tag.self_closing and ("svg" in names or "math" in names)):
             del self.elements[-1], names[-1]
-        return None
 
     def end(self, name: str) -> None:
         if name in ("html", "body"):
@@ -174,9 +180,6 @@ class _OpenElements:
             self._close(1)
             self._push(tag, [])
 
-    def _enter_body(self) -> None:
-        self._start_section(Tag("<body>"))
-
     def _place(self, misplaced: bool) -> tuple[list, int]:
         """Where a node goes. Content that lies in a table but in no cell goes before the table."""
         if misplaced and self.names[-1] in _TABLE_FRAME:

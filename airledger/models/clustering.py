@@ -68,9 +68,10 @@ def _cluster_sketches(profiles: DataFrame, k: int) -> DataFrame:
     spark, draw = profiles.sparkSession, F.xxhash64("contentid")
     if profiles.isEmpty():
         return profiles.select("station", F.lit(0).alias("cluster"))
-    cells = profiles.groupBy("station", F.pmod(draw, F.lit(_SKETCH_SIZE)).cast("int").alias("at")).agg(
-        (F.sum(F.signum(draw) * F.col("n_airings")) / F.max("length")).alias("value")
-    )
+    # Cutting off the last digits gives proportional counts the very same sketch.
+    value = F.round(F.sum(F.signum(draw) * F.col("n_airings")) / F.max("length"), 9)
+    position = F.pmod(draw, F.lit(_SKETCH_SIZE)).cast("int")
+    cells = profiles.groupBy("station", position.alias("at")).agg(value.alias("value"))
     by_position = F.map_from_entries(F.collect_list(F.struct("at", "value"))).alias("cells")
     dense = F.transform(
         F.sequence(F.lit(0), F.lit(_SKETCH_SIZE - 1)),

@@ -28,5 +28,5 @@ def not_stored(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> Data
     out the matches first lets Spark merely scan it whenever the batch measures small.
     """
     keys = list(keys)
-    matches = stored.select(*keys).join(batch.select(*keys), keys, "semi")
+    matches = lookup(stored.select(*keys), batch.select(*keys), keys, "semi")
     return batch.join(matches.distinct(), keys, "anti")

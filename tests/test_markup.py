@@ -36,7 +36,7 @@ def value(html: str, *path: str, attribute: str | None = None) -> str | None:
         ("<b>1<p>2</b>3</p>", "b(1)|p(b(2)|3)"),
         ("<a>1<a>2", "a(1)|a(2)"),
         ("<li><a>1<li>2", "li(a(1))|li(a(2))"),
-        ("<table><tbody><tr><td><b>1<td>2<tr><th>3</table>4", "table(tbody(tr(td(b(1))|td(2))|tr(th(3))))|4"),
+        ("<table><td><b>1<td>2<tr><th>3</table>4", "table(tbody(tr(td(b(1))|td(2))|tr(th(3))))|4"),
         ("<table>a<tbody><tr><i>b</i><td>c</table>", "a|i(b)|table(tbody(tr(td(c))))"),
         ("a<td>b", "ab"),
         ("<select><option>a<option>b</select>", "select(option(a)|option(b))"),
