@@ -10,7 +10,7 @@ from airledger.functions.hashing import fingerprint
 from airledger.operators.graph import hops_to_lowest
 from airledger.operators.joins import lookup
 from airledger.operators.overlap import overlapping_pairs
-from airledger.runtime import materialize
+from airledger.runtime import materialize, scratch_table
 
 # A simulcast shares this many airings, and this part of the airings of the smaller station.
 MIN_SHARED_AIRINGS = 20
@@ -25,7 +25,7 @@ def _part_of(size: Column, share: Fraction) -> Column:
 
 def _slots(play: DataFrame) -> DataFrame:
     slot = F.struct("contentid", "playtime")
-    return airings(play).select(F.col("station").alias("owner"), slot.alias("item"))
+    return materialize(airings(play).select(F.col("station").alias("owner"), slot.alias("item")))
 
 
 def _simulcast_minimum(smaller: Column, _larger: Column) -> Column:
@@ -44,13 +44,13 @@ def simulcast_networks(play: DataFrame) -> DataFrame:
     Stations with the very same airings have the same links, so only the first of them is searched
     and a feed with thousands of exact relays never turns into millions of pairs.
     """
-    slots = materialize(_slots(play))
+    slots = _slots(play)
     feeds = slots.groupBy("owner").agg(fingerprint("item").alias("feed"))
     linkable = feeds.where(F.col("feed.size") >= MIN_SHARED_AIRINGS)
     firsts = linkable.groupBy("feed").agg(F.min("owner").alias("node"))
-    stations = materialize(lookup(feeds, firsts, "feed", "left").select("owner", "node"))
+    stations = scratch_table(lookup(feeds, firsts, "feed", "left").select("owner", "node"))
 
-    searched = slots.join(stations.where(F.col("owner") == F.col("node")), "owner", "semi")
+    searched = lookup(slots, stations.where(F.col("owner") == F.col("node")), "owner", "semi")
     links = overlapping_pairs(searched, _simulcast_minimum).select("owner_a", "owner_b")
     is_relay = (F.col("owner") != F.col("node")).cast("int")
     placed = lookup(stations, hops_to_lowest(links), "node", "left").select(
@@ -64,7 +64,7 @@ def simulcast_networks(play: DataFrame) -> DataFrame:
 
 def similar_stations(play: DataFrame, min_jaccard: Fraction = Fraction(2, 5)) -> DataFrame:
     """Every pair of stations whose repertoires have at least that Jaccard similarity."""
-    repertoires = (
+    repertoires = materialize(
         play.where(F.col("contentid").isNotNull())
         .select(F.col("station").alias("owner"), F.col("contentid").alias("item"))
         .distinct()

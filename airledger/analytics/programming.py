@@ -21,7 +21,8 @@ def song_rotation(play: DataFrame) -> DataFrame:
     """How quickly and how heavily each station repeats each song that it aired at least twice.
 
     Each month is worked out alone, with a copy of the next month's first day so that 24-hour spans
-    are complete. The gaps between months come from each month's first and last airing.
+    are complete. The gaps between months come from each month's first and last airing. The median
+    keeps a count per distinct gap, and gaps that add up to a fixed span have few distinct values.
     """
     key, at = ["station", "contentid"], F.col("playtime")
 

@@ -92,7 +92,8 @@ def station_coverage(stations: DataFrame, pages: DataFrame, site: Site = DEFAULT
 def scan_overlap(play: DataFrame) -> DataFrame:
     """How many of each scan's tracks the station's scan before it had shown already.
 
-    A track is shared if the last scan that showed it is that previous scan.
+    A track is shared if the last scan that showed it is that previous scan. That window has one
+    row per distinct scan time of one airing, which the clock bounds however often rows repeat.
     """
     scans = with_previous_time(play.select(*SCAN_KEY).distinct(), "station", "scantime")
     last_shown = F.lag("scantime").over(Window.partitionBy(*AIRING_KEY).orderBy("scantime"))

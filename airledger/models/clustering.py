@@ -9,14 +9,15 @@ from functools import partial
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from airledger.analytics.airings import airing_counts
 from airledger.models.features import unit_profiles
 from airledger.operators.joins import lookup
-from airledger.runtime import concurrently, fan_out, materialize, measured, scratch_table
+from airledger.runtime import concurrently, fan_out, materialize, measured, scratch_table, small_frame
 
+_RESULT = "station STRING, n_airings BIGINT, cluster INT, distance DOUBLE"
 _SKETCH_SIZE = 256
 _SEEDS = (1, 2, 3)
 _MAX_REFINEMENTS = 50
@@ -33,41 +34,50 @@ def cluster_stations(play: DataFrame, k: int = 5) -> DataFrame:
     """
     counts = airing_counts(play, "station", "contentid")
     profiles = scratch_table(unit_profiles(counts, F.col("n_airings")))
+    if profiles.isEmpty():
+        return small_frame(play.sparkSession, [], _RESULT)
+
     assignment = _cluster_sketches(profiles, k)
     for _ in range(_MAX_REFINEMENTS):
-        placed = scratch_table(_distances(profiles, assignment, k))
-        misplaced = F.col("nearest.distance") < F.col("distance") - _NOISE
-        clusters = (
-            placed.groupBy("cluster")
-            .agg(
-                F.count("*").alias("size"),
-                F.count_if(misplaced).alias("n_misplaced"),
-                F.min("station").alias("first_station"),
-                F.max(F.struct(F.round("distance", 12).alias("distance"), "station")).alias("outlier"),
-            )
-            .collect()
-        )
-        unused = set(range(k)) - {each.cluster for each in clusters}
-        outlier = max((each.outlier for each in clusters), default=None)
-        n_misplaced, n_stations = (sum(each[n] for each in clusters) for n in ("n_misplaced", "size"))
-        if unused and outlier and outlier.distance > _NOISE:
-            moved = F.when(F.col("station") == outlier.station, min(unused))
-        elif n_misplaced > _SETTLED_SHARE * n_stations:
-            moved = F.when(misplaced, F.col("nearest.cluster"))
-        else:
+        placed = scratch_table(_distances(profiles, assignment))
+        clusters = _cluster_facts(placed)
+        moved = _next_move(clusters, k)
+        if moved is None:
             break
         assignment = placed.select("station", F.coalesce(moved, "cluster").alias("cluster"))
 
     in_order = [each.cluster for each in sorted(clusters, key=lambda each: each.first_station)]
-    number = F.array_position(F.lit(in_order).cast("array<int>"), F.col("cluster")).cast("int") - 1
+    number = F.array_position(F.lit(in_order), F.col("cluster")).cast("int") - 1
     return placed.select("station", "n_airings", number.alias("cluster"), "distance")
 
 
+def _cluster_facts(placed: DataFrame) -> list[Row]:
+    """One row per cluster."""
+    return (
+        placed.groupBy("cluster")
+        .agg(
+            F.count("*").alias("n_stations"),
+            F.count("nearer_cluster").alias("n_misplaced"),
+            F.min("station").alias("first_station"),
+            F.max(F.struct(F.round("distance", 12).alias("distance"), "station")).alias("outlier"),
+        )
+        .collect()
+    )
+
+
+def _next_move(clusters: list[Row], k: int) -> Column | None:
+    """The new cluster of the stations that should move, or None if the clustering has settled."""
+    unused = set(range(k)) - {each.cluster for each in clusters}
+    outlier = max(each.outlier for each in clusters)
+    if unused and outlier.distance > _NOISE:
+        return F.when(F.col("station") == outlier.station, min(unused))
+    misplaced_share = sum(each.n_misplaced for each in clusters) / sum(each.n_stations for each in clusters)
+    return F.col("nearer_cluster") if misplaced_share > _SETTLED_SHARE else None
+
+
 def _cluster_sketches(profiles: DataFrame, k: int) -> DataFrame:
     """The best of a few k-means runs on signed feature hashes, which keep distances roughly."""
     spark, draw = profiles.sparkSession, F.xxhash64("contentid")
-    if profiles.isEmpty():
-        return profiles.select("station", F.lit(0).alias("cluster"))
     # Cutting off the last digits gives proportional counts the very same sketch.
     value = F.round(F.sum(F.signum(draw) * F.col("n_airings")) / F.max("length"), 9)
     position = F.pmod(draw, F.lit(_SKETCH_SIZE)).cast("int")
@@ -92,33 +102,31 @@ def _cluster_sketches(profiles: DataFrame, k: int) -> DataFrame:
     return scratch_table(best.transform(sketches).select("station", "cluster"))
 
 
-def _distances(profiles: DataFrame, assignment: DataFrame, k: int) -> DataFrame:
-    """Each station's exact distance to the mean of its cluster, and the ``nearest`` mean."""
+def _distances(profiles: DataFrame, assignment: DataFrame) -> DataFrame:
+    """Each station's exact ``distance`` to the mean of its cluster, and any ``nearer_cluster``."""
     sizes = dict(assignment.groupBy("cluster").count().collect())
-    members = lookup(profiles, assignment, "station")
-    means = members.groupBy("contentid").agg(
-        *[
-            (F.sum(F.when(F.col("cluster") == at, F.col("weight")).otherwise(0)) / size).alias(f"m{at}")
-            for at, size in sizes.items()
-        ],
-        F.count("*"),
-    )
-    squares = {f"m{at}": F.sum(F.col(f"m{at}") ** 2) for at in sizes}
-    means, squared_length = measured(means, n_songs=F.count("*"), **squares)
-    means = scratch_table(means)
-
-    def distance_to(at: int):
-        if at not in sizes:
-            return F.lit(float("inf"))
-        dot = F.sum(F.col("weight") * F.col(f"m{at}"))
-        return F.greatest(1 - 2 * dot + squared_length.get[f"m{at}"], F.lit(0.0))
-
-    lowest = F.array_min("distances")
-    nearest = (F.array_position("distances", lowest).cast("int") - 1).alias("cluster")
+    members, cluster = lookup(profiles, assignment, "station"), F.col("cluster")
+
+    def mean_weight(at: int) -> Column:
+        return (F.sum(F.when(cluster == at, F.col("weight")).otherwise(0)) / sizes[at]).alias(f"mean_{at}")
+
+    means = members.groupBy("contentid").agg(*map(mean_weight, sizes))
+    squares = {f"mean_{at}": F.sum(F.col(f"mean_{at}") ** 2) for at in sizes}
+    means, squared_length = measured(scratch_table, means, **squares)
+
+    def distance_to(at: int) -> Column:
+        dot = F.sum(F.col("weight") * F.col(f"mean_{at}"))
+        return F.greatest(1 - 2 * dot + squared_length[f"mean_{at}"], F.lit(0.0))
+
+    own = F.coalesce(*[F.when(cluster == at, distance_to(at)) for at in sizes])
+    options = [F.struct(distance_to(at).alias("distance"), F.lit(at).alias("cluster")) for at in sizes]
+    nearest = F.array_min(F.array(*options))
     return (
         lookup(members, means, "contentid")
         .groupBy("station", "cluster")
-        .agg(F.sum("n_airings").alias("n_airings"), F.array(*map(distance_to, range(k))).alias("distances"))
-        .withColumn("distance", F.get("distances", F.col("cluster")))
-        .withColumn("nearest", F.struct(lowest.alias("distance"), nearest))
+        .agg(
+            F.sum("n_airings").alias("n_airings"),
+            own.alias("distance"),
+            F.when(nearest["distance"] < own - _NOISE, nearest["cluster"]).alias("nearer_cluster"),
+        )
     )

@@ -30,9 +30,8 @@ def forecast_song_airplay(play: DataFrame) -> DataFrame:
         .agg(F.max(week).alias("oldest"), *[F.count_if(week == at).alias(f"w{at}") for at in _WEEKS])
         .where(F.col("oldest") > 0)
     )
-    weekly, seen = measured(weekly, **{f"w{at}": F.sum(f"w{at}") for at in _WEEKS[1:]})
-    weekly = materialize(weekly)
-    volumes = {at: seen.get[f"w{at}"] for at in _WEEKS[1:] if seen.get[f"w{at}"]}
+    weekly, totals = measured(materialize, weekly, **{f"w{at}": F.sum(f"w{at}") for at in _WEEKS[1:]})
+    volumes = {at: totals[f"w{at}"] for at in _WEEKS[1:] if totals[f"w{at}"]}
     recent = list(volumes.values())[:_LOOK_BACK] or [0]
     expected_volume = mean([recent[0], median(recent)])
 

@@ -44,8 +44,8 @@ def recommend_songs(play: DataFrame, n_picks: int = 10) -> Recommendations:
     def scored(picks: DataFrame) -> tuple[DataFrame, float | None]:
         outcomes = history.where(F.col("recent").isNull()).select(*_PAIR, "hit")
         picks = picks.join(outcomes, _PAIR, "left").fillna({"hit": False})
-        picks, seen = measured(picks, hit_rate=F.avg(F.col("hit").cast("int")))
-        return materialize(picks), seen.get["hit_rate"]
+        picks, facts = measured(materialize, picks, hit_rate=F.avg(F.col("hit").cast("int")))
+        return picks, facts["hit_rate"]
 
     (picks, hit_rate), (_, baseline) = concurrently(
         play.sparkSession,

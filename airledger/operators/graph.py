@@ -4,19 +4,14 @@ Every step ends in a shared table, so plans stay short and a lost executor costs
 The links of a hub are never gathered in one place.
 """
 
-from functools import reduce
 from itertools import count
 
-import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airledger.operators.joins import lookup
 from airledger.runtime import measured, scratch_table
 
-# Steps of the walk that one PageRank cycle takes before it combines them, and between two writes.
-_STEPS_PER_CYCLE = 12
-_STEPS_PER_TABLE = 4
 _LINKS_PER_BUNDLE = 1024
 
 
@@ -26,11 +21,6 @@ def _both_ways(links: DataFrame) -> DataFrame:
     return links.select(F.inline(F.array(*ends)))
 
 
-def _counted_table(rows: DataFrame, condition: Column | None = None) -> tuple[DataFrame, int]:
-    rows, seen = measured(rows, n=F.count("*") if condition is None else F.count_if(condition))
-    return scratch_table(rows), seen.get["n"]
-
-
 def _relabelled(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
     joined = lookup(rows, leaders.toDF(column, "_next"), column, "left")
     return joined.withColumn(column, F.coalesce("_next", column)).drop("_next")
@@ -46,8 +36,8 @@ def connected_groups(nodes: DataFrame, links: DataFrame) -> DataFrame:
     links, merges = links.toDF("a", "b"), []
     for step in count():
         ordered = links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        links, n_links = _counted_table(ordered.where(F.col("a") != F.col("b")).distinct())
-        if not n_links:
+        links, left = measured(scratch_table, ordered.where("a <> b").distinct(), n_links=F.count("*"))
+        if not left["n_links"]:
             break
         draws = [
             F.struct(F.xxhash64(end, F.lit(step)).alias("draw"), F.col(end).alias("id"))
@@ -92,8 +82,9 @@ def hops_to_lowest(links: DataFrame) -> DataFrame:
         frontier = known.where(F.col("hops") == hops - 1)
         offers = lookup(edges, frontier, "node").select("other", "root", F.lit(hops))
         best = known.union(offers).groupBy("node").agg(F.min(F.struct("root", "hops")).alias("best"))
-        known, n_changed = _counted_table(best.select("node", "best.*"), F.col("hops") == hops)
-        if not n_changed:
+        n_changed = F.count_if(F.col("hops") == hops)
+        known, facts = measured(scratch_table, best.select("node", "best.*"), n_changed=n_changed)
+        if not facts["n_changed"]:
             break
     return known
 
@@ -117,77 +108,3 @@ def sent_along(bundles: DataFrame, values: DataFrame) -> DataFrame:
     """One row per link, with its target as ``node``, its ``weight`` and the ``values`` of its source."""
     carried = [name for name in values.columns if name != "node"]
     return lookup(bundles, values, "node").select(F.inline("links").alias("node", "weight"), *carried)
-
-
-def page_rank(
-    nodes: DataFrame, moves: DataFrame, damping: float = 0.85, tolerance: float = 1e-6
-) -> DataFrame:
-    """The PageRank ``score`` of each ``node``, given ``moves`` of ``(node, target, probability)``.
-
-    The scores are the solution of ``x = 1 + damping * P'x``, scaled to sum to 1; the scaling
-    accounts for nodes without moves. Each cycle pushes what is still unexplained a few steps along
-    the moves and then takes the combination of those steps that leaves the least unexplained
-    (restarted GMRES). That needs less than half the shuffles of plain power iteration. The errors
-    of all scores together stay below ``tolerance``.
-    """
-    moves = bundle_links(moves.select("node", "target", F.col("probability") * damping))
-    state = nodes.select("node", F.lit(0.0).alias("visits"), F.lit(1.0).alias("residual"))
-    state, unexplained = _counted_table(state)
-    total = 0.0
-    while 2 * unexplained > tolerance * (1 - damping) * total:
-        steps = scratch_table(_walk(state, moves))
-        plain_limit = unexplained * damping**_STEPS_PER_CYCLE
-        # Plain summation always reaches its limit, so it takes over whenever the fit does not.
-        for weights in (_fitted_weights(steps), np.ones(_STEPS_PER_CYCLE)):
-            combined, sums = measured(
-                _combine(steps, weights), total=F.sum("visits"), left=F.sum(F.abs("residual"))
-            )
-            state = scratch_table(combined)
-            total, unexplained = sums.get["total"], sums.get["left"]
-            if unexplained <= plain_limit:
-                break
-    return state.select("node", F.try_divide("visits", F.lit(total)).alias("score"))
-
-
-def _walk(state: DataFrame, moves: DataFrame) -> DataFrame:
-    """Per node, its ``visits`` and the residual that reaches it after 0, 1, ... steps."""
-    mass = state.select("node", F.col("residual").alias("mass"))
-    trail, unsaved = [mass.withColumn("step", F.lit(0))], []
-    for step in range(1, _STEPS_PER_CYCLE + 1):
-        mass = sent_along(moves, mass).groupBy("node").agg(F.expr("sum(mass * weight) AS mass"))
-        unsaved.append(mass.withColumn("step", F.lit(step)))
-        if step % _STEPS_PER_TABLE == 0:
-            trail.append(scratch_table(reduce(DataFrame.union, unsaved)))
-            mass, unsaved = trail[-1].where(F.col("step") == step).drop("step"), []
-    by_step = [
-        F.sum(F.when(F.col("step") == step, F.col("mass")).otherwise(0.0)).alias(f"after_{step}")
-        for step in range(_STEPS_PER_CYCLE + 1)
-    ]
-    return reduce(DataFrame.union, trail).groupBy("node").agg(*by_step).join(state, "node")
-
-
-def _explained_by_step() -> list[str]:
-    return [f"(after_{step} - after_{step + 1})" for step in range(_STEPS_PER_CYCLE)]
-
-
-def _fitted_weights(steps: DataFrame) -> np.ndarray:
-    """Least-squares weights of the steps, from inner products that Spark sums."""
-    terms = [*_explained_by_step(), "after_0"]
-    rows = steps.selectExpr("*", f"posexplode(array({', '.join(terms[:-1])})) AS (at, term)")
-    sums = rows.groupBy("at").agg(*[F.expr(f"sum(term * {other})") for other in terms]).collect()
-    products = np.array(sorted(sums))[:, 1:]
-    gram, target = products[:, :-1], products[:, -1]
-    scale = np.sqrt(np.where(np.diag(gram) > 0, np.diag(gram), 1.0))
-    return np.linalg.lstsq(gram / np.outer(scale, scale), target / scale, rcond=1e-14)[0] / scale
-
-
-def _combine(steps: DataFrame, weights: np.ndarray) -> DataFrame:
-    def weighted(terms: list[str]) -> Column:
-        return sum(F.expr(term) * float(weight) for term, weight in zip(terms, weights, strict=True))
-
-    gained = weighted([f"after_{step}" for step in range(_STEPS_PER_CYCLE)])
-    return steps.select(
-        "node",
-        (F.col("visits") + gained).alias("visits"),
-        (F.col("after_0") - weighted(_explained_by_step())).alias("residual"),
-    )

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airledger.operators.joins import lookup
-from airledger.runtime import materialize
+from airledger.runtime import materialize, scratch_table
 
 # Baskets with at most this many frequent items are always expanded.
 _ORDINARY_SIZE = 32
@@ -24,25 +24,26 @@ def frequent_pairs_and_triples(members: DataFrame, min_baskets: int) -> DataFram
     ``members`` holds distinct ``(basket, item)`` rows. Returns the ascending ``items``, their
     ``n_baskets``, and in ``item_baskets`` the number of baskets of each item alone.
     """
-    singles = materialize(
+    singles = scratch_table(
         members.groupBy("item").agg(F.count("*").alias("n")).where(F.col("n") >= min_baskets)
     )
-    members = members.join(singles.select("item"), "item")
-    sizes = members.groupBy("basket").agg(F.count("*").alias("size")).where(F.col("size") > 1)
-    sizes = materialize(sizes)
+    members = materialize(lookup(members, singles, "item", "semi"))
+    sizes = scratch_table(members.groupBy("basket").agg(F.count("*").alias("size")).where(F.col("size") > 1))
     size_limit, n_oversized = _size_limit(sizes, min_baskets)
-    oversized = lookup(members, sizes.where(F.col("size") > size_limit), "basket")
-    ordinary = lookup(members, sizes.where(F.col("size") <= size_limit), "basket")
+    oversized = lookup(members, sizes.where(F.col("size") > size_limit), "basket", "semi")
     baskets = materialize(
-        ordinary.groupBy("basket").agg(F.sort_array(F.collect_list("item")).alias("rest")).drop("basket")
+        lookup(members, sizes.where(F.col("size") <= size_limit), "basket", "semi")
+        .groupBy("basket")
+        .agg(F.sort_array(F.collect_list("item")).alias("rest"))
+        .drop("basket")
     )
 
     def frequent(occurrences: DataFrame, names: list[str]) -> DataFrame:
         counts = occurrences.groupBy(*names).agg(F.count("*").alias("n_baskets"))
-        counts = materialize(counts.where(F.col("n_baskets") >= min_baskets - n_oversized))
         if n_oversized:
-            counts = _add_baskets(counts, names, oversized)
-        return counts.where(F.col("n_baskets") >= min_baskets)
+            candidates = scratch_table(counts.where(F.col("n_baskets") >= min_baskets - n_oversized))
+            counts = _add_baskets(candidates, names, oversized)
+        return scratch_table(counts.where(F.col("n_baskets") >= min_baskets))
 
     in_pairs = _extended(_extended(baskets, "a"), "b")
     pairs = frequent(in_pairs, ["a", "b"])

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from airledger.functions.hashing import fingerprint
 from airledger.operators.joins import lookup
-from airledger.runtime import materialize
+from airledger.runtime import materialize, scratch_table
 
 # Items with at most this many owners are cheaper to pair up than to look up afterwards.
 _SMALL_CROWD = 8
@@ -29,11 +29,11 @@ def overlapping_pairs(
 ) -> DataFrame:
     """Pairs of owners that share at least ``least_shared(smaller size, larger size)`` items.
 
-    ``members`` holds distinct ``(owner, item)`` rows, and ``least_shared`` must be positive and
-    must not fall as the larger size grows. Returns ``owner_a`` below ``owner_b``, ``n_shared`` and
-    the two sizes ``n_a`` and ``n_b``.
+    ``members`` holds distinct ``(owner, item)`` rows and is read three times, so checkpoint it.
+    ``least_shared`` must be positive and must not fall as the larger size grows. Returns
+    ``owner_a`` below ``owner_b``, ``n_shared`` and the two sizes ``n_a`` and ``n_b``.
     """
-    shared = materialize(_weighted_shared_items(materialize(members)))
+    shared = materialize(_weighted_shared_items(members))
     size = F.col("size")
     own = lookup(shared, _skip_plan(shared, least_shared(size, size)), "owner", "left")
     skipped = F.coalesce(F.col("crowd") >= F.col("skip_from"), F.lit(False))
@@ -73,7 +73,7 @@ def overlapping_pairs(
 
 def _weighted_shared_items(members: DataFrame) -> DataFrame:
     """Memberships in items with several owners, one item standing for all with the same owners."""
-    representatives = (
+    representatives = scratch_table(
         members.groupBy("item")
         .agg(fingerprint("owner").alias("owners"))
         .where(F.col("owners.size") > 1)
@@ -86,7 +86,10 @@ def _weighted_shared_items(members: DataFrame) -> DataFrame:
 
 
 def _skip_plan(shared: DataFrame, needed: Column) -> DataFrame:
-    """Per owner, the crowd size from which it skips items, and how many items that is."""
+    """Per owner, the crowd size from which it skips items, and how many items that is.
+
+    The window has a row per distinct crowd size, and n rows allow only about sqrt(2n) of those.
+    """
     by_crowd = (
         shared.where(F.col("crowd") > _SMALL_CROWD)
         .groupBy("owner", "size", "crowd")

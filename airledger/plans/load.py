@@ -62,7 +62,8 @@ class Batch(NamedTuple):
 def prepare_batch(checked: DataFrame, *, strict: bool = False) -> Batch:
     """Run the checks to the end. With ``strict``, fail if any record is at fault."""
     only_if_rejected = F.when(~F.col("valid"), F.col("payload"))
-    rows, seen = measured(
+    rows, facts = measured(
+        materialize,
         checked.withColumn("payload", only_if_rejected),
         n_records=F.count("*"),
         n_valid=F.count_if("valid"),
@@ -70,7 +71,6 @@ def prepare_batch(checked: DataFrame, *, strict: bool = False) -> Batch:
         highest=F.zeroifnull(F.max("seq")),
         scan_dates=distinct_dates(F.to_date("scanned_at")),
     )
-    rows, facts = materialize(rows), seen.get
     seq_range, scan_dates = (facts["lowest"], facts["highest"]), facts["scan_dates"].split()
     batch = Batch(rows, facts["n_records"], facts["n_valid"], seq_range, scan_dates)
     if strict and batch.n_valid < batch.n_records:
@@ -93,19 +93,18 @@ def insert_songs(checked: DataFrame, warehouse: Warehouse) -> int:
 
     Only the content id matters here, so only records with a bad one are quarantined.
     """
-    warehouse.quarantine.replace(rejected_records(checked.where(F.col("song_id").isNull())))
+    warehouse.set_aside(rejected_records(checked.where(F.col("song_id").isNull())))
     return warehouse.song.append(dimensions.new_songs(typed_records(checked), warehouse.song.read()))
 
 
-def link_songs(records: DataFrame, song: Table, artist: DataFrame) -> DataFrame:
-    """Fill in missing artist ids and return the songs, with the changed ones marked ``linked``."""
-    linked = dimensions.backfill_artist_ids(song.read(), dimensions.first_credits(records, artist))
-    linked, seen = measured(linked, n_linked=F.count_if("linked"))
-    linked, n_linked = materialize(linked), seen.get["n_linked"]
-    if n_linked:
-        song.replace(linked)
-    logger.info("linked %d songs in %s", n_linked, song.folder.path)
-    return linked
+def link_songs(records: DataFrame, song: Table, artist: DataFrame) -> tuple[DataFrame, int]:
+    """Fill in missing artist ids. Returns the songs, marked where ``linked``, and the number linked."""
+    filled = dimensions.backfill_artist_ids(song.read(), dimensions.first_credits(records, artist))
+    songs, counts = measured(materialize, filled, n_linked=F.count_if("linked"))
+    if counts["n_linked"]:
+        song.replace(songs)
+    logger.info("linked %d songs in %s", counts["n_linked"], song.folder.path)
+    return songs, counts["n_linked"]
 
 
 def unstored_plays(batch: Batch, play: Table) -> DataFrame:
@@ -118,7 +117,7 @@ def unstored_plays(batch: Batch, play: Table) -> DataFrame:
 def merge_plays(batch: Batch, warehouse: Warehouse) -> DataFrame:
     """Add the batch's missing plays and return them. Stored rows stay as they are."""
     added = materialize(unstored_plays(batch, warehouse.play))
-    warehouse.quarantine.replace(batch.rejected)
+    warehouse.set_aside(batch.rejected)
     n_added = warehouse.play.append(added, deduplicated=True)
     logger.info("merged %d plays into %s", n_added, warehouse.path)
     return added
@@ -136,11 +135,8 @@ def remove_duplicate_plays(play: Table) -> int:
 
 def _fold_dimensions(records: DataFrame, warehouse: Warehouse) -> tuple[int, int, int]:
     """Add artists, then add and link songs. Returns the artists added, songs added and linked."""
-    credited = materialize(
-        records.groupBy("contentid", "id_text", "tracktitle", "trackartist").agg(
-            F.min("seq").alias("seq")
-        )
-    )
+    mentions = records.groupBy("contentid", "id_text", "tracktitle", "trackartist")
+    credited = materialize(mentions.agg(F.min("seq").alias("seq")))
     n_artists = insert_artists(credited, warehouse.artist)
 
     stored = warehouse.song.read()
@@ -150,20 +146,20 @@ def _fold_dimensions(records: DataFrame, warehouse: Warehouse) -> tuple[int, int
         .unionByName(dimensions.unlinked_songs(stored).withColumn("is_new", F.lit(False)))
     )
     credits = dimensions.first_credits(credited, warehouse.artist.read())
-    songs, seen = measured(
+    songs, counts = measured(
+        materialize,
         dimensions.backfill_artist_ids(new_or_unlinked, credits),
         n_new=F.count_if("is_new"),
         n_linked=F.count_if("linked"),
         n_changed=F.count_if(F.col("linked") & ~F.col("is_new")),
     )
-    songs = materialize(songs)
-    # The table is rewritten only when a stored row changes, which a load itself never gives cause to.
-    if seen.get["n_changed"]:
+    # New songs are linked at once, so only a table taken over from elsewhere is ever rewritten.
+    if counts["n_changed"]:
         untouched = stored.where(F.col("artistid").isNotNull())
         warehouse.song.replace(untouched.unionByName(songs.select(*stored.columns)))
-    elif seen.get["n_new"]:
+    elif counts["n_new"]:
         warehouse.song.append(songs.where("is_new"))
-    return n_artists, seen.get["n_new"], seen.get["n_linked"]
+    return n_artists, counts["n_new"], counts["n_linked"]
 
 
 def _fold_plays(batch: Batch, play: Table) -> int:

@@ -10,8 +10,7 @@ from airledger.sources.warehouse import Warehouse
 
 def warehouse_copy(spark: SparkSession, data_dir: str, *tables: str) -> Warehouse:
     """A scratch warehouse that starts with these tables of the data set."""
-    sources = {name: "staged_plays" if name == "staging" else name for name in tables}
-    rows = {name: read_table(spark, data_dir, source) for name, source in sources.items()}
+    rows = {name: read_table(spark, data_dir, name) for name in tables}
     return Warehouse(spark, scratch_dir(spark, "warehouse")).copy_in(**rows)
 
 

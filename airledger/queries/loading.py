@@ -98,7 +98,7 @@ SELECT unnest([1, 2]) AS run, step, unnest(counts) AS n_rows FROM steps
 
 def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the load job twice and return the audit table, which shows that a rerun adds nothing."""
-    warehouse = warehouse_copy(spark, data_dir, "artist", "song", "play", "staging")
+    warehouse = warehouse_copy(spark, data_dir, "artist", "song", "play", "staged_plays")
     for _ in range(2):
         load.run_load(spark, table_path(spark, data_dir, "play_log"), warehouse.path)
     return warehouse.audit.read()
@@ -118,7 +118,7 @@ LOAD_STAGING_SQL = f"WITH {DECODED} SELECT seq, {TEXTS} FROM decoded WHERE NOT c
 
 def load_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refill a copy of the staging table from the log and read it back."""
-    warehouse = warehouse_copy(spark, data_dir, "staging")
+    warehouse = warehouse_copy(spark, data_dir, "staged_plays")
     quarantine = warehouse.quarantine.folder.path
     log_upkeep.load_staging(spark, table_path(spark, data_dir, "play_log"), warehouse.staging, quarantine)
     return warehouse.staging.read()
@@ -233,8 +233,9 @@ FROM song LEFT JOIN credits USING (contentid)
 
 def backfill_artist_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link the songs without an artist, in a copy of the song table, from the staged credits."""
-    song = warehouse_copy(spark, data_dir, "song").song
-    return load.link_songs(_typed_staging(spark, data_dir), song, read_table(spark, data_dir, "artist"))
+    song, artist = warehouse_copy(spark, data_dir, "song").song, read_table(spark, data_dir, "artist")
+    songs, _ = load.link_songs(_typed_staging(spark, data_dir), song, artist)
+    return songs
 
 
 APPEND_PLAYS_SQL = f"""

@@ -8,7 +8,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from typing import Any
+from typing import Any, TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -19,6 +19,8 @@ from pyspark.sql.types import StructType
 
 from airledger.sources.folder import Folder
 
+Stored = TypeVar("Stored")
+
 
 def shared_dir(spark: SparkSession) -> str:
     """Return the folder that every executor can reach, and make sure checkpoints go there.
@@ -49,14 +51,28 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, Observation]:
-    """Attach aggregates that the next action on the returned rows computes on the way.
+def scratch_table(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once, into a shared Parquet table.
+
+    Loops use this instead of a checkpoint. A checkpoint inherits the size estimate of its plan,
+    which every join multiplies, whereas a table is planned by its true size.
+    """
+    spark = rows.sparkSession
+    path = f"{scratch_dir(spark, 'step')}/rows"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def measured(
+    store: Callable[[DataFrame], Stored], rows: DataFrame, **measures: Column
+) -> tuple[Stored, dict[str, Any]]:
+    """Return ``store(rows)`` and aggregates of the rows, which Spark computes in the same pass.
 
-    Attach them after the last shuffle: Spark counts a retried task once only in a final stage.
+    They are taken in the job's last stage, where a task that is run again still counts once.
     """
     observation = Observation()
-    named = [measure.alias(name) for name, measure in measures.items()]
-    return rows.observe(observation, *named), observation
+    stored = store(rows.observe(observation, *[value.alias(name) for name, value in measures.items()]))
+    return stored, observation.get
 
 
 def distinct_dates(day: Column | str) -> Column:
@@ -67,24 +83,6 @@ def distinct_dates(day: Column | str) -> Column:
     return F.array_join(F.collect_set(day).cast("array<string>"), " ")
 
 
-def materialize_with_dates(rows: DataFrame, date_column: str) -> tuple[DataFrame, list[str]]:
-    """Checkpoint ``rows`` and tell, from the same pass, which dates they touch."""
-    rows, seen = measured(rows, dates=distinct_dates(date_column))
-    return materialize(rows), seen.get["dates"].split()
-
-
-def scratch_table(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, into a shared Parquet table.
-
-    Loops use this instead of a checkpoint. A checkpoint inherits the size estimate of its plan,
-    which every join multiplies, whereas a table is planned by its true size.
-    """
-    spark = rows.sparkSession
-    path = f"{scratch_dir(spark, 'step')}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
-
-
 def with_columns_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns so that each is evaluated once per row.
 

@@ -161,9 +161,12 @@ class Table:
             # Gathers each value into few files, but splits a value that is too large for a task.
             rows = rows.hint("rebalance", self.partition_by)
         ids = F.col(self.id_column) if self.id_column else F.lit(None).cast("bigint")
-        rows, written = measured(rows, n_rows=F.count("*"), last_id=F.max(ids))
-        rows.write.parquet(path, partitionBy=self.partition_by)
-        return written.get["n_rows"], written.get["last_id"]
+
+        def write(observed: DataFrame) -> None:
+            observed.write.parquet(path, partitionBy=self.partition_by)
+
+        _, written = measured(write, rows, n_rows=F.count("*"), last_id=F.max(ids))
+        return written["n_rows"], written["last_id"]
 
 
 def _highest(folder: Folder, level: str) -> int:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airledger import schemas
+from airledger.operators.joins import not_stored
 from airledger.runtime import concurrently
 from airledger.sources.staging import FolderStaging, Staging
 from airledger.sources.table import Table
@@ -39,24 +40,30 @@ class Warehouse:
             id_column="id",
             partition_by="scan_date",
         )
-        self.staging = staging or FolderStaging(spark, f"{path}/staging")
+        self.staging = staging or FolderStaging(spark, f"{path}/staged_plays")
         self.quarantine = quarantine_table(spark, f"{path}/quarantine")
         self.audit = Table(spark, f"{path}/audit", schemas.AUDIT, id_column="run")
 
+    def set_aside(self, rejected: DataFrame) -> int:
+        """Add to the quarantine the records that are not in it yet, and return their number."""
+        if self.quarantine.summary().n_rows:
+            rejected = not_stored(rejected, self.quarantine.read(), ["seq", "payload"])
+        return self.quarantine.append(rejected)
+
     def copy_in(
         self,
         *,
         artist: DataFrame | None = None,
         song: DataFrame | None = None,
         play: DataFrame | None = None,
-        staging: DataFrame | None = None,
+        staged_plays: DataFrame | None = None,
     ) -> "Warehouse":
         """Take over the given tables of an existing warehouse as they are, ids and faults included."""
         copies = [
             (self.artist.replace, artist),
             (self.song.replace, song),
             (lambda rows: self.play.replace(with_scan_date(rows)), play),
-            (self.staging.load, staging),
+            (self.staging.load, staged_plays),
         ]
         concurrently(self.spark, *[partial(write, rows) for write, rows in copies if rows is not None])
         return self

@@ -17,7 +17,7 @@ from airledger.functions.fields import DEFAULT_YEAR
 from airledger.operators.joins import lookup, not_stored
 from airledger.operators.ordering import top_per_group
 from airledger.operators.records import check_log, valid_records
-from airledger.runtime import materialize, materialize_with_dates, scratch_table, spread
+from airledger.runtime import distinct_dates, materialize, measured, scratch_table, spread
 from airledger.schemas import AIRING_KEY, SCAN_KEY
 from airledger.sources.keyed_table import KeyedTable
 from airledger.sources.play_log import log_table
@@ -58,8 +58,11 @@ class LiveView(ABC):
         return Table(self.spark, f"{self.path}/{name}", schema, partition_by=date_column)
 
 
-def _with_play_dates(rows: DataFrame) -> tuple[DataFrame, list]:
-    return materialize_with_dates(rows.withColumn("play_date", F.to_date("playtime")), "play_date")
+def _dated(rows: DataFrame, time: str, date_column: str) -> tuple[DataFrame, list[str]]:
+    """Checkpoint ``rows`` with the date of ``time`` added, and tell which dates they touch."""
+    dated = rows.withColumn(date_column, F.to_date(time))
+    dated, facts = measured(materialize, dated, dates=distinct_dates(date_column))
+    return dated, facts["dates"].split()
 
 
 class NewAirings(LiveView):
@@ -73,7 +76,7 @@ class NewAirings(LiveView):
         return self.output.read().drop("play_date")
 
     def apply(self, batch: DataFrame, source: MicroBatch) -> None:
-        seen, dates = _with_play_dates(batch.select(*AIRING_KEY).distinct())
+        seen, dates = _dated(batch.select(*AIRING_KEY).distinct(), "playtime", "play_date")
         self.output.append(not_stored(seen, self.output.read_partitions(dates), AIRING_KEY), source)
 
 
@@ -88,7 +91,8 @@ class HourlyAirplay(LiveView):
         self.output = KeyedTable(spark, f"{path}/hours", schema, ["station", "hour_start"])
 
     def apply(self, batch: DataFrame, source: MicroBatch) -> None:
-        seen, dates = _with_play_dates(batch.groupBy(*AIRING_KEY).agg(F.count("*").alias("n_records")))
+        per_airing = batch.groupBy(*AIRING_KEY).agg(F.count("*").alias("n_records"))
+        seen, dates = _dated(per_airing, "playtime", "play_date")
         self._tally.append(seen, source)
         hour = hour_start("playtime").alias("hour_start")
         recounted = (
@@ -140,8 +144,7 @@ class ScanSessions(LiveView):
         self.output = KeyedTable(spark, f"{path}/sessions", schema, ["station", "session_start"])
 
     def apply(self, batch: DataFrame, source: MicroBatch) -> None:
-        per_scan = batch.groupBy(*SCAN_KEY, F.to_date("scantime").alias("scan_date")).count()
-        seen, dates = materialize_with_dates(per_scan, "scan_date")
+        seen, dates = _dated(batch.groupBy(*SCAN_KEY).count(), "scantime", "scan_date")
         first_seen = materialize(not_stored(seen, self._scans.read_partitions(dates), SCAN_KEY))
 
         # Scans in one clock hour always share a session, so a station has one piece per hour at most.
@@ -197,7 +200,7 @@ class ArtistChart(LiveView):
 
     def apply(self, batch: DataFrame, source: MicroBatch) -> None:
         credited = lookup(batch.select(*AIRING_KEY).distinct(), self._credits, "contentid")
-        seen, dates = _with_play_dates(credited)
+        seen, dates = _dated(credited, "playtime", "play_date")
         self._airings.append(not_stored(seen, self._airings.read_partitions(dates), AIRING_KEY), source)
         totals = (
             self._airings.read_partitions(dates)

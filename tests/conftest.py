@@ -20,13 +20,18 @@ settings.load_profile("spark")
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
-    """A session in a zone with daylight saving, to show that no result depends on the zone."""
+    """A session in a zone with daylight saving, to show that no result depends on the zone.
+
+    A failed task is tried once more, as on a cluster.
+    """
     session = build_session(
-        "local[*]",
+        "local[*, 2]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/Chicago",
             "spark.ui.showConsoleProgress": "false",
+            "spark.default.parallelism": "4",
+            "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.driver.memory": "4g",
         },
     )

@@ -113,11 +113,12 @@ def test_bad_records_stop_a_strict_load_and_are_quarantined_otherwise(spark, tmp
 
 def test_a_merge_reads_only_its_scan_dates_and_adds_nothing_twice(spark, tmp_path):
     warehouse = taken_over(spark, tmp_path)
-    far_apart = [(-(2**63), PAYLOADS[0]), (2**63 - 1, PAYLOADS[2])]
+    far_apart = [(-(2**63), PAYLOADS[0]), (0, "made-up junk"), (2**63 - 1, PAYLOADS[2])]
     batch = load.prepare_batch(check_log(small_frame(spark, far_apart, "seq BIGINT, payload STRING")))
     assert "= 2017-12-04)], PushedFilters" in final_plan(warehouse.play.read_partitions(batch.scan_dates))
     assert rows_of(load.merge_plays(batch, warehouse), "id") == [(61,), (62,)]
     assert rows_of(load.merge_plays(batch, warehouse)) == []
+    assert rows_of(warehouse.quarantine.read(), "seq") == [(0,)]
     assert [load.remove_duplicate_plays(warehouse.play) for _ in range(2)] == [1, 0]
     assert rows_of(warehouse.play.read(), "id") == [(50,), (61,), (62,)]
 

@@ -38,21 +38,30 @@ def metrics_in(spark, folder):
     return dict(rows_of(training.metrics_table(spark, folder).read()))
 
 
-def test_clusters_are_tight_exact_and_repeatable(play, medium_data):
-    aired = pd.DataFrame(sql_rows(medium_data, f"WITH {AIRINGS} FROM airings"))
+def check_settled(result, data_dir):
+    """Check five clusters by brute force; return their total distance as a share of one cluster's."""
+    aired = pd.DataFrame(sql_rows(data_dir, f"WITH {AIRINGS} FROM airings"))
     counts = pd.crosstab(aired[0], aired[1])
     profiles = counts.to_numpy() / np.linalg.norm(counts, axis=1, keepdims=True)
-    result = rows_of(clustering.cluster_stations(play))
     assert [row[:2] for row in result] == list(counts.sum(axis=1).items())
 
     clusters, distances = (np.array([row[at] for row in result]) for at in (2, 3))
     assert set(clusters) == set(range(5))
     to_means = np.array([((profiles - profiles[clusters == k].mean(0)) ** 2).sum(1) for k in range(5)])
     assert distances == pytest.approx(np.choose(clusters, to_means), abs=1e-9)
-    assert np.mean(to_means.argmin(0) == clusters) >= 0.95
-    assert distances.sum() <= 0.5 * ((profiles - profiles.mean(0)) ** 2).sum()
-    again = rows_of(clustering.cluster_stations(play.repartition(3)), "station", "cluster")
-    assert [cluster for _, cluster in again] == list(clusters)
+    assert list(to_means.argmin(0)) == list(clusters)
+    return distances.sum() / ((profiles - profiles.mean(0)) ** 2).sum()
+
+
+def test_clusters_are_tight_exact_and_repeatable(play, medium_data):
+    result = rows_of(clustering.cluster_stations(play))
+    assert check_settled(result, medium_data) <= 0.5
+    assert_same_rows(clustering.cluster_stations(play.repartition(3)).collect(), result)
+
+
+def test_refinement_settles_even_after_useless_sketches(spark, small_data, monkeypatch):
+    monkeypatch.setattr(clustering, "_SKETCH_SIZE", 1)
+    check_settled(rows_of(clustering.cluster_stations(read_table(spark, small_data, "play"))), small_data)
 
 
 def test_there_are_no_more_clusters_than_distinct_profiles(spark):

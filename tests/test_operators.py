@@ -12,6 +12,7 @@ from airledger.operators import graph, ordering
 from airledger.operators.itemsets import frequent_pairs_and_triples
 from airledger.operators.joins import lookup, not_stored
 from airledger.operators.overlap import overlapping_pairs
+from airledger.operators.pagerank import page_rank
 from airledger.runtime import small_frame
 from tests.helpers import final_plan, groups_of, minute, rows_of, spark_settings
 
@@ -98,7 +99,7 @@ def test_page_rank_is_the_stationary_distribution(spark, links):
     expected = np.linalg.solve(np.eye(n) - 0.85 * walk, np.full(n, 0.15 / n))
 
     frame = small_frame(spark, moves, "node BIGINT, target BIGINT, probability DOUBLE")
-    scores = [score for _, score in rows_of(graph.page_rank(spark.range(n).toDF("node"), frame))]
+    scores = [score for _, score in rows_of(page_rank(spark.range(n).toDF("node"), frame))]
     assert np.abs(scores - expected).sum() < 1e-6
 
 

@@ -1,6 +1,7 @@
 import dataclasses
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
@@ -50,6 +51,18 @@ def test_a_write_that_fails_midway_leaves_nothing_visible(spark, tmp_path, frame
     assert rows_of(table.read()) == [(1, 1)]
 
 
+def test_tasks_that_fail_once_neither_repeat_nor_miscount_rows(spark, tmp_path):
+    def fail_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("lost midway")
+
+    rows = spark.range(100, numPartitions=4).withColumn("part", F.lit(0))
+    table = Table(spark, tmp_path, SCHEMA)
+    assert table.append(rows.mapInArrow(fail_first_attempt, rows.schema)) == 100
+    assert rows_of(table.read()) == rows_of(rows)
+
+
 def test_a_micro_batch_is_taken_once_per_stream(table, frame):
     for source in (("a", 0), ("a", 0), ("a", 1), ("a", 0), ("b", 0)):
         table.append(frame((source[1], 0)), MicroBatch(*source))
