@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airledger.functions.fields import DEFAULT_YEAR
+from airledger.functions.fields import DEFAULT_YEAR, Year
 from airledger.operators.records import import_plays_json
 from airledger.operators.stations import DEFAULT_SITE, Site
 from airledger.plans import log_upkeep
@@ -63,7 +63,7 @@ def load(
     log: str,
     warehouse: str,
     *,
-    year: int = DEFAULT_YEAR,
+    year: Year = DEFAULT_YEAR,
     strict: bool = False,
     staging: Sequence[str] = (),
 ) -> None:
@@ -80,7 +80,7 @@ def scrape_and_load(
     warehouse: str,
     *,
     site: Site = DEFAULT_SITE,
-    year: int = DEFAULT_YEAR,
+    year: Year = DEFAULT_YEAR,
 ) -> None:
     """Run scrape and then load."""
     run_scrape_and_load(spark, stations, pages, log, warehouse, site=site, year=year)
@@ -92,7 +92,7 @@ def list_log(spark: SparkSession, log: str, listing: str) -> None:
 
 
 def validate_log(
-    spark: SparkSession, log: str, quarantine: str, *, year: int = DEFAULT_YEAR, strict: bool = False
+    spark: SparkSession, log: str, quarantine: str, *, year: Year = DEFAULT_YEAR, strict: bool = False
 ) -> None:
     """Find the records that a load would reject."""
     log_upkeep.run_validate(spark, log, quarantine, year=year, strict=strict)
@@ -156,7 +156,13 @@ def stream_scrape(
 
 
 def stream_load(
-    spark: SparkSession, log: str, warehouse: str, progress: str, *, year: int = DEFAULT_YEAR, every: str = ""
+    spark: SparkSession,
+    log: str,
+    warehouse: str,
+    progress: str,
+    *,
+    year: Year = DEFAULT_YEAR,
+    every: str = "",
 ) -> None:
     """Fold records into the warehouse as they are logged."""
     jobs.stream_refresh(spark, log, warehouse, progress, year=year, every=every).awaitTermination()
@@ -169,7 +175,7 @@ def stream_view(
     warehouse: str,
     output: str,
     *,
-    year: int = DEFAULT_YEAR,
+    year: Year = DEFAULT_YEAR,
     every: str = "",
 ) -> None:
     """Keep a live view of the log up to date."""
@@ -206,12 +212,16 @@ def _site(address: str) -> Site:
     return Site(prefix, suffix)
 
 
+def _year(text: str) -> Year:
+    return None if text == "auto" else int(text)
+
+
 def build_parser() -> argparse.ArgumentParser:
     details = {
         "query": {"choices": sorted(reports()), "metavar": "query", "help": "one of: %(choices)s"},
         "view": {"choices": sorted(_VIEWS)},
         "site": {"type": _site, "help": "a station's page address, with {station} for its id"},
-        "year": {"type": int, "help": "the year of the play dates (default: %(default)s)"},
+        "year": {"type": _year, "help": "the play dates' year (%(default)s), or 'auto' to go by each scan"},
         "strict": {"action": "store_true", "help": "fail on any bad record before writing"},
         "staging": {"nargs": 2, "metavar": ("JDBC_URL", "TABLE"), "help": "stage in a database table"},
         "counts": {"help": "a table to which each page's track count is added"},

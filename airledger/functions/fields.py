@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from airledger.functions.clock import at_minute
 
-# Pages print no year, so a load has to be told one.
+# Pages print no year. A load is given a number, a column, or None for the year nearest to each scan.
+Year = int | Column | None
 DEFAULT_YEAR = 2017
 
 _MONTHS = ("jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec")
@@ -60,6 +61,13 @@ def parse_play_date(text: Column, year: int | Column = DEFAULT_YEAR) -> Column:
     )
 
 
+def nearest_year(scan_time: Column, date: Column) -> Column:
+    """The year that puts a date header within half a year of its scan, both given as text."""
+    scanned = parse_scan_time(scan_time)
+    months_ahead = _month(_captured(date, _PLAY_DATE), 1) - F.month(scanned)
+    return F.year(scanned) - F.floor((months_ahead + 6) / 12).cast("int")
+
+
 def parse_minute_of_day(text: Column) -> Column:
     """Read a 12-hour time as minutes after midnight; an empty text is midnight."""
     stamp = F.lower(_captured(text, _CLOCK_TIME))

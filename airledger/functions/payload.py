@@ -18,6 +18,10 @@ from airledger.schemas import JSON_KEYS
 _MARK = "="
 _END = "end"
 _STRING_TOKEN = r'(?s)"((?:[^"\\]++|\\.)*+"?)'
+# Text up to an escape of half a surrogate pair. It reads as U+FFFD; Spark would make it a '?'.
+_LONE_SURROGATE = (
+    r"(?is)\G((?:[^\\]++|\\ud[89ab]..\\ud[c-f]..|\\(?!ud[89a-f]).)*+\\u)d[89a-f]\p{XDigit}{2}"
+)
 _PLAIN_RECORD = r"\A\{" + ",".join(rf'"{key}":"[^"\\\x00-\x1f]*+"' for key in JSON_KEYS.values()) + r"\}\z"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -65,7 +69,8 @@ def plain_string_at(pieces: Column, key: str) -> Column:
 
 
 def _parse(payload: Column, object_type: str) -> Column:
-    marked = F.regexp_replace(payload, _STRING_TOKEN, f'"{_MARK}$1')
+    mended = F.regexp_replace(payload, _LONE_SURROGATE, "$1fffd")
+    marked = F.regexp_replace(mended, _STRING_TOKEN, f'"{_MARK}$1')
     wrapped = F.concat(F.lit('{"items":['), marked, F.lit(f',{{"{_END}":""}}]}}'))
     return F.from_json(wrapped, f"items ARRAY<{object_type}>, malformed STRING", _STRICT_JSON)
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from airledger.functions import fields, payload
 from airledger.functions.clock import at_minute, span
-from airledger.functions.fields import DEFAULT_YEAR
+from airledger.functions.fields import DEFAULT_YEAR, Year
 from airledger.operators.ordering import carry_forward
 from airledger.runtime import materialize, with_columns_once
 from airledger.schemas import JSON_KEYS, RECORD_FIELDS
@@ -74,8 +74,10 @@ def blank_nulls(staged: DataFrame) -> DataFrame:
     return staged.fillna("", list(RECORD_FIELDS))
 
 
-def check_records(records: DataFrame, year: int | Column = DEFAULT_YEAR) -> DataFrame:
+def check_records(records: DataFrame, year: Year = DEFAULT_YEAR) -> DataFrame:
     """Add the parsed value of each text that has one, null where it is at fault, and ``valid``."""
+    if year is None:
+        year = fields.nearest_year(F.col("scantime"), F.col("playdate"))
     parsed = with_columns_once(
         records,
         scanned_at=fields.parse_scan_time(F.col("scantime")),
@@ -88,12 +90,12 @@ def check_records(records: DataFrame, year: int | Column = DEFAULT_YEAR) -> Data
     return parsed.withColumns({"played_at": played_at, "valid": ~any_fault})
 
 
-def check_log(log: DataFrame, year: int | Column = DEFAULT_YEAR) -> DataFrame:
+def check_log(log: DataFrame, year: Year = DEFAULT_YEAR) -> DataFrame:
     """Decode and check the records of a log."""
     return check_records(import_plays_json(log.select("seq", "payload")), year)
 
 
-def check_staged(staged: DataFrame, year: int | Column = DEFAULT_YEAR) -> DataFrame:
+def check_staged(staged: DataFrame, year: Year = DEFAULT_YEAR) -> DataFrame:
     """Check staged rows, giving the same columns as :func:`check_log`."""
     as_logged = {"payload": payload.encode_payload(), "corrupt": F.lit(False)}
     return check_records(blank_nulls(staged), year).withColumns(as_logged)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from airledger.analytics.airings import named_catalog
-from airledger.functions.fields import DEFAULT_YEAR
+from airledger.functions.fields import DEFAULT_YEAR, Year
 from airledger.operators.joins import lookup
 from airledger.operators.stations import DEFAULT_SITE, Site
 from airledger.plans.load import LoadCounts, run_load
@@ -19,7 +19,7 @@ def run_scrape_and_load(
     warehouse_path: str,
     *,
     site: Site = DEFAULT_SITE,
-    year: int = DEFAULT_YEAR,
+    year: Year = DEFAULT_YEAR,
 ) -> LoadCounts:
     """Log the tracks of the landed pages, then load the log into the warehouse."""
     run_scrape(spark, stations_path, pages_path, log_path, site=site)

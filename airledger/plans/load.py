@@ -7,11 +7,11 @@ can therefore simply be run again, and a load of records that are already in cha
 import logging
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airledger import schemas
-from airledger.functions.fields import DEFAULT_YEAR
+from airledger.functions.fields import DEFAULT_YEAR, Year
 from airledger.operators import dimensions, plays
 from airledger.operators.records import check_log, rejected_records, typed_records, valid_records
 from airledger.runtime import concurrently, distinct_dates, materialize, measured, small_frame
@@ -177,7 +177,7 @@ def refresh_warehouse(
     log: DataFrame,
     warehouse: Warehouse,
     *,
-    year: int | Column = DEFAULT_YEAR,
+    year: Year = DEFAULT_YEAR,
     strict: bool = False,
     source: MicroBatch | None = None,
 ) -> LoadCounts:
@@ -218,7 +218,7 @@ def run_load(
     log_path: str,
     warehouse_path: str,
     *,
-    year: int | Column = DEFAULT_YEAR,
+    year: Year = DEFAULT_YEAR,
     strict: bool = False,
     staging: Staging | None = None,
 ) -> LoadCounts:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airledger import schemas
-from airledger.functions.fields import DEFAULT_YEAR
+from airledger.functions.fields import DEFAULT_YEAR, Year
 from airledger.operators import records
 from airledger.plans.load import prepare_batch
 from airledger.runtime import materialize
@@ -31,7 +31,7 @@ def run_validate(
     log_path: str,
     quarantine_path: str,
     *,
-    year: int = DEFAULT_YEAR,
+    year: Year = DEFAULT_YEAR,
     strict: bool = False,
 ) -> DataFrame:
     """Quarantine the records that a load would reject and return their faults.

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from airledger import schemas
 from airledger.operators.ordering import assign_sequence
+from airledger.runtime import scratch_table
 
 
 def scan_stations(spark: SparkSession, path: str) -> DataFrame:
@@ -21,4 +22,5 @@ def scan_stations(spark: SparkSession, path: str) -> DataFrame:
         F.monotonically_increasing_id().alias("place_in_block"),
     )
     in_file_order = ["file_path", "file_block_start", "place_in_block"]
-    return assign_sequence(lines, in_file_order, "line_no").select("line_no", "station")
+    # As a table the list has a true size, by which Spark can spare the pages a shuffle.
+    return scratch_table(assign_sequence(lines, in_file_order, "line_no").select("line_no", "station"))

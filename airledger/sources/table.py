@@ -94,9 +94,9 @@ class Table:
 
     def read_stream(self) -> DataFrame:
         """Follow the appends to the current version. Each trigger sees whole batches only."""
-        if not _highest(self.folder, "version"):
-            self.append(self._no_rows())
-        path = f"{self.folder.path}/version={_highest(self.folder, 'version')}"
+        version = max(_highest(self.folder, "version"), 1)
+        # As a glob pattern the path need not exist yet, so a reader may start before the writer.
+        path = f"{self.folder.path}/version={{{version}}}"
         reader = self.spark.readStream.schema(self.schema).option("recursiveFileLookup", "true")
         return reader.parquet(path)
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from airledger.functions.fields import DEFAULT_YEAR
+from airledger.functions.fields import DEFAULT_YEAR, Year
 from airledger.operators.stations import DEFAULT_SITE, Site
 from airledger.plans.load import refresh_warehouse
 from airledger.plans.scrape import ingest_pages
@@ -44,7 +44,7 @@ def stream_refresh(
     warehouse_path: str,
     progress_path: str,
     *,
-    year: int = DEFAULT_YEAR,
+    year: Year = DEFAULT_YEAR,
     every: str | None = None,
 ) -> StreamingQuery:
     """Fold new log records into the warehouse. Each batch is one run in the audit table."""

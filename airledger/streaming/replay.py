@@ -21,8 +21,14 @@ def deliveries(rows: DataFrame, key: str, n_deliveries: int) -> list[DataFrame]:
 def replay(
     rows: DataFrame, key: str, target: Table, *starts: Callable[[], StreamingQuery], n_deliveries: int = 3
 ) -> None:
-    """Append ``rows`` to ``target`` in order of ``key``, resuming the streams after each delivery."""
+    """Append ``rows`` to ``target`` in order of ``key``, resuming the streams after each delivery.
+
+    The streams run side by side. Each may follow the output of the one before it, so at the end
+    they catch up once more in turn.
+    """
     for delivery in deliveries(rows, key, n_deliveries):
         target.append(delivery)
-        for start in starts:
-            start().awaitTermination()
+        for running in [start() for start in starts]:
+            running.awaitTermination()
+    for start in starts[1:]:
+        start().awaitTermination()

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from airledger.analytics.airings import artist_names, song_credits
 from airledger.functions.clock import hour_start, span
-from airledger.functions.fields import DEFAULT_YEAR
+from airledger.functions.fields import DEFAULT_YEAR, Year
 from airledger.operators.joins import lookup, not_stored
 from airledger.operators.ordering import top_per_group
 from airledger.operators.records import check_log, valid_records
@@ -36,7 +36,7 @@ class LiveView(ABC):
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, str(path)
 
-    def follow(self, log_path: str, *, year: int = DEFAULT_YEAR, every: str | None = None) -> StreamingQuery:
+    def follow(self, log_path: str, *, year: Year = DEFAULT_YEAR, every: str | None = None) -> StreamingQuery:
         """Start or resume the stream of the log's valid records into this view."""
 
         def apply_decoded(log: DataFrame, source: MicroBatch) -> None:
@@ -120,7 +120,7 @@ class NowPlaying(LiveView):
         schema = f"station STRING, seq BIGINT, {times}, contentid BIGINT, {_TRACK}"
         self.output = KeyedTable(spark, f"{path}/stations", schema, ["station"])
 
-    def follow(self, log_path: str, *, year: int = DEFAULT_YEAR, every: str | None = None) -> StreamingQuery:
+    def follow(self, log_path: str, *, year: Year = DEFAULT_YEAR, every: str | None = None) -> StreamingQuery:
         records = valid_records(check_log(log_table(self.spark, log_path).read_stream(), year))
         # Pages list the newest track first, so within a scan the lowest seq wins.
         recency = F.struct("scantime", F.bitwise_not("seq"))

@@ -18,7 +18,7 @@ def test_from_saved_files_to_a_report(spark, tmp_path):
 
     assert run("gather @files @pages --site http://{station}.test/") == 0
     assert run("scrape @list.txt @pages @log --site http://{station}.test/") == 0
-    assert run("load @log @warehouse --strict") == 1
+    assert run("load @log @warehouse --strict --year auto") == 1
     assert not (tmp_path / "warehouse").exists()
     assert run("load @log @warehouse") == 0
     assert run("compact-warehouse @warehouse") == 0

@@ -62,6 +62,16 @@ def test_the_play_year_may_be_a_column(spark):
     assert evaluate(spark, fields.parse_play_date, cases, "a STRING, b INT") == cases
 
 
+def test_the_nearest_year_crosses_new_year_in_both_directions(spark):
+    cases = {
+        ("Monday, 01-Jan-18 00:10:00", "Sunday, Dec 31"): 2017,
+        ("Sunday, 31-Dec-17 23:10:00", "Monday, Jan 1"): 2018,
+        ("Friday, 01-Mar-24 00:10:00", "Thursday, Feb 29"): 2024,
+        ("", "Monday, Jan 1"): None,
+    }
+    assert evaluate(spark, fields.nearest_year, cases, "a STRING, b STRING") == cases
+
+
 def test_content_ids_are_plain_32_bit_integers(spark):
     cases = {
         **dict.fromkeys(["7", "007", "+7", " 7 ", "0" * 30 + "7"], 7),
