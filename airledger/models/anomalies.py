@@ -31,13 +31,16 @@ def scan_measures(play: DataFrame) -> DataFrame:
     # A track that aired before midnight but was seen after it is stored a day late.
     played, scanned = F.col("playtime"), F.col("scantime")
     aired = F.when(played > scanned + span(hours=12), played - span(days=1)).otherwise(played)
+    # The newest track is both the first listed and the latest. If a stray time makes the two differ,
+    # the one nearer to the scan is believed.
+    first, latest = F.min_by(aired, F.when(played.isNotNull(), F.col("id"))), F.max(aired)
+    newest = F.when(F.abs(first - scanned) < F.abs(latest - scanned), first).otherwise(latest)
     scans = materialize(
         lookup(dedup_plays(play), song_days, ["station", "contentid"])
         .groupBy(*SCAN_KEY)
         .agg(
             F.count("*").alias("n_tracks"),
-            # Pages list the newest track first, and ids follow the page.
-            F.min_by(aired, F.when(played.isNotNull(), F.col("id"))).alias("newest"),
+            newest.alias("newest"),
             F.avg(F.ln(F.col("song_days") - 0.5)).alias("familiarity"),
         )
     )

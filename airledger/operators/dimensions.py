@@ -16,6 +16,16 @@ def distinct_artists(records: DataFrame) -> DataFrame:
     return records.select("trackartist").distinct()
 
 
+def mentioned_artists(artist: DataFrame, records: DataFrame) -> DataFrame:
+    """The stored artists that the records name. For a small batch this only scans the table."""
+    return lookup(artist, distinct_artists(records).toDF("name"), "name", "semi")
+
+
+def mentioned_songs(song: DataFrame, records: DataFrame) -> DataFrame:
+    """The stored songs whose content id the records have."""
+    return lookup(song, records.select("contentid").distinct(), "contentid", "semi")
+
+
 def unknown_artists(records: DataFrame, artist: DataFrame) -> DataFrame:
     """The records whose credit is not a stored name."""
     stored = artist.select(F.col("name").alias("trackartist")).distinct()

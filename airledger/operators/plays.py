@@ -1,5 +1,7 @@
 """Add to the play table and remove its repeats. Null key fields count as equal throughout."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -42,9 +44,10 @@ def first_play_ids(play: DataFrame) -> DataFrame:
     return play.groupBy(*PLAY_KEY).agg(F.min("id").alias("id"), F.count("*").alias("n_copies"))
 
 
-def dedup_plays(play: DataFrame) -> DataFrame:
-    """The play table without reloaded rows. An airing that two scans saw stays twice."""
-    return first_play_ids(play).select("id", *PLAY_KEY)
+def dedup_plays(play: DataFrame, keys: Sequence[str] = PLAY_KEY) -> DataFrame:
+    """The row with the lowest id of each key. By default an airing that two scans saw stays twice."""
+    others = [F.min_by(name, "id").alias(name) for name in PLAY_KEY if name not in keys]
+    return play.groupBy(*keys).agg(F.min("id").alias("id"), *others).select("id", *PLAY_KEY)
 
 
 def duplicate_plays(play: DataFrame) -> DataFrame:

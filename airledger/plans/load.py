@@ -84,8 +84,8 @@ def prepare_batch(checked: DataFrame, *, strict: bool = False) -> Batch:
 
 def insert_artists(records: DataFrame, artist: Table) -> int:
     """Add each unseen name once and return how many there were."""
-    last_id = artist.summary().last_id or 0
-    return artist.append(dimensions.new_artists(records, artist.read(), last_id))
+    known = dimensions.mentioned_artists(artist.read(), records)
+    return artist.append(dimensions.new_artists(records, known, artist.summary().last_id or 0))
 
 
 def insert_songs(checked: DataFrame, warehouse: Warehouse) -> int:
@@ -136,30 +136,27 @@ def remove_duplicate_plays(play: Table) -> int:
 def _fold_dimensions(records: DataFrame, warehouse: Warehouse) -> tuple[int, int, int]:
     """Add artists, then add and link songs. Returns the artists added, songs added and linked."""
     mentions = records.groupBy("contentid", "id_text", "tracktitle", "trackartist")
-    credited = materialize(mentions.agg(F.min("seq").alias("seq")))
-    n_artists = insert_artists(credited, warehouse.artist)
-
+    records = materialize(mentions.agg(F.min("seq").alias("seq")))
     stored = warehouse.song.read()
-    new_or_unlinked = (
-        dimensions.new_songs(credited, stored)
-        .withColumn("is_new", F.lit(True))
-        .unionByName(dimensions.unlinked_songs(stored).withColumn("is_new", F.lit(False)))
-    )
-    credits = dimensions.first_credits(credited, warehouse.artist.read())
-    songs, counts = measured(
-        materialize,
-        dimensions.backfill_artist_ids(new_or_unlinked, credits),
-        n_new=F.count_if("is_new"),
-        n_linked=F.count_if("linked"),
-        n_changed=F.count_if(F.col("linked") & ~F.col("is_new")),
+    n_artists, known = concurrently(
+        warehouse.spark,
+        lambda: insert_artists(records, warehouse.artist),
+        lambda: materialize(dimensions.mentioned_songs(stored, records)),
     )
-    # New songs are linked at once, so only a table taken over from elsewhere is ever rewritten.
-    if counts["n_changed"]:
-        untouched = stored.where(F.col("artistid").isNotNull())
-        warehouse.song.replace(untouched.unionByName(songs.select(*stored.columns)))
-    elif counts["n_new"]:
-        warehouse.song.append(songs.where("is_new"))
-    return n_artists, counts["n_new"], counts["n_linked"]
+
+    artists = dimensions.mentioned_artists(warehouse.artist.read(), records)
+    credits = dimensions.first_credits(records, artists)
+    added = dimensions.new_songs(records, known)
+    # Every record's artist is stored by now, so each mentioned song without one gets linked.
+    n_unlinked = dimensions.unlinked_songs(known).count()
+    if n_unlinked:
+        # Loads link their songs at once, so only a table taken over from elsewhere is rewritten.
+        n_stored = warehouse.song.summary().n_rows
+        everything = dimensions.backfill_artist_ids(stored.unionByName(added), credits)
+        n_songs = warehouse.song.replace(everything) - n_stored
+    else:
+        n_songs = warehouse.song.append(dimensions.backfill_artist_ids(added, credits))
+    return n_artists, n_songs, n_songs + n_unlinked
 
 
 def _fold_plays(batch: Batch, play: Table) -> int:

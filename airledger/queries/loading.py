@@ -16,6 +16,10 @@ from airledger.sources.dataset import read_table, table_path
 from airledger.sources.warehouse import Warehouse
 
 
+def _staged_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return records.blank_nulls(read_table(spark, data_dir, "staged_plays"))
+
+
 def _typed_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.typed_records(checked_staging(spark, data_dir))
 
@@ -113,6 +117,16 @@ def pages_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     return named_plays(warehouse).select(*PLAY_KEY, "title", "artist_name")
 
 
+CLEAR_STAGING_SQL = "SELECT count(*) AS n_removed, 0::BIGINT AS n_left FROM staged_plays"
+
+
+def clear_staging(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Empty a copy of the staging table and tell how many rows went and how many are left."""
+    staging = warehouse_copy(spark, data_dir, "staged_plays").staging
+    n_removed = F.lit(staging.clear()).cast("bigint")
+    return staging.read().agg(n_removed.alias("n_removed"), F.count("*").alias("n_left"))
+
+
 LOAD_STAGING_SQL = f"WITH {DECODED} SELECT seq, {TEXTS} FROM decoded WHERE NOT corrupt"
 
 
@@ -151,6 +165,22 @@ def repair_play_times(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.repair_play_times(records.valid_records(checked_staging(spark, data_dir)))
 
 
+DISTINCT_ARTISTS_SQL = "SELECT DISTINCT coalesce(trackartist, '') AS trackartist FROM staged_plays"
+
+
+def distinct_artists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each artist credit of the staged rows once."""
+    return dimensions.distinct_artists(_staged_texts(spark, data_dir))
+
+
+DISTINCT_SONGS_SQL = f"WITH {TYPED_STAGED} SELECT DISTINCT contentid, id_text, tracktitle FROM typed"
+
+
+def distinct_songs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each staged pair of title and id text once, with the id's value if it has one."""
+    return dimensions.distinct_songs(_typed_staging(spark, data_dir))
+
+
 UNKNOWN_ARTISTS_SQL = f"""
 WITH {TYPED_STAGED} SELECT seq, trackartist FROM typed ANTI JOIN artist ON name = trackartist
 """
@@ -158,7 +188,7 @@ WITH {TYPED_STAGED} SELECT seq, trackartist FROM typed ANTI JOIN artist ON name
 
 def unknown_artists(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged rows whose artist is not stored yet."""
-    staged = records.blank_nulls(read_table(spark, data_dir, "staged_plays"))
+    staged = _staged_texts(spark, data_dir)
     unknown = dimensions.unknown_artists(staged, read_table(spark, data_dir, "artist"))
     return unknown.select("seq", "trackartist")
 
@@ -199,7 +229,7 @@ def insert_artists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the unseen staged names to a copy of the artist table and read it back."""
     artist = warehouse_copy(spark, data_dir, "artist").artist
     stored_id = F.when(F.col("id") <= (artist.summary().last_id or 0), F.col("id"))
-    load.insert_artists(records.blank_nulls(read_table(spark, data_dir, "staged_plays")), artist)
+    load.insert_artists(_staged_texts(spark, data_dir), artist)
     return artist.read().select("id", stored_id.alias("stored_id"), "name")
 
 
@@ -263,6 +293,14 @@ def merge_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     return added.select(*PLAY_KEY, "id", F.col("seq").alias("first_seq"), "n_staged")
 
 
+FIRST_PLAY_IDS_SQL = f"SELECT {KEY}, min(id) AS id, count(*) AS n_copies FROM play GROUP BY ALL"
+
+
+def first_play_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first id of each play, and how many times it has been loaded."""
+    return plays.first_play_ids(read_table(spark, data_dir, "play"))
+
+
 DEDUP_PLAYS_SQL = f"SELECT min(id) AS id, {KEY} FROM play GROUP BY ALL"
 
 

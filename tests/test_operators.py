@@ -8,11 +8,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from airledger import schemas
 from airledger.operators import graph, ordering
 from airledger.operators.itemsets import frequent_pairs_and_triples
 from airledger.operators.joins import lookup, not_stored
 from airledger.operators.overlap import overlapping_pairs
 from airledger.operators.pagerank import page_rank
+from airledger.operators.plays import dedup_plays
 from airledger.runtime import small_frame
 from tests.helpers import final_plan, groups_of, minute, rows_of, spark_settings
 
@@ -68,6 +70,13 @@ def test_a_small_batch_is_checked_without_shuffling_the_stored_table(spark):
     assert rows_of(missing) == [(-5,)]
 
 
+def test_a_narrower_key_leaves_one_play_per_airing(spark):
+    rows = [(5, minute(9), "a", 7, None), (6, minute(1), "a", 7, None), (7, minute(1), "a", 8, None)]
+    play = small_frame(spark, rows, schemas.PLAY)
+    assert rows_of(dedup_plays(play)) == rows
+    assert rows_of(dedup_plays(play, schemas.AIRING_KEY)) == [rows[0], rows[2]]
+
+
 def test_connected_groups_follow_long_chains_and_large_stars(spark):
     chance = random.Random(3)
     links = [*pairwise(range(1500)), *[(2000, leaf) for leaf in range(1501, 2000)], (2500, 2500)]

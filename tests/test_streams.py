@@ -7,6 +7,7 @@ from airledger import schemas
 from airledger.queries import loading, streams
 from airledger.runtime import small_frame
 from airledger.sources.play_log import log_table
+from airledger.sources.table import Table
 from airledger.sources.warehouse import Warehouse
 from airledger.streaming import jobs, views
 from tests import made_up
@@ -55,6 +56,22 @@ def test_a_replayed_batch_of_pages_adds_and_renumbers_nothing(spark, tmp_path, l
     assert rows_of(log.read(), "seq", "page_id", "pos") == [(1, 1, 0), (2, 1, 1), (3, 2, 0), (4, 2, 1)]
 
 
+def test_streams_do_not_see_what_a_stopped_writer_left_behind(spark, tmp_path, log, stop_at):
+    (tmp_path / "list.txt").write_text("a")
+    landing = Table(spark, tmp_path / "landing", schemas.LANDED_PAGES)
+    page = 1, made_up.url("a"), minute(0), made_up.page([("", "x", "y", "7")])
+    with stop_at("landing"), pytest.raises(InterruptedError):
+        landing.append(small_frame(spark, [page], schemas.LANDED_PAGES))
+    with stop_at("log"), pytest.raises(InterruptedError):
+        deliver(log, scanned(0))
+
+    paths = tmp_path / "list.txt", landing.folder.path, log.folder.path, tmp_path / "progress"
+    jobs.stream_ingest(spark, *paths).awaitTermination()
+    view = views.NewAirings(spark, tmp_path / "view")
+    view.follow(log.folder.path).awaitTermination()
+    assert rows_of(log.read()) == rows_of(view.read()) == []
+
+
 def test_the_load_stream_gives_the_plays_of_a_batch_load(spark, awkward_data):
     plays = streams.stream_refresh(spark, awkward_data).collect()
     assert_same_rows([row[:4] + row[5:] for row in plays], sql_rows(awkward_data, streams.STREAMED_PLAYS_SQL))
