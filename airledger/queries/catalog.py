@@ -85,12 +85,15 @@ def title_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 SONG_IDENTITY_GROUPS_SQL = f"""
 WITH RECURSIVE releases AS (SELECT contentid, artistid, {_BASE_TITLE} AS base FROM song),
-links AS (
-    SELECT DISTINCT x.contentid AS a, y.contentid AS b
-    FROM releases x JOIN releases y USING (base, artistid) WHERE base <> ''),
-walks (contentid, reached) AS (
-    SELECT contentid, contentid FROM song UNION SELECT contentid, b FROM walks JOIN links ON a = reached)
-SELECT contentid, min(reached) AS group_id, count(*) AS group_size FROM walks GROUP BY contentid
+stars AS (
+    SELECT contentid, min(contentid) OVER (PARTITION BY base, artistid) AS hub
+    FROM releases WHERE base <> '' AND artistid IS NOT NULL),
+links (a, b) AS (SELECT contentid, hub FROM stars UNION SELECT hub, contentid FROM stars),
+walks (origin, contentid) AS (
+    SELECT contentid, contentid FROM song
+    UNION SELECT origin, b FROM walks JOIN links ON a = contentid WHERE b > origin)
+SELECT contentid, min(origin) AS group_id, count(*) OVER (PARTITION BY min(origin)) AS group_size
+FROM walks GROUP BY contentid
 """
 
 
