@@ -148,11 +148,13 @@ def stream_scrape(
     log: str,
     progress: str,
     *,
+    counts: str = "",
     site: Site = DEFAULT_SITE,
     every: str = "",
 ) -> None:
     """Append the tracks of pages to the log as they land."""
-    jobs.stream_ingest(spark, stations, landing, log, progress, site=site, every=every).awaitTermination()
+    paths = stations, landing, log, progress
+    jobs.stream_ingest(spark, *paths, report_path=counts, site=site, every=every).awaitTermination()
 
 
 def stream_load(

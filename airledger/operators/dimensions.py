@@ -29,7 +29,7 @@ def mentioned_songs(song: DataFrame, records: DataFrame) -> DataFrame:
 def unknown_artists(records: DataFrame, artist: DataFrame) -> DataFrame:
     """The records whose credit is not a stored name."""
     stored = artist.select(F.col("name").alias("trackartist")).distinct()
-    return records.join(stored, "trackartist", "anti")
+    return lookup(records, stored, "trackartist", "anti")
 
 
 def new_artists(records: DataFrame, artist: DataFrame, last_id: int) -> DataFrame:
@@ -46,7 +46,7 @@ def distinct_songs(records: DataFrame) -> DataFrame:
 def unknown_songs(records: DataFrame, song: DataFrame) -> DataFrame:
     """The records with a content id that no stored song has."""
     with_id = records.where(F.col("contentid").isNotNull())
-    return with_id.join(song.select("contentid").distinct(), "contentid", "anti")
+    return lookup(with_id, song.select("contentid").distinct(), "contentid", "anti")
 
 
 def new_songs(records: DataFrame, song: DataFrame) -> DataFrame:

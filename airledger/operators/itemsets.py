@@ -47,7 +47,7 @@ def frequent_pairs_and_triples(members: DataFrame, min_baskets: int) -> DataFram
 
     in_pairs = _extended(_extended(baskets, "a"), "b")
     pairs = frequent(in_pairs, ["a", "b"])
-    in_triples = _extended(in_pairs.join(pairs, ["a", "b"], "semi"), "c")
+    in_triples = _extended(lookup(in_pairs, pairs, ["a", "b"], "semi"), "c")
     triples = frequent(in_triples, ["a", "b", "c"])
 
     sets = pairs.unionByName(triples, allowMissingColumns=True)

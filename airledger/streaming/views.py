@@ -6,6 +6,7 @@ all of it loaded. A batch is aggregated first and then reads only the dates that
 """
 
 from abc import ABC, abstractmethod
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -95,10 +96,9 @@ class HourlyAirplay(LiveView):
         seen, dates = _dated(per_airing, "playtime", "play_date")
         self._tally.append(seen, source)
         hour = hour_start("playtime").alias("hour_start")
+        tally = self._tally.read_partitions(dates).select("*", hour)
         recounted = (
-            self._tally.read_partitions(dates)
-            .select("*", hour)
-            .join(seen.select("station", hour).distinct(), self.output.keys, "semi")
+            lookup(tally, seen.select("station", hour).distinct(), self.output.keys, "semi")
             .groupBy(*self.output.keys, "contentid")
             .agg(F.sum("n_records").alias("n_records"), F.count_distinct("playtime").alias("n"))
             .groupBy(*self.output.keys)
@@ -191,13 +191,16 @@ class ArtistChart(LiveView):
 
     def __init__(self, spark: SparkSession, path: str, song: DataFrame, artist: DataFrame, size: int = 20):
         super().__init__(spark, path)
-        self._credits, self._names = scratch_table(song_credits(song, artist)), artist_names(artist)
-        self._size = size
+        self._song, self._artist, self._size = song, artist, size
         self._airings = self._by_date("airings", f"{_AIRING}, artistid BIGINT", "play_date")
         entry = "artistid BIGINT, artist_name STRING, n_airings BIGINT, n_stations BIGINT"
         schema = f"play_date DATE, chart_rank INT, {entry}"
         self.output = KeyedTable(spark, f"{path}/chart", schema, ["play_date", "chart_rank"])
 
+    @cached_property
+    def _credits(self) -> DataFrame:
+        return scratch_table(song_credits(self._song, self._artist))
+
     def apply(self, batch: DataFrame, source: MicroBatch) -> None:
         credited = lookup(batch.select(*AIRING_KEY).distinct(), self._credits, "contentid")
         seen, dates = _dated(credited, "playtime", "play_date")
@@ -209,7 +212,8 @@ class ArtistChart(LiveView):
         )
         order = [F.desc("n_airings"), "artistid"]
         chart = top_per_group(totals, ["play_date"], order, self._size, "chart_rank")
-        self.output.upsert(chart.join(self._names, "artistid"), source)
+        # Counts only rise, so a rank that a date once had is overwritten but never has to go.
+        self.output.upsert(chart.join(artist_names(self._artist), "artistid"), source)
 
 
 class PlaylistAdds(LiveView):
@@ -219,12 +223,19 @@ class PlaylistAdds(LiveView):
 
     def __init__(self, spark: SparkSession, path: str, play: DataFrame, song: DataFrame):
         super().__init__(spark, path)
-        self._history = scratch_table(play.select(*self._PAIR).distinct())
-        self._songs = scratch_table(song.select("contentid", F.lit(False).alias("new_song")).distinct())
+        self._play, self._song = play, song
         first = f"seq BIGINT, playtime TIMESTAMP_NTZ, {_TRACK}"
         schema = f"station STRING, contentid BIGINT, {first}, new_song BOOLEAN"
         self.output = Table(spark, f"{path}/alerts", schema)
 
+    @cached_property
+    def _history(self) -> DataFrame:
+        return scratch_table(self._play.select(*self._PAIR).distinct())
+
+    @cached_property
+    def _songs(self) -> DataFrame:
+        return scratch_table(self._song.select("contentid", F.lit(False).alias("new_song")).distinct())
+
     def apply(self, batch: DataFrame, source: MicroBatch) -> None:
         first = F.min_by(F.struct("seq", "playtime", "tracktitle", "trackartist"), "seq")
         pairs = batch.groupBy(*self._PAIR).agg(first.alias("first")).select(*self._PAIR, "first.*")

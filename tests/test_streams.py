@@ -51,9 +51,11 @@ def test_a_replayed_batch_of_pages_adds_and_renumbers_nothing(spark, tmp_path, l
     for page_id in (1, 2):
         page = page_id, made_up.url("a"), minute(-page_id), made_up.page([("", "x", "y", "7")] * 2)
         made_up.write_table(tmp_path / "landing" / f"{page_id}.parquet", "landed_pages", [page])
-        jobs.stream_ingest(spark, *paths).awaitTermination()
+        jobs.stream_ingest(spark, *paths, report_path=tmp_path / "counts").awaitTermination()
         forget_last_commit(tmp_path / "progress")
     assert rows_of(log.read(), "seq", "page_id", "pos") == [(1, 1, 0), (2, 1, 1), (3, 2, 0), (4, 2, 1)]
+    counts = Table(spark, tmp_path / "counts", schemas.PAGE_COUNTS).read()
+    assert rows_of(counts, "page_id", "n_tracks") == [(1, 2), (2, 2)]
 
 
 def test_streams_do_not_see_what_a_stopped_writer_left_behind(spark, tmp_path, log, stop_at):
