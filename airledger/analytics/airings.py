@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airledger.functions.clock import at_minute, hour_start, span
-from airledger.operators.joins import lookup
+from airledger.operators.joins import hot_keys, salted_lookup
 from airledger.schemas import AIRING_KEY
 
 
@@ -65,7 +65,8 @@ def collapse_airings(play: DataFrame) -> DataFrame:
 
 def play_history(play: DataFrame, song: DataFrame, artist: DataFrame) -> DataFrame:
     """Every airing with its title and artist, whether or not they are known."""
-    named = lookup(airings(play), named_catalog(song, artist), "contentid", "left")
+    hits = hot_keys(play, ["contentid"])
+    named = salted_lookup(airings(play), named_catalog(song, artist), ["contentid"], hits, "left")
     return named.select(
         *AIRING_KEY, F.to_date("playtime").alias("play_date"), "title", "artistid", "artist_name"
     )

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airledger.functions.clock import seconds_between, span
-from airledger.operators.joins import lookup
+from airledger.operators.joins import hot_keys, lookup, salted_lookup
 from airledger.operators.plays import dedup_plays
 from airledger.runtime import materialize
 from airledger.schemas import SCAN_KEY
@@ -24,8 +24,8 @@ def scan_measures(play: DataFrame) -> DataFrame:
     ``novelty`` is the mean surprise, in nats, of hearing each song on a day of that station, judged
     by its other days. ``stuck`` marks a scan whose newest track an earlier scan had as its newest.
     """
-    day = F.to_date("scantime")
-    song_days = play.groupBy("station", "contentid").agg(F.count_distinct(day).alias("song_days"))
+    day, pair = F.to_date("scantime"), ["station", "contentid"]
+    song_days = play.groupBy(*pair).agg(F.count_distinct(day).alias("song_days"))
     station_days = play.groupBy("station").agg(F.count_distinct(day).alias("station_days"))
 
     # A track that aired before midnight but was seen after it is stored a day late.
@@ -36,7 +36,7 @@ def scan_measures(play: DataFrame) -> DataFrame:
     first, latest = F.min_by(aired, F.when(played.isNotNull(), F.col("id"))), F.max(aired)
     newest = F.when(F.abs(first - scanned) < F.abs(latest - scanned), first).otherwise(latest)
     scans = materialize(
-        lookup(dedup_plays(play), song_days, ["station", "contentid"])
+        salted_lookup(dedup_plays(play), song_days, pair, hot_keys(play, pair))
         .groupBy(*SCAN_KEY)
         .agg(
             F.count("*").alias("n_tracks"),

@@ -5,6 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+_MAX_HOT_KEYS = 100
+_SKETCH_COUNTERS = 700
+_SALTS = 256
+
 
 def lookup(
     rows: DataFrame, per_key: DataFrame, keys: str | Sequence[str], how: str = "inner"
@@ -21,6 +25,30 @@ def lookup(
     return rows.join(per_key.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
+    """Hashes of the keys that have about one row in a hundred or more, from a fixed-size sketch."""
+    top = F.call_function("approx_top_k", F.xxhash64(*keys), F.lit(_MAX_HOT_KEYS), F.lit(_SKETCH_COUNTERS))
+    commonest, n_rows = rows.agg(top, F.count("*")).first()
+    return [key for key, n in commonest if n * _MAX_HOT_KEYS >= n_rows]
+
+
+def salted_lookup(
+    rows: DataFrame, per_key: DataFrame, keys: Sequence[str], hot: Sequence[int], how: str = "inner"
+) -> DataFrame:
+    """A :func:`lookup` that deals the rows of the :func:`hot_keys` out over many tasks.
+
+    Joins at the size of the play table use this. Adaptive execution judges skew by compressed
+    bytes, and the rows of one key compress so well that it splits them late or too coarsely.
+    """
+    # A hash depends on the type, so both sides must have the same key types.
+    per_key = per_key.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in keys})
+    is_hot = F.xxhash64(*keys).isin(list(hot))
+    salt = F.when(is_hot, F.pmod(F.hash(*rows.columns), F.lit(_SALTS))).otherwise(0)
+    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, _SALTS - 1).otherwise(0)))
+    salted, copied = rows.withColumn("_salt", salt), per_key.withColumn("_salt", every_salt)
+    return lookup(salted, copied, [*keys, "_salt"], how).drop("_salt")
+
+
 def not_stored(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of a batch, unique by non-null ``keys``, that a much larger table does not have.
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airledger.operators.joins import lookup, not_stored
+from airledger.operators.joins import hot_keys, not_stored, salted_lookup
 from airledger.operators.ordering import assign_sequence
 from airledger.schemas import PLAY_KEY
 
@@ -55,7 +55,7 @@ def duplicate_plays(play: DataFrame) -> DataFrame:
     repeated = first_play_ids(play).where(F.col("n_copies") > 1)
     kept = repeated.select(*PLAY_KEY, F.col("id").alias("kept_id"))
     return (
-        lookup(play, kept, PLAY_KEY)
+        salted_lookup(play, kept, PLAY_KEY, hot_keys(play, PLAY_KEY))
         .where(F.col("id") != F.col("kept_id"))
         .select("id", "kept_id", *PLAY_KEY)
     )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airledger.analytics.airings import named_catalog
 from airledger.functions.fields import DEFAULT_YEAR, Year
-from airledger.operators.joins import lookup
+from airledger.operators.joins import hot_keys, salted_lookup
 from airledger.operators.stations import DEFAULT_SITE, Site
 from airledger.plans.load import LoadCounts, run_load
 from airledger.plans.scrape import run_scrape
@@ -28,5 +28,5 @@ def run_scrape_and_load(
 
 def named_plays(warehouse: Warehouse) -> DataFrame:
     """Every stored play with its title and artist; several song rows never multiply a play."""
-    catalog = named_catalog(warehouse.song.read(), warehouse.artist.read())
-    return lookup(warehouse.play.read(), catalog, "contentid", "left")
+    play, catalog = warehouse.play.read(), named_catalog(warehouse.song.read(), warehouse.artist.read())
+    return salted_lookup(play, catalog, ["contentid"], hot_keys(play, ["contentid"]), "left")

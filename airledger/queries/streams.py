@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from airledger import schemas
 from airledger.analytics.airings import artist_names
-from airledger.operators.joins import lookup
+from airledger.operators.joins import hot_keys, salted_lookup
 from airledger.operators.records import import_plays_json
 from airledger.plans.end_to_end import named_plays
 from airledger.queries.definitions import CATALOG, KEY, TYPED_LOG
@@ -78,8 +78,9 @@ def stream_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("contentid")
         .agg(F.lit(True).alias("has_song"), F.min("artist_name").alias("artist_name"))
     )
+    play = warehouse.play.read()
     return (
-        lookup(warehouse.play.read(), songs, "contentid", "left")
+        salted_lookup(play, songs, ["contentid"], hot_keys(play, ["contentid"]), "left")
         .fillna({"has_song": False})
         .select(*PLAY_KEY, "id", stored_id.alias("stored_id"), "has_song", "artist_name")
     )

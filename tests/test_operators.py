@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from airledger import schemas
 from airledger.operators import graph, ordering
 from airledger.operators.itemsets import frequent_pairs_and_triples
-from airledger.operators.joins import lookup, not_stored
+from airledger.operators.joins import hot_keys, lookup, not_stored, salted_lookup
 from airledger.operators.overlap import overlapping_pairs
 from airledger.operators.pagerank import page_rank
 from airledger.operators.plays import dedup_plays
@@ -63,6 +63,17 @@ def test_a_lookup_in_an_aggregate_splits_the_hot_key(spark):
         assert "skew=true" in final_plan(lookup(rows, rows.groupBy("key").count(), "key", "left"))
 
 
+def test_salting_spreads_hot_keys_and_changes_no_row(spark, many_partitions):
+    rows = hot_rows(spark, 30_000).withColumn("key", F.expr("if(id % 10 = 1, NULL, key)"))
+    per_key = rows.where("id % 1000 <> 7").groupBy(F.col("key").cast("int").alias("key")).count()
+    hot = hot_keys(rows, ["key"])
+    assert len(hot) == 2
+    with spark_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        salted = salted_lookup(rows, per_key, ["key"], hot, "left")
+        assert max(n for _, n in salted.groupBy(F.spark_partition_id()).count().collect()) < 5000
+        assert rows_of(salted) == rows_of(lookup(rows, per_key, "key", "left"))
+
+
 def test_a_small_batch_is_checked_without_shuffling_the_stored_table(spark):
     batch = small_frame(spark, [(5,), (-5,)], "id BIGINT")
     missing = not_stored(batch, spark.range(3_000_000), ["id"])
