@@ -15,9 +15,8 @@ from pyspark.sql import functions as F
 from airledger.operators.graph import bundle_links, sent_along
 from airledger.runtime import measured, scratch_table
 
-# Steps of the walk that one cycle takes before it combines them, and steps between two writes.
+# Steps of the walk that one cycle takes before it combines them.
 _STEPS_PER_CYCLE = 12
-_STEPS_PER_TABLE = 4
 
 
 def page_rank(
@@ -46,13 +45,11 @@ def page_rank(
 def _walk(state: DataFrame, moves: DataFrame) -> DataFrame:
     """Per node, its ``visits`` and the residual that reaches it after 0, 1, ... steps."""
     mass = state.select("node", F.col("residual").alias("mass"))
-    trail, unsaved = [mass.withColumn("step", F.lit(0))], []
+    trail = [mass.withColumn("step", F.lit(0))]
     for step in range(1, _STEPS_PER_CYCLE + 1):
-        mass = sent_along(moves, mass).groupBy("node").agg(F.expr("sum(mass * weight) AS mass"))
-        unsaved.append(mass.withColumn("step", F.lit(step)))
-        if step % _STEPS_PER_TABLE == 0:
-            trail.append(scratch_table(reduce(DataFrame.union, unsaved)))
-            mass, unsaved = trail[-1].where(F.col("step") == step).drop("step"), []
+        arrived = sent_along(moves, mass).groupBy("node").agg(F.expr("sum(mass * weight) AS mass"))
+        mass = scratch_table(arrived)
+        trail.append(mass.withColumn("step", F.lit(step)))
     by_step = [
         F.sum(F.when(F.col("step") == step, F.col("mass")).otherwise(0.0)).alias(f"after_{step}")
         for step in range(_STEPS_PER_CYCLE + 1)
