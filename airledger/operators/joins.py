@@ -33,17 +33,23 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
 
 
 def salted_lookup(
-    rows: DataFrame, per_key: DataFrame, keys: Sequence[str], hot: Sequence[int], how: str = "inner"
+    rows: DataFrame,
+    per_key: DataFrame,
+    keys: Sequence[str],
+    hot: Sequence[int],
+    how: str = "inner",
+    salt_by: Sequence[str] | None = None,
 ) -> DataFrame:
     """A :func:`lookup` that deals the rows of the :func:`hot_keys` out over many tasks.
 
-    Joins at the size of the play table use this. Adaptive execution judges skew by compressed
-    bytes, and the rows of one key compress so well that it splits them late or too coarsely.
+    The largest joins use this. Adaptive execution judges skew by compressed bytes, and the rows
+    of one key compress so well that it splits them late or too coarsely. Rows are dealt by their
+    values in ``salt_by``, by default in all columns.
     """
     # A hash depends on the type, so both sides must have the same key types.
     per_key = per_key.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in keys})
     is_hot = F.xxhash64(*keys).isin(list(hot))
-    salt = F.when(is_hot, F.pmod(F.hash(*rows.columns), F.lit(_SALTS))).otherwise(0)
+    salt = F.when(is_hot, F.pmod(F.hash(*(salt_by or rows.columns)), F.lit(_SALTS))).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, _SALTS - 1).otherwise(0)))
     salted, copied = rows.withColumn("_salt", salt), per_key.withColumn("_salt", every_salt)
     return lookup(salted, copied, [*keys, "_salt"], how).drop("_salt")

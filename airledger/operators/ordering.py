@@ -9,12 +9,6 @@ from airledger.operators.joins import lookup
 from airledger.runtime import materialize, small_frame
 
 
-def _join_per_slice(rows: DataFrame, values: list[tuple], schema: str) -> DataFrame:
-    """Attach one tuple to each slice. There are only as many as there are shuffle partitions."""
-    per_slice = small_frame(rows.sparkSession, values, f"_slice INT, {schema}")
-    return rows.join(F.broadcast(per_slice), "_slice")
-
-
 def assign_sequence(
     rows: DataFrame, order: Sequence[str | Column], name: str, after: int = 0
 ) -> DataFrame:
@@ -27,15 +21,12 @@ def assign_sequence(
     placed = materialize(rows.orderBy(*order).withColumns(places))
     sizes = placed.groupBy("_slice").agg(F.min("_place"), F.count("*")).collect()
 
-    shifts, next_number = [], after + 1
+    shifts, next_number = {}, after + 1
     for slice_id, first_place, n_rows in sorted(sizes):
-        shifts.append((slice_id, next_number - first_place))
+        shifts[slice_id] = next_number - first_place
         next_number += n_rows
-    return (
-        _join_per_slice(placed, shifts, "_shift BIGINT")
-        .withColumn(name, F.col("_place") + F.col("_shift"))
-        .drop("_slice", "_place", "_shift")
-    )
+    by_slice = ", ".join(f"{shifts.get(slice_id, 0)}L" for slice_id in range(max(shifts, default=0) + 1))
+    return placed.withColumn(name, F.expr(f"_place + array({by_slice})[_slice]")).drop("_slice", "_place")
 
 
 def carry_forward(rows: DataFrame, order: str, columns: Sequence[str]) -> DataFrame:
@@ -56,8 +47,11 @@ def carry_forward(rows: DataFrame, order: str, columns: Sequence[str]) -> DataFr
     so_far = Window.partitionBy("_slice").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
     within_slice = {name: F.last(name, ignorenulls=True).over(so_far) for name in columns}
     from_earlier = {name: F.coalesce(name, F.col("_carried")[at]) for at, name in enumerate(columns)}
+    # One row per shuffle partition.
+    per_slice = small_frame(rows.sparkSession, beginnings, "_slice INT, _carried ARRAY<STRING>")
     return (
-        _join_per_slice(sliced.withColumns(within_slice), beginnings, "_carried ARRAY<STRING>")
+        sliced.withColumns(within_slice)
+        .join(F.broadcast(per_slice), "_slice")
         .withColumns(from_earlier)
         .select(*rows.columns)
     )

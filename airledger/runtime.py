@@ -6,9 +6,12 @@ executor never loses them.
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any, TypeVar
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -17,10 +20,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from airledger.sources.folder import Folder
+from airledger.sources.folder import Folder, OwnFolder
 
 Stored = TypeVar("Stored")
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_scope: ContextVar[list[OwnFolder]] = ContextVar("scratch_scope")
+_table_folders: WeakKeyDictionary[DataFrame, OwnFolder] = WeakKeyDictionary()
+
 
 def shared_dir(spark: SparkSession) -> str:
     """Return the folder that every executor can reach, and make sure checkpoints go there.
@@ -38,11 +45,39 @@ def shared_dir(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+def _scratch_folder(spark: SparkSession, label: str) -> OwnFolder:
+    folder = OwnFolder(Folder(spark, shared_dir(spark)), label)
+    _scope.get([]).append(folder)
+    return folder
+
+
 def scratch_dir(spark: SparkSession, label: str) -> str:
-    """Create an empty shared folder that lasts until the application ends."""
-    folder = Folder(spark, shared_dir(spark)) / f"{label}-{uuid.uuid4().hex}"
-    folder.create_until_exit()
-    return folder.path
+    """Create an empty shared folder that lasts until its :func:`scratch_scope` or the application ends."""
+    return _scratch_folder(spark, label).path
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders and tables made within the block when it ends."""
+    made: list[OwnFolder] = []
+    outer = _scope.set(made)
+    try:
+        yield
+    finally:
+        _scope.reset(outer)
+        for folder in made:
+            folder.remove()
+
+
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within the block, a job's shuffle files go when it ends, not at some later garbage collection."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -58,9 +93,17 @@ def scratch_table(rows: DataFrame) -> DataFrame:
     which every join multiplies, whereas a table is planned by its true size.
     """
     spark = rows.sparkSession
-    path = f"{scratch_dir(spark, 'step')}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = _scratch_folder(spark, "step")
+    rows.write.parquet(f"{folder.path}/rows")
+    table = spark.read.schema(rows.schema).parquet(f"{folder.path}/rows")
+    _table_folders[table] = folder
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Remove results of :func:`scratch_table` that nothing will read again."""
+    for table in tables:
+        _table_folders.pop(table).remove()
 
 
 def measured(
@@ -121,5 +164,5 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(len(steps)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]

@@ -1,5 +1,7 @@
 """Paths on whatever file system Spark is configured for."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -14,6 +16,11 @@ class Folder:
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path}/{name}")
 
+    @property
+    def uri(self) -> str:
+        """The path with its scheme and host, for libraries that do not know Spark's default file system."""
+        return self._fs.makeQualified(self._path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
@@ -26,13 +33,6 @@ class Folder:
         """Whether this is a file, or a folder with an entry that Spark's readers would see."""
         return self._fs.isFile(self._path) or bool(self._fs.globStatus(self._path.suffix("/[^_.]*")))
 
-    def create_until_exit(self) -> None:
-        """Create a new folder, which is removed again when the application ends."""
-        if self.exists():
-            raise FileExistsError(self.path)
-        self._fs.mkdirs(self._path)
-        self._fs.deleteOnExit(self._path)
-
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._path.suffix(f"/{name}"))
         try:
@@ -55,3 +55,19 @@ class Folder:
         # Hadoop moves a folder *into* a target that appeared meanwhile and calls that a success.
         if not moved or (target / self._path.getName()).exists():
             raise FileExistsError(f"could not publish {target.path}; is another writer running?")
+
+
+class OwnFolder(Folder):
+    """A new folder under a fresh name. It is the only kind that the library ever removes.
+
+    It goes when the application ends, unless it has been removed or moved before.
+    """
+
+    def __init__(self, parent: Folder, label: str):
+        super().__init__(parent.spark, f"{parent.path}/{label}-{uuid.uuid4().hex}")
+        self._fs.mkdirs(self._path)
+        self._fs.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        self._fs.delete(self._path, True)
+        self._fs.cancelDeleteOnExit(self._path)
