@@ -5,6 +5,7 @@ block falls into the same chunks wherever it stands, apart from the chunks at it
 """
 
 from dataclasses import dataclass
+from itertools import pairwise
 
 import pyarrow as pa
 import xxhash
@@ -49,8 +50,10 @@ class Chunking:
             if n_lines == self.max_lines or (n_lines >= self.min_lines and rolling % self.divisor == 0):
                 cuts.append(stop)
                 n_lines = 0
-        cuts[-1] = len(lines)
-        return [b"\n".join(lines[start:stop]) for start, stop in zip(cuts, cuts[1:], strict=False)]
+        if n_lines < self.min_lines:
+            cuts.pop()
+        cuts.append(len(lines))
+        return [b"\n".join(lines[start:stop]) for start, stop in pairwise(cuts)]
 
 
 def line_chunks(text: Column | str, chunking: Chunking) -> Column:
