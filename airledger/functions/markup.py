@@ -5,6 +5,7 @@ reopens formatting. This helper runs inside the extraction tasks and imports not
 """
 
 import re
+from collections import Counter
 from html import unescape
 from html.entities import html5
 
@@ -15,13 +16,13 @@ def _tags(names: str) -> frozenset[str]:
 
 # Element categories of the HTML5 parsing algorithm.
 _VOID = _tags("area base br col embed hr img input keygen link meta param source track wbr")
-_RAW_TEXT = _tags("iframe noembed noframes noscript script style textarea title xmp")
+_RAW_TEXT = _tags("iframe noembed noframes noscript plaintext script style textarea title xmp")
 _FORMATTING = _tags("a b big code em font i nobr s small strike strong tt u")
 _HEADINGS = _tags("h1 h2 h3 h4 h5 h6")
 _BLOCKS = _HEADINGS | _tags(
     "address article aside blockquote center dd details dialog dir div dl dt fieldset figcaption "
-    "figure footer form header hgroup hr li listing main menu nav ol p pre search section summary "
-    "table ul"
+    "figure footer form header hgroup hr li listing main menu nav ol p plaintext pre search section "
+    "summary table ul xmp"
 )
 _CELLS = _tags("caption td th")
 _ROW_GROUPS = _tags("colgroup tbody tfoot thead")
@@ -30,6 +31,12 @@ _TABLE_PARTS = _CELLS | _ROW_GROUPS | _tags("col tr")
 _SCOPES = _CELLS | _tags("applet html marquee object table template")
 _SPECIAL = _BLOCKS | _TABLE_PARTS | _SCOPES | _tags("body button select")
 _HEAD_CONTENT = _tags("base link meta noframes noscript script style template title")
+# Within SVG and MathML: the elements that hold HTML again, and the HTML tags that end the graphic.
+_HOLDS_HTML = _tags("desc foreignobject mi mn mo ms mtext title")
+_ENDS_FOREIGN = _HEADINGS | _tags(
+    "b big blockquote body br center code dd div dl dt em embed head hr i img li listing menu meta "
+    "nobr ol p pre ruby s small span strike strong sub sup table tt u ul var"
+)
 
 # What a start tag closes first: pairs of the open elements it ends and those that shield them.
 _ITEM_SHIELDS = _SPECIAL - _tags("address div p")
@@ -44,6 +51,7 @@ _IMPLIED_ENDS = {
     **dict.fromkeys(("dd", "dt"), [(_tags("dd dt"), _ITEM_SHIELDS), _END_P]),
     "li": [(_tags("li"), _ITEM_SHIELDS), _END_P],
     "tr": [_END_CELL, _END_ROW],
+    "table": [(_tags("table"), _CELLS), _END_P],
     "button": [(_tags("button"), _SCOPES)],
     "option": [(_tags("option"), _SPECIAL)],
     "optgroup": [(_tags("option"), _SPECIAL), (_tags("optgroup"), _SPECIAL)],
@@ -57,14 +65,14 @@ _END_TAG_SHIELDS = {
 }
 
 _TAG_BODY = r"""(?:[^>=]++|=[\t\n\f ]*+(?:"[^"]*+"?|'[^']*+'?|[^\t\n\f >]*+))*+"""
-_RAW_ELEMENTS = "|".join(
-    rf"{tag}(?=[\t\n\f />]){_TAG_BODY}>.*?(?=</{tag}[\t\n\f />]|\Z)" for tag in sorted(_RAW_TEXT)
-)
+_RAW_TEXT_ENDS = {name: re.compile(rf"(?ai)</{name}[\t\n\f />]") for name in _RAW_TEXT - {"plaintext"}}
+_CDATA = re.compile(r"(?s)<!\[CDATA\[(.*?)(?:\]\]>|\Z)")
 _COMMENTS = r"!--(?:-?>|.*?(?:--!?>|\Z))|(?:[!?]|/(?=.))[^>]*+>?"
-_MARKUP = re.compile(rf"(?ais)(<(?:{_RAW_ELEMENTS}|/?[a-z]{_TAG_BODY}>?|{_COMMENTS}))")
-_TAG = re.compile(rf"(?ais)<(/?)([a-z][^\t\n\f />]*+)({_TAG_BODY})>(.*)")
+_MARKUP = re.compile(rf"(?ais)<(?:/?[a-z]{_TAG_BODY}>?|{_COMMENTS})")
+_TAG = re.compile(rf"(?ais)<(/?)([a-z][^\t\n\f />]*+)({_TAG_BODY})>")
 _ATTRIBUTE = re.compile(r"""(?a)([^\s/][^\s/=]*)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _ENTITY = re.compile(r"(?a)&(#\w+;?|[^\W_]+[;=]?)")
+_NUMBERED = re.compile(r"&#(?:[xX]([0-9a-fA-F]+)|([0-9]+));?")
 _CLASS = re.compile(r"[^\t\n\f\r ]+")
 
 # Pages of one site repeat the same tags, so each task remembers those it has taken apart.
@@ -73,26 +81,36 @@ _MAX_KNOWN_TAGS = 20_000
 _MAX_KNOWN_LENGTH = 400
 
 
+def _numbered_entity(match: re.Match) -> str:
+    """``unescape`` would drop control characters and fail on endless numbers; it gets only the others."""
+    number = int((match[1] or match[2]).lstrip("0")[:8] or "0", 16 if match[1] else 10)
+    return f"&#{number};" if unescape(f"&#{number};") else chr(number)
+
+
+def _decoded(text: str) -> str:
+    return unescape(_NUMBERED.sub(_numbered_entity, text)) if "&" in text else text
+
+
 def _attribute_entity(match: re.Match) -> str:
     """Attribute values keep text such as '?a=1&copy=2', which only looks like an entity."""
-    return unescape(match[0]) if match[1][0] == "#" else html5.get(match[1], match[0])
+    return _decoded(match[0]) if match[1][0] == "#" else html5.get(match[1], match[0])
 
 
 class Tag:
     """One piece of markup. Comments, and tags that the page cuts off, have no name."""
 
-    __slots__ = ("name", "closing", "self_closing", "attributes", "steps", "raw_text")
+    __slots__ = ("name", "closing", "self_closing", "attributes", "steps", "identity")
 
     def __init__(self, markup: str):
         match = _TAG.match(markup)
-        slash, name, body, raw_text = match.groups() if match else ("", "", "", "")
+        slash, name, body = match.groups() if match else ("", "", "")
         self.name, self.closing, self.self_closing = name.lower(), bool(slash), body.endswith("/")
-        self.raw_text = unescape(raw_text) if self.name in ("textarea", "title") else raw_text
         self.attributes: dict[str, str] = {}
         for key, *value in _ATTRIBUTE.findall(body):
             self.attributes.setdefault(key.lower(), _ENTITY.sub(_attribute_entity, "".join(value)))
         classes = _CLASS.findall(self.attributes.get("class", ""))
         self.steps = {self.name, *[f".{token}" for token in classes]}
+        self.identity = self.name, frozenset(self.attributes.items())
 
 
 def _tag(markup: str) -> Tag:
@@ -105,12 +123,12 @@ def _tag(markup: str) -> Tag:
 
 
 class Element:
-    """A start tag with its content: child elements and text nodes."""
+    """A start tag with its content: child elements and text nodes. SVG and MathML are ``foreign``."""
 
-    __slots__ = ("tag", "children")
+    __slots__ = ("tag", "children", "foreign")
 
-    def __init__(self, tag: Tag, children: list["Element | str"]):
-        self.tag, self.children = tag, children
+    def __init__(self, tag: Tag, children: list["Element | str"], foreign: bool = False):
+        self.tag, self.children, self.foreign = tag, children, foreign
 
 
 class _OpenElements:
@@ -119,6 +137,7 @@ class _OpenElements:
     def __init__(self):
         self.elements, self.names = [Element(Tag("<html>"), [])], ["html"]
         self.interrupted: list[Tag] = []
+        self.in_form = False
 
     def text(self, text: str) -> None:
         if self.names[-1] in ("html", "head") and text.strip("\t\n\f "):
@@ -133,11 +152,17 @@ class _OpenElements:
 
     def start(self, tag: Tag) -> None:
         name, names = tag.name, self.names
+        while self.elements[-1].foreign and names[-1] not in _HOLDS_HTML:
+            if name not in _ENDS_FOREIGN:
+                self._start_foreign(tag)
+                return
+            del self.elements[-1], names[-1]
         if name in ("html", "head", "body"):
             self._start_section(tag)
             return
-        if name in _TABLE_PARTS and "table" not in names:
+        if (name in _TABLE_PARTS and "table" not in names) or (name == "form" and self.in_form):
             return
+        self.in_form |= name == "form"
         if names[-1] in ("html", "head") and name not in _HEAD_CONTENT:
             self._start_section(Tag("<body>"))
         for ended, shields in _IMPLIED_ENDS.get(name, ()):
@@ -155,13 +180,17 @@ class _OpenElements:
 
         if self.interrupted and name not in _BLOCKS | _TABLE_PARTS | _HEAD_CONTENT:
             self._resume_formatting()
-        self._push(tag, [tag.raw_text] if tag.raw_text else [])
-        if name in _VOID or (tag.self_closing and ("svg" in names or "math" in names)):
-            del self.elements[-1], names[-1]
+        if name in ("svg", "math"):
+            self._start_foreign(tag)
+        else:
+            self._push(tag, [])
+            if name in _VOID:
+                del self.elements[-1], names[-1]
 
     def end(self, name: str) -> None:
         if name in ("html", "body"):
             return
+        self.in_form &= name != "form"
         if self.names[-1] == name and not self.interrupted:
             del self.elements[-1], self.names[-1]
         elif name in _FORMATTING:
@@ -173,6 +202,11 @@ class _OpenElements:
         elif name in ("p", "br"):
             self.elements[-1].children.append(Element(Tag(f"<{name}>"), []))
 
+    def _start_foreign(self, tag: Tag) -> None:
+        self._push(tag, [], foreign=True)
+        if tag.self_closing:
+            del self.elements[-1], self.names[-1]
+
     def _start_section(self, tag: Tag) -> None:
         if tag.name == "html" and not self.elements[0].tag.attributes:
             self.elements[0].tag = tag
@@ -188,8 +222,8 @@ class _OpenElements:
         siblings = self.elements[-1].children
         return siblings, len(siblings)
 
-    def _push(self, tag: Tag, children: list) -> None:
-        element = Element(tag, children)
+    def _push(self, tag: Tag, children: list, foreign: bool = False) -> None:
+        element = Element(tag, children, foreign)
         siblings, at = self._place(misplaced=tag.name not in _TABLE_PARTS)
         siblings.insert(at, element)
         self.elements.append(element)
@@ -208,16 +242,20 @@ class _OpenElements:
         """Close an element and all in it. Outside cells, formatting left open will go on after."""
         if not 0 < depth < len(self.names):
             return
-        cut = [inner.tag for inner in self.elements[depth + 1 :] if inner.tag.name in _FORMATTING]
+        inner = self.elements[depth + 1 :]
+        cut = [each.tag for each in inner if each.tag.name in _FORMATTING and not each.foreign]
         self.interrupted = cut + self.interrupted if _SCOPES.isdisjoint(self.names[depth:]) else []
         del self.elements[depth:], self.names[depth:]
 
     def _resume_formatting(self) -> None:
         """Reopen interrupted formatting, with at most three copies of the same tag."""
         interrupted, self.interrupted = self.interrupted, []
-        for at, tag in enumerate(interrupted):
-            if interrupted[at:].count(tag) <= 3:
+        n_left = Counter(tag.identity for tag in interrupted)
+        for tag in interrupted:
+            if n_left[tag.identity] <= 3:
                 self._push(tag, [])
+            else:
+                n_left[tag.identity] -= 1
 
     def _end_formatting(self, name: str) -> None:
         """End formatting. Blocks still open in it move out, and their content stays formatted."""
@@ -241,19 +279,37 @@ class _OpenElements:
         self._close(depth)
 
 
+def _take_raw_text(element: Element, html: str, start: int) -> int:
+    """Give an element such as ``script`` everything up to its end tag, and return where that is."""
+    name = element.tag.name
+    end = name in _RAW_TEXT_ENDS and _RAW_TEXT_ENDS[name].search(html, start)
+    stop = end.start() if end else len(html)
+    if text := html[start:stop]:
+        element.children.append(_decoded(text) if name in ("textarea", "title") else text)
+    return stop
+
+
 def parse_page(html: str) -> Element:
     """Return the root element of a page. Any text is accepted."""
-    pieces = _MARKUP.split(html.replace("\r\n", "\n").replace("\r", "\n"))
-    path = _OpenElements()
-    for text, markup in zip(pieces[::2], [*pieces[1::2], "</>"], strict=True):
-        if text:
-            path.text(unescape(text).replace("\0", ""))
+    html = html.replace("\r\n", "\n").replace("\r", "\n")
+    path, at = _OpenElements(), 0
+    while True:
+        found = _MARKUP.search(html, at)
+        if text := html[at : found and found.start()]:
+            path.text(_decoded(text).replace("\0", ""))
+        if not found:
+            return path.elements[0]
+        markup, at = found[0], found.end()
         tag = _KNOWN_TAGS.get(markup) or _tag(markup)
         if tag.closing:
             path.end(tag.name)
         elif tag.name:
             path.start(tag)
+            if tag.name in _RAW_TEXT and path.names[-1] == tag.name and not path.elements[-1].foreign:
+                at = _take_raw_text(path.elements[-1], html, at)
+        elif path.elements[-1].foreign and (data := _CDATA.match(html, found.start())):
+            path.text(data[1])
+            at = data.end()
         elif markup[1] in "!?/" and markup != "</>":
             # A comment matches nothing, but it parts the texts on its two sides.
             path.elements[-1].children.append(Element(tag, []))
-    return path.elements[0]

@@ -1,9 +1,13 @@
 """Tree building and selection on single pages. The broken markup is made up for the test."""
 
+import time
+import timeit
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from airledger.functions import markup
 from airledger.functions.markup import Element, parse_page
 from airledger.functions.selectors import Field, select_values
 
@@ -45,6 +49,19 @@ def value(html: str, *path: str, attribute: str | None = None) -> str | None:
         ("<p>a\r\nb</body></html>c", "p(a\nbc)"),
         ('a<span class="cut>off', "a"),
         ("a<!-- cut off", "a|#()"),
+        ("<svg><title/></svg><p>a", "svg(title())|p(a)"),
+        ("<svg><style/><path/></svg><p>a", "svg(style()|path())|p(a)"),
+        ("<svg><script><g/></svg>a<math/>b", "svg(script(g()))|a|math()|b"),
+        ("<svg><title><i>a</i></title><a></svg>b", "svg(title(i(a))|a())|b"),
+        ("<svg><foreignObject><style><p></style></svg>a", "svg(foreignobject(style(<p>)))|a"),
+        ("<svg><g><div/>a", "svg(g())|div(a)"),
+        ("<svg>a<![CDATA[<b>&amp;]]></svg><![CDATA[c]]>", "svg(a<b>&amp;)|#()"),
+        ("<table><td>1</tr><table><td>2</table>", "table(tbody(tr(td(1))))|table(tbody(tr(td(2))))"),
+        ("<table><td><table><td>1", "table(tbody(tr(td(table(tbody(tr(td(1))))))))"),
+        ("a&#1;b&#x7F&#xFFFE;&#38;lt;&#0;&#150;", "a\x01b\x7f\ufffe&lt;\ufffd–"),
+        pytest.param(f"&#{'0' * 5000}65;&#{'9' * 5000};", "A\ufffd", id="endless numbers"),
+        ("<form>a<form>b</form>c<form>d", "form(ab)|c|form(d)"),
+        ("<p>a<plaintext><li>&amp;</plaintext>", "p(a)|plaintext(<li>&amp;</plaintext>)"),
     ],
 )
 def test_open_and_misnested_elements_end_where_html5_ends_them(html, body):
@@ -88,6 +105,23 @@ def test_deep_nesting_and_endless_open_formatting_stay_cheap():
     assert len(outline(parse_page("<p><b>x" * 2000))) < 40_000
 
 
+@pytest.mark.parametrize("length", [1, 500])
+@pytest.mark.parametrize("n_remembered", [0, 20_000])
+def test_text_depends_on_neither_the_length_of_tags_nor_their_cache(monkeypatch, length, n_remembered):
+    monkeypatch.setattr(markup, "_KNOWN_TAGS", {})
+    monkeypatch.setattr(markup, "_MAX_KNOWN_TAGS", n_remembered)
+    bold = f"<b id=1 title={'x' * length}><B title='{'x' * length}' id=1>"
+    assert value(f"<p>{bold * 2}<p class=track>in</b></b></b>out", ".track", "b") == "in"
+
+
+def test_distinct_open_formatting_costs_no_more_per_element_than_plain_tags():
+    def seconds(html):
+        return timeit.timeit(lambda: parse_page(html), timer=time.process_time, number=1)
+
+    reopened = "".join(f"<p><font id={n}>x" for n in range(1000))
+    assert seconds(reopened) < 3 * seconds("<i></i>" * (1000 * 1001 // 2))
+
+
 NAMES = "a b i p li ul div span table tr td svg script title head body html h1 select option button"
 MARKUP = st.sampled_from([form.format(name) for name in NAMES.split() for form in ("<{}>", "</{}>")])
 
