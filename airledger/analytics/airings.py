@@ -4,6 +4,8 @@ Scans overlap and loads repeat rows, so counting plays would overstate airplay.
 distinct station, content id and play time.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,9 +41,26 @@ def artist_names(artist: DataFrame) -> DataFrame:
     return artist.select(F.col("id").alias("artistid"), F.col("name").alias("artist_name"))
 
 
+def with_artist_names(songs: DataFrame, artist: DataFrame, hot: Sequence[int] | None = None) -> DataFrame:
+    """Add ``artist_name``, null unless the artist is stored. Unlinked songs are a hot key like any other."""
+    hot = hot_keys(songs, ["artistid"]) if hot is None else hot
+    return salted_lookup(songs, artist_names(artist), ["artistid"], hot, "left", salt_by=["contentid"])
+
+
 def named_catalog(song: DataFrame, artist: DataFrame) -> DataFrame:
     """:func:`song_catalog` with the ``artist_name``, null if that artist is not stored."""
-    return song_catalog(song).join(artist_names(artist), "artistid", "left")
+    return with_artist_names(song_catalog(song), artist, hot_keys(song, ["artistid"]))
+
+
+def with_song_texts(play: DataFrame, song: DataFrame, artist: DataFrame) -> DataFrame:
+    """Add to every play the smallest ``title`` and ``artist_name`` among its songs, and ``has_song``."""
+    songs = (
+        with_artist_names(song, artist)
+        .groupBy("contentid")
+        .agg(F.lit(True).alias("has_song"), *[F.min(name).alias(name) for name in ("title", "artist_name")])
+    )
+    named = salted_lookup(play, songs, ["contentid"], hot_keys(play, ["contentid"]), "left")
+    return named.fillna({"has_song": False})
 
 
 def song_credits(song: DataFrame, artist: DataFrame) -> DataFrame:

@@ -70,6 +70,10 @@ def similar_stations(play: DataFrame, min_jaccard: Fraction = Fraction(2, 5)) ->
         .distinct()
     )
     share_of_both = min_jaccard / (1 + min_jaccard)
-    pairs = overlapping_pairs(repertoires, lambda one, other: _part_of(one + other, share_of_both))
+    pairs = overlapping_pairs(
+        repertoires,
+        least_shared=lambda one, other: _part_of(one + other, share_of_both),
+        smallest_partner=lambda size: _part_of(size, min_jaccard),
+    )
     jaccard = F.col("n_shared") / (F.col("n_a") + F.col("n_b") - F.col("n_shared"))
     return pairs.withColumn("jaccard", jaccard).withColumnsRenamed(_STATION_NAMES).drop("n_a", "n_b")

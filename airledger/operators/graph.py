@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airledger.operators.joins import lookup
-from airledger.runtime import measured, scratch_table
+from airledger.runtime import discard, measured, scratch_table
 
 _LINKS_PER_BUNDLE = 1024
 
@@ -33,10 +33,12 @@ def connected_groups(nodes: DataFrame, links: DataFrame) -> DataFrame:
     neighbour with the lowest hash, under a new hash each time, until no link is left. The graph
     shrinks by a constant factor per step, so even long chains take a logarithmic number of steps.
     """
-    links, merges = links.toDF("a", "b"), []
+    links, merges, superseded = links.toDF("a", "b"), [], []
     for step in count():
         ordered = links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
         links, left = measured(scratch_table, ordered.where("a <> b").distinct(), n_links=F.count("*"))
+        discard(*superseded)
+        superseded = [links]
         if not left["n_links"]:
             break
         draws = [
@@ -44,15 +46,16 @@ def connected_groups(nodes: DataFrame, links: DataFrame) -> DataFrame:
             for end in ("node", "other")
         ]
         leaders = _both_ways(links).groupBy("node").agg(F.min(F.least(*draws))["id"].alias("leader"))
-        links = _relabelled(_relabelled(links, "a", leaders), "b", leaders)
-        merges.append(leaders)
+        merges.append(scratch_table(leaders))
+        links = _relabelled(_relabelled(links, "a", merges[-1]), "b", merges[-1])
 
     labelled = nodes.select("node", F.col("node").alias("leader"))
     if merges:
-        final = merges.pop()
-        for leaders in reversed(merges):
+        final = merges[-1]
+        for leaders in reversed(merges[:-1]):
             final = _relabelled(leaders, "leader", final)
         labelled = scratch_table(_relabelled(labelled, "leader", final))
+    discard(*superseded, *merges)
     groups = labelled.groupBy("leader").agg(
         F.min("node").alias("group_id"), F.count("*").alias("group_size")
     )
@@ -78,14 +81,18 @@ def hops_to_lowest(links: DataFrame) -> DataFrame:
     edges = scratch_table(_both_ways(links))
     known = edges.groupBy("node").agg(F.least("node", F.min("other")).alias("root"))
     known = known.withColumn("hops", (F.col("root") != F.col("node")).cast("int"))
+    superseded = []
     for hops in count(2):
         frontier = known.where(F.col("hops") == hops - 1)
         offers = lookup(edges, frontier, "node").select("other", "root", F.lit(hops))
         best = known.union(offers).groupBy("node").agg(F.min(F.struct("root", "hops")).alias("best"))
         n_changed = F.count_if(F.col("hops") == hops)
         known, facts = measured(scratch_table, best.select("node", "best.*"), n_changed=n_changed)
+        discard(*superseded)
+        superseded = [known]
         if not facts["n_changed"]:
             break
+    discard(edges)
     return known
 
 

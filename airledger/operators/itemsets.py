@@ -3,19 +3,15 @@
 MLlib's FP-growth cannot stop at three items, and a playlist that repeats gives it every subset of
 an hour. Here a set is only ever extended from frequent sets.
 
-Oversized baskets are not expanded at all. As long as there are fewer of them than the support that
-a set needs, every frequent set also shows up in the ordinary baskets, and it is then looked up in
-the oversized ones by joins.
+No basket is ever gathered in one row or task: its pairs, and the triples that its frequent pairs make,
+are formed block by block.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airledger.operators.joins import lookup
-from airledger.runtime import materialize, scratch_table
-
-# Baskets with at most this many frequent items are always expanded.
-_ORDINARY_SIZE = 32
+from airledger.operators.joins import heaviest_keys, hot_keys, join_in_blocks, lookup, salted_lookup
+from airledger.runtime import scratch_table
 
 
 def frequent_pairs_and_triples(members: DataFrame, min_baskets: int) -> DataFrame:
@@ -27,28 +23,21 @@ def frequent_pairs_and_triples(members: DataFrame, min_baskets: int) -> DataFram
     singles = scratch_table(
         members.groupBy("item").agg(F.count("*").alias("n")).where(F.col("n") >= min_baskets)
     )
-    members = materialize(lookup(members, singles, "item", "semi"))
-    sizes = scratch_table(members.groupBy("basket").agg(F.count("*").alias("size")).where(F.col("size") > 1))
-    size_limit, n_oversized = _size_limit(sizes, min_baskets)
-    oversized = lookup(members, sizes.where(F.col("size") > size_limit), "basket", "semi")
-    baskets = materialize(
-        lookup(members, sizes.where(F.col("size") <= size_limit), "basket", "semi")
-        .groupBy("basket")
-        .agg(F.sort_array(F.collect_list("item")).alias("rest"))
-        .drop("basket")
-    )
 
-    def frequent(occurrences: DataFrame, names: list[str]) -> DataFrame:
+    def frequent(occurrences: DataFrame, *names: str) -> DataFrame:
         counts = occurrences.groupBy(*names).agg(F.count("*").alias("n_baskets"))
-        if n_oversized:
-            candidates = scratch_table(counts.where(F.col("n_baskets") >= min_baskets - n_oversized))
-            counts = _add_baskets(candidates, names, oversized)
         return scratch_table(counts.where(F.col("n_baskets") >= min_baskets))
 
-    in_pairs = _extended(_extended(baskets, "a"), "b")
-    pairs = frequent(in_pairs, ["a", "b"])
-    in_triples = _extended(lookup(in_pairs, pairs, ["a", "b"], "semi"), "c")
-    triples = frequent(in_triples, ["a", "b", "c"])
+    members = scratch_table(salted_lookup(members, singles, ["item"], hot_keys(members, ["item"]), "semi"))
+    firsts, seconds = (members.select("basket", F.col("item").alias(name)) for name in "ab")
+    in_pairs = join_in_blocks(firsts, seconds, ["basket"]).where("a < b")
+    pairs = frequent(in_pairs, "a", "b")
+
+    commonest = heaviest_keys(pairs, ["a", "b"], "n_baskets")
+    in_pairs = scratch_table(salted_lookup(in_pairs, pairs, ["a", "b"], commonest, "semi"))
+    in_triples = join_in_blocks(in_pairs, in_pairs.withColumnRenamed("b", "c"), ["basket", "a"])
+    closed = lookup(in_triples.where("b < c"), pairs.select("a", "b").toDF("b", "c"), ["b", "c"], "semi")
+    triples = frequent(closed, "a", "b", "c")
 
     sets = pairs.unionByName(triples, allowMissingColumns=True)
     for name in "abc":

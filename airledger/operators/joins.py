@@ -1,13 +1,17 @@
 """Joins that hold up when one key has a large share of the rows."""
 
 from collections.abc import Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airledger.runtime import fan_out, scratch_table
+
 _MAX_HOT_KEYS = 100
 _SKETCH_COUNTERS = 700
 _SALTS = 256
+_BLOCK_ROWS = 256
 
 
 def lookup(
@@ -32,6 +36,12 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     return [key for key, n in commonest if n * _MAX_HOT_KEYS >= n_rows]
 
 
+def heaviest_keys(counts: DataFrame, keys: Sequence[str], count: str) -> list[int]:
+    """Like :func:`hot_keys`, where a table already has the ``count`` of each key."""
+    heaviest = counts.orderBy(F.desc(count)).limit(_MAX_HOT_KEYS)
+    return [key for (key,) in heaviest.select(F.xxhash64(*keys)).collect()]
+
+
 def salted_lookup(
     rows: DataFrame,
     per_key: DataFrame,
@@ -55,6 +65,33 @@ def salted_lookup(
     return lookup(salted, copied, [*keys, "_salt"], how).drop("_salt")
 
 
+def join_in_blocks(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join for keys that may have many rows on both sides. Each side is read twice.
+
+    The rows of such a key are dealt into blocks of a few hundred, and every pair of blocks is a join
+    key of its own. Adaptive execution cannot do this, as it sees the input's size and not the output's.
+    """
+    keys, sides = list(keys), ("_left", "_right")
+    tagged = stacked("_side", _left=left.select(*keys), _right=right.select(*keys))
+    counts = [F.ceil(F.count_if(F.col("_side") == side) / _BLOCK_ROWS).alias(f"_n{side}") for side in sides]
+    crowded = scratch_table(tagged.groupBy(*keys).agg(*counts).where("_n_left * _n_right > 1"))
+
+    def in_blocks(rows: DataFrame, own: str, other: str) -> DataFrame:
+        n_own, n_other = (F.coalesce(f"_n{side}", F.lit(1)) for side in (own, other))
+        own_block = F.pmod(F.xxhash64(*rows.columns), n_own).alias(own)
+        other_blocks = F.explode(F.sequence(F.lit(0), n_other - 1)).alias(other)
+        dealt = lookup(rows, crowded, keys, "left").select(*rows.columns, own_block, other_blocks)
+        return fan_out(dealt, *keys, *sides)
+
+    return in_blocks(left, *sides).join(in_blocks(right, *sides[::-1]), [*keys, *sides]).drop(*sides)
+
+
+def stacked(label: str, **tables: DataFrame) -> DataFrame:
+    """The rows of all tables, with each table's name in column ``label`` and null for columns it lacks."""
+    named = [rows.withColumn(label, F.lit(name)) for name, rows in tables.items()]
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), named)
+
+
 def not_stored(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of a batch, unique by non-null ``keys``, that a much larger table does not have.
 

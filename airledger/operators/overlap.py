@@ -3,10 +3,12 @@
 Three reductions keep popular items from multiplying the work:
 
 * Items that have the very same owners are counted once, with a weight.
-* A set does not look for partners through its most crowded items, as long as those alone are too
-  few to qualify a pair (prefix filtering: Chaudhuri, Ganti and Kaushik, 2006).
+* Sets do not meet through their most crowded items, as long as those alone are too few to qualify a
+  pair, nor if their sizes are too far apart (prefix and length filters: Bayardo, Ma and Srikant, 2007).
 * Pairs that could not qualify even with all the skipped items are dropped. The skipped items are
   then looked up for the remaining pairs only, which makes every count exact.
+
+What pairing remains, as among many near copies of one set, is split into blocks over many tasks.
 """
 
 from collections.abc import Callable
@@ -15,44 +17,63 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airledger.functions.hashing import fingerprint
-from airledger.operators.joins import lookup
+from airledger.operators.joins import join_in_blocks, lookup
 from airledger.runtime import materialize, scratch_table
 
 # Items with at most this many owners are cheaper to pair up than to look up afterwards.
 _SMALL_CROWD = 8
 # The part of the required overlap that a set may skip; the rest is what weeds out weak pairs.
 _SKIPPED_SHARE = 0.75
+_NEVER = 2**62
 
 
 def overlapping_pairs(
-    members: DataFrame, least_shared: Callable[[Column, Column], Column]
+    members: DataFrame,
+    least_shared: Callable[[Column, Column], Column],
+    smallest_partner: Callable[[Column], Column] = lambda size: F.lit(1),
 ) -> DataFrame:
     """Pairs of owners that share at least ``least_shared(smaller size, larger size)`` items.
 
     ``members`` holds distinct ``(owner, item)`` rows and is read three times, so checkpoint it.
-    ``least_shared`` must be positive and must not fall as the larger size grows. Returns
-    ``owner_a`` below ``owner_b``, ``n_shared`` and the two sizes ``n_a`` and ``n_b``.
+    ``least_shared`` must be positive and must not fall as either size grows. ``smallest_partner`` may
+    tell the least size that can qualify with a set. Returns ``owner_a`` below ``owner_b``,
+    ``n_shared`` and the two sizes ``n_a`` and ``n_b``.
     """
     shared = materialize(_weighted_shared_items(members))
     size = F.col("size")
-    own = lookup(shared, _skip_plan(shared, least_shared(size, size)), "owner", "left")
-    skipped = F.coalesce(F.col("crowd") >= F.col("skip_from"), F.lit(False))
-    theirs = shared.select("item", F.col("owner").alias("partner"), size.alias("partner_size"))
+    as_smaller, as_larger = (
+        lookup(shared, scratch_table(_skip_plan(shared, least_shared(other, size))), "owner", "left").fillna(
+            {"skip_from": _NEVER, "n_skipped": 0}
+        )
+        for other in (size, smallest_partner(size))
+    )
+    skipped = F.col("crowd") >= F.col("skip_from")
+    skips = F.struct("skip_from", "n_skipped", "owner")
+    own = as_smaller.where(~skipped).select("item", "weight", "owner", "size", skips.alias("skips"))
+    theirs = as_larger.where(~skipped).select(
+        "item", F.col("owner").alias("partner"), size.alias("partner_size"), skips.alias("partner_skips")
+    )
 
+    # The shared items that a pair has not met through were all skipped by the one that skips earlier.
     needed = least_shared(size, F.col("partner_size"))
     pair = ["owner", "partner", "size", "partner_size"]
     candidates = materialize(
-        own.where(~skipped)
-        .join(theirs, "item")
-        .where(F.struct("size", "owner") < F.struct("partner_size", "partner"))
-        .groupBy(*pair)
-        .agg(F.sum("weight").alias("weight"), F.max("n_skipped").alias("n_skipped"))
-        .where(F.col("weight") + F.coalesce("n_skipped", F.lit(0)) >= needed)
+        join_in_blocks(own, theirs, ["item"])
+        .where((F.struct("size", "owner") < F.struct("partner_size", "partner")) & (size >= needed))
+        .groupBy(*pair, F.least("skips", "partner_skips").alias("skips"))
+        .agg(F.sum("weight").alias("weight"))
+        .where(F.col("weight") + F.col("skips.n_skipped") >= needed)
+    )
+    skipper = F.col("skips.owner")
+    other = F.when(skipper == F.col("owner"), F.col("partner")).otherwise(F.col("owner"))
+    open_pairs = candidates.where("skips.n_skipped > 0").select(
+        *pair, skipper.alias("skipper"), other.alias("other"), "skips.skip_from"
     )
+    skipped_items = as_smaller.where(skipped).selectExpr("owner AS skipper", "item", "crowd", "weight")
     in_skipped = (
-        candidates.select(*pair)
-        .join(own.where(skipped).select("owner", "item", "weight"), "owner")
-        .join(theirs, ["partner", "item"], "semi")
+        join_in_blocks(open_pairs, skipped_items, ["skipper"])
+        .where(skipped)
+        .join(shared.select(F.col("owner").alias("other"), "item"), ["other", "item"], "semi")
     )
     qualifying = (
         candidates.select(*pair, "weight")

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airledger.operators.graph import bundle_links, sent_along
-from airledger.runtime import measured, scratch_table
+from airledger.runtime import discard, measured, scratch_table
 
 # Steps of the walk that one cycle takes before it combines them.
 _STEPS_PER_CYCLE = 12
@@ -32,29 +32,33 @@ def page_rank(
     state, total = measured(scratch_table, start, **sums)
     # A residual r stands for at most r / (1 - damping) visits, and scaling can double an error.
     while 2 * total["residual"] / (1 - damping) > tolerance * total["visits"]:
-        steps = scratch_table(_walk(state, moves))
+        steps = _walk(state, moves)
         plain_limit = total["residual"] * damping**_STEPS_PER_CYCLE
         # Plain summation always reaches its limit, so it takes over whenever the fit does not.
         for weights in (_fitted_weights(steps), np.ones(_STEPS_PER_CYCLE)):
+            discard(state)
             state, total = measured(scratch_table, _combine(steps, weights), **sums)
             if total["residual"] <= plain_limit:
                 break
+        discard(steps)
+    discard(moves)
     return state.select("node", F.try_divide("visits", F.lit(total["visits"])).alias("score"))
 
 
 def _walk(state: DataFrame, moves: DataFrame) -> DataFrame:
     """Per node, its ``visits`` and the residual that reaches it after 0, 1, ... steps."""
-    mass = state.select("node", F.col("residual").alias("mass"))
-    trail = [mass.withColumn("step", F.lit(0))]
-    for step in range(1, _STEPS_PER_CYCLE + 1):
-        arrived = sent_along(moves, mass).groupBy("node").agg(F.expr("sum(mass * weight) AS mass"))
-        mass = scratch_table(arrived)
-        trail.append(mass.withColumn("step", F.lit(step)))
+    masses = [state.select("node", F.col("residual").alias("mass"))]
+    for _ in range(_STEPS_PER_CYCLE):
+        arrived = sent_along(moves, masses[-1]).groupBy("node").agg(F.expr("sum(mass * weight) AS mass"))
+        masses.append(scratch_table(arrived))
+    trail = [mass.withColumn("step", F.lit(step)) for step, mass in enumerate(masses)]
     by_step = [
         F.sum(F.when(F.col("step") == step, F.col("mass")).otherwise(0.0)).alias(f"after_{step}")
         for step in range(_STEPS_PER_CYCLE + 1)
     ]
-    return reduce(DataFrame.union, trail).groupBy("node").agg(*by_step).join(state, "node")
+    steps = scratch_table(reduce(DataFrame.union, trail).groupBy("node").agg(*by_step).join(state, "node"))
+    discard(*masses[1:])
+    return steps
 
 
 def _explained_by_step() -> list[str]:

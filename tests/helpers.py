@@ -8,6 +8,7 @@ from pathlib import Path
 import duckdb
 import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from airledger import schemas
 from airledger.runtime import small_frame
@@ -79,6 +80,10 @@ def final_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def rows_per_task(frame: DataFrame) -> list[int]:
+    return [n_rows for _, n_rows in frame.groupBy(F.spark_partition_id()).count().collect()]
+
+
 def groups_of(nodes: Iterable, links: Iterable[tuple]) -> dict:
     """Each node's connected set, by merging sets link by link."""
     group = {node: {node} for node in nodes}

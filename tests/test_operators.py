@@ -9,14 +9,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from airledger import schemas
-from airledger.operators import graph, ordering
+from airledger.operators import graph, itemsets, ordering, overlap
 from airledger.operators.itemsets import frequent_pairs_and_triples
-from airledger.operators.joins import hot_keys, lookup, not_stored, salted_lookup
+from airledger.operators.joins import hot_keys, join_in_blocks, lookup, not_stored, salted_lookup
 from airledger.operators.overlap import overlapping_pairs
 from airledger.operators.pagerank import page_rank
 from airledger.operators.plays import dedup_plays
 from airledger.runtime import small_frame
-from tests.helpers import final_plan, groups_of, minute, rows_of, spark_settings
+from tests.helpers import final_plan, groups_of, minute, rows_of, rows_per_task, spark_settings
 
 NO_BROADCAST_AND_EARLY_SKEW = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -123,7 +123,8 @@ def test_page_rank_is_the_stationary_distribution(spark, links):
     assert np.abs(scores - expected).sum() < 1e-6
 
 
-def test_overlaps_are_exact_although_crowded_items_are_skipped(spark):
+@pytest.mark.parametrize("least_ratio", [0, 0.33])
+def test_overlaps_are_exact_although_crowded_items_are_skipped(spark, least_ratio):
     chance = random.Random(5)
     weights = [1 / rank for rank in range(1, 121)]
     sets = [set(chance.choices(range(120), weights, k=chance.randint(1, 60))) for _ in range(80)]
@@ -135,7 +136,9 @@ def test_overlaps_are_exact_although_crowded_items_are_skipped(spark):
     ]
     members = [(owner, item) for owner, items in enumerate(sets) for item in items]
     found = overlapping_pairs(
-        small_frame(spark, members, "owner INT, item INT"), lambda a, b: F.greatest(F.lit(3), (a + b) / 4)
+        small_frame(spark, members, "owner INT, item INT"),
+        least_shared=lambda a, b: F.greatest(F.lit(3), (a + b) / 4),
+        smallest_partner=lambda size: size * least_ratio,
     )
     assert len(expected) > 50
     assert rows_of(found) == expected
@@ -161,3 +164,37 @@ def test_frequent_sets_count_oversized_baskets_too(spark, n_oversized):
     found = frequent_pairs_and_triples(small_frame(spark, members, "basket INT, item INT"), 8)
     assert {len(items) for items, *_ in expected} == {2, 3}
     assert rows_of(found) == sorted(expected)
+
+
+@pytest.fixture
+def largest_shares(spark, monkeypatch):
+    """Collects, for each large pairing join, the share of its rows that its busiest task makes."""
+    shares = []
+
+    def watched(*arguments):
+        joined = join_in_blocks(*arguments)
+        if sum(sizes := rows_per_task(joined)) > 100_000:
+            shares.append(max(sizes) / sum(sizes))
+        return joined
+
+    for module in (overlap, itemsets):
+        monkeypatch.setattr(module, "join_in_blocks", watched)
+    with spark_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield shares
+
+
+def test_near_copies_of_one_set_are_paired_in_many_tasks(spark, largest_shares):
+    members = spark.range(1500).selectExpr("id AS owner", "explode(array(-1, -2, -3, id)) AS item")
+    pairs = overlapping_pairs(members, lambda one, other: F.lit(3))
+    assert rows_of(pairs.groupBy("n_shared").count()) == [(3, 1500 * 1499 // 2)]
+    assert 0 < max(largest_shares) < 0.3
+
+
+def test_large_baskets_are_paired_in_many_tasks(spark, largest_shares):
+    large = spark.range(3).selectExpr("id AS basket", "explode(sequence(id * 1200, id * 1200 + 1202)) item")
+    alone = spark.range(4000).selectExpr("id + 3 AS basket", "id AS item")
+    found = rows_of(frequent_pairs_and_triples(large.union(alone), 2), "items")
+    shared = [range(1200, 1203), range(2400, 2403)]
+    expected = [(list(items),) for both in shared for n in (2, 3) for items in combinations(both, n)]
+    assert found == sorted(expected)
+    assert 0 < max(largest_shares) < 0.3
