@@ -15,12 +15,19 @@ from pyspark.sql import functions as F
 from airledger.analytics.airings import airing_counts
 from airledger.models.features import unit_profiles
 from airledger.operators.joins import lookup
-from airledger.runtime import concurrently, fan_out, materialize, measured, scratch_table, small_frame
+from airledger.runtime import (
+    concurrently,
+    discard,
+    fan_out,
+    materialize,
+    measured,
+    scratch_table,
+    small_frame,
+)
 
 _RESULT = "station STRING, n_airings BIGINT, cluster INT, distance DOUBLE"
 _SKETCH_SIZE = 256
 _SEEDS = (1, 2, 3)
-_MAX_REFINEMENTS = 50
 # Refinement ends when at most this share of the stations has a nearer mean than its own.
 _SETTLED_SHARE = 0.01
 _NOISE = 1e-12
@@ -38,8 +45,12 @@ def cluster_stations(play: DataFrame, k: int = 5) -> DataFrame:
         return small_frame(play.sparkSession, [], _RESULT)
 
     assignment = _cluster_sketches(profiles, k)
-    for _ in range(_MAX_REFINEMENTS):
-        placed = scratch_table(_distances(profiles, assignment))
+    superseded = assignment
+    # Every move lowers the total distance, so the refinement ends.
+    while True:
+        placed = _distances(profiles, assignment)
+        discard(superseded)
+        superseded = placed
         clusters = _cluster_facts(placed)
         moved = _next_move(clusters, k)
         if moved is None:
@@ -121,7 +132,7 @@ def _distances(profiles: DataFrame, assignment: DataFrame) -> DataFrame:
     own = F.coalesce(*[F.when(cluster == at, distance_to(at)) for at in sizes])
     options = [F.struct(distance_to(at).alias("distance"), F.lit(at).alias("cluster")) for at in sizes]
     nearest = F.array_min(F.array(*options))
-    return (
+    placed = scratch_table(
         lookup(members, means, "contentid")
         .groupBy("station", "cluster")
         .agg(
@@ -130,3 +141,5 @@ def _distances(profiles: DataFrame, assignment: DataFrame) -> DataFrame:
             F.when(nearest["distance"] < own - _NOISE, nearest["cluster"]).alias("nearer_cluster"),
         )
     )
+    discard(means)
+    return placed

@@ -1,10 +1,9 @@
-"""Forecast each song's airings for a week by regression on its recent weeks.
+"""Forecast each song's airings for a week by regression, trained on every earlier week.
 
 How many airings a week shows depends on how much the scrapers ran. Weeks are therefore scaled to
 one volume first, so that the model learns how songs rise and fade and not how coverage varied.
 """
 
-from functools import reduce
 from statistics import mean, median
 
 from pyspark.ml.functions import array_to_vector
@@ -13,61 +12,73 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airledger.models.features import TEST_DAYS, aged_airings
-from airledger.runtime import materialize, measured
+from airledger.runtime import materialize
 
-# Weeks are counted back from the held-out week 0. These serve in turn as the training target.
-_TARGET_WEEKS = (1, 2, 3)
-_LOOK_BACK = 4
-_WEEKS = range(max(_TARGET_WEEKS) + _LOOK_BACK + 1)
+_MONTH_WEEKS = 4
+_REPEAT_LAST_WEEK = [1.0, 0.0, 0.0]
 
 
 def forecast_song_airplay(play: DataFrame) -> DataFrame:
-    """Forecast the last week from the weeks before it, next to what really aired."""
-    week = F.floor(F.col("age") / TEST_DAYS)
-    weekly = (
+    """Forecast the last week from all the weeks before it, next to what really aired."""
+    # Weeks are counted back from the held-out week 0. The calendar bounds their number.
+    week = F.floor(F.col("age") / TEST_DAYS).cast("int").alias("week")
+    weekly = materialize(
         aged_airings(play)
+        .groupBy("contentid", week)
+        .count()
         .groupBy("contentid")
-        .agg(F.max(week).alias("oldest"), *[F.count_if(week == at).alias(f"w{at}") for at in _WEEKS])
+        .agg(
+            F.max("week").alias("oldest"),
+            F.map_from_entries(F.collect_list(F.struct("week", "count"))).alias("n"),
+        )
         .where(F.col("oldest") > 0)
     )
-    weekly, totals = measured(materialize, weekly, **{f"w{at}": F.sum(f"w{at}") for at in _WEEKS[1:]})
-    volumes = {at: totals[f"w{at}"] for at in _WEEKS[1:] if totals[f"w{at}"]}
-    recent = list(volumes.values())[:_LOOK_BACK] or [0]
+    totals = weekly.select(F.explode("n").alias("week", "n")).where("week > 0").groupBy("week").sum("n")
+    volumes = dict(sorted(totals.collect())) or {1: 1}
+    recent = list(volumes.values())[:_MONTH_WEEKS]
     expected_volume = mean([recent[0], median(recent)])
 
-    def scaled(at: int) -> Column:
-        return F.col(f"w{at}") * (expected_volume / volumes[at])
+    def aired(at: Column | int) -> Column:
+        return F.zeroifnull(F.try_element_at("n", F.lit(at)))
 
-    def lags(target: int) -> list[Column]:
-        """The last two observed weeks before ``target`` and the mean of the last four."""
-        earlier = [scaled(at) for at in volumes if at > target][:_LOOK_BACK] or [F.lit(0.0)]
-        return [earlier[0], earlier[:2][-1], sum(earlier) / len(earlier)]
+    weeks, coverage = F.lit(list(volumes)), F.lit([volume / expected_volume for volume in volumes.values()])
+    songs = weekly.withColumn("scaled", F.zip_with(weeks, coverage, lambda at, share: aired(at) / share))
 
-    examples = [
-        weekly.where(F.col("oldest") > target).select(
-            array_to_vector(F.array(*lags(target))).alias("features"),
-            scaled(target).alias("label"),
-            # The variance of a count grows with its level, so the hits weigh less.
-            (1 / (1 + lags(target)[-1])).alias("weight"),
+    # Each observed week is a target for the songs that had aired before it.
+    at = F.col("at")
+    lags = _lags(at + 1)
+    examples = (
+        songs.select("*", F.posexplode(weeks).alias("at", "week"))
+        .where("week < oldest")
+        .select(
+            array_to_vector(F.array(*lags)).alias("features"),
+            F.col("scaled")[at].alias("label"),
+            # The variance of a count grows with its level, and with the factor by which it was scaled up.
+            (F.least(coverage[at], coverage[at + 1]) / (1 + lags[-1])).alias("weight"),
         )
-        for target in _TARGET_WEEKS
-        if target in volumes and target < max(volumes)
-    ]
-    coefficients = _fit(examples) if examples else [1.0, 0.0, 0.0]
-    forecast = sum(lag * weight for lag, weight in zip(lags(0), coefficients, strict=True))
-    return weekly.select(
+    )
+    coefficients = _fit(examples) if len(volumes) > 1 else _REPEAT_LAST_WEEK
+    forecast = sum(lag * weight for lag, weight in zip(_lags(F.lit(0)), coefficients, strict=True))
+    return songs.select(
         "contentid",
-        F.col("w1").alias("previous_airings"),
-        F.col("w0").alias("actual_airings"),
+        aired(1).alias("previous_airings"),
+        aired(0).alias("actual_airings"),
         F.round(F.greatest(forecast, F.lit(0.0)), 6).alias("forecast"),
     )
 
 
-def _fit(examples: list[DataFrame]) -> list[float]:
+def _lags(first: Column) -> list[Column]:
+    """From a position in the ``scaled`` weeks, newest first: two weeks, and the mean of a month."""
+    month = F.slice("scaled", first + 1, _MONTH_WEEKS)
+    total = F.aggregate(month, F.lit(0.0), lambda so_far, value: so_far + value)
+    return [month[0], F.coalesce(F.get(month, 1), month[0]), total / F.size(month)]
+
+
+def _fit(examples: DataFrame) -> list[float]:
     regression = LinearRegression(
         weightCol="weight", fitIntercept=False, standardization=False, regParam=1e-3, solver="normal"
     )
-    return regression.fit(reduce(DataFrame.union, examples)).coefficients.toArray().tolist()
+    return regression.fit(examples).coefficients.toArray().tolist()
 
 
 def forecast_metrics(forecasts: DataFrame) -> dict[str, float | None]:

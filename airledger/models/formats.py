@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from airledger.analytics.airings import airing_counts
 from airledger.models.features import unit_profiles
-from airledger.operators.joins import lookup
+from airledger.operators.joins import hot_keys, lookup, salted_lookup
 from airledger.runtime import materialize
 
 MODEL = "format STRING, contentid BIGINT, total DOUBLE, squared_length DOUBLE, n_stations BIGINT"
@@ -60,7 +60,7 @@ def predict_formats(model: DataFrame, play: DataFrame) -> DataFrame:
 def _predict(model: DataFrame, profiles: DataFrame, stations: DataFrame) -> DataFrame:
     """Predict for ``stations``, taking each out of the centroid of its ``label``, if it has one."""
     dots = (
-        profiles.join(model, "contentid")
+        salted_lookup(profiles, model, ["contentid"], hot_keys(profiles, ["contentid"]))
         .groupBy("station", "format", "squared_length", "n_stations")
         .agg(F.sum(F.col("weight") * F.col("total")).alias("dot"))
     )

@@ -5,23 +5,25 @@ probability that rises with the overlap of their recent airplay. Every group ran
 and a station reads down the lists of its groups, so stations are never compared pairwise.
 """
 
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airledger.models.features import TEST_DAYS, aged_airings, unit_profiles
-from airledger.operators.joins import lookup
+from airledger.operators.joins import hot_keys, join_in_blocks, lookup, salted_lookup
 from airledger.operators.ordering import rank_in_group, top_per_group
-from airledger.runtime import concurrently, materialize, measured
+from airledger.runtime import concurrently, materialize, measured, scratch_table
 
 _HALF_LIFE_DAYS = 7
 _GROUPS_PER_STATION = 8
 # Every station is also in one group of all stations, which has little say but never runs out.
 _EVERYONE, _SAY_OF_EVERYONE = 0, 0.01
 _PAGE_SIZE = 64
-# Scores are compared at this many digits, beyond which they depend on the order of summing.
-_DIGITS = 12
+_DEEPENING = 4
+# Votes are whole multiples of this, so their sums do not depend on the order of summing.
+_VOTE_UNIT = 1e-12
 _PAIR = ["station", "contentid"]
 
 
@@ -75,37 +77,75 @@ def _peer_picks(known: DataFrame, n_picks: int) -> DataFrame:
     memberships = materialize(lookup(joined, sizes, "peers"))
 
     say = F.when(F.col("peers") == _EVERYONE, _SAY_OF_EVERYONE).otherwise(1.0) / F.col("size")
+    profiles = unit_profiles(known, F.sqrt("recent"))
     votes = (
-        unit_profiles(known, F.sqrt("recent"))
-        .join(memberships, "station")
+        salted_lookup(profiles, memberships, ["station"], hot_keys(known, ["station"]))
         .groupBy("peers", "contentid")
-        .agg(F.round(F.sum(F.col("weight") * say), _DIGITS).alias("vote"))
+        .agg(F.round(F.sum(F.col("weight") * say) / _VOTE_UNIT).cast("bigint").alias("vote"))
     )
-    return _best_unaired(memberships.select("station", "peers"), votes, known, n_picks)
+    picks = best_unaired(memberships.select("station", "peers"), votes, known, n_picks)
+    return picks.withColumn("score", F.col("score") * _VOTE_UNIT)
 
 
 def _popular_picks(known: DataFrame, n_picks: int) -> DataFrame:
     everyone = F.lit(_EVERYONE).alias("peers")
     votes = _reach(known).select(everyone, "contentid", F.col("reach").alias("vote"))
-    return _best_unaired(known.select("station", everyone).distinct(), votes, known, n_picks)
+    return best_unaired(known.select("station", everyone).distinct(), votes, known, n_picks)
 
 
-def _best_unaired(memberships: DataFrame, votes: DataFrame, known: DataFrame, n_picks: int) -> DataFrame:
-    """Each station's best songs by the summed votes of its groups, leaving out its own.
+def best_unaired(memberships: DataFrame, votes: DataFrame, known: DataFrame, n_picks: int) -> DataFrame:
+    """Each station's best songs by the summed whole-number votes of its groups, leaving out its own.
 
-    A station with n songs reads n + ``n_picks`` entries of each list. That is certain to reach the
-    list's best ``n_picks`` unaired songs, and keeps the work in proportion to the input.
+    This is the threshold algorithm (Fagin, Lotem and Naor, 2003), so the picks are those of summing
+    all votes. A station reads its lists to some depth and looks up every vote of the songs it met. It
+    reads deeper until the next entries of its lists together could not beat its last pick.
     """
-    lists = rank_in_group(votes, ["peers"], [F.desc("vote"), "contentid"], "place")
+    ranked = rank_in_group(votes, ["peers"], [F.desc("vote"), "contentid"], "place")
+    lists = scratch_table(ranked.withColumn("page", F.floor(F.col("place") / _PAGE_SIZE)))
     depths = known.groupBy("station").agg((F.count("*") + n_picks).alias("depth"))
+    groups = memberships.groupBy("station").agg(F.collect_list("peers").alias("groups"))
+    readers = scratch_table(groups.join(depths, "station"))
+    settled = []
+    while True:
+        picks = scratch_table(_picks_so_far(readers, lists, known, n_picks))
+        readers, facts = measured(scratch_table, _unsettled(readers, lists, picks, n_picks), n=F.count("*"))
+        settled.append(picks.join(readers, "station", "anti"))
+        if not facts["n"]:
+            return reduce(DataFrame.union, settled)
+        readers = readers.withColumn("depth", F.col("depth") * _DEEPENING)
+
+
+def _picks_so_far(readers: DataFrame, lists: DataFrame, known: DataFrame, n_picks: int) -> DataFrame:
+    """The best unaired songs among those within each station's ``depth``, by all their votes."""
     pages = F.explode(F.sequence(F.lit(0), F.floor(F.col("depth") / _PAGE_SIZE)))
+    requests = readers.withColumn("peers", F.explode("groups")).withColumn("page", pages)
     candidates = (
-        lookup(memberships, depths, "station")
-        .withColumn("page", pages)
-        .join(lists.withColumn("page", F.floor(F.col("place") / _PAGE_SIZE)), ["peers", "page"])
+        join_in_blocks(requests.drop("groups"), lists.drop("vote"), ["peers", "page"])
         .where(F.col("place") <= F.col("depth"))
+        .select(*_PAIR)
+        .distinct()
         .join(known.select(*_PAIR), _PAIR, "anti")
-        .groupBy(*_PAIR)
-        .agg(F.round(F.sum("vote"), _DIGITS).alias("score"))
     )
-    return top_per_group(candidates, ["station"], [F.desc("score"), "contentid"], n_picks, "pick_rank")
+    wanted = lookup(candidates, readers, "station").select(*_PAIR, F.explode("groups").alias("peers"))
+    scores = lookup(wanted, lists, ["peers", "contentid"]).groupBy(*_PAIR).agg(F.sum("vote").alias("score"))
+    return top_per_group(scores, ["station"], [F.desc("score"), "contentid"], n_picks, "pick_rank")
+
+
+def _unsettled(readers: DataFrame, lists: DataFrame, picks: DataFrame, n_picks: int) -> DataFrame:
+    """The readers for which an unread song might still be among the best.
+
+    To reach the threshold exactly, such a song would have to tie with the next entry of every list, and
+    its id could then be no lower than theirs.
+    """
+    next_place = (F.col("depth") + 1).alias("place")
+    next_places = readers.select("station", F.explode("groups").alias("peers"), next_place)
+    unread = (
+        lookup(next_places, lists, ["peers", "place"])
+        .groupBy("station")
+        .agg(F.sum("vote").alias("threshold"), F.max("contentid").alias("lowest_id"))
+    )
+    last_picks = picks.where(F.col("pick_rank") == n_picks)
+    doubtful = unread.join(last_picks, "station", "left").where(
+        "score IS NULL OR score < threshold OR (score = threshold AND contentid > lowest_id)"
+    )
+    return readers.join(doubtful, "station", "semi")

@@ -4,10 +4,12 @@ from datetime import timedelta
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from airledger import schemas
 from airledger.models import anomalies, clustering, embeddings, forecast, formats, recommendation
+from airledger.operators.neighbours import nearest_neighbours
 from airledger.plans import training
 from airledger.queries.definitions import AIRINGS
 from airledger.runtime import small_frame
@@ -64,6 +66,17 @@ def test_refinement_settles_even_after_useless_sketches(spark, small_data, monke
     check_settled(rows_of(clustering.cluster_stations(read_table(spark, small_data, "play"))), small_data)
 
 
+def test_refinement_goes_on_for_as_long_as_stations_move(spark, monkeypatch):
+    moves = iter([F.col("cluster")] * 60)
+    placed = small_frame(spark, [("a", 1, 0, 0.0)], clustering._RESULT)
+    monkeypatch.setattr(clustering, "_next_move", lambda clusters, k: next(moves, None))
+    monkeypatch.setattr(clustering, "_distances", lambda profiles, assignment: placed)
+    monkeypatch.setattr(clustering, "_cluster_facts", lambda placed: [Row(cluster=0, first_station="a")])
+    monkeypatch.setattr(clustering, "discard", lambda table: None)
+    clustering.cluster_stations(stations_airing(spark, {"a": [1]}))
+    assert not list(moves)
+
+
 def test_there_are_no_more_clusters_than_distinct_profiles(spark):
     play = stations_airing(spark, {"a": [1, 2], "b": [1, 1, 1, 2, 2, 2], "c": [3], "d": [1]})
     clusters = rows_of(clustering.cluster_stations(play), "station", "cluster")
@@ -122,6 +135,27 @@ def test_recommendations_beat_popularity_on_the_held_out_week(
     assert rows_of(blind, "station", "pick_rank", "contentid") == [row[:3] for row in picks]
 
 
+def test_picks_are_those_of_summing_every_vote(spark):
+    chance = random.Random(8)
+    listed = [(group, song) for group in range(6) for song in chance.sample(range(400), 350)]
+    votes = {entry: chance.randint(0, 30) for entry in listed}
+    groups = {station: chance.sample(range(6), chance.randint(1, 5)) for station in "abcdefgh"}
+    known = {(station, song) for station in groups for song in chance.sample(range(400), 3)}
+    expected = []
+    for station, own in groups.items():
+        songs = {song for group, song in votes if group in own and (station, song) not in known}
+        best = sorted((-sum(votes.get((group, song), 0) for group in own), song) for song in songs)[:10]
+        expected += [(station, rank, song, -score) for rank, (score, song) in enumerate(best, 1)]
+
+    picks = recommendation.best_unaired(
+        small_frame(spark, memberships, "station STRING, peers INT"),
+        small_frame(spark, [(*key, votes[key]) for key in listed], "peers INT, contentid INT, vote BIGINT"),
+        small_frame(spark, known, "station STRING, contentid INT"),
+        10,
+    )
+    assert rows_of(picks, "station", "pick_rank", "contentid", "score") == expected
+
+
 def test_a_station_with_few_candidates_gets_them_all(spark):
     aired = [("a", song, minute(song)) for song in range(200)]
     aired += [("b", song, minute(song)) for song in range(2, 201)]
@@ -140,6 +174,20 @@ def test_the_forecast_holds_up_against_its_baselines(spark, play, play_with_othe
     assert_same_rows(blind.drop("actual_airings").collect(), forecasts.drop("actual_airings").collect())
 
 
+def test_even_the_oldest_week_shapes_the_forecast(spark):
+    def forecasts(oldest_songs):
+        chance = random.Random(3)
+        weeks = [oldest_songs, *[chance.choices([1, 2, 3], k=9) for _ in range(30)]]
+        aired = [
+            ("a", song, minute(10_080 * week + at))
+            for week, songs in enumerate(weeks)
+            for at, song in enumerate(songs)
+        ]
+        return rows_of(forecast.forecast_song_airplay(play_of(spark, aired)), "contentid", "forecast")
+
+    assert forecasts([1, 2, 3] * 3) != forecasts([1] * 7 + [2, 3])
+
+
 def test_one_week_of_history_is_forecast_to_repeat(spark):
     songs_and_days = [(1, 0), (1, 6.999), (1, 7), (2, 13)]
     aired = [("a", song, minute(day * 1440)) for song, day in songs_and_days]
@@ -158,14 +206,14 @@ def test_neighbours_are_songs_of_the_same_kind(spark):
         assert row.similarities == sorted(row.similarities, reverse=True)
 
 
-def test_the_neighbour_search_finds_most_true_neighbours(play):
+def test_the_neighbour_search_finds_most_true_neighbours_however_many_blocks_there_are(play):
     vectors = embeddings.song_vectors(play).checkpoint()
     ids, matrix = map(np.array, zip(*vectors.collect(), strict=True))
     cosines = matrix @ matrix.T - 3 * np.eye(len(ids))
     true = {(ids[at], ids[other]) for at, row in enumerate(cosines) for other in row.argsort()[-5:]}
-    found = rows_of(embeddings.nearest_neighbours(vectors, block_size=128), "contentid", "neighbour_id")
+    found = rows_of(nearest_neighbours(vectors, 32, block_size=len(ids) // 250), "contentid", "neighbour_id")
     assert len(found) == len(true)
-    assert len(true & set(found)) > 0.9 * len(true)
+    assert len(true & set(found)) > 0.97 * len(true)
 
 
 def test_planted_faults_are_found_and_named(spark):
