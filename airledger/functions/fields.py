@@ -6,11 +6,12 @@ Every parser gives null unless the whole text matches and the date or time exist
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from airledger.functions.clock import at_minute
+from airledger.functions.clock import at_minute, span
 
 # Pages print no year. A load is given a number, a column, or None for the year nearest to each scan.
 Year = int | Column | None
 DEFAULT_YEAR = 2017
+LEAP_YEAR = 2000
 
 _MONTHS = ("jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec")
 
@@ -61,11 +62,19 @@ def parse_play_date(text: Column, year: int | Column = DEFAULT_YEAR) -> Column:
     )
 
 
-def nearest_year(scan_time: Column, date: Column) -> Column:
-    """The year that puts a date header within half a year of its scan, both given as text."""
-    scanned = parse_scan_time(scan_time)
-    months_ahead = _month(_captured(date, _PLAY_DATE), 1) - F.month(scanned)
-    return F.year(scanned) - F.floor((months_ahead + 6) / 12).cast("int")
+def nearest_date(day: Column, minute_of_day: Column, scanned: Column) -> Column:
+    """Move a date to the year that puts that time on it nearest to the scan, the earlier on a tie.
+
+    29 February gives null unless a leap year brings it within half a year.
+    """
+
+    def option(years_later: int) -> Column:
+        parts = F.year(scanned) + years_later, F.month(day), F.day(day), *[F.lit(0)] * 3
+        moved = F.to_date(F.try_make_timestamp_ntz(*parts))
+        distance = F.abs(at_minute(moved, minute_of_day) - scanned)
+        return F.when(distance <= span(days=183), F.struct(distance.alias("distance"), moved.alias("day")))
+
+    return F.least(*map(option, (-1, 0, 1)))["day"]
 
 
 def parse_minute_of_day(text: Column) -> Column:

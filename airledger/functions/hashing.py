@@ -11,7 +11,7 @@ def wide_hash(*values: Column | str) -> Column:
     return F.struct(*[F.xxhash64(F.lit(seed), *values).alias(f"hash_{seed}") for seed in _SEEDS])
 
 
-def fingerprint(value: str) -> Column:
-    """An aggregate that identifies a set of distinct values and has its ``size``, in fixed space."""
-    halves = [F.bit_xor(F.xxhash64(F.lit(seed), value)).alias(f"hash_{seed}") for seed in _SEEDS]
+def fingerprint(*values: Column | str) -> Column:
+    """An aggregate that identifies a set of distinct rows and has its ``size``, in fixed space."""
+    halves = [F.bit_xor(F.xxhash64(F.lit(seed), *values)).alias(f"hash_{seed}") for seed in _SEEDS]
     return F.struct(F.count("*").alias("size"), *halves)

@@ -11,6 +11,11 @@ from airledger.operators.joins import lookup
 from airledger.operators.ordering import assign_sequence
 
 
+def first_mentions(records: DataFrame) -> DataFrame:
+    """Each distinct way in which the records name a song and its artist, with its lowest ``seq``."""
+    return records.groupBy("contentid", "id_text", "tracktitle", "trackartist").agg(F.min("seq").alias("seq"))
+
+
 def distinct_artists(records: DataFrame) -> DataFrame:
     """Each credit once, compared exactly."""
     return records.select("trackartist").distinct()

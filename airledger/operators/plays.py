@@ -9,27 +9,15 @@ from airledger.operators.joins import hot_keys, not_stored, salted_lookup
 from airledger.operators.ordering import assign_sequence
 from airledger.schemas import PLAY_KEY
 
-# The most ids that one batch may use up, gaps included.
-_MAX_ID_SPAN = 2**44
 
+def assign_surrogate_ids(rows: DataFrame, last_id: int) -> DataFrame:
+    """Give rows with a unique ``seq`` the ids that follow ``last_id``, in log order."""
+    return assign_sequence(rows, ["seq"], "id", after=last_id)
 
-def assign_surrogate_ids(rows: DataFrame, last_id: int, seq_range: tuple[int, int]) -> DataFrame:
-    """Give rows with a unique ``seq`` within ``seq_range`` ids above ``last_id``, in log order.
 
-    Shifting ``seq`` needs no shuffle and gives the same ids on every attempt. Only a batch whose
-    numbers lie extremely far apart is numbered densely instead, so that ids cannot run out.
-    """
-    lowest, highest = seq_range
-    if highest - lowest > _MAX_ID_SPAN:
-        return assign_sequence(rows, ["seq"], "id", after=last_id)
-    return rows.withColumn("id", F.col("seq") - lowest + last_id + 1)
-
-
-def append_plays(
-    play: DataFrame, records: DataFrame, last_id: int, seq_range: tuple[int, int]
-) -> DataFrame:
+def append_plays(play: DataFrame, records: DataFrame, last_id: int) -> DataFrame:
     """The play table with every record added under a new id, repeats included."""
-    added = assign_surrogate_ids(records.select("seq", *PLAY_KEY), last_id, seq_range)
+    added = assign_surrogate_ids(records.select("seq", *PLAY_KEY), last_id)
     return play.select("id", *PLAY_KEY).unionByName(added.select("id", *PLAY_KEY))
 
 

@@ -76,15 +76,18 @@ def blank_nulls(staged: DataFrame) -> DataFrame:
 
 def check_records(records: DataFrame, year: Year = DEFAULT_YEAR) -> DataFrame:
     """Add the parsed value of each text that has one, null where it is at fault, and ``valid``."""
-    if year is None:
-        year = fields.nearest_year(F.col("scantime"), F.col("playdate"))
     parsed = with_columns_once(
         records,
         scanned_at=fields.parse_scan_time(F.col("scantime")),
-        played_on=fields.parse_play_date(F.col("playdate"), year),
+        played_on=fields.parse_play_date(F.col("playdate"), fields.LEAP_YEAR if year is None else year),
         played_minute=fields.parse_minute_of_day(F.col("playtime")),
         song_id=fields.cast_content_id(F.col("contentid")),
     )
+    if year is None:
+        day, scanned = F.col("played_on"), F.col("scanned_at")
+        nearest = fields.nearest_date(day, F.zeroifnull("played_minute"), scanned)
+        # Without a scan time the year is unknown, but that is no fault of the date.
+        parsed = with_columns_once(parsed, played_on=F.when(scanned.isNull(), day).otherwise(nearest))
     any_fault = reduce(or_, [F.col(name).isNull() for name in _PARSED_INTO.values()])
     played_at = at_minute(F.col("played_on"), F.col("played_minute"))
     return parsed.withColumns({"played_at": played_at, "valid": ~any_fault})

@@ -1,11 +1,12 @@
 """Match the station list with the pages that were saved."""
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airledger.operators.joins import lookup
+from airledger.operators.joins import hot_keys, salted_lookup
 
 
 class Site(NamedTuple):
@@ -26,6 +27,16 @@ def station_urls(stations: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
     return stations.withColumn("url", site.url("station"))
 
 
-def station_pages(stations: DataFrame, pages: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
-    """Keep the pages of listed stations and add ``station``. A repeated line doubles nothing."""
-    return lookup(pages, station_urls(stations.select("station").distinct(), site), "url")
+def station_pages(
+    stations: DataFrame,
+    pages: DataFrame,
+    site: Site = DEFAULT_SITE,
+    parse: Callable[[DataFrame], DataFrame] = lambda pages: pages,
+) -> DataFrame:
+    """Keep the pages of listed stations and add ``station``. A repeated line doubles nothing.
+
+    ``parse`` runs before the join, in the tasks that read the pages, so no HTML is shuffled. The
+    pages of a busy station are dealt out over many tasks.
+    """
+    urls = station_urls(stations.select("station").distinct(), site)
+    return salted_lookup(parse(pages), urls, ["url"], hot_keys(pages, ["url"]), salt_by=["page_id"])

@@ -14,8 +14,9 @@ from airledger import schemas
 from airledger.functions.fields import DEFAULT_YEAR, Year
 from airledger.operators import dimensions, plays
 from airledger.operators.records import check_log, rejected_records, typed_records, valid_records
-from airledger.runtime import concurrently, distinct_dates, materialize, measured, small_frame
+from airledger.runtime import concurrently, materialize, measured, partition_values, small_frame
 from airledger.sources.play_log import scan_play_log
+from airledger.sources.song_table import SongTable
 from airledger.sources.staging import Staging
 from airledger.sources.table import MicroBatch, Table
 from airledger.sources.warehouse import Warehouse, with_scan_date
@@ -47,9 +48,12 @@ class Batch(NamedTuple):
     checked: DataFrame
     n_records: int
     n_valid: int
-    seq_range: tuple[int, int]
     scan_dates: list[str]
 
+    @property
+    def readable(self) -> DataFrame:
+        return self.checked.where(~F.col("corrupt"))
+
     @property
     def valid(self) -> DataFrame:
         return valid_records(self.checked)
@@ -67,12 +71,9 @@ def prepare_batch(checked: DataFrame, *, strict: bool = False) -> Batch:
         checked.withColumn("payload", only_if_rejected),
         n_records=F.count("*"),
         n_valid=F.count_if("valid"),
-        lowest=F.zeroifnull(F.min("seq")),
-        highest=F.zeroifnull(F.max("seq")),
-        scan_dates=distinct_dates(F.to_date("scanned_at")),
+        scan_dates=partition_values(F.to_date("scanned_at")),
     )
-    seq_range, scan_dates = (facts["lowest"], facts["highest"]), facts["scan_dates"].split()
-    batch = Batch(rows, facts["n_records"], facts["n_valid"], seq_range, scan_dates)
+    batch = Batch(rows, facts["n_records"], facts["n_valid"], facts["scan_dates"].split())
     if strict and batch.n_valid < batch.n_records:
         first = batch.rejected.orderBy("seq").first()
         raise InvalidRecords(
@@ -82,10 +83,10 @@ def prepare_batch(checked: DataFrame, *, strict: bool = False) -> Batch:
     return batch
 
 
-def insert_artists(records: DataFrame, artist: Table) -> int:
+def insert_artists(records: DataFrame, artist: Table, source: MicroBatch | None = None) -> int:
     """Add each unseen name once and return how many there were."""
     known = dimensions.mentioned_artists(artist.read(), records)
-    return artist.append(dimensions.new_artists(records, known, artist.summary().last_id or 0))
+    return artist.append(dimensions.new_artists(records, known, artist.summary().last_id or 0), source)
 
 
 def insert_songs(checked: DataFrame, warehouse: Warehouse) -> int:
@@ -97,26 +98,24 @@ def insert_songs(checked: DataFrame, warehouse: Warehouse) -> int:
     return warehouse.song.append(dimensions.new_songs(typed_records(checked), warehouse.song.read()))
 
 
-def link_songs(records: DataFrame, song: Table, artist: DataFrame) -> tuple[DataFrame, int]:
+def link_songs(records: DataFrame, song: SongTable, artist: DataFrame) -> tuple[DataFrame, int]:
     """Fill in missing artist ids. Returns the songs, marked where ``linked``, and the number linked."""
-    filled = dimensions.backfill_artist_ids(song.read(), dimensions.first_credits(records, artist))
-    songs, counts = measured(materialize, filled, n_linked=F.count_if("linked"))
-    if counts["n_linked"]:
-        song.replace(songs)
-    logger.info("linked %d songs in %s", counts["n_linked"], song.folder.path)
-    return songs, counts["n_linked"]
+    credits = dimensions.first_credits(records, artist)
+    songs = materialize(dimensions.backfill_artist_ids(song.read(), credits))
+    n_linked = song.link(songs.where("linked"))
+    logger.info("linked %d songs in %s", n_linked, song.folder.path)
+    return songs, n_linked
 
 
 def unstored_plays(batch: Batch, play: Table) -> DataFrame:
     """The plays of a batch that the table lacks, with new ids. Reads the batch's scan dates only."""
     missing = plays.missing_plays(batch.valid, play.read_partitions(batch.scan_dates))
-    last_id = play.summary().last_id or 0
-    return with_scan_date(plays.assign_surrogate_ids(missing, last_id, batch.seq_range))
+    return with_scan_date(plays.assign_surrogate_ids(missing, play.summary().last_id or 0))
 
 
 def merge_plays(batch: Batch, warehouse: Warehouse) -> DataFrame:
     """Add the batch's missing plays and return them. Stored rows stay as they are."""
-    added = materialize(unstored_plays(batch, warehouse.play))
+    added = unstored_plays(batch, warehouse.play)
     warehouse.set_aside(batch.rejected)
     n_added = warehouse.play.append(added, deduplicated=True)
     logger.info("merged %d plays into %s", n_added, warehouse.path)
@@ -133,41 +132,37 @@ def remove_duplicate_plays(play: Table) -> int:
     return n_removed
 
 
-def _fold_dimensions(records: DataFrame, warehouse: Warehouse) -> tuple[int, int, int]:
+def _fold_dimensions(
+    records: DataFrame, warehouse: Warehouse, source: MicroBatch | None
+) -> tuple[int, int, int]:
     """Add artists, then add and link songs. Returns the artists added, songs added and linked."""
-    mentions = records.groupBy("contentid", "id_text", "tracktitle", "trackartist")
-    records = materialize(mentions.agg(F.min("seq").alias("seq")))
-    stored = warehouse.song.read()
+    records, song = materialize(dimensions.first_mentions(records)), warehouse.song
     n_artists, known = concurrently(
         warehouse.spark,
-        lambda: insert_artists(records, warehouse.artist),
-        lambda: materialize(dimensions.mentioned_songs(stored, records)),
+        lambda: insert_artists(records, warehouse.artist, source),
+        lambda: materialize(dimensions.mentioned_songs(song.read(), records)),
     )
-
+    # Every record's artist is stored by now, so each mentioned song without one gets linked.
     artists = dimensions.mentioned_artists(warehouse.artist.read(), records)
     credits = dimensions.first_credits(records, artists)
-    added = dimensions.new_songs(records, known)
-    # Every record's artist is stored by now, so each mentioned song without one gets linked.
-    n_unlinked = dimensions.unlinked_songs(known).count()
-    if n_unlinked:
-        # Loads link their songs at once, so only a table taken over from elsewhere is rewritten.
-        n_stored = warehouse.song.summary().n_rows
-        everything = dimensions.backfill_artist_ids(stored.unionByName(added), credits)
-        n_songs = warehouse.song.replace(everything) - n_stored
-    else:
-        n_songs = warehouse.song.append(dimensions.backfill_artist_ids(added, credits))
-    return n_artists, n_songs, n_songs + n_unlinked
-
-
-def _fold_plays(batch: Batch, play: Table) -> int:
+    added, linked = (
+        dimensions.backfill_artist_ids(unlinked, credits)
+        for unlinked in (dimensions.new_songs(records, known), dimensions.unlinked_songs(known))
+    )
+    n_songs, n_old_songs = concurrently(
+        warehouse.spark, lambda: song.append(added, source), lambda: song.link(linked, source)
+    )
+    return n_artists, n_songs, n_songs + n_old_songs
+
+
+def _fold_plays(batch: Batch, play: Table, source: MicroBatch | None) -> int:
     """Add the batch's plays, leave one row per key and return the number of duplicates."""
-    stored = play.summary()
+    stored, added = play.summary(), unstored_plays(batch, play)
     if stored.deduplicated:
-        return batch.n_valid - play.append(unstored_plays(batch, play), deduplicated=True)
+        return batch.n_valid - play.append(added, source, deduplicated=True)
     # A table taken over from elsewhere may hold repeats, so its first load rewrites it once.
-    everything = plays.append_plays(play.read(), batch.valid, stored.last_id or 0, batch.seq_range)
-    n_kept = play.replace(with_scan_date(plays.dedup_plays(everything)), deduplicated=True)
-    return stored.n_rows + batch.n_valid - n_kept
+    everything = with_scan_date(plays.dedup_plays(play.read())).unionByName(added.select(*play.columns))
+    return stored.n_rows + batch.n_valid - play.replace(everything, source, deduplicated=True)
 
 
 def refresh_warehouse(
@@ -183,13 +178,20 @@ def refresh_warehouse(
     Records that cannot be loaded go to quarantine; with ``strict`` they fail the load before
     anything is written. The whole log replaces the quarantine, and a micro-batch adds to it.
     """
-    batch = prepare_batch(check_log(log, year), strict=strict)
+    return load_batch(prepare_batch(check_log(log, year), strict=strict), warehouse, source)
+
+
+def load_batch(batch: Batch, warehouse: Warehouse, source: MicroBatch | None = None) -> LoadCounts:
+    """The writing half of :func:`refresh_warehouse`.
+
+    Each table notes what a micro-batch did to it, so one that is resumed reports the same counts.
+    """
     quarantine = warehouse.quarantine
     n_duplicates, (n_artists, n_songs, n_linked), staged, _ = concurrently(
         warehouse.spark,
-        lambda: _fold_plays(batch, warehouse.play),
-        lambda: _fold_dimensions(batch.valid, warehouse),
-        lambda: warehouse.staging.load(batch.checked.where(~F.col("corrupt"))),
+        lambda: _fold_plays(batch, warehouse.play, source),
+        lambda: _fold_dimensions(batch.valid, warehouse, source),
+        lambda: warehouse.staging.load(batch.readable, source),
         lambda: quarantine.append(batch.rejected, source) if source else quarantine.replace(batch.rejected),
     )
     counts = LoadCounts(

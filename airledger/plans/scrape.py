@@ -27,6 +27,11 @@ class Scrape(NamedTuple):
     page_counts: DataFrame
 
 
+def page_counts_table(spark: SparkSession, log_path: str, report_path: str | None = None) -> Table:
+    """Where scrapes report each page's track count: at ``report_path``, or else at ``<log_path>_counts``."""
+    return Table(spark, report_path or f"{str(log_path).rstrip('/')}_counts", schemas.PAGE_COUNTS)
+
+
 def ingest_pages(
     stations: DataFrame,
     pages: DataFrame,
@@ -35,7 +40,7 @@ def ingest_pages(
     source: MicroBatch | None = None,
 ) -> Scrape:
     """Append one record per track to the log, all of them or none."""
-    lists = materialize(track_lists(station_pages(stations, pages, site).drop("url")))
+    lists = materialize(station_pages(stations, pages, site, parse=track_lists).drop("url"))
     n_records = append_play_log(explode_tracks(stamp_context(lists)), LOG_ORDER, log, source)
     logger.info("logged %d records in %s", n_records, log.folder.path)
     page_counts = lists.select("page_id", "station", "scan_ts", F.col("n_records").alias("n_tracks"))
@@ -51,14 +56,13 @@ def run_scrape(
     report_path: str | None = None,
     site: Site = DEFAULT_SITE,
 ) -> Scrape:
-    """Scrape a table of pages into a log, adding the page counts to the table at ``report_path``.
+    """Scrape a table of pages into a log, adding to the :func:`page_counts_table`.
 
     Like any append, a second run on the same pages logs them again; the load drops such repeats.
     """
     stations, pages = scan_stations(spark, stations_path), scan_pages(spark, pages_path)
     scrape = ingest_pages(stations, pages, log_table(spark, log_path), site)
-    if report_path:
-        Table(spark, report_path, schemas.PAGE_COUNTS).append(scrape.page_counts)
+    page_counts_table(spark, log_path, report_path).append(scrape.page_counts)
     return scrape
 
 

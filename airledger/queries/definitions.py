@@ -32,17 +32,17 @@ split AS (
                        ['day', 'year', 'clock']) AS s,
         regexp_extract(playdate, '(?i)^[a-z]+, ([a-z]{3})[ -](\d\d?)$', ['month', 'day']) AS d
     FROM texts),
-parsed AS (
+undated AS (
     SELECT *,
         try_strptime(s.day || if(s.year < '70', '20', '19') || s.year || s.clock,
                      '%d-%b-%Y %H:%M:%S') AS scanned_at,
-        try_strptime('2017-' || d.month || '-' || d.day, '%Y-%b-%d')::DATE AS played_on,
         CASE WHEN playtime = '' THEN TIME '00:00:00'
              WHEN regexp_full_match(playtime, '(?i)(0?[1-9]|1[0-2]):\d\d ?[ap]m')
              THEN try_strptime(replace(playtime, ' ', ''), '%I:%M%p')::TIME END AS played_time,
         CASE WHEN regexp_full_match(contentid, ' *[+-]?\d+ *')
              THEN try_cast(contentid AS INTEGER)::BIGINT END AS song_id
     FROM split),
+parsed AS (SELECT *, $played_on AS played_on FROM undated),
 typed AS (
     SELECT seq, scanned_at AS scantime, station, song_id AS contentid,
         played_on + played_time AS playtime, tracktitle, trackartist, parsed.contentid AS id_text,
@@ -51,8 +51,17 @@ typed AS (
     FROM parsed),
 records AS (FROM typed WHERE valid)"""
 
-TYPED_LOG = f"{DECODED}, texts AS (FROM decoded), {_TYPING}"
-TYPED_STAGED = f"{STAGED}, texts AS (FROM staged), {_TYPING}"
+_IN_2017 = "try_strptime('2017-' || d.month || '-' || d.day, '%Y-%b-%d')::DATE"
+_IN_NEAREST_YEAR = """(
+    SELECT first(moved ORDER BY distance, moved) FROM (
+        SELECT try_strptime(concat(year(scanned_at) + shift, d.month, d.day), '%Y%b%d')::DATE AS moved,
+            abs(epoch(moved + played_time) - epoch(scanned_at)) AS distance
+        FROM range(-1, 2) shifts(shift))
+    WHERE distance <= 183 * 86400)"""
+
+TYPED_LOG = f"{DECODED}, texts AS (FROM decoded), {_TYPING.replace('$played_on', _IN_2017)}"
+TYPED_STAGED = f"{STAGED}, texts AS (FROM staged), {_TYPING.replace('$played_on', _IN_2017)}"
+TYPED_LOG_IN_NEAREST_YEAR = TYPED_LOG.replace(_IN_2017, _IN_NEAREST_YEAR)
 
 AIRINGS = """
 airings AS (
@@ -62,4 +71,4 @@ airings AS (
 CATALOG = """
 songs AS (SELECT contentid, min(title) AS title, min(artistid) AS artistid FROM song GROUP BY 1)"""
 
-NEW_PLAY_ID = "seq - (SELECT min(seq) FROM typed) + (SELECT coalesce(max(id), 0) + 1 FROM play)"
+NEW_PLAY_ID = "(SELECT coalesce(max(id), 0) FROM play) + row_number() OVER (ORDER BY min(seq))"

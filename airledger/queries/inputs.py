@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airledger.operators.records import check_staged
 from airledger.runtime import scratch_dir
-from airledger.sources.dataset import read_for_parsing, read_table
+from airledger.sources.dataset import read_for_parsing, read_table, table_path
+from airledger.sources.play_log import copy_play_log
+from airledger.sources.table import Table
 from airledger.sources.warehouse import Warehouse
 
 
@@ -14,6 +16,11 @@ def warehouse_copy(spark: SparkSession, data_dir: str, *tables: str) -> Warehous
     return Warehouse(spark, scratch_dir(spark, "warehouse")).copy_in(**rows)
 
 
+def log_copy(spark: SparkSession, data_dir: str) -> Table:
+    """A scratch log that starts with the records of the data set."""
+    return copy_play_log(spark, table_path(spark, data_dir, "play_log"), f"{scratch_dir(spark, 'log')}/log")
+
+
 def checked_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """The data set's staged rows with their parsed values."""
     return check_staged(read_for_parsing(spark, data_dir, "staged_plays"))

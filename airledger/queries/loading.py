@@ -3,12 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airledger.analytics.airings import artist_names
+from airledger.analytics.airings import with_artist_names, with_song_texts
 from airledger.operators import dimensions, plays, records
-from airledger.operators.joins import lookup
+from airledger.operators.joins import hot_keys, lookup, stacked
 from airledger.plans import load, log_upkeep
 from airledger.plans.end_to_end import named_plays, run_scrape_and_load
-from airledger.queries.definitions import DECODED, KEY, NEW_PLAY_ID, TEXTS, TYPED_LOG, TYPED_STAGED
+from airledger.queries.definitions import (
+    DECODED,
+    KEY,
+    NEW_PLAY_ID,
+    TEXTS,
+    TYPED_LOG,
+    TYPED_LOG_IN_NEAREST_YEAR,
+    TYPED_STAGED,
+)
 from airledger.queries.inputs import checked_staging, warehouse_copy
 from airledger.runtime import scratch_dir
 from airledger.schemas import PLAY_KEY
@@ -28,7 +36,7 @@ _NEW_ARTISTS = """
     SELECT (SELECT coalesce(max(id), 0) FROM artist) + row_number() OVER (ORDER BY name) AS id, name
     FROM (SELECT trackartist AS name FROM {source} EXCEPT SELECT name FROM artist)"""
 
-LOADED = f"""{TYPED_LOG},
+_LOADING = f"""
 new_artists AS ({_NEW_ARTISTS.format(source="records")}),
 next_artist AS (SELECT id, name, false AS is_new FROM artist UNION ALL SELECT *, true FROM new_artists),
 new_songs AS (
@@ -42,10 +50,11 @@ next_song AS (
     FROM (SELECT contentid, title, artistid, false AS is_new FROM song
           UNION ALL SELECT contentid, tracktitle, NULL, true FROM new_songs) s
     LEFT JOIN credits USING (contentid)),
-all_plays AS (
-    SELECT id, {KEY}, false AS is_new FROM play
-    UNION ALL SELECT {NEW_PLAY_ID}, {KEY}, true FROM records),
-next_play AS (FROM all_plays QUALIFY id = min(id) OVER (PARTITION BY {KEY}))"""
+next_play AS (
+    SELECT min(id) AS id, {KEY}, false AS is_new FROM play GROUP BY {KEY}
+    UNION ALL SELECT {NEW_PLAY_ID}, {KEY}, true FROM records ANTI JOIN play USING ({KEY}) GROUP BY {KEY})"""
+
+LOADED = f"{TYPED_LOG}, {_LOADING}"
 
 REFRESH_WAREHOUSE_SQL = f"""
 WITH {LOADED}
@@ -65,20 +74,37 @@ def refresh_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     new_artist, new_play = (
         F.col("id") > (table.summary().last_id or 0) for table in (warehouse.artist, warehouse.play)
     )
-    old_songs = warehouse.song.read().select("contentid", F.lit(False).alias("is_new")).distinct()
+    stored_songs = warehouse.song.read()
+    old_songs = stored_songs.select("contentid", F.lit(False).alias("is_new")).distinct()
     load.run_load(spark, table_path(spark, data_dir, "play_log"), warehouse.path)
 
     artists = warehouse.artist.read()
     songs = lookup(warehouse.song.read(), old_songs, "contentid", "left").fillna({"is_new": True})
-    tables = {
-        "artist": artists.withColumns({"is_new": new_artist, "artist_name": F.col("name")}),
-        "song": songs.join(artist_names(artists), "artistid", "left"),
-        "play": warehouse.play.read().withColumn("is_new", new_play),
-    }
-    everything, *others = (rows.withColumn("table_name", F.lit(name)) for name, rows in tables.items())
-    for rows in others:
-        everything = everything.unionByName(rows, allowMissingColumns=True)
-    return everything.select("table_name", "is_new", "id", "artist_name", "title", *PLAY_KEY)
+    return stacked(
+        "table_name",
+        artist=artists.withColumns({"is_new": new_artist, "artist_name": F.col("name")}),
+        song=with_artist_names(songs, artists, hot_keys(stored_songs, ["artistid"])),
+        play=warehouse.play.read().withColumn("is_new", new_play),
+    ).select("table_name", "is_new", "id", "artist_name", "title", *PLAY_KEY)
+
+
+LOAD_NEAREST_YEAR_SQL = f"""
+WITH {TYPED_LOG_IN_NEAREST_YEAR}, {_LOADING},
+texts_of_songs AS (
+    SELECT contentid, min(title) AS title, min(name) AS artist_name
+    FROM next_song LEFT JOIN next_artist ON id = artistid GROUP BY contentid)
+SELECT {KEY}, id, if(is_new, NULL, id) AS stored_id, title, artist_name
+FROM next_play LEFT JOIN texts_of_songs USING (contentid)
+"""
+
+
+def load_nearest_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The plays in a copy of the warehouse after a load that takes each play date's year from its scan."""
+    warehouse = warehouse_copy(spark, data_dir, "artist", "song", "play")
+    stored_id = F.when(F.col("id") <= (warehouse.play.summary().last_id or 0), F.col("id"))
+    load.run_load(spark, table_path(spark, data_dir, "play_log"), warehouse.path, year=None)
+    named = with_song_texts(warehouse.play.read(), warehouse.song.read(), warehouse.artist.read())
+    return named.select(*PLAY_KEY, "id", stored_id.alias("stored_id"), "title", "artist_name")
 
 
 LOAD_AUDIT_SQL = f"""
@@ -95,7 +121,7 @@ steps (step, counts) AS (
     UNION ALL SELECT 'plays', [loaded, loaded] FROM n
     UNION ALL SELECT 'linked', [count(*), 0] FROM next_song WHERE linked
     UNION ALL SELECT 'duplicates',
-        [(SELECT count(*) FROM all_plays) - (SELECT count(*) FROM next_play), loaded] FROM n)
+        [(SELECT count(*) FROM play) + loaded - (SELECT count(*) FROM next_play), loaded] FROM n)
 SELECT unnest([1, 2]) AS run, step, unnest(counts) AS n_rows FROM steps
 """
 
@@ -269,19 +295,20 @@ def backfill_artist_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 APPEND_PLAYS_SQL = f"""
-WITH {TYPED_STAGED} SELECT id, {KEY} FROM play UNION ALL SELECT {NEW_PLAY_ID}, {KEY} FROM records
+WITH {TYPED_STAGED}
+SELECT id, {KEY} FROM play UNION ALL SELECT {NEW_PLAY_ID}, {KEY} FROM records GROUP BY seq, {KEY}
 """
 
 
 def append_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     """The play table with every valid staged row added under a new id, before duplicates go."""
     play, batch = read_table(spark, data_dir, "play"), load.prepare_batch(checked_staging(spark, data_dir))
-    return plays.append_plays(play, batch.valid, play.agg(F.max("id")).first()[0] or 0, batch.seq_range)
+    return plays.append_plays(play, batch.valid, play.agg(F.max("id")).first()[0] or 0)
 
 
 MERGE_PLAYS_SQL = f"""
 WITH {TYPED_STAGED}
-SELECT {KEY}, min({NEW_PLAY_ID}) AS id, min(seq) AS first_seq, count(*) AS n_staged
+SELECT {KEY}, {NEW_PLAY_ID} AS id, min(seq) AS first_seq, count(*) AS n_staged
 FROM records ANTI JOIN play USING ({KEY}) GROUP BY {KEY}
 """
 

@@ -9,10 +9,9 @@ from airledger.operators import extraction, stations, tracks
 from airledger.operators.records import import_plays_json
 from airledger.plans.scrape import run_scrape
 from airledger.queries.definitions import URL
-from airledger.runtime import scratch_dir
+from airledger.queries.inputs import log_copy
 from airledger.schemas import RECORD_FIELDS
-from airledger.sources.dataset import read_for_parsing, read_table, table_path
-from airledger.sources.play_log import copy_play_log
+from airledger.sources.dataset import read_for_parsing, read_table, read_tables, table_path
 
 _TRACK_COLUMNS = ("page_id", "pos", "playdate", *tracks.TRACK_FIELDS)
 
@@ -21,10 +20,6 @@ def _landed(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_for_parsing(spark, data_dir, "landed_pages")
 
 
-def _listed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stations.station_pages(read_table(spark, data_dir, "station_list"), _landed(spark, data_dir))
-
-
 STATION_URLS_SQL = f"SELECT line_no, station, {URL} AS url FROM station_list"
 
 
@@ -42,7 +37,8 @@ FROM landed_pages JOIN (SELECT DISTINCT station FROM station_list) ON url = {URL
 def station_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pages that a scrape would read, with the station and scan time that it would log."""
     scantime = fields.format_scan_time(F.col("scan_ts")).alias("scantime")
-    return _listed(spark, data_dir).select("page_id", "station", "url", scantime)
+    listed = stations.station_pages(*read_tables(spark, data_dir, "station_list", "landed_pages"))
+    return listed.select("page_id", "station", "url", scantime)
 
 
 def extract_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +60,8 @@ def extract_tracks_dated(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def plays_per_page(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of tracks that each scan of a listed station found, zero included."""
-    counted = tracks.plays_per_page(_listed(spark, data_dir))
+    listed, pages = read_table(spark, data_dir, "station_list"), _landed(spark, data_dir)
+    counted = stations.station_pages(listed, pages, parse=tracks.plays_per_page)
     return counted.select("page_id", "station", "scan_ts", "n_tracks")
 
 
@@ -84,9 +81,8 @@ def page_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the scrape job on a copy of the log and read back the records that it appended."""
-    folder = scratch_dir(spark, "scrape")
-    log = copy_play_log(spark, table_path(spark, data_dir, "play_log"), f"{folder}/log")
+    log = log_copy(spark, data_dir)
     last_seq = log.summary().last_id or 0
     inputs = table_path(spark, data_dir, "station_list"), table_path(spark, data_dir, "landed_pages")
-    run_scrape(spark, *inputs, log.folder.path, report_path=f"{folder}/page_counts")
+    run_scrape(spark, *inputs, log.folder.path)
     return import_plays_json(log.read().where(F.col("seq") > last_seq)).select("seq", *RECORD_FIELDS)

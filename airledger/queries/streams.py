@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from airledger import schemas
-from airledger.analytics.airings import artist_names
-from airledger.operators.joins import hot_keys, salted_lookup
+from airledger.analytics.airings import with_song_texts
 from airledger.operators.records import import_plays_json
 from airledger.plans.end_to_end import named_plays
 from airledger.queries.definitions import CATALOG, KEY, TYPED_LOG
@@ -17,7 +16,7 @@ from airledger.queries.inputs import warehouse_copy
 from airledger.queries.loading import LOADED
 from airledger.runtime import scratch_dir
 from airledger.schemas import PLAY_KEY, RECORD_FIELDS
-from airledger.sources.dataset import read_table, read_tables, table_path
+from airledger.sources.dataset import open_table, read_table, table_path
 from airledger.sources.play_log import log_table
 from airledger.sources.table import Table
 from airledger.sources.warehouse import Warehouse
@@ -42,7 +41,7 @@ def _replay_log(spark: SparkSession, data_dir: str, follow: Callable[[str], Stre
 
 
 def _caught_up(spark: SparkSession, data_dir: str, kind: type[views.LiveView], *tables: str) -> DataFrame:
-    view = kind(spark, scratch_dir(spark, "view"), *read_tables(spark, data_dir, *tables))
+    view = kind(spark, scratch_dir(spark, "view"), *[open_table(spark, data_dir, name) for name in tables])
     _replay_log(spark, data_dir, view.follow)
     return view.read()
 
@@ -72,18 +71,8 @@ def stream_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     stored_id = F.when(F.col("id") <= (warehouse.play.summary().last_id or 0), F.col("id"))
     progress = f"{warehouse.path}/load_progress"
     _replay_log(spark, data_dir, lambda log: jobs.stream_refresh(spark, log, warehouse.path, progress))
-    songs = (
-        warehouse.song.read()
-        .join(artist_names(warehouse.artist.read()), "artistid", "left")
-        .groupBy("contentid")
-        .agg(F.lit(True).alias("has_song"), F.min("artist_name").alias("artist_name"))
-    )
-    play = warehouse.play.read()
-    return (
-        salted_lookup(play, songs, ["contentid"], hot_keys(play, ["contentid"]), "left")
-        .fillna({"has_song": False})
-        .select(*PLAY_KEY, "id", stored_id.alias("stored_id"), "has_song", "artist_name")
-    )
+    named = with_song_texts(warehouse.play.read(), warehouse.song.read(), warehouse.artist.read())
+    return named.select(*PLAY_KEY, "id", stored_id.alias("stored_id"), "has_song", "artist_name")
 
 
 def stream_pages_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -81,7 +81,9 @@ def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, into a reliable checkpoint."""
+    """Compute ``rows`` once, into a reliable checkpoint; within a scope, into a table that ends with it."""
+    if _scope.get(None) is not None:
+        return scratch_table(rows)
     shared_dir(rows.sparkSession)
     return rows.checkpoint()
 
@@ -118,12 +120,12 @@ def measured(
     return stored, observation.get
 
 
-def distinct_dates(day: Column | str) -> Column:
-    """An aggregate for :func:`measured`: the dates that occur, as one text to ``split()``.
+def partition_values(value: Column | str) -> Column:
+    """An aggregate for :func:`measured`: the dates or buckets that occur, as one text to ``split()``.
 
-    The calendar bounds its size, however many rows there are.
+    The calendar or the number of buckets bounds its size, however many rows there are.
     """
-    return F.array_join(F.collect_set(day).cast("array<string>"), " ")
+    return F.array_join(F.collect_set(value).cast("array<string>"), " ")
 
 
 def with_columns_once(rows: DataFrame, **columns: Column) -> DataFrame:

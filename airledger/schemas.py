@@ -27,6 +27,10 @@ PAGE_FILES = (
     "page_id BIGINT, station STRING, url STRING, scan_ts TIMESTAMP_NTZ, n_bytes BIGINT, html STRING"
 )
 PAGE_COUNTS = "page_id BIGINT, station STRING, scan_ts TIMESTAMP_NTZ, n_tracks BIGINT"
+PAGE_ACCOUNT = (
+    "page_id BIGINT, station STRING, n_tracks BIGINT, first_seq BIGINT, last_seq BIGINT, n_rejected BIGINT, "
+    "n_duplicates BIGINT, n_loaded BIGINT, n_new_songs BIGINT, n_new_artists BIGINT"
+)
 
 # page_id and pos lead back to the source of a scraped record; other records have none.
 PLAY_LOG = "seq BIGINT, payload STRING, page_id BIGINT, pos INT"
@@ -39,6 +43,9 @@ SONG = "contentid BIGINT, title STRING, artistid BIGINT"
 PLAY = "id BIGINT, scantime TIMESTAMP_NTZ, station STRING, contentid BIGINT, playtime TIMESTAMP_NTZ"
 QUARANTINE = "seq BIGINT, reason STRING, payload STRING"
 AUDIT = "run INT, step STRING, n_rows BIGINT"
+MENDED = "seq BIGINT, fields ARRAY<STRING>"
+ID_MAP = "old_id BIGINT, surviving_id BIGINT"
+MERGES = "table_name STRING, id BIGINT, n_merged BIGINT"
 PLAY_HISTORY = (
     "station STRING, contentid BIGINT, playtime TIMESTAMP_NTZ, play_date DATE, "
     "title STRING, artistid BIGINT, artist_name STRING"

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from airledger import schemas
 from airledger.runtime import spread
 from airledger.sources.folder import Folder
+from airledger.sources.song_table import SongTable
 from airledger.sources.table import Table
 
 SCHEMAS = {
@@ -31,9 +32,14 @@ def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
     raise FileNotFoundError(f"{data_dir} has no table {name}")
 
 
+def open_table(spark: SparkSession, data_dir: str, name: str) -> Table:
+    """An input table with its declared schema. Each ``read`` of it shows the rows of that moment."""
+    path = table_path(spark, data_dir, name)
+    return SongTable(spark, path) if name == "song" else Table(spark, path, SCHEMAS[name])
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read an input table with its declared schema."""
-    return Table(spark, table_path(spark, data_dir, name), SCHEMAS[name]).read()
+    return open_table(spark, data_dir, name).read()
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

@@ -24,6 +24,9 @@ class Folder:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def has(self, name: str) -> bool:
+        return self._fs.exists(self._path.suffix(f"/{name}"))
+
     def names(self, pattern: str) -> list[str]:
         """The names of the entries that match a glob pattern."""
         matches = self._fs.globStatus(self._path.suffix(f"/{pattern}")) or []
@@ -68,6 +71,11 @@ class OwnFolder(Folder):
         self._fs.mkdirs(self._path)
         self._fs.deleteOnExit(self._path)
 
+    def move_to(self, target: Folder) -> None:
+        super().move_to(target)
+        self._fs.cancelDeleteOnExit(self._path)
+        self.path, self._path = target.path, target._path
+
     def remove(self) -> None:
         self._fs.delete(self._path, True)
         self._fs.cancelDeleteOnExit(self._path)

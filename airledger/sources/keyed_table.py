@@ -1,6 +1,6 @@
 """A table that is updated by key at the cost of the changed rows alone."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,37 +11,64 @@ from airledger.sources.table import MicroBatch, Table
 class KeyedTable:
     """Changes are appended, and readers take the latest row of each key.
 
-    After ``compact_every`` updates the superseded rows are left behind in a new version.
+    With ``partition_by``, one of the keys, a partition is restated once it has had more than
+    ``compact_every`` updates, and no other is touched. Without it the whole table is.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], compact_every: int = 32
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        keys: Sequence[str],
+        compact_every: int = 32,
+        partition_by: str | None = None,
     ):
-        self._changes = Table(spark, path, f"{schema}, retired BOOLEAN, revision BIGINT")
+        schema = f"{schema}, retired BOOLEAN, revision BIGINT"
+        self._changes = Table(spark, path, schema, partition_by=partition_by)
         self.columns = self._changes.columns[:-2]
         self.keys, self.compact_every = list(keys), compact_every
 
+    def partitions(self) -> dict[str, list[int]]:
+        """The values of the partition column so far, with the updates that a reader has to open."""
+        return self._changes.summary().partitions or {}
+
     def read(self) -> DataFrame:
-        values = F.struct(*[name for name in self.columns if name not in self.keys], "retired")
-        return (
-            self._changes.read()
-            .groupBy(*self.keys)
-            .agg(F.max_by(values, "revision").alias("latest"))
-            .select(*self.keys, "latest.*")
-            .where(~F.col("retired"))
-            .select(*self.columns)
-        )
+        if self._changes.partition_by:
+            return self.read_partitions(self.partitions())
+        return self._latest(self._changes.read())
+
+    def read_partitions(self, values: Iterable) -> DataFrame:
+        return self._latest(self._changes.read_partitions(values))
 
     def upsert(
         self, rows: DataFrame, source: MicroBatch | None = None, retired: DataFrame | None = None
     ) -> None:
-        """In one step, set ``rows`` and remove the other keys that ``retired`` lists."""
+        """In one step, remove the keys that ``retired`` lists and then set ``rows``."""
         changes = rows.select(*self.columns, F.lit(False).alias("retired"))
         if retired is not None:
             removals = retired.select(*self.keys, F.lit(True).alias("retired"))
             changes = changes.unionByName(removals, allowMissingColumns=True)
         revision = self._changes.summary().batch + 1
         self._changes.append(changes.withColumn("revision", F.lit(revision).cast("bigint")), source)
-        if revision > self.compact_every:
-            as_first = {"retired": F.lit(False), "revision": F.lit(1).cast("bigint")}
-            self._changes.replace(self.read().withColumns(as_first))
+        self._compact(revision)
+
+    def _compact(self, revision: int) -> None:
+        def as_revision(rows: DataFrame, number: int) -> DataFrame:
+            return rows.withColumns({"retired": F.lit(False), "revision": F.lit(number).cast("bigint")})
+
+        crowded = [value for value, updates in self.partitions().items() if len(updates) > self.compact_every]
+        if crowded:
+            self._changes.append(as_revision(self.read_partitions(crowded), revision + 1), restates=crowded)
+        elif revision > self.compact_every and not self._changes.partition_by:
+            self._changes.replace(as_revision(self.read(), 1))
+
+    def _latest(self, changes: DataFrame) -> DataFrame:
+        values = F.struct(*[name for name in self.columns if name not in self.keys], "retired")
+        return (
+            changes.groupBy(*self.keys)
+            .agg(F.max_by(values, F.struct("revision", ~F.col("retired"))).alias("latest"))
+            .select(*self.keys, "latest.*")
+            .where(~F.col("retired"))
+            .select(*self.columns)
+        )

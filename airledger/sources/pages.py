@@ -3,6 +3,7 @@
 import os
 import re
 from collections.abc import Iterator
+from itertools import batched
 
 import pyarrow as pa
 from pyarrow import fs
@@ -14,7 +15,7 @@ from airledger.operators.stations import DEFAULT_SITE, Site
 from airledger.runtime import fan_out, small_frame, spread
 from airledger.sources.table import Table
 
-_ENTRY = "path STRING, is_file BOOLEAN, n_bytes BIGINT, modified_ns BIGINT"
+_ENTRY = "path STRING, is_file BOOLEAN, n_bytes BIGINT, modified_ns BIGINT, html STRING"
 _PAGE_FILE = r"/([^/]+)/(-?\d+)\.html\z"
 _FILES_PER_BATCH = 256
 
@@ -45,10 +46,10 @@ def scan_page_files(spark: SparkSession, folder: str, site: Site = DEFAULT_SITE)
     uri = re.sub(r"^s3a:", "s3:", str(folder)) if ":" in str(folder) else os.path.abspath(folder)
     file_system, root = fs.FileSystem.from_uri(uri)
 
-    top = _entries_of(small_frame(spark, [(root,)], "path STRING"), file_system)
+    top = _described(_entries_of(small_frame(spark, [(root,)], "path STRING"), file_system), file_system)
     entries = _entries_of(fan_out(top.where(~F.col("is_file")), "path"), file_system)
-    files = entries.where(F.col("is_file") & F.col("path").rlike(_PAGE_FILE))
-    pages = _with_html(fan_out(files, "path"), file_system)
+    named = fan_out(entries.where(F.col("path").rlike(_PAGE_FILE)), "path")
+    pages = _described(named, file_system, read=True).where("is_file")
 
     station = F.regexp_extract("path", _PAGE_FILE, 1)
     since_epoch = F.make_dt_interval(secs=F.expr("modified_ns div 1000000000"))
@@ -63,33 +64,44 @@ def scan_page_files(spark: SparkSession, folder: str, site: Site = DEFAULT_SITE)
 
 
 def _entries_of(folders: DataFrame, file_system: fs.FileSystem) -> DataFrame:
+    """The ``path`` of everything in the folders. A mounted folder is listed piece by piece."""
+
+    def names_in(folder: str) -> Iterator[str]:
+        if isinstance(file_system, fs.LocalFileSystem):
+            with os.scandir(folder) as entries:
+                yield from (entry.path for entry in entries)
+        else:
+            yield from (entry.path for entry in file_system.get_file_info(fs.FileSelector(folder)))
+
     def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for path in (path for batch in batches for path in batch["path"].to_pylist()):
-            found = file_system.get_file_info(fs.FileSelector(path))
-            for start in range(0, len(found), _FILES_PER_BATCH):
-                entries = found[start : start + _FILES_PER_BATCH]
-                yield pa.record_batch(
-                    {
-                        "path": [entry.path for entry in entries],
-                        "is_file": [entry.is_file for entry in entries],
-                        "n_bytes": [entry.size or 0 for entry in entries],
-                        "modified_ns": [entry.mtime_ns or 0 for entry in entries],
-                    }
-                )
-
-    return folders.mapInArrow(list_folders, _ENTRY)
-
-
-def _with_html(files: DataFrame, file_system: fs.FileSystem) -> DataFrame:
-    def read_text(path: str) -> str:
-        with file_system.open_input_stream(path) as stream:
-            return stream.read().decode(errors="replace")
+        for folder in (path for batch in batches for path in batch["path"].to_pylist()):
+            for paths in batched(names_in(folder), _FILES_PER_BATCH):
+                yield pa.record_batch({"path": list(paths)})
+
+    return folders.mapInArrow(list_folders, "path STRING")
 
-    def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, len(batch), _FILES_PER_BATCH):
-                some = batch.slice(start, _FILES_PER_BATCH)
-                texts = [read_text(path) for path in some["path"].to_pylist()]
-                yield some.append_column("html", pa.array(texts, pa.string()))
 
-    return files.mapInArrow(read_files, f"{_ENTRY}, html STRING")
+def _described(entries: DataFrame, file_system: fs.FileSystem, read: bool = False) -> DataFrame:
+    """Add each entry's kind, size and time and, if asked to ``read`` it, a file's content."""
+
+    def content(entry: fs.FileInfo) -> str | None:
+        if not (read and entry.is_file):
+            return None
+        with file_system.open_input_stream(entry.path) as stream:
+            return stream.read().decode(errors="replace")
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        every_path = (path for batch in batches for path in batch["path"].to_pylist())
+        for paths in batched(every_path, _FILES_PER_BATCH):
+            found = file_system.get_file_info(list(paths))
+            yield pa.record_batch(
+                {
+                    "path": list(paths),
+                    "is_file": [entry.is_file for entry in found],
+                    "n_bytes": [entry.size or 0 for entry in found],
+                    "modified_ns": [entry.mtime_ns or 0 for entry in found],
+                    "html": pa.array([content(entry) for entry in found], pa.string()),
+                }
+            )
+
+    return entries.mapInArrow(describe, _ENTRY)

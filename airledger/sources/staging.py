@@ -1,15 +1,13 @@
 """The staging table, which holds the latest load as text, in a folder or in a database."""
 
-import uuid
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
-from typing import Any, NamedTuple, Protocol
+from typing import NamedTuple, Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from airledger import schemas
-from airledger.runtime import small_frame
-from airledger.sources.table import Table
+from airledger.functions.hashing import fingerprint
+from airledger.sources.database import Database
+from airledger.sources.table import MicroBatch, Table
 
 _COLUMNS = ("seq", *schemas.RECORD_FIELDS)
 
@@ -26,100 +24,63 @@ class Staging(Protocol):
     def clear(self) -> int:
         """Empty the table and return the number of rows removed."""
 
-    def load(self, records: DataFrame) -> Reloaded:
+    def load(self, records: DataFrame, source: MicroBatch | None = None) -> Reloaded:
         """Replace the content. If this fails, readers go on seeing the old rows."""
 
 
+def _content(records: DataFrame) -> Row:
+    return records.agg(fingerprint(*_COLUMNS, *[records[name].isNull() for name in _COLUMNS])).first()[0]
+
+
 class FolderStaging:
-    """Staging in a Parquet folder."""
+    """Staging in a Parquet folder.
+
+    Loads of a growing log share one copy of it: records that begin with exactly the staged ones only
+    add the rest. A run that stages again and again, as a stream does, frees what it staged before.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = Table(spark, path, schemas.STAGING)
+        self._table = Table(spark, path, schemas.STAGING, id_column="seq")
 
     def read(self) -> DataFrame:
         return self._table.read()
 
     def clear(self) -> int:
-        return self._table.clear()
-
-    def load(self, records: DataFrame) -> Reloaded:
-        return Reloaded(self._table.summary().n_rows, self._table.replace(records))
+        n_removed = self._table.clear()
+        self._table.remove_own_versions(keep=1)
+        return n_removed
+
+    def load(self, records: DataFrame, source: MicroBatch | None = None) -> Reloaded:
+        stored = self._table.summary()
+        if stored.includes(source):
+            return Reloaded(stored.n_rows - stored.growth[source.stream], stored.n_rows)
+        if stored.n_rows and stored.last_id is not None and not source:
+            earlier = _content(records.where(records["seq"] <= stored.last_id))
+            if earlier.size == stored.n_rows and earlier == _content(self.read()):
+                n_added = self._table.append(records.where(records["seq"] > stored.last_id))
+                return Reloaded(stored.n_rows, stored.n_rows + n_added)
+        n_written = self._table.replace(records, source)
+        # The version just superseded stays for whoever is still reading it.
+        self._table.remove_own_versions(keep=2)
+        return Reloaded(stored.n_rows, n_written)
 
 
 class DatabaseStaging:
-    """Staging in a relational table, which is created if it is absent.
-
-    Spark's JDBC writer commits task by task, so a failed write leaves part of a batch behind and a
-    retried task may write its rows twice. Tasks therefore fill a side table, and one transaction
-    then swaps its rows in, without any such repeats. ``options`` are Spark's JDBC options, such
-    as ``user``, ``batchsize`` and ``numPartitions``.
-    """
+    """Staging in a relational table, which is created if it is absent. It keeps no note of micro-batches."""
 
-    def __init__(
-        self, spark: SparkSession, url: str, table: str, options: Mapping[str, str] | None = None
-    ):
-        self.spark, self.url, self.table, self.options = spark, url, table, dict(options or {})
+    def __init__(self, database: Database, table: str):
+        self.database, self.table = database, table
 
     def read(self) -> DataFrame:
-        return self.spark.read.jdbc(self.url, self.table, properties=self.options).select(*_COLUMNS)
+        return self.database.read(self.table, schemas.STAGING)
 
     def clear(self) -> int:
-        self._create(self.table)
-        with self._transaction() as statement:
-            return statement.executeLargeUpdate(f"DELETE FROM {self.table}")
-
-    def load(self, records: DataFrame) -> Reloaded:
-        side_table = f"{self.table}_{uuid.uuid4().hex[:12]}"
-        self._create(self.table)
-        self._create(side_table)
-        try:
-            self._insert(records, side_table)
-            return self._swap_in(side_table, records.count())
-        finally:
-            with self._transaction() as statement:
-                statement.execute(f"DROP TABLE {side_table}")
-
-    def _swap_in(self, side_table: str, n_expected: int) -> Reloaded:
-        with self._transaction() as statement:
-            into, select = (_column_list(statement, name) for name in (self.table, side_table))
-            arrived = statement.executeQuery(f"SELECT COUNT(*) FROM {side_table}")
-            arrived.next()
-            quantifier = "DISTINCT" if arrived.getLong(1) > n_expected else "ALL"
-            n_removed = statement.executeLargeUpdate(f"DELETE FROM {self.table}")
-            n_written = statement.executeLargeUpdate(
-                f"INSERT INTO {self.table} ({into}) SELECT {quantifier} {select} FROM {side_table}"
-            )
-            if n_written != n_expected:
-                raise RuntimeError(f"{n_written} rows arrived for {n_expected} records")
-        return Reloaded(n_removed, n_written)
-
-    def _create(self, table: str) -> None:
-        self._insert(small_frame(self.spark, [], schemas.STAGING), table)
-
-    def _insert(self, records: DataFrame, table: str) -> None:
-        records.select(*_COLUMNS).write.jdbc(self.url, table, "append", self.options)
-
-    @contextmanager
-    def _transaction(self) -> Iterator[Any]:
-        java = self.spark._jvm.java
-        properties = java.util.Properties()
-        properties.putAll(self.options)
-        connection = java.sql.DriverManager.getConnection(self.url, properties)
-        try:
-            connection.setAutoCommit(False)
-            yield connection.createStatement()
-            connection.commit()
-        except BaseException:
-            connection.rollback()
-            raise
-        finally:
-            connection.close()
-
-
-def _column_list(statement: Any, table: str) -> str:
-    """The staging columns, quoted and in the case in which ``table`` spells them."""
-    quote = statement.getConnection().getMetaData().getIdentifierQuoteString()
-    described = statement.executeQuery(f"SELECT * FROM {table} WHERE 1 = 0").getMetaData()
-    names = [described.getColumnName(at + 1) for at in range(described.getColumnCount())]
-    spelling = {name.lower(): name for name in names}
-    return ", ".join(f"{quote}{spelling[column]}{quote}" for column in _COLUMNS)
+        self.database.create(self.table, schemas.STAGING)
+        with self.database.transaction() as sql:
+            return sql.run(f"DELETE FROM {self.table}")
+
+    def load(self, records: DataFrame, source: MicroBatch | None = None) -> Reloaded:
+        self.database.create(self.table, schemas.STAGING)
+        with self.database.side_table(self.table, records.select(*_COLUMNS)) as side:
+            with self.database.transaction() as sql:
+                return Reloaded(sql.run(f"DELETE FROM {self.table}"), sql.insert(self.table, _COLUMNS, side))

@@ -5,14 +5,15 @@ Rows are written to a hidden folder and then renamed into place::
     <table>/version=2/batch=1/part-....parquet
 
 ``append`` adds a batch to the newest version and ``replace`` starts a new version. Nothing that was
-published is ever changed or removed, so a job may replace a table that it is reading, readers keep
-a consistent view, and a job that stops midway leaves the table as it was. A table takes one writer
-at a time and needs a file system that renames folders atomically.
+published is ever changed, so a job may replace a table that it is reading, readers keep a consistent
+view, and a job that stops midway leaves the table as it was. A table takes one writer at a time and
+needs a file system that renames folders atomically.
 """
 
 import dataclasses
 import json
-import uuid
+from bisect import bisect_left
+from collections import Counter
 from collections.abc import Iterable
 from typing import NamedTuple
 
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from airledger.runtime import measured, small_frame
-from airledger.sources.folder import Folder
+from airledger.sources.folder import Folder, OwnFolder
 
 _SUMMARY_FILE = "_summary.json"
 
@@ -35,7 +36,11 @@ class MicroBatch(NamedTuple):
 
 @dataclasses.dataclass(frozen=True)
 class Summary:
-    """Facts published with the rows, which spare later jobs a scan of the whole table."""
+    """Facts published with the rows, which spare later jobs a scan of the whole table.
+
+    ``streams`` has the last micro-batch taken from each stream, and ``growth`` the rows that the table
+    gained by it. ``partitions`` lists the batches that hold each value of the partition column.
+    """
 
     version: int = 0
     batch: int = 0
@@ -43,6 +48,8 @@ class Summary:
     last_id: int | None = None
     deduplicated: bool = True
     streams: dict[str, int] = dataclasses.field(default_factory=dict)
+    growth: dict[str, int] = dataclasses.field(default_factory=dict)
+    partitions: dict[str, list[int]] | None = None
 
     def includes(self, source: MicroBatch | None) -> bool:
         return source is not None and source.number <= self.streams.get(source.stream, -1)
@@ -67,20 +74,22 @@ class Table:
         self.spark, self.folder = spark, Folder(spark, path)
         self.schema, self.columns = schema, StructType.fromDDL(schema).names
         self.id_column, self.partition_by = id_column, partition_by
+        self._own_versions: dict[int, OwnFolder] = {}
+        self._n_own_batches: Counter[int] = Counter()
 
     def summary(self) -> Summary:
-        version = _highest(self.folder, "version")
+        version = self._version()
         if not version:
             if self.folder.holds_data():
                 raise ValueError(f"{self.folder.path} holds other data; copy it into a new table first")
             return Summary()
         batches = self.folder / f"version={version}"
-        newest = batches / f"batch={_highest(batches, 'batch')}"
+        newest = batches / f"batch={_n_batches(batches)}"
         return Summary(**json.loads(newest.read_text(_SUMMARY_FILE)))
 
     def read(self) -> DataFrame:
         """The rows published so far. Plain Parquet at the table's path is read as it is."""
-        if version := _highest(self.folder, "version"):
+        if version := self._version():
             path = f"{self.folder.path}/version={version}"
         elif self.folder.holds_data():
             path = self.folder.path
@@ -89,36 +98,60 @@ class Table:
         return self.spark.read.schema(self.schema).parquet(path).select(*self.columns)
 
     def read_partitions(self, values: Iterable) -> DataFrame:
-        """The rows with these values of the partition column; no other files are opened."""
-        return self.read().where(F.col(self.partition_by).isin(list(values)))
+        """The rows with these dates or numbers in the partition column; no other folders are listed."""
+        values, stored = sorted(set(map(str, values))), self.summary()
+        if stored.partitions is None:
+            return self.read().where(F.col(self.partition_by).isin(values))
+        root = f"{self.folder.path}/version={stored.version}"
+        paths = [
+            f"{root}/batch={batch}/{self.partition_by}={value}"
+            for value in values
+            for batch in stored.partitions.get(value, [])
+        ]
+        reader = self.spark.read.schema(self.schema).option("basePath", root)
+        return reader.parquet(*paths).select(*self.columns) if paths else self._no_rows()
 
     def read_stream(self) -> DataFrame:
         """Follow the appends to the current version. Each trigger sees whole batches only."""
-        version = max(_highest(self.folder, "version"), 1)
+        version = max(self._version(), 1)
         # As a glob pattern the path need not exist yet, so a reader may start before the writer.
         path = f"{self.folder.path}/version={{{version}}}"
         reader = self.spark.readStream.schema(self.schema).option("recursiveFileLookup", "true")
         return reader.parquet(path)
 
     def append(
-        self, rows: DataFrame, source: MicroBatch | None = None, *, deduplicated: bool = False
+        self,
+        rows: DataFrame,
+        source: MicroBatch | None = None,
+        *,
+        deduplicated: bool = False,
+        restates: Iterable[str] = (),
     ) -> int:
-        """Add rows and return their number. A micro-batch that is already in adds nothing.
+        """Add rows and return their number.
 
+        A micro-batch that is already in adds nothing, and returns what the table gained by it then.
         ``deduplicated`` vouches that the rows repeat no key, neither their own nor a stored one.
+        ``restates`` names partitions whose earlier batches :meth:`read_partitions` may skip from now on.
         """
         stored = self.summary()
         if stored.includes(source):
-            return 0
-        streams = stored.streams | dict([source] if source else [])
-        base = dataclasses.replace(stored, version=max(stored.version, 1), streams=streams)
-        return self._publish(rows, base, deduplicated)
-
-    def replace(self, rows: DataFrame, *, deduplicated: bool = False) -> int:
-        """Make ``rows`` the table's content and return their number."""
+            return stored.growth.get(source.stream, 0)
+        partitions = stored.partitions if stored.version else {}
+        if restates:
+            partitions = partitions | {value: [] for value in restates}
+        base = dataclasses.replace(stored, version=max(stored.version, 1), partitions=partitions)
+        return self._publish(rows, stored, base, source, deduplicated)
+
+    def replace(
+        self, rows: DataFrame, source: MicroBatch | None = None, *, deduplicated: bool = False
+    ) -> int:
+        """Make ``rows`` the content, unless the micro-batch is in already, and return the table's size."""
         stored = self.summary()
-        base = Summary(version=stored.version + 1, last_id=stored.last_id, streams=stored.streams)
-        return self._publish(rows, base, deduplicated)
+        if stored.includes(source):
+            return stored.n_rows
+        emptied = {"batch": 0, "n_rows": 0, "deduplicated": True, "partitions": {}}
+        base = dataclasses.replace(stored, version=stored.version + 1, **emptied)
+        return self._publish(rows, stored, base, source, deduplicated)
 
     def compact(self) -> None:
         """Rewrite the batches as one, so that readers have fewer files to list and open."""
@@ -132,30 +165,59 @@ class Table:
         self.replace(self._no_rows(), deduplicated=True)
         return n_removed
 
+    def remove_own_versions(self, keep: int) -> None:
+        """Free the versions that this very object wrote in full, but for the table's ``keep`` newest.
+
+        What another run wrote is never removed.
+        """
+        last_to_go = self._version() - max(keep, 1)
+        for version in [version for version in self._own_versions if version <= last_to_go]:
+            folder = self._own_versions.pop(version)
+            if _n_batches(folder) == self._n_own_batches.pop(version):
+                folder.remove()
+
+    def _version(self) -> int:
+        return max((int(name.partition("=")[2]) for name in self.folder.names("version=*")), default=0)
+
     def _no_rows(self) -> DataFrame:
         return small_frame(self.spark, [], self.schema)
 
-    def _publish(self, rows: DataFrame, base: Summary, deduplicated: bool) -> int:
+    def _publish(
+        self, rows: DataFrame, stored: Summary, base: Summary, source: MicroBatch | None, deduplicated: bool
+    ) -> int:
         """Write the batch that follows ``base``. A version's first batch arrives with its folder."""
-        pending = self.folder / f"_pending-{uuid.uuid4().hex}"
+        pending, number = OwnFolder(self.folder, "_pending"), base.batch + 1
         target = self.folder / f"version={base.version}"
-        if base.batch:
-            batch, target = pending, target / f"batch={base.batch + 1}"
-        else:
-            batch = pending / "batch=1"
-
-        n_rows, last_id = self._write(rows.select(*self.columns), batch.path)
-        summary = dataclasses.replace(
-            base,
-            batch=base.batch + 1,
-            n_rows=base.n_rows + n_rows,
-            last_id=max({base.last_id, last_id} - {None}, default=None),
-            deduplicated=base.deduplicated and deduplicated,
-        )
-        batch.write_text(_SUMMARY_FILE, json.dumps(dataclasses.asdict(summary)))
-        pending.move_to(target)
+        batch, target = (pending, target / f"batch={number}") if base.batch else (pending / "batch=1", target)
+        try:
+            n_rows, last_id = self._write(rows.select(*self.columns), batch.path)
+            growth = {source.stream: base.n_rows + n_rows - stored.n_rows} if source else {}
+            summary = dataclasses.replace(
+                base,
+                batch=number,
+                n_rows=base.n_rows + n_rows,
+                last_id=max({base.last_id, last_id} - {None}, default=None),
+                deduplicated=base.deduplicated and deduplicated,
+                streams=base.streams | dict([source] if source else []),
+                growth=base.growth | growth,
+                partitions=self._with_partitions_of(batch, number, base.partitions),
+            )
+            batch.write_text(_SUMMARY_FILE, json.dumps(dataclasses.asdict(summary)))
+            pending.move_to(target)
+        except Exception:
+            pending.remove()
+            raise
+        self._n_own_batches[base.version] += 1
+        if number == 1:
+            self._own_versions[base.version] = pending
         return n_rows
 
+    def _with_partitions_of(self, batch: Folder, number: int, known: dict | None) -> dict | None:
+        if known is None or not self.partition_by:
+            return known
+        values = [name.partition("=")[2] for name in batch.names(f"{self.partition_by}=*")]
+        return known | {value: [*known.get(value, []), number] for value in values}
+
     def _write(self, rows: DataFrame, path: str) -> tuple[int, int | None]:
         if self.partition_by:
             # Gathers each value into few files, but splits a value that is too large for a task.
@@ -163,11 +225,19 @@ class Table:
         ids = F.col(self.id_column) if self.id_column else F.lit(None).cast("bigint")
 
         def write(observed: DataFrame) -> None:
-            observed.write.parquet(path, partitionBy=self.partition_by)
+            observed.write.parquet(path, mode="append", partitionBy=self.partition_by)
 
         _, written = measured(write, rows, n_rows=F.count("*"), last_id=F.max(ids))
         return written["n_rows"], written["last_id"]
 
 
-def _highest(folder: Folder, level: str) -> int:
-    return max((int(name.partition("=")[2]) for name in folder.names(f"{level}=*")), default=0)
+def _n_batches(version: Folder) -> int:
+    """Batches are numbered without gaps, so a search finds the last without listing them all."""
+
+    def is_absent(number: int) -> bool:
+        return not version.has(f"batch={number}")
+
+    beyond = 2
+    while not is_absent(beyond):
+        beyond *= 2
+    return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_absent) - 1

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from airledger import schemas
 from airledger.operators.joins import not_stored
 from airledger.runtime import concurrently
+from airledger.sources.song_table import SongTable
 from airledger.sources.staging import FolderStaging, Staging
 from airledger.sources.table import Table
 
@@ -32,7 +33,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, path: str, staging: Staging | None = None):
         self.spark, self.path = spark, str(path)
         self.artist = Table(spark, f"{path}/artist", schemas.ARTIST, id_column="id")
-        self.song = Table(spark, f"{path}/song", schemas.SONG)
+        self.song = SongTable(spark, f"{path}/song")
         self.play = Table(
             spark,
             f"{path}/play",

@@ -3,16 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from airledger import schemas
 from airledger.functions.fields import DEFAULT_YEAR, Year
 from airledger.operators.stations import DEFAULT_SITE, Site
 from airledger.plans.load import refresh_warehouse
-from airledger.plans.scrape import ingest_pages
+from airledger.plans.scrape import ingest_pages, page_counts_table
 from airledger.runtime import spread
 from airledger.sources.pages import stream_pages
 from airledger.sources.play_log import log_table
 from airledger.sources.stations import scan_stations
-from airledger.sources.table import MicroBatch, Table
+from airledger.sources.table import MicroBatch
 from airledger.sources.warehouse import Warehouse
 from airledger.streaming.runner import start_stream
 
@@ -29,20 +28,19 @@ def stream_ingest(
     files_per_batch: int | None = None,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Append the tracks of newly landed pages to the log, and their counts to ``report_path``.
+    """Append the tracks of newly landed pages to the log, and their counts to the page counts table.
 
     Each batch rereads the station list, so stations can be added while the stream runs.
     """
     log = log_table(spark, log_path)
-    report = Table(spark, report_path, schemas.PAGE_COUNTS) if report_path else None
+    report = page_counts_table(spark, log_path, report_path)
 
     def apply(pages: DataFrame, source: MicroBatch) -> None:
-        if (report or log).summary().includes(source):
+        if report.summary().includes(source):
             return
         stations = scan_stations(spark, stations_path)
         scrape = ingest_pages(stations, spread(pages, "page_id"), log, site, source)
-        if report:
-            report.append(scrape.page_counts, source)
+        report.append(scrape.page_counts, source)
 
     landing = stream_pages(spark, landing_path, files_per_batch)
     return start_stream(landing, apply, progress_path, every=every)

@@ -12,6 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from airledger.runtime import scratch_scope
 from airledger.sources.folder import Folder
 from airledger.sources.table import MicroBatch
 
@@ -29,12 +30,14 @@ def start_stream(
     """Start, or resume from ``progress_path``, a stream that passes each batch to ``apply``.
 
     It triggers at the interval ``every``, such as '5 minutes'. Without one it catches up and stops.
+    A batch's scratch tables are removed as soon as it has been applied.
     """
     progress = Folder(rows.sparkSession, progress_path)
 
     def apply_named(batch: DataFrame, number: int) -> None:
         stream_id = json.loads(progress.read_text("metadata"))["id"]
-        apply(batch, MicroBatch(stream_id, number))
+        with scratch_scope():
+            apply(batch, MicroBatch(stream_id, number))
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (

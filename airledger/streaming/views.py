@@ -1,12 +1,12 @@
 """Tables that are kept up to date as the play log grows.
 
 A record may repeat an airing however much later, so exact answers need a memory of all history.
-That memory is held in tables partitioned by date and not in a state store, which would have to keep
-all of it loaded. A batch is aggregated first and then reads only the dates that it touches.
+That memory is held in tables partitioned by date or song and not in a state store, which would have to
+keep all of it loaded. A batch is aggregated first and then reads only the partitions that it touches.
 """
 
 from abc import ABC, abstractmethod
-from functools import cached_property
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -15,10 +15,11 @@ from pyspark.sql.streaming import StreamingQuery
 from airledger.analytics.airings import artist_names, song_credits
 from airledger.functions.clock import hour_start, span
 from airledger.functions.fields import DEFAULT_YEAR, Year
-from airledger.operators.joins import lookup, not_stored
+from airledger.operators.dimensions import mentioned_songs
+from airledger.operators.joins import hot_keys, lookup, not_stored, salted_lookup
 from airledger.operators.ordering import top_per_group
 from airledger.operators.records import check_log, valid_records
-from airledger.runtime import distinct_dates, materialize, measured, scratch_table, spread
+from airledger.runtime import materialize, measured, partition_values, spread
 from airledger.schemas import AIRING_KEY, SCAN_KEY
 from airledger.sources.keyed_table import KeyedTable
 from airledger.sources.play_log import log_table
@@ -62,7 +63,7 @@ class LiveView(ABC):
 def _dated(rows: DataFrame, time: str, date_column: str) -> tuple[DataFrame, list[str]]:
     """Checkpoint ``rows`` with the date of ``time`` added, and tell which dates they touch."""
     dated = rows.withColumn(date_column, F.to_date(time))
-    dated, facts = measured(materialize, dated, dates=distinct_dates(date_column))
+    dated, facts = measured(materialize, dated, dates=partition_values(date_column))
     return dated, facts["dates"].split()
 
 
@@ -88,8 +89,12 @@ class HourlyAirplay(LiveView):
         super().__init__(spark, path)
         self._tally = self._by_date("tally", f"{_AIRING}, n_records BIGINT", "play_date")
         counts = "n_records BIGINT, n_airings BIGINT, n_songs BIGINT"
-        schema = f"station STRING, hour_start TIMESTAMP_NTZ, {counts}"
-        self.output = KeyedTable(spark, f"{path}/hours", schema, ["station", "hour_start"])
+        schema = f"station STRING, hour_start TIMESTAMP_NTZ, {counts}, play_date DATE"
+        keys = ["play_date", "station", "hour_start"]
+        self.output = KeyedTable(spark, f"{path}/hours", schema, keys, partition_by="play_date")
+
+    def read(self) -> DataFrame:
+        return self.output.read().drop("play_date")
 
     def apply(self, batch: DataFrame, source: MicroBatch) -> None:
         per_airing = batch.groupBy(*AIRING_KEY).agg(F.count("*").alias("n_records"))
@@ -98,7 +103,7 @@ class HourlyAirplay(LiveView):
         hour = hour_start("playtime").alias("hour_start")
         tally = self._tally.read_partitions(dates).select("*", hour)
         recounted = (
-            lookup(tally, seen.select("station", hour).distinct(), self.output.keys, "semi")
+            lookup(tally, seen.select("play_date", "station", hour).distinct(), self.output.keys, "semi")
             .groupBy(*self.output.keys, "contentid")
             .agg(F.sum("n_records").alias("n_records"), F.count_distinct("playtime").alias("n"))
             .groupBy(*self.output.keys)
@@ -134,14 +139,22 @@ class NowPlaying(LiveView):
 
 
 class ScanSessions(LiveView):
-    """The periods in which each station was scanned with no gap of more than an hour."""
+    """The periods in which each station was scanned with no gap of more than an hour.
+
+    Sessions are stored by the date on which they end, so those that were over before a batch's first
+    scan are not read.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
         self._scans = self._by_date("scans", "station STRING, scantime TIMESTAMP_NTZ", "scan_date")
         ends = "session_start TIMESTAMP_NTZ, session_end TIMESTAMP_NTZ"
-        schema = f"station STRING, {ends}, n_scans BIGINT, n_records BIGINT"
-        self.output = KeyedTable(spark, f"{path}/sessions", schema, ["station", "session_start"])
+        schema = f"station STRING, {ends}, n_scans BIGINT, n_records BIGINT, end_date DATE"
+        keys = ["end_date", "station", "session_start"]
+        self.output = KeyedTable(spark, f"{path}/sessions", schema, keys, partition_by="end_date")
+
+    def read(self) -> DataFrame:
+        return self.output.read().drop("end_date")
 
     def apply(self, batch: DataFrame, source: MicroBatch) -> None:
         seen, dates = _dated(batch.groupBy(*SCAN_KEY).count(), "scantime", "scan_date")
@@ -158,18 +171,21 @@ class ScanSessions(LiveView):
                 F.sum("n_scans").alias("n_scans"),
                 F.sum("n_records").alias("n_records"),
             )
+            .withColumn("end_date", F.to_date("session_end"))
             .select(*self.output.columns, F.lit(True).alias("is_new"))
         )
-        stored = self.output.read().join(seen.select("station").distinct(), "station", "semi")
+        since = str(date.fromisoformat(min(dates, default=str(date.max))) - timedelta(days=1))
+        open_then = self.output.read_partitions(day for day in self.output.partitions() if day >= since)
+        stored = open_then.join(seen.select("station").distinct(), "station", "semi")
         pieces = materialize(self._touched(new_pieces.union(stored.withColumn("is_new", F.lit(False)))))
         sessions = pieces.groupBy("station", F.col("joined_start").alias("session_start")).agg(
             F.max("session_end").alias("session_end"),
             F.sum("n_scans").alias("n_scans"),
             F.sum("n_records").alias("n_records"),
+            F.max("end_date").alias("end_date"),
         )
-        absorbed = pieces.where(~F.col("is_new") & (F.col("session_start") != F.col("joined_start")))
         # Sessions come first: a stop between the two writes must find the same scans still new.
-        self.output.upsert(sessions, source, retired=absorbed)
+        self.output.upsert(sessions, source, retired=pieces.where(~F.col("is_new")))
         self._scans.append(first_seen, source)
 
     @staticmethod
@@ -187,59 +203,72 @@ class ScanSessions(LiveView):
 
 
 class ArtistChart(LiveView):
-    """Each play date's most aired artists, credited through the stored songs."""
+    """Each play date's most aired artists, credited through the stored songs.
 
-    def __init__(self, spark: SparkSession, path: str, song: DataFrame, artist: DataFrame, size: int = 20):
+    A date is credited anew by every batch that touches it, so songs loaded meanwhile count in full.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, song: Table, artist: Table, size: int = 20):
         super().__init__(spark, path)
         self._song, self._artist, self._size = song, artist, size
-        self._airings = self._by_date("airings", f"{_AIRING}, artistid BIGINT", "play_date")
+        self._airings = self._by_date("airings", _AIRING, "play_date")
         entry = "artistid BIGINT, artist_name STRING, n_airings BIGINT, n_stations BIGINT"
-        schema = f"play_date DATE, chart_rank INT, {entry}"
-        self.output = KeyedTable(spark, f"{path}/chart", schema, ["play_date", "chart_rank"])
-
-    @cached_property
-    def _credits(self) -> DataFrame:
-        return scratch_table(song_credits(self._song, self._artist))
+        schema, keys = f"play_date DATE, chart_rank INT, {entry}", ["play_date", "chart_rank"]
+        self.output = KeyedTable(spark, f"{path}/chart", schema, keys, partition_by="play_date")
 
     def apply(self, batch: DataFrame, source: MicroBatch) -> None:
-        credited = lookup(batch.select(*AIRING_KEY).distinct(), self._credits, "contentid")
-        seen, dates = _dated(credited, "playtime", "play_date")
+        seen, dates = _dated(batch.select(*AIRING_KEY).distinct(), "playtime", "play_date")
         self._airings.append(not_stored(seen, self._airings.read_partitions(dates), AIRING_KEY), source)
+        aired, artist = self._airings.read_partitions(dates), self._artist.read()
+        credits = song_credits(mentioned_songs(self._song.read(), aired), artist)
         totals = (
-            self._airings.read_partitions(dates)
+            salted_lookup(aired, credits, ["contentid"], hot_keys(aired, ["contentid"]))
             .groupBy("play_date", "artistid")
             .agg(F.count("*").alias("n_airings"), F.count_distinct("station").alias("n_stations"))
         )
         order = [F.desc("n_airings"), "artistid"]
         chart = top_per_group(totals, ["play_date"], order, self._size, "chart_rank")
         # Counts only rise, so a rank that a date once had is overwritten but never has to go.
-        self.output.upsert(chart.join(artist_names(self._artist), "artistid"), source)
+        self.output.upsert(chart.join(artist_names(artist), "artistid"), source)
 
 
 class PlaylistAdds(LiveView):
-    """One alert when a station airs a song that its stored history does not have."""
+    """One alert when a station airs a song that its stored history does not have.
+
+    The first batch copies what ``play`` and ``song`` know into the view's folder, in ``n_buckets``
+    partitions by song. After that neither table is read again, and a batch opens its songs' buckets only.
+    """
 
     _PAIR = ("station", "contentid")
 
-    def __init__(self, spark: SparkSession, path: str, play: DataFrame, song: DataFrame):
+    def __init__(self, spark: SparkSession, path: str, play: Table, song: Table, n_buckets: int = 32):
         super().__init__(spark, path)
         self._play, self._song = play, song
+        self._bucket = F.pmod(F.hash("contentid"), F.lit(n_buckets)).alias("bucket")
+        pair = "station STRING, contentid BIGINT"
+        self._pairs, self._songs = (
+            Table(spark, f"{path}/{name}_in_{n_buckets}", f"{columns}, bucket INT", partition_by="bucket")
+            for name, columns in {"pairs": pair, "songs": "contentid BIGINT"}.items()
+        )
         first = f"seq BIGINT, playtime TIMESTAMP_NTZ, {_TRACK}"
-        schema = f"station STRING, contentid BIGINT, {first}, new_song BOOLEAN"
-        self.output = Table(spark, f"{path}/alerts", schema)
-
-    @cached_property
-    def _history(self) -> DataFrame:
-        return scratch_table(self._play.select(*self._PAIR).distinct())
+        self.output = Table(spark, f"{path}/alerts", f"{pair}, {first}, new_song BOOLEAN")
 
-    @cached_property
-    def _songs(self) -> DataFrame:
-        return scratch_table(self._song.select("contentid", F.lit(False).alias("new_song")).distinct())
+    def _start_memory(self) -> None:
+        if not self._songs.summary().version:
+            self._songs.append(self._song.read().select("contentid", self._bucket).distinct())
+        if not self._pairs.summary().version:
+            known = self._play.read().select(*self._PAIR).union(self.output.read().select(*self._PAIR))
+            self._pairs.append(known.distinct().select("*", self._bucket))
 
     def apply(self, batch: DataFrame, source: MicroBatch) -> None:
         first = F.min_by(F.struct("seq", "playtime", "tracktitle", "trackartist"), "seq")
-        pairs = batch.groupBy(*self._PAIR).agg(first.alias("first")).select(*self._PAIR, "first.*")
-        known = self._history.unionByName(self.output.read().select(*self._PAIR))
-        added = not_stored(materialize(pairs), known, self._PAIR)
-        alerts = lookup(added, self._songs, "contentid", "left").fillna({"new_song": True})
-        self.output.append(alerts, source)
+        firsts = batch.groupBy(*self._PAIR).agg(first.alias("first"))
+        pairs = firsts.select(*self._PAIR, "first.*", self._bucket)
+        pairs, facts = measured(materialize, pairs, buckets=partition_values("bucket"))
+        self._start_memory()
+        buckets = facts["buckets"].split()
+        added = materialize(not_stored(pairs, self._pairs.read_partitions(buckets), self._PAIR))
+        songs = self._songs.read_partitions(buckets).select("contentid", F.lit(False).alias("new_song"))
+        # Alerts come first: a stop between the two writes must find the same pairs still new.
+        self.output.append(lookup(added, songs, "contentid", "left").fillna({"new_song": True}), source)
+        self._pairs.append(added, source)

@@ -1,4 +1,5 @@
 import os
+import uuid
 from collections.abc import Callable, Iterator
 from contextlib import AbstractContextManager, contextmanager
 from pathlib import Path
@@ -66,14 +67,27 @@ def stop_at(monkeypatch: pytest.MonkeyPatch) -> Callable[[str], AbstractContextM
     return stopping
 
 
+def _sample_data(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds the sample data set {name}", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], name))
+
+
 @pytest.fixture(scope="session")
 def small_data() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return _sample_data("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_data() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return _sample_data("sf0.01")
+
+
+@pytest.fixture
+def database_url(spark: SparkSession, tmp_path: Path) -> str:
+    """A database of Spark's bundled Derby, which runs inside this JVM: no server and no port."""
+    spark._jvm.java.lang.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
+    return f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
 
 
 @pytest.fixture(scope="session")

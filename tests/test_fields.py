@@ -62,14 +62,25 @@ def test_the_play_year_may_be_a_column(spark):
     assert evaluate(spark, fields.parse_play_date, cases, "a STRING, b INT") == cases
 
 
-def test_the_nearest_year_crosses_new_year_in_both_directions(spark):
+def test_the_nearest_year_crosses_new_year_and_knows_leap_days(spark):
+    def year_of(scan, day, time):
+        day = fields.parse_play_date(day, fields.LEAP_YEAR)
+        minute_of_day, scanned = fields.parse_minute_of_day(time), fields.parse_scan_time(scan)
+        return F.year(fields.nearest_date(day, minute_of_day, scanned))
+
     cases = {
-        ("Monday, 01-Jan-18 00:10:00", "Sunday, Dec 31"): 2017,
-        ("Sunday, 31-Dec-17 23:10:00", "Monday, Jan 1"): 2018,
-        ("Friday, 01-Mar-24 00:10:00", "Thursday, Feb 29"): 2024,
-        ("", "Monday, Jan 1"): None,
+        ("Monday, 01-Jan-18 00:10:00", "Sunday, Dec 31", "11:55 PM"): 2017,
+        ("Sunday, 31-Dec-17 23:10:00", "Monday, Jan 1", ""): 2018,
+        ("Thursday, 01-Jan-70 00:00:00", "Monday, Dec 4", ""): 1969,
+        ("Sunday, 02-Jul-17 12:00:00", "Monday, Jan 1", ""): 2017,
+        ("Sunday, 02-Jul-17 12:00:01", "Monday, Jan 1", ""): 2018,
+        ("Sunday, 02-Jul-17 12:00:01", "Monday, Jan 1", "12:01 AM"): 2017,
+        ("Friday, 01-Mar-24 00:10:00", "Thursday, Feb 29", ""): 2024,
+        ("Friday, 30-Aug-24 00:00:00", "Thursday, Feb 29", ""): 2024,
+        ("Friday, 30-Aug-24 00:00:01", "Thursday, Feb 29", ""): None,
+        ("", "Monday, Jan 1", ""): None,
     }
-    assert evaluate(spark, fields.nearest_year, cases, "a STRING, b STRING") == cases
+    assert evaluate(spark, year_of, cases, "a STRING, b STRING, c STRING") == cases
 
 
 def test_content_ids_are_plain_32_bit_integers(spark):

@@ -6,18 +6,20 @@ import pyarrow.parquet as pq
 import pytest
 
 from airledger import schemas
+from airledger.operators.plays import assign_surrogate_ids
 from airledger.operators.records import check_log
 from airledger.plans import load, log_upkeep
-from airledger.plans.scrape import run_scrape
+from airledger.plans.publish import publish_play_history
+from airledger.plans.scrape import page_counts_table, run_scrape
 from airledger.queries import loading, scraping
 from airledger.queries.definitions import KEY, TYPED_LOG
 from airledger.runtime import small_frame
 from airledger.sources.dataset import read_table
 from airledger.sources.play_log import scan_play_log
-from airledger.sources.table import Table
+from airledger.sources.table import MicroBatch, Table
 from airledger.sources.warehouse import Warehouse, quarantine_table
 from tests import made_up
-from tests.helpers import assert_same_rows, final_plan, minute, rows_of, sql_rows
+from tests.helpers import assert_same_rows, final_plan, minute, play_of, rows_of, sql_rows
 from tests.plain_extractor import logged_records
 
 # Scan, station, play time, title, artist and content id of made-up log records.
@@ -72,7 +74,7 @@ def test_three_loads_of_a_growing_log(spark, tmp_path):
 
 
 def taken_over(spark, path):
-    """A warehouse with an unlinked song and a repeated play, so that a load rewrites both tables."""
+    """A warehouse with an unlinked song and a repeated play, both of which a load mends."""
     return Warehouse(spark, path).copy_in(
         artist=small_frame(spark, [(40, "Ada Trio")], schemas.ARTIST),
         song=small_frame(spark, [(7, "Old Bells", None)], schemas.SONG),
@@ -87,7 +89,7 @@ def undisturbed(spark, tmp_path_factory):
     return content(warehouse)
 
 
-@pytest.mark.parametrize("table", ["artist", "song", "play"])
+@pytest.mark.parametrize("table", ["artist", "song", "links", "play"])
 def test_a_rerun_completes_a_load_that_stopped(spark, tmp_path, undisturbed, stop_at, table):
     warehouse = taken_over(spark, tmp_path)
     with stop_at(table), pytest.raises(InterruptedError):
@@ -115,7 +117,8 @@ def test_a_merge_reads_only_its_scan_dates_and_adds_nothing_twice(spark, tmp_pat
     warehouse = taken_over(spark, tmp_path)
     far_apart = [(-(2**63), PAYLOADS[0]), (0, "made-up junk"), (2**63 - 1, PAYLOADS[2])]
     batch = load.prepare_batch(check_log(small_frame(spark, far_apart, "seq BIGINT, payload STRING")))
-    assert "= 2017-12-04)], PushedFilters" in final_plan(warehouse.play.read_partitions(batch.scan_dates))
+    assert batch.scan_dates == ["2017-12-04"]
+    assert "InMemoryFileIndex(1 paths)" in final_plan(warehouse.play.read_partitions(batch.scan_dates))
     assert rows_of(load.merge_plays(batch, warehouse), "id") == [(61,), (62,)]
     assert rows_of(load.merge_plays(batch, warehouse)) == []
     assert rows_of(warehouse.quarantine.read(), "seq") == [(0,)]
@@ -123,6 +126,69 @@ def test_a_merge_reads_only_its_scan_dates_and_adds_nothing_twice(spark, tmp_pat
     assert rows_of(warehouse.play.read(), "id") == [(50,), (61,), (62,)]
 
 
+def test_new_ids_follow_the_last_one_however_far_apart_the_log_numbers_are(spark):
+    for numbers in ([5, 9, 700], [-(2**63), 0, 2**63 - 1]):
+        rows = small_frame(spark, zip(numbers), "seq BIGINT")
+        assert rows_of(assign_surrogate_ids(rows, 60)) == list(zip(numbers, [61, 62, 63], strict=True))
+
+
+def test_linking_leaves_the_stored_songs_untouched_until_compaction(spark, tmp_path):
+    songs = [*[(7, "Bells", None)] * 2, (7, "Bells", 99), (101, "Snow", None), (303, "Drift", None)]
+    warehouse = Warehouse(spark, tmp_path).copy_in(song=small_frame(spark, songs, schemas.SONG))
+    loads = [
+        load.refresh_warehouse(log_of(spark, [PAYLOADS[at]]), warehouse, source=MicroBatch("s", at))
+        for at in (0, 3, 8)
+    ]
+    assert [counts.linked for counts in loads] == [1, 2, 1]
+    assert sum(pq.read_metadata(path).num_rows for path in tmp_path.glob("song/version=*/*/part-*")) == 5
+
+    linked = [(7, "Bells", 2), (7, "Bells", 2), (7, "Bells", 99), (101, "Snow", 1), (303, "Drift", 3)]
+    assert rows_of(read_table(spark, tmp_path, "song")) == linked
+    warehouse.song.compact()
+    assert rows_of(warehouse.song.read()) == linked
+    assert "Join" not in final_plan(warehouse.song.read())
+
+
+def test_a_load_by_nearest_year_dates_new_year_s_eve_and_day(spark, tmp_path):
+    scan = "Monday, 01-Jan-18 00:10:00 UTC"
+    times = [("Sunday, Dec 31", "11:58 PM"), ("Monday, Jan 1", "12:02 AM")]
+    log = log_of(spark, [made_up.payload(scantime=scan, playdate=day, playtime=time) for day, time in times])
+    load.refresh_warehouse(log, Warehouse(spark, tmp_path), year=None)
+    expected = [(datetime(2017, 12, 31, 23, 58),), (datetime(2018, 1, 1, 0, 2),)]
+    assert rows_of(Warehouse(spark, tmp_path).play.read(), "playtime") == expected
+
+
+def test_single_steps_quarantine_only_what_stands_in_their_way(spark, tmp_path):
+    # All but the first record are damaged on purpose.
+    payloads = [PAYLOADS[0], "{bad", made_up.payload(contentid="1.5"), made_up.payload(playdate="Today")]
+    log_path = f"{tmp_path}/log"
+    log_of(spark, payloads).write.parquet(log_path)
+    warehouse = Warehouse(spark, tmp_path / "warehouse")
+    assert [load.insert_songs(check_log(log_of(spark, payloads)), warehouse) for _ in range(2)] == [2, 0]
+    assert rows_of(warehouse.quarantine.read(), "seq", "reason") == [(2, "bad payload"), (3, "bad contentid")]
+
+    assert log_upkeep.load_staging(spark, log_path, warehouse.staging, tmp_path / "unstaged") == (0, 3)
+    compact = log_upkeep.run_compact(spark, log_path, tmp_path / "compact", tmp_path / "left")
+    assert compact.summary().n_rows == 3
+    for name in ("unstaged", "left"):
+        assert rows_of(quarantine_table(spark, tmp_path / name).read()) == [(2, "bad payload", "{bad")]
+
+
+def test_publishing_the_history_again_replaces_it(spark, tmp_path):
+    warehouse = taken_over(spark, tmp_path / "warehouse")
+    tables = play_of(spark, [("a", 7, minute(0))] * 2), warehouse.song.read(), warehouse.artist.read()
+    for _ in range(2):
+        history = publish_play_history(*tables, tmp_path / "history")
+    assert rows_of(history.read()) == [("a", 7, minute(0), minute(0).date(), "Old Bells", None, None)]
+
+
+def test_tracks_after_an_inline_icon_are_logged(spark, tmp_path):
+    html = "<svg><title/><style/><path/></svg>" + made_up.page([("", "One", "", "1"), ("", "Two", "", "2")])
+    tables = {"station_list": [(1, "a")], "landed_pages": [(1, made_up.url("a"), minute(0), html)]}
+    logged = scraping.ingest_pages(spark, made_up.write_data_set(tmp_path, tables))
+    assert rows_of(logged, "seq", "tracktitle") == [(1, "One"), (2, "Two")]
+
+
 def test_a_scrape_continues_the_log_s_numbers_in_page_order(spark, awkward_data, many_partitions):
     [(last_seq,)] = sql_rows(awkward_data, "SELECT max(seq) FROM play_log")
     expected = [(seq, *row[2:]) for seq, row in enumerate(logged_records(awkward_data), last_seq + 1)]
@@ -143,6 +209,7 @@ def test_a_scrape_creates_its_log_and_reports_every_page(spark, tmp_path, stop_a
         run_scrape(spark, *paths)
     run_scrape(spark, *paths)
     assert rows_of(scan_play_log(spark, tmp_path / "log"), "seq", "page_id", "pos") == [(1, 1, 0), (2, 1, 0)]
+    assert rows_of(page_counts_table(spark, tmp_path / "log").read()) == rows_of(counts)
 
 
 def test_pages_reach_the_warehouse(spark, small_data, tmp_path):

@@ -3,9 +3,12 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from airledger.operators.stations import DEFAULT_SITE, station_pages
+from airledger.operators.tracks import track_lists
 from airledger.queries import airplay, catalog, loading, log, monitoring, scraping
-from tests.helpers import final_plan
+from tests.helpers import final_plan, rows_per_task, spark_settings
 
 
 def test_payloads_are_parsed_once_and_in_the_jvm(spark, awkward_data):
@@ -40,3 +43,18 @@ def test_null_filters_reach_the_scan(spark, awkward_data):
 )
 def test_no_step_pairs_all_rows_or_gathers_them_in_one_task(spark, awkward_data, query):
     assert not re.search("Cartesian|NestedLoop|SinglePartition", final_plan(query(spark, awkward_data)))
+
+
+def test_html_is_parsed_before_the_station_join_and_a_busy_station_is_spread(spark, many_partitions):
+    stations = spark.range(1000).select(F.col("id").cast("string").alias("station"))
+    pages = spark.range(4000).select(
+        F.col("id").alias("page_id"),
+        DEFAULT_SITE.url(F.expr("string(if(id % 2 = 0, 0, id % 1000))")).alias("url"),
+        F.expr("concat('<p>', id)").alias("html"),
+    )
+    with spark_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        lists = station_pages(stations, pages, parse=track_lists)
+        above, below = final_plan(lists).split("ArrowEvalPython")
+        assert "Exchange" in above
+        assert "Exchange" not in below.split("Range")[0]
+        assert max(rows_per_task(lists)) < 1000

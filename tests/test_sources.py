@@ -1,7 +1,7 @@
 import os
-import uuid
 from datetime import datetime
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -10,6 +10,7 @@ from airledger import schemas
 from airledger.operators.stations import Site, station_urls
 from airledger.plans.scrape import gather_page_files
 from airledger.runtime import small_frame
+from airledger.sources.database import Database
 from airledger.sources.staging import DatabaseStaging, FolderStaging
 from airledger.sources.stations import scan_stations
 from tests.helpers import rows_of, spark_settings
@@ -47,36 +48,31 @@ def test_page_files_round_trip_with_the_empty_ones(spark, tmp_path):
     ]
 
 
-@pytest.fixture
-def database_url(spark, tmp_path):
-    """A database of Spark's bundled Derby, which runs inside this JVM: no server and no port."""
-    spark._jvm.java.lang.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
-    return f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
-
-
 @pytest.fixture(params=["folder", "database"])
 def staging(request, spark, tmp_path, database_url):
     if request.param == "folder":
         return FolderStaging(spark, tmp_path / "staging")
-    return DatabaseStaging(spark, database_url, "staging")
+    return DatabaseStaging(Database(spark, database_url), "staging")
 
 
 def test_rows_that_a_retried_task_wrote_twice_are_staged_once(spark, database_url):
-    class WritingTwice(DatabaseStaging):
-        def _insert(self, records, table):
-            super()._insert(records.union(records), table)
+    class WritingTwice(Database):
+        def append(self, rows, table):
+            super().append(rows.union(rows), table)
 
     column_types = ", ".join(f"{name} VARCHAR(99)" for name in schemas.RECORD_FIELDS)
-    staging = WritingTwice(spark, database_url, "staging", {"createTableColumnTypes": column_types})
+    database = WritingTwice(spark, database_url, {"createTableColumnTypes": column_types})
+    staging = DatabaseStaging(database, "staging")
     rows = [(seq, *record().values()) for seq in (1, 2)]
     assert staging.load(small_frame(spark, rows, schemas.STAGING)) == (0, 2)
     assert rows_of(staging.read()) == rows
 
 
-def test_staging_is_replaced_whole_or_not_at_all(spark, staging):
-    def batch(*titles):
-        return [(seq, *record(tracktitle=title).values()) for seq, title in enumerate(titles)]
+def batch(*titles):
+    return [(seq, *record(tracktitle=title).values()) for seq, title in enumerate(titles)]
 
+
+def test_staging_is_replaced_whole_or_not_at_all(spark, staging):
     old, new = batch("a", "b"), batch("", " 雪\r\n'", "x" * 40_000)
     assert staging.load(small_frame(spark, old, schemas.STAGING)) == (0, 2)
 
@@ -88,3 +84,28 @@ def test_staging_is_replaced_whole_or_not_at_all(spark, staging):
     assert staging.load(small_frame(spark, new, schemas.STAGING)) == (2, 3)
     assert rows_of(staging.read()) == new
     assert (staging.clear(), rows_of(staging.read())) == (3, [])
+
+
+def test_separate_loads_of_a_growing_log_share_one_copy_of_it(spark, tmp_path):
+    for n_records in range(1, 11):
+        rows = batch(*"abcdefghij"[:n_records])
+        reloaded = FolderStaging(spark, tmp_path).load(small_frame(spark, rows, schemas.STAGING))
+        assert reloaded == (n_records - 1, n_records)
+    assert sum(pq.read_metadata(path).num_rows for path in tmp_path.rglob("part-*")) == 10
+
+    changed = batch(*"abcdeXghijk")
+    FolderStaging(spark, tmp_path).load(small_frame(spark, changed, schemas.STAGING))
+    assert rows_of(FolderStaging(spark, tmp_path).read()) == changed
+
+
+def test_a_run_frees_the_versions_that_it_staged_and_no_others(spark, tmp_path):
+    def versions():
+        return sorted(int(path.name.removeprefix("version=")) for path in tmp_path.iterdir())
+
+    FolderStaging(spark, tmp_path).load(small_frame(spark, batch("earlier run"), schemas.STAGING))
+    staging = FolderStaging(spark, tmp_path)
+    for title in "abcde":
+        staging.load(small_frame(spark, batch(title), schemas.STAGING))
+    assert versions() == [1, 5, 6]
+    staging.clear()
+    assert versions() == [1, 7]

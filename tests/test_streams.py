@@ -1,17 +1,19 @@
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from airledger import schemas
+from airledger.plans.load import LoadCounts
 from airledger.queries import loading, streams
-from airledger.runtime import small_frame
+from airledger.runtime import shared_dir, small_frame
 from airledger.sources.play_log import log_table
 from airledger.sources.table import Table
 from airledger.sources.warehouse import Warehouse
 from airledger.streaming import jobs, views
 from tests import made_up
-from tests.helpers import assert_same_rows, in_order, minute, rows_of, sql_rows
+from tests.helpers import assert_same_rows, in_order, minute, play_of, rows_of, sql_rows
 from tests.plain_extractor import logged_records
 
 
@@ -99,6 +101,38 @@ def test_the_load_stream_recovers_from_a_stop_within_or_after_a_batch(spark, tmp
     assert rows_of(warehouse.audit.read().where("step = 'found'"), "run", "n_rows") == [(1, 2), (2, 3)]
 
 
+@pytest.mark.parametrize("table", ["artist", "song", "links", "play", "staged_plays", "quarantine", "audit"])
+def test_a_resumed_batch_reports_the_counts_of_an_undisturbed_one(spark, tmp_path, log, stop_at, table):
+    warehouse = Warehouse(spark, tmp_path / "warehouse").copy_in(
+        song=small_frame(spark, [(7, "Old Bells", None)], schemas.SONG),
+        play=play_of(spark, [("old", 7, minute(0))] * 3),
+        staged_plays=small_frame(spark, [(1, *made_up.record().values())], schemas.STAGING),
+    )
+    paths = log.folder.path, warehouse.path, tmp_path / "progress"
+    deliver(log, scanned(0), scanned(0), scanned(0, contentid="8"), "made-up junk")
+    with stop_at(table), pytest.raises(StreamingQueryException):
+        jobs.stream_refresh(spark, *paths).awaitTermination()
+    jobs.stream_refresh(spark, *paths).awaitTermination()
+    assert LoadCounts(**dict(rows_of(warehouse.audit.read(), "step", "n_rows"))) == LoadCounts(
+        cleared=1, found=4, pushed=3, rejected=1, artists=1, songs=1, plays=3, linked=2, duplicates=3
+    )
+
+
+def test_a_running_stream_leaves_no_scratch_files_behind(spark, tmp_path, log):
+    (tmp_path / "list.txt").write_text("a")
+    landing = Table(spark, tmp_path / "landing", schemas.LANDED_PAGES)
+    page = 1, made_up.url("a"), minute(0), made_up.page([("", "x", "y", "7")])
+    landing.append(small_frame(spark, [page], schemas.LANDED_PAGES))
+    scratch = Path(urlparse(shared_dir(spark)).path)
+    before = set(scratch.rglob("*"))
+    paths = tmp_path / "list.txt", landing.folder.path, log.folder.path, tmp_path / "progress"
+    jobs.stream_ingest(spark, *paths).awaitTermination()
+    paths = log.folder.path, tmp_path / "warehouse", tmp_path / "loaded"
+    jobs.stream_refresh(spark, *paths).awaitTermination()
+    assert Warehouse(spark, tmp_path / "warehouse").play.summary().n_rows == 1
+    assert set(scratch.rglob("*")) <= before
+
+
 def test_both_streams_together_give_the_plays_of_the_batch_jobs(spark, small_data):
     streamed = streams.stream_pages_to_warehouse(spark, small_data).collect()
     in_batch = loading.pages_to_warehouse(spark, small_data)
@@ -142,3 +176,81 @@ def test_a_late_record_never_replaces_what_is_playing_now(spark, tmp_path, log):
     deliver(log, scanned(5, tracktitle="late"))
     view.follow(log.folder.path).awaitTermination()
     assert rows_of(view.read(), "seq", "tracktitle") == [(1, "newest")]
+
+
+@pytest.fixture
+def partitions_read(monkeypatch):
+    """Collects the partition folders that tables are asked for and have."""
+    read, folders = Table.read_partitions, set()
+
+    def recording(table, values):
+        rows = read(table, values)
+        folders.update(file.split("/")[-2] for file in rows.inputFiles())
+        return rows
+
+    monkeypatch.setattr(Table, "read_partitions", recording)
+    return folders
+
+
+def test_a_session_grows_past_midnight_and_older_ones_are_not_read(spark, tmp_path, log, partitions_read):
+    deliver(log, scanned(-9000), scanned(-10))
+    views.ScanSessions(spark, tmp_path / "view").follow(log.folder.path).awaitTermination()
+    deliver(log, scanned(50))
+    view = views.ScanSessions(spark, tmp_path / "view")
+    view.follow(log.folder.path).awaitTermination()
+    assert partitions_read == {"end_date=2017-12-03"}
+    expected = [("st01", minute(-9000), minute(-9000), 1, 1), ("st01", minute(-10), minute(50), 2, 2)]
+    assert rows_of(view.read()) == expected
+
+
+def test_an_airing_is_emitted_once_even_after_a_stop(spark, tmp_path, log, stop_at):
+    view = views.NewAirings(spark, tmp_path / "view")
+    deliver(log, scanned(0), scanned(1))
+    with stop_at("airings"), pytest.raises(StreamingQueryException):
+        view.follow(log.folder.path).awaitTermination()
+    view.follow(log.folder.path).awaitTermination()
+    forget_last_commit(tmp_path / "view" / "progress")
+    view.follow(log.folder.path).awaitTermination()
+    assert rows_of(view.read()) == [("st01", 7, minute(905))]
+
+
+def test_the_artist_chart_survives_a_stop_and_credits_songs_loaded_meanwhile(spark, tmp_path, log, stop_at):
+    warehouse = Warehouse(spark, tmp_path / "warehouse").copy_in(
+        artist=small_frame(spark, [(1, "Ada"), (2, "Bo")], schemas.ARTIST),
+        song=small_frame(spark, [(7, "Bells", 1)], schemas.SONG),
+    )
+    view = views.ArtistChart(spark, tmp_path / "view", warehouse.song, warehouse.artist)
+    deliver(log, scanned(0), scanned(0, contentid="8"))
+    with stop_at("chart"), pytest.raises(StreamingQueryException):
+        view.follow(log.folder.path).awaitTermination()
+    view.follow(log.folder.path).awaitTermination()
+    assert rows_of(view.read(), "chart_rank", "artist_name", "n_airings") == [(1, "Ada", 1)]
+
+    warehouse.song.append(small_frame(spark, [(8, "Snow", 2)], schemas.SONG))
+    deliver(log, scanned(0, contentid="8", playtime="4:00 PM"))
+    view.follow(log.folder.path).awaitTermination()
+    assert rows_of(view.read(), "chart_rank", "artist_name", "n_airings") == [(1, "Bo", 2), (2, "Ada", 1)]
+
+
+def test_playlist_adds_resume_from_their_own_memory(spark, tmp_path, log, stop_at, partitions_read):
+    warehouse = Warehouse(spark, tmp_path / "warehouse").copy_in(
+        song=small_frame(spark, [(7, "Bells", 1)], schemas.SONG),
+        play=play_of(spark, [("st01", song, minute(0)) for song in range(20)]),
+    )
+    deliver(log, scanned(0), scanned(0, contentid="99"))
+    view = views.PlaylistAdds(spark, tmp_path / "view", warehouse.play, warehouse.song)
+    with stop_at("alerts"), pytest.raises(StreamingQueryException):
+        view.follow(log.folder.path).awaitTermination()
+
+    restarted = views.PlaylistAdds(spark, tmp_path / "view", play=None, song=None)
+    with stop_at("pairs_in_32"), pytest.raises(StreamingQueryException):
+        restarted.follow(log.folder.path).awaitTermination()
+    deliver(log, scanned(1, contentid="99"))
+    for _ in range(2):
+        restarted.follow(log.folder.path).awaitTermination()
+    partitions_read.clear()
+    deliver(log, scanned(0, station="other"))
+    restarted.follow(log.folder.path).awaitTermination()
+    assert len(partitions_read) == 1
+    alerts = rows_of(restarted.read(), "station", "contentid", "seq", "new_song")
+    assert alerts == [("other", 7, 4, False), ("st01", 99, 2, True)]

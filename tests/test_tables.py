@@ -51,6 +51,12 @@ def test_a_write_that_fails_midway_leaves_nothing_visible(spark, tmp_path, frame
     assert rows_of(table.read()) == [(1, 1)]
 
 
+def test_a_write_that_cannot_be_published_cleans_up_after_itself(table, frame, tmp_path, stop_at):
+    with stop_at("table"), pytest.raises(InterruptedError):
+        table.append(frame((1, 1)))
+    assert not list((tmp_path / "table").iterdir())
+
+
 def test_tasks_that_fail_once_neither_repeat_nor_miscount_rows(spark, tmp_path):
     def fail_first_attempt(batches):
         yield from batches
@@ -74,17 +80,19 @@ def test_compaction_keeps_the_rows_and_what_is_known_about_them(table, frame):
         table.append(frame((number, 0)), MicroBatch("a", number), deduplicated=True)
     before = table.summary()
     table.compact()
-    assert table.summary() == dataclasses.replace(before, version=2, batch=1)
+    assert table.summary() == dataclasses.replace(before, version=2, batch=1, partitions={"0": [1]})
     assert rows_of(table.read()) == [(0, 0), (1, 0)]
     assert before.deduplicated
     table.append(frame((0, 0)))
     assert not table.summary().deduplicated
 
 
-def test_one_partition_is_read_alone(table, frame):
-    table.append(frame((1, 1), (2, 2)))
-    assert rows_of(table.read_partitions([2])) == [(2, 2)]
-    assert "PartitionFilters: [isnotnull(part" in final_plan(table.read_partitions([2]))
+def test_one_partition_is_read_without_listing_the_others(table, frame):
+    for rows in ([(1, 1), (2, 2)], [(3, 1)], [(4, 2)]):
+        table.append(frame(*rows))
+    assert rows_of(table.read_partitions([2, 9])) == [(2, 2), (4, 2)]
+    assert "InMemoryFileIndex(2 paths)" in final_plan(table.read_partitions([2, 9]))
+    assert rows_of(table.read_partitions([9])) == []
 
 
 def test_plain_parquet_is_read_but_never_written_to(table, frame):
@@ -110,3 +118,13 @@ def test_keyed_updates_and_removals_survive_compaction(spark, tmp_path, frame):
     table.upsert(frame((4, 3)), MicroBatch("s", 3))
     assert rows_of(table.read()) == [(1, None), (3, 2), (4, 3)]
     assert (tmp_path / "version=2").exists()
+
+
+def test_a_busy_partition_is_compacted_alone(spark, tmp_path, frame):
+    table = KeyedTable(spark, tmp_path, SCHEMA, ["part", "id"], compact_every=2, partition_by="part")
+    table.upsert(frame((0, 1), (0, 2)))
+    for number in range(1, 6):
+        table.upsert(frame((number, 2)), retired=frame((number - 1, 2), (number, 2)))
+    assert rows_of(table.read()) == [(0, 1), (5, 2)]
+    assert len(table.partitions()["2"]) <= 2
+    assert len(list(tmp_path.rglob("part=1"))) == 1
