@@ -11,13 +11,28 @@ from airledger.functions.fields import DEFAULT_YEAR, Year
 from airledger.operators.records import import_plays_json
 from airledger.operators.stations import DEFAULT_SITE, Site
 from airledger.plans import log_upkeep
+from airledger.plans.archive import run_archive
+from airledger.plans.consolidation import run_consolidate
+from airledger.plans.database_load import read_database, run_database_load
 from airledger.plans.end_to_end import run_scrape_and_load
 from airledger.plans.load import InvalidRecords, remove_duplicate_plays, run_load
 from airledger.plans.publish import publish_play_history
+from airledger.plans.recovery import run_recover
 from airledger.plans.scrape import gather_page_files, run_scrape
-from airledger.queries import airplay, catalog, learning, loading, log, monitoring, relations, scraping
+from airledger.queries import (
+    airplay,
+    catalog,
+    learning,
+    loading,
+    log,
+    monitoring,
+    relations,
+    scraping,
+    upkeep,
+)
 from airledger.session import build_session
-from airledger.sources.dataset import read_tables
+from airledger.sources.database import Database
+from airledger.sources.dataset import open_table, read_tables
 from airledger.sources.play_log import copy_play_log, scan_play_log
 from airledger.sources.staging import DatabaseStaging
 from airledger.sources.warehouse import Warehouse
@@ -40,7 +55,7 @@ def reports() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """The batch queries by name."""
     return {
         name: function
-        for module in (airplay, catalog, learning, loading, log, monitoring, relations, scraping)
+        for module in (airplay, catalog, learning, loading, log, monitoring, relations, scraping, upkeep)
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and not name.startswith("_")
     }
@@ -68,10 +83,23 @@ def load(
     staging: Sequence[str] = (),
 ) -> None:
     """Fold the whole log into the warehouse."""
-    database = DatabaseStaging(spark, *staging) if staging else None
+    database = DatabaseStaging(Database(spark, staging[0]), staging[1]) if staging else None
     run_load(spark, log, warehouse, year=year, strict=strict, staging=database)
 
 
+def load_database(
+    spark: SparkSession,
+    log: str,
+    url: str,
+    quarantine: str,
+    *,
+    year: Year = DEFAULT_YEAR,
+    strict: bool = False,
+) -> None:
+    """Fold the whole log into the artist, song and play tables of the database at a JDBC URL."""
+    run_database_load(spark, log, Database(spark, url), quarantine, year=year, strict=strict)
+
+
 def scrape_and_load(
     spark: SparkSession,
     stations: str,
@@ -79,11 +107,31 @@ def scrape_and_load(
     log: str,
     warehouse: str,
     *,
+    counts: str = "",
+    account: str = "",
     site: Site = DEFAULT_SITE,
     year: Year = DEFAULT_YEAR,
 ) -> None:
     """Run scrape and then load."""
-    run_scrape_and_load(spark, stations, pages, log, warehouse, site=site, year=year)
+    paths = stations, pages, log, warehouse
+    run_scrape_and_load(spark, *paths, report_path=counts, account_path=account, site=site, year=year)
+
+
+def recover(spark: SparkSession, log: str, warehouse: str) -> None:
+    """Store the rejected plays whose content id or date can be worked out."""
+    run_recover(spark, log, warehouse)
+
+
+def archive_log(
+    spark: SparkSession, log: str, warehouse: str, archive: str, *, year: Year = DEFAULT_YEAR
+) -> None:
+    """Move the records that the warehouse has fully absorbed from the log to an archive."""
+    run_archive(spark, log, warehouse, archive, year=year)
+
+
+def consolidate(spark: SparkSession, warehouse: str, target: str) -> None:
+    """Publish a copy of the warehouse in which split artists and re-released songs are merged."""
+    run_consolidate(spark, warehouse, target)
 
 
 def list_log(spark: SparkSession, log: str, listing: str) -> None:
@@ -113,9 +161,12 @@ def import_log(spark: SparkSession, source: str, log: str) -> None:
     copy_play_log(spark, source, log)
 
 
-def import_warehouse(spark: SparkSession, data_dir: str, warehouse: str) -> None:
-    """Start a warehouse from the artist, song and play tables of a data set."""
-    artist, song, play = read_tables(spark, data_dir, "artist", "song", "play")
+def import_warehouse(spark: SparkSession, source: str, warehouse: str) -> None:
+    """Start a warehouse from the artist, song and play tables of a data set, or of a JDBC URL."""
+    if source.startswith("jdbc:"):
+        artist, song, play = read_database(Database(spark, source))
+    else:
+        artist, song, play = read_tables(spark, source, "artist", "song", "play")
     Warehouse(spark, warehouse).copy_in(artist=artist, song=song, play=play)
 
 
@@ -182,7 +233,7 @@ def stream_view(
 ) -> None:
     """Keep a live view of the log up to date."""
     kind, tables = _VIEWS[view]
-    live = kind(spark, output, *read_tables(spark, warehouse, *tables))
+    live = kind(spark, output, *[open_table(spark, warehouse, name) for name in tables])
     live.follow(log, year=year, every=every).awaitTermination()
 
 
@@ -190,7 +241,11 @@ COMMANDS = (
     gather,
     scrape,
     load,
+    load_database,
     scrape_and_load,
+    recover,
+    archive_log,
+    consolidate,
     list_log,
     validate_log,
     compact_log,
@@ -226,7 +281,8 @@ def build_parser() -> argparse.ArgumentParser:
         "year": {"type": _year, "help": "the play dates' year (%(default)s), or 'auto' to go by each scan"},
         "strict": {"action": "store_true", "help": "fail on any bad record before writing"},
         "staging": {"nargs": 2, "metavar": ("JDBC_URL", "TABLE"), "help": "stage in a database table"},
-        "counts": {"help": "a table to which each page's track count is added"},
+        "counts": {"help": "the table to which each page's track count is added (<log>_counts)"},
+        "account": {"help": "a table to which the fate of each page's tracks is added"},
         "every": {"help": "keep running at this interval, such as '5 minutes', instead of catching up once"},
     }
     parser = argparse.ArgumentParser(prog="airledger", description="Radio airplay on Spark.")

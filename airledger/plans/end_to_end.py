@@ -1,16 +1,56 @@
-"""Scrape and load in one go."""
+"""Scrape and load in one go, if wanted with an account of what became of each page."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from airledger import schemas
 from airledger.analytics.airings import named_catalog
 from airledger.functions.fields import DEFAULT_YEAR, Year
-from airledger.operators.joins import hot_keys, salted_lookup
+from airledger.operators import dimensions
+from airledger.operators.joins import hot_keys, salted_lookup, stacked
+from airledger.operators.plays import missing_plays
+from airledger.operators.records import check_log
 from airledger.operators.stations import DEFAULT_SITE, Site
-from airledger.plans.load import LoadCounts, run_load
+from airledger.plans.load import Batch, LoadCounts, load_batch, prepare_batch
 from airledger.plans.scrape import run_scrape
+from airledger.sources.play_log import log_table, scan_play_log
+from airledger.sources.table import Table
 from airledger.sources.warehouse import Warehouse
 
 
+def page_account(page_counts: DataFrame, logged: DataFrame, batch: Batch, warehouse: Warehouse) -> DataFrame:
+    """What loading the batch into the warehouse, as it is now, does with each page's ``logged`` records.
+
+    A new play, song or artist is put down to the first valid record of the batch that has it.
+    """
+
+    def firsts(key: str) -> DataFrame:
+        return batch.valid.groupBy(key).agg(F.min("seq").alias("seq"))
+
+    effects = {
+        "n_rejected": batch.rejected,
+        "n_loaded": missing_plays(batch.valid, warehouse.play.read_partitions(batch.scan_dates)),
+        "n_new_songs": dimensions.unknown_songs(firsts("contentid"), warehouse.song.read()),
+        "n_new_artists": dimensions.unknown_artists(firsts("trackartist"), warehouse.artist.read()),
+    }
+    events = stacked("effect", **{name: rows.select("seq") for name, rows in effects.items()})
+    per_page = (
+        logged.select("seq", "page_id")
+        .join(events, "seq", "left")
+        .groupBy("page_id")
+        .agg(
+            F.min("seq").alias("first_seq"),
+            F.max("seq").alias("last_seq"),
+            *[F.count_if(F.col("effect") == name).alias(name) for name in effects],
+        )
+    )
+    return (
+        page_counts.join(per_page, "page_id", "left")
+        .fillna(0, list(effects))
+        .withColumn("n_duplicates", F.col("n_tracks") - F.col("n_rejected") - F.col("n_loaded"))
+    )
+
+
 def run_scrape_and_load(
     spark: SparkSession,
     stations_path: str,
@@ -18,12 +58,25 @@ def run_scrape_and_load(
     log_path: str,
     warehouse_path: str,
     *,
+    report_path: str | None = None,
+    account_path: str | None = None,
     site: Site = DEFAULT_SITE,
     year: Year = DEFAULT_YEAR,
 ) -> LoadCounts:
-    """Log the tracks of the landed pages, then load the log into the warehouse."""
-    run_scrape(spark, stations_path, pages_path, log_path, site=site)
-    return run_load(spark, log_path, warehouse_path, year=year)
+    """Log the tracks of the landed pages, then load the whole log into the warehouse.
+
+    With ``account_path``, the :func:`page_account` of this run is added to the table there.
+    """
+    last_seq = log_table(spark, log_path).summary().last_id or 0
+    scrape = run_scrape(spark, stations_path, pages_path, log_path, report_path=report_path, site=site)
+    log, warehouse = scan_play_log(spark, log_path), Warehouse(spark, warehouse_path)
+    batch = prepare_batch(check_log(log, year))
+    if not account_path:
+        return load_batch(batch, warehouse)
+    account = page_account(scrape.page_counts, log.where(F.col("seq") > last_seq), batch, warehouse)
+    counts = load_batch(batch, warehouse)
+    Table(spark, account_path, schemas.PAGE_ACCOUNT).append(account)
+    return counts
 
 
 def named_plays(warehouse: Warehouse) -> DataFrame:

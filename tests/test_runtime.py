@@ -4,8 +4,9 @@ from types import SimpleNamespace
 
 import pytest
 
-from airledger.queries import airplay, catalog, learning, loading, log, relations, streams
-from airledger.runtime import scratch_dir, shared_dir, spread
+from airledger.queries import airplay, catalog, learning, loading, log, relations, streams, upkeep
+from airledger.runtime import discard, scratch_dir, scratch_scope, scratch_table, shared_dir, spread
+from airledger.sources.folder import Folder
 
 
 def session_on(master: str, settings: dict[str, str]) -> SimpleNamespace:
@@ -32,6 +33,20 @@ def test_scratch_folders_are_new_and_shared(spark):
     assert first.startswith(shared_dir(spark))
 
 
+def test_a_scope_removes_what_was_made_in_it_and_nothing_else(spark):
+    def exists(table):
+        return Folder(spark, table.inputFiles()[0]).exists()
+
+    outer = scratch_table(spark.range(3))
+    with scratch_scope():
+        inner = scratch_table(outer)
+    assert (exists(outer), exists(inner)) == (True, False)
+    with pytest.raises(KeyError):
+        discard(spark.read.parquet(*outer.inputFiles()))
+    discard(outer)
+    assert not exists(outer)
+
+
 def test_only_small_scans_are_spread(spark):
     cores = spark.sparkContext.defaultParallelism
     assert spread(spark.range(99, numPartitions=1), "id").rdd.getNumPartitions() == cores
@@ -50,6 +65,11 @@ def test_only_small_scans_are_spread(spark):
         relations.simulcast_networks,
         catalog.artist_alias_groups,
         streams.stream_new_airings,
+        streams.stream_scan_sessions,
+        upkeep.trace_pages_to_plays,
+        upkeep.consolidate_catalog,
+        upkeep.archive_loaded_log,
+        upkeep.recover_rejected_plays,
         learning.cluster_stations,
         learning.classify_station_format,
         learning.recommend_songs,
