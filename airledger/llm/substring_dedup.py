@@ -20,13 +20,12 @@ from pyspark.sql import functions as F
 from airledger.llm import windows
 from airledger.llm.documents import KEY, View, quotient, utf8, with_key
 from airledger.llm.induced_sort import MAX_DEPTH, Memory
-from airledger.operators.joins import salted_lookup
+from airledger.operators.joins import heaviest_keys, salted_lookup
 from airledger.runtime import discard, freeing_shuffles, measured, scratch_table
 
 _PIECE = [*KEY, "start"]
 _PIECE_COLUMNS = "doc_order BIGINT, doc_hash BIGINT, start BIGINT"
 _REGION_BYTES = 2048
-_SALTED_ANCHORS = 100
 
 
 @dataclass(frozen=True)
@@ -73,8 +72,7 @@ def _routes(pieces: DataFrame, width: int, anchor_bytes: int, crowd: int) -> tup
         .drop("n_places")
     )
     crowded = F.col("n_runs") > crowd
-    commonest = shared.where(crowded).orderBy(F.desc("n_runs")).limit(_SALTED_ANCHORS)
-    hot = [row[0] for row in commonest.select(F.xxhash64("anchor")).collect()]
+    hot = heaviest_keys(shared.where(crowded), ["anchor"], "n_runs")
 
     # A power of two, so that neighbouring anchors mostly agree on it.
     n_parts = F.pow(2, F.ceil(F.log2(F.ceil(F.col("n_runs") / crowd)))).cast("long")
@@ -90,6 +88,16 @@ def _routes(pieces: DataFrame, width: int, anchor_bytes: int, crowd: int) -> tup
     return routes, facts["n_windows"] or 0
 
 
+def _with_routes(pieces: DataFrame, routes: DataFrame) -> DataFrame:
+    """Each distinct piece with its routes, for one shuffle of the text.
+
+    The constant ``start`` of whole texts would be optimised out of the grouping key but not out of the
+    join key, which costs a second shuffle. Both therefore go by a number derived from it.
+    """
+    piece, key = F.col("doc_hash").bitwiseXOR(F.col("start")).alias("piece"), [*KEY, "piece"]
+    return pieces.select("*", piece).dropDuplicates(key).join(routes.select(*KEY, piece, "routes"), key)
+
+
 def _merged(repeats: DataFrame) -> DataFrame:
     """Join each document's byte ranges that touch or overlap into its sorted ``spans``."""
     in_order = Window.partitionBy(*KEY).orderBy("start")
@@ -110,8 +118,7 @@ def _repeated_spans(pieces: DataFrame, width: int, sharding: Sharding) -> DataFr
     for anchor_bytes, crowd in _rounds(width, sharding.crowd):
         routes, n_windows = _routes(pieces, width, anchor_bytes, crowd)
         shards = (
-            pieces.dropDuplicates(_PIECE)
-            .join(routes, _PIECE)
+            _with_routes(pieces, routes)
             .mapInArrow(
                 partial(windows.cut_routes, width=width),
                 f"{_PIECE_COLUMNS}, data BINARY, route BIGINT, crowded BOOLEAN",
