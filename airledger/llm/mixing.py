@@ -21,7 +21,8 @@ from airledger.operators.ordering import assign_sequence
 from airledger.runtime import discard, measured, scratch_table, with_columns_once
 
 _TOLERANCE = 1e-6
-_PRIORITY_BANDS = 1 << 14
+_PRIORITY_BITS = 48
+_BAND_BITS = 8
 
 
 @dataclass(frozen=True)
@@ -45,11 +46,11 @@ class Mix:
         )
 
     def priority(self) -> Column:
-        """A number from 0 to 1 that is below a half as often as the ``rate`` should be rounded up."""
+        """A number that is in the lower half of its range as often as the ``rate`` should be rounded up."""
         draw = (F.shiftrightunsigned(F.xxhash64("doc_hash", F.lit(self.seed)), 12) + 0.5) / 2.0**52
         fraction = F.col("rate") % 1
         against = draw * (1 - fraction)
-        return F.when(fraction > 0, against / (against + (1 - draw) * fraction))
+        return F.when(fraction > 0, F.floor(against / (against + (1 - draw) * fraction) * 2**_PRIORITY_BITS))
 
 
 def cycled_weights(documents: DataFrame, cycle: Sequence[float]) -> DataFrame:
@@ -133,37 +134,41 @@ def _solve_tilts(sized: DataFrame, weights: DataFrame, mix: Mix) -> DataFrame:
             return tilts.select("source", "source_size", "target", "tilt")
 
 
+def _narrowed(rated: DataFrame, ranges: DataFrame, shift: int, hot: Sequence[int]) -> DataFrame:
+    """Cut each source's range of priorities into bands, and keep the last before which words are ``missing``."""
+    so_far = F.sum("offered").over(Window.partitionBy("source").orderBy("low"))
+    return (
+        salted_lookup(rated, ranges.drop("offered"), ["source"], hot, salt_by=["doc_hash"])
+        .where("priority BETWEEN low AND high")
+        .groupBy("source", "missing", F.shiftright("priority", shift))
+        .agg(F.min("priority").alias("low"), F.max("priority").alias("high"), F.sum("size").alias("offered"))
+        .withColumn("missing", F.col("missing") - (so_far - F.col("offered")))
+        .where("missing > 0")
+        .groupBy("source")
+        .agg(F.max(F.struct("low", "high", "missing", "offered")).alias("band"))
+        .select("source", "band.*")
+    )
+
+
 def _cutoffs(rated: DataFrame, hot: Sequence[int]) -> DataFrame:
     """For each source, the highest ``priority`` whose rate is rounded up, as ``cutoff``.
 
     Rates are rounded up in order of priority while that brings the source nearer to its target, which
-    is Pareto sampling (Rosén, 1997). Sums over narrow bands of priority locate the cutoff, so only
-    the documents of one band per source are sorted.
+    is Pareto sampling (Rosén, 1997). No source is sorted for it: sums over ever narrower bands of
+    priority close in on the document at which the target is reached.
     """
-    banded = rated.withColumn("band", F.floor(F.col("priority") * _PRIORITY_BANDS))
-    bands = banded.groupBy("source", "target", "band").agg(
-        F.sum(F.floor("rate") * F.col("size")).alias("certain"), F.sum("size").alias("offered")
-    )
-    by_source = Window.partitionBy("source")
-    so_far = F.sum("offered").over(by_source.orderBy(F.asc_nulls_last("band")))
-    missing = F.col("target") - F.sum("certain").over(by_source) - (so_far - F.col("offered"))
-    last_bands = scratch_table(
-        bands.withColumn("missing", missing)
-        .where("band IS NOT NULL AND missing > 0")
-        .groupBy("source")
-        .agg(F.max("band").alias("last_band"), F.min("missing").alias("missing"))
-    )
-    so_far = F.sum("offered").over(by_source.orderBy("priority"))
-    below_band = F.col("band") / _PRIORITY_BANDS * (1 - 2.0**-53)
-    return (
-        salted_lookup(banded, last_bands, ["source"], hot, salt_by=["doc_hash"])
-        .where("band = last_band")
-        .groupBy("source", "band", "missing", "priority")
-        .agg(F.sum("size").alias("offered"))
-        .withColumn("helps", so_far - F.col("offered") / 2 < F.col("missing"))
-        .groupBy("source")
-        .agg(F.max(F.when(F.col("helps"), F.col("priority")).otherwise(below_band)).alias("cutoff"))
-    )
+    missing = F.col("target") - F.sum(F.floor("rate") * F.col("size"))
+    everything = F.lit(0).alias("low"), F.lit(2**_PRIORITY_BITS).alias("high")
+    totals = rated.groupBy("source", "target").agg(missing.alias("missing"), *everything)
+    ranges, n_open = scratch_table(totals.drop("target")), F.count_if(F.col("low") < F.col("high"))
+    for shift in range(_PRIORITY_BITS - _BAND_BITS, -1, -_BAND_BITS):
+        narrower, facts = measured(scratch_table, _narrowed(rated, ranges, shift, hot), n_open=n_open)
+        discard(ranges)
+        ranges = narrower
+        if not facts["n_open"]:
+            break
+    overshoots = F.col("offered") >= 2 * F.col("missing")
+    return ranges.select("source", (F.col("low") - overshoots.cast("int")).alias("cutoff"))
 
 
 def mix_sources(documents: DataFrame, weights: DataFrame, mix: Mix = Mix()) -> DataFrame:
