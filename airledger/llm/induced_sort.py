@@ -16,24 +16,17 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from airledger.llm.ragged import ranges
-from airledger.llm.spill import SpillQueue, spill_array
+from airledger.llm.ragged import ranges, stable_order
+from airledger.llm.spill import Memory, SpillQueue, spill_array
+from airledger.llm.stretch_sort import StretchSort
 
 _POSITION_SHIFT = 16
 _SEED = 1 << 15
-MAX_DEPTH = _SEED - 1
+MAX_DEPTH = 4096
 
 Block = tuple[np.ndarray, np.ndarray]
 
 
-@dataclass(frozen=True)
-class Memory:
-    """Each queue or array may keep ``max_bytes`` in memory, and ``block`` tuples are worked on at once."""
-
-    max_bytes: int = 16 << 20
-    block: int = 1 << 16
-
-
 @dataclass(frozen=True)
 class _Text:
     """One level of the recursion. ``edges`` cut the alphabet into the buckets that are queue priorities.
@@ -71,13 +64,6 @@ def _run_lengths(holds: Callable[[np.ndarray, np.ndarray], np.ndarray], limits:
     return np.minimum(lengths, np.maximum(limits, 0))
 
 
-def _stable_order(keys: np.ndarray) -> np.ndarray:
-    if keys.itemsize == 1:
-        return np.argsort(keys, kind="stable")
-    bits = len(keys).bit_length()
-    return np.sort(keys.astype(np.int64) << bits | np.arange(len(keys))) & ((1 << bits) - 1)
-
-
 def _range_minima(values: np.ndarray, after: np.ndarray, last: np.ndarray) -> np.ndarray:
     """The least of ``values[after + 1 : last + 1]`` for many ranges, from a table of doubling widths."""
     levels = np.frexp((last - after).astype(np.float32))[1] - 1
@@ -91,7 +77,7 @@ def _range_minima(values: np.ndarray, after: np.ndarray, last: np.ndarray) -> np
 
 
 class _Sweep:
-    """One pass over the alphabet, upward or downward. With ``depth`` 0 it carries no prefix lengths."""
+    """One pass over the alphabet, upward or downward, that measures shared prefixes up to ``depth``."""
 
     def __init__(self, text: _Text, queue: SpillQueue, depth: int, upward: bool):
         self.text, self.queue, self.depth = text, queue, depth
@@ -121,22 +107,23 @@ class _Sweep:
         while self.queue:
             tuples, before, induces = self._next_block()
             positions, flags = tuples >> _POSITION_SHIFT, tuples.astype(np.uint16)
-            shared = flags & MAX_DEPTH
-            if self.depth:
-                unknown = np.flatnonzero(shared == 0)
-                others = np.where(unknown > 0, positions[unknown - 1], previous)
-                shared[unknown] = self.text.common_prefix(positions[unknown], others, self.depth)
-                previous = positions[-1]
+            shared = flags & (_SEED - 1)
+            unknown = np.flatnonzero(shared == 0)
+            others = np.where(unknown > 0, positions[unknown - 1], previous)
+            shared[unknown] = self.text.common_prefix(positions[unknown], others, self.depth)
+            previous = positions[-1]
             self._induce(positions, shared, before, np.flatnonzero(induces))
             yield positions, shared, flags >= _SEED
 
-    def _induce(self, positions: np.ndarray, shared: np.ndarray, before: np.ndarray, rows: np.ndarray) -> None:
-        """Push the suffixes one symbol before ``rows``. Two with the same symbol share one more than theirs."""
-        rows = rows[_stable_order(before[rows])]
+    def _induce(
+        self, positions: np.ndarray, shared: np.ndarray, before: np.ndarray, rows: np.ndarray
+    ) -> None:
+        """Push the suffixes one symbol before ``rows``. Two that gain the same symbol share one more."""
+        rows = rows[stable_order(before[rows])]
         tuples, keys = (positions[rows] - 1) << _POSITION_SHIFT, before[rows]
-        if self.depth:
-            twins = np.flatnonzero(keys[1:] == keys[:-1])
-            tuples[1:][twins] |= np.minimum(_range_minima(shared, rows[twins], rows[1:][twins]) + 1, self.depth)
+        twins = np.flatnonzero(keys[1:] == keys[:-1])
+        between = _range_minima(shared, rows[twins], rows[1:][twins])
+        tuples[1:][twins] |= np.minimum(between + 1, self.depth)
         self.push(tuples, keys)
 
     def _look_back(self, tuples: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -147,14 +134,14 @@ class _Sweep:
         return before, follows & (positions > 0)
 
     def _next_block(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The next tuples in their final order, with the result of :meth:`_look_back` for what is left to do."""
+        """The next tuples in their final order, and :meth:`_look_back` for what they have yet to induce."""
         priority, tuples = self.queue.pop(self.text.memory.block)
         bucket = priority // 2
         if self.is_single[bucket]:
             keys = np.full(len(tuples), self.edges[bucket], self.flip.dtype)
         else:
             keys = self.keys(tuples >> _POSITION_SHIFT)
-            order = _stable_order(_class_keys(tuples, keys))
+            order = stable_order(_class_keys(tuples, keys))
             tuples, keys = tuples[order], keys[order]
         before, induces = self._look_back(tuples, keys)
         last_key = int(self.edges[bucket + 1]) - 1
@@ -221,8 +208,8 @@ def _reversed(blocks: Iterable[Block], memory: Memory) -> Iterator[Block]:
             yield tuples >> _POSITION_SHIFT, shared[:-1]
 
 
-def _induced(text: _Text, valleys: Iterable[Block], depth: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """From ascending valleys to all suffixes, descending: positions, shared lengths, whether each falls."""
+def _induced(text: _Text, valleys: Iterable[Block], depth: int) -> Iterator[Block]:
+    """From the valleys in ascending order to all suffixes in descending order."""
 
     def falling() -> Iterator[Block]:
         with SpillQueue(text.memory.max_bytes) as queue:
@@ -237,7 +224,8 @@ def _induced(text: _Text, valleys: Iterable[Block], depth: int) -> Iterator[tupl
     with SpillQueue(text.memory.max_bytes) as queue:
         downward = _Sweep(text, queue, depth, upward=False)
         downward.seed(_reversed(falling(), text.memory))
-        yield from downward.run()
+        for positions, shared, _ in downward.run():
+            yield positions, shared
 
 
 def _in_blocks(size: int, memory: Memory) -> Iterator[slice]:
@@ -250,7 +238,8 @@ def _find_valleys(text: _Text) -> np.ndarray:
     valleys, n_found = spill_array(len(symbols) // 2 + 1, np.int64, text.memory.max_bytes), 0
     changes = np.empty(0, np.int64)
     for part in _in_blocks(len(symbols) - 1, text.memory):
-        changes = np.append(changes[-1:], np.flatnonzero(symbols[1:][part] != symbols[part]) + (part.start + 1))
+        in_part = np.flatnonzero(symbols[1:][part] != symbols[part])
+        changes = np.append(changes[-1:], in_part + (part.start + 1))
         drops = symbols[changes] < symbols[changes - 1]
         found = changes[np.flatnonzero(drops[:-1] & ~drops[1:])]
         valleys[n_found : n_found + len(found)] = found
@@ -259,41 +248,18 @@ def _find_valleys(text: _Text) -> np.ndarray:
     return valleys[: n_found + 1]
 
 
-def _by_symbol(text: _Text, positions: np.ndarray) -> Block:
-    return positions[_stable_order(text.symbols[positions])], np.zeros(len(positions), np.uint16)
-
-
-def _reduce(text: _Text, valleys: np.ndarray) -> tuple[_Text, bool]:
-    """Name each stretch from a valley to the next by its rank. Also says whether all names differ.
-
-    Sweeps from valleys in any order put these stretches in order.
-    """
+def _reduce(text: _Text, valleys: np.ndarray, depth: int) -> _Text:
+    """The text in which each stretch from a valley to the next is one symbol: its rank among them."""
     memory, n_valleys = text.memory, len(valleys) - 1
-    # Valleys are at least two apart, so each has a slot. It holds the stretch's length, then its name.
-    slots = spill_array(len(text.symbols) // 2 + 1, np.uint32, memory.max_bytes)
-    for part in _in_blocks(n_valleys, memory):
-        slots[valleys[part] >> 1] = valleys[1:][part] - valleys[part] + 1
-
-    seeds = (_by_symbol(text, valleys[part]) for part in _in_blocks(n_valleys, memory))
-    name, n_named, edges = n_valleys, 0, [0, n_valleys]
-    found, lengths = np.zeros(1, np.int64), np.zeros(1, np.int64)
-    for positions, _, falls in _induced(text, seeds, 0):
-        rising = positions[np.flatnonzero(~falls)]
-        rising = rising[np.flatnonzero(text.symbols.take(rising - 1, mode="clip") > text.symbols[rising])]
-        if not len(rising):
-            continue
-        found, lengths = np.append(found[-1], rising), np.append(lengths[-1], slots[rising >> 1])
-        comparable = np.where(lengths[1:] == lengths[:-1], lengths[1:], 0)
-        names = name - np.cumsum(text.common_prefix(found[1:], found[:-1], comparable) < lengths[1:])
-        slots[rising >> 1] = names
+    sort = StretchSort(text.symbols, int(text.edges[-1]), valleys, depth, memory)
+    blocks = (np.arange(part.start, part.stop) for part in _in_blocks(n_valleys, memory))
+    reduced, n_names, n_named, edges = spill_array(n_valleys, np.uint32, memory.max_bytes), 0, 0, []
+    for numbers, differs in sort.ascending(blocks):
+        reduced[numbers] = names = np.cumsum(differs) + (n_names - 1)
         marks = names[-n_named % memory.block :: memory.block]
         edges += [*marks, *marks + 1]
-        name, n_named = int(names[-1]), n_named + len(names)
-
-    reduced = spill_array(n_valleys, np.uint32, memory.max_bytes)
-    for part in _in_blocks(n_valleys, memory):
-        reduced[part] = slots[valleys[part] >> 1]
-    return _Text(reduced, np.unique(edges), memory), name == 0
+        n_names, n_named = int(names[-1]) + 1, n_named + len(names)
+    return _Text(reduced, np.unique([*edges, n_names]), memory)
 
 
 def _by_first_symbol(text: _Text) -> Iterator[Block]:
@@ -301,11 +267,11 @@ def _by_first_symbol(text: _Text) -> Iterator[Block]:
     with SpillQueue(text.memory.max_bytes) as queue:
         downward = _Sweep(text, queue, 0, upward=False)
         for part in _in_blocks(len(text.symbols), text.memory):
-            positions = part.start + _stable_order(~text.symbols[part])
+            positions = part.start + stable_order(~text.symbols[part])
             downward.push(positions, downward.keys(positions))
         while queue:
-            positions, shared = _by_symbol(text, queue.pop(text.memory.block)[1])
-            yield positions[::-1], shared
+            _, positions = queue.pop(text.memory.block)
+            yield positions[stable_order(downward.keys(positions))], np.zeros(len(positions), np.uint16)
 
 
 def _sorted_valleys(text: _Text, depth: int) -> Iterator[Block]:
@@ -313,7 +279,8 @@ def _sorted_valleys(text: _Text, depth: int) -> Iterator[Block]:
     valleys = _find_valleys(text)
     if len(valleys) == 1:
         return
-    reduced, all_distinct = _reduce(text, valleys)
+    reduced = _reduce(text, valleys, depth)
+    all_distinct = reduced.edges[-1] == len(reduced.symbols)
     # A name stands for two symbols at least, so half the depth is enough below.
     settled = all_distinct or depth // 2 <= 1
     previous = len(text.symbols)
@@ -327,8 +294,7 @@ def _sorted_valleys(text: _Text, depth: int) -> Iterator[Block]:
 
 
 def _sorted(text: _Text, depth: int) -> Iterator[Block]:
-    for positions, shared, _ in _induced(text, _reversed(_sorted_valleys(text, depth), text.memory), depth):
-        yield positions, shared
+    return _induced(text, _reversed(_sorted_valleys(text, depth), text.memory), depth)
 
 
 def sorted_suffixes(data: np.ndarray, depth: int, memory: Memory = Memory()) -> Iterator[Block]:

@@ -38,3 +38,11 @@ def slabs(offsets: np.ndarray, size: int) -> Iterator[tuple[int, int]]:
         stop = max(first + 1, int(np.searchsorted(offsets, offsets[first] + size, "right")) - 1)
         yield first, stop
         first = stop
+
+
+def stable_order(keys: np.ndarray) -> np.ndarray:
+    """A stable ``argsort`` of non-negative integers of up to 40 bits, several times faster than NumPy's."""
+    if keys.itemsize == 1:
+        return np.argsort(keys, kind="stable")
+    bits = len(keys).bit_length()
+    return np.sort(keys.astype(np.int64) << bits | np.arange(len(keys))) & ((1 << bits) - 1)

@@ -8,6 +8,8 @@ import heapq
 import os
 import tempfile
 from collections import defaultdict, deque
+from collections.abc import Iterator
+from dataclasses import dataclass
 from typing import BinaryIO
 
 import numpy as np
@@ -15,6 +17,14 @@ import numpy as np
 _TUPLE_BYTES = 8
 
 
+@dataclass(frozen=True)
+class Memory:
+    """Each queue or array may keep ``max_bytes`` in memory, and ``block`` tuples are worked on at once."""
+
+    max_bytes: int = 16 << 20
+    block: int = 1 << 15
+
+
 def spill_file() -> BinaryIO:
     return tempfile.TemporaryFile(dir=os.environ.get("SPARK_LOCAL_DIRS", "").split(",")[0] or None)
 
@@ -76,6 +86,11 @@ class SpillQueue:
             del self._runs[priority], self._held[priority]
         return priority, np.concatenate(taken)
 
+    def drain(self, priority: int, limit: int) -> Iterator[np.ndarray]:
+        """Pop what there is of the lowest ``priority``, up to ``limit`` tuples at a time."""
+        while priority in self:
+            yield self.pop(limit)[1]
+
     def _spill(self) -> None:
         self._file = self._file or spill_file()
         offset = self._file.seek(0, os.SEEK_END)

@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from airledger.llm import windows
 from airledger.llm.documents import KEY, View, quotient, utf8, with_key
-from airledger.llm.induced_sort import MAX_DEPTH, Memory
+from airledger.llm.induced_sort import MAX_DEPTH
+from airledger.llm.spill import Memory
 from airledger.operators.joins import heaviest_keys, salted_lookup
 from airledger.runtime import discard, freeing_shuffles, measured, scratch_table
 

@@ -10,9 +10,9 @@ import numpy as np
 import pyarrow as pa
 
 from airledger.llm.documents import KEY
-from airledger.llm.induced_sort import Memory, sorted_suffixes
+from airledger.llm.induced_sort import sorted_suffixes
 from airledger.llm.ragged import binary_array, flat_bytes, offsets_of, ranges, slabs
-from airledger.llm.spill import spill_array, spill_file
+from airledger.llm.spill import Memory, spill_array, spill_file
 
 _MULTIPLIER = 0x9E3779B97F4A7C15
 _HASHED_AT_ONCE = 1 << 15
@@ -43,7 +43,9 @@ def _sliding_minima(values: np.ndarray, length: int) -> np.ndarray:
     return values
 
 
-def _located(batch: pa.RecordBatch, rows: np.ndarray, offsets: np.ndarray, **columns: object) -> pa.RecordBatch:
+def _located(
+    batch: pa.RecordBatch, rows: np.ndarray, offsets: np.ndarray | int, **columns: object
+) -> pa.RecordBatch:
     """Rows that begin at ``offsets`` within the pieces numbered ``rows``."""
     keys = {name: batch[name].take(rows) for name in KEY}
     return pa.record_batch({**keys, "start": batch["start"].to_numpy()[rows] + offsets, **columns})
@@ -62,7 +64,9 @@ def _minimizer_runs(
         yield heads + at, hashes[least[heads] & _PLACE_BITS]
 
 
-def find_anchors(batches: Iterable[pa.RecordBatch], width: int, anchor_bytes: int) -> Iterator[pa.RecordBatch]:
+def find_anchors(
+    batches: Iterable[pa.RecordBatch], width: int, anchor_bytes: int
+) -> Iterator[pa.RecordBatch]:
     """A row for each run of ``n_windows`` from ``offset`` of a piece that have the same ``anchor``.
 
     A window's anchor is the least hash of any ``anchor_bytes`` in it. That depends on nothing outside
@@ -87,7 +91,7 @@ def cut_routes(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.Rec
     for batch in batches:
         data, bounds = flat_bytes(batch["data"])
         rows, routes = batch["routes"].value_parent_indices().to_numpy(), batch["routes"].flatten()
-        offset, n_windows, route, crowded = (field.to_numpy(zero_copy_only=False) for field in routes.flatten())
+        offset, n_windows, route, crowded = map(np.asarray, routes.flatten())
         starts = bounds[rows] + offset
         ends = starts + n_windows
         joins = (starts[1:] == ends[:-1]) & (rows[1:] == rows[:-1])

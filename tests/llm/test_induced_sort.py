@@ -1,23 +1,27 @@
 import os
 import tracemalloc
+from itertools import pairwise
 
 import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from airledger.llm.induced_sort import Memory, sorted_suffixes
-from airledger.llm.spill import SpillQueue
+from airledger.llm.induced_sort import sorted_suffixes
+from airledger.llm.spill import Memory, SpillQueue
 from tests.llm.corpus import prose
 
 
 @st.composite
 def repetitive_bytes(draw):
     alphabet = draw(st.sampled_from([b"a", b"ab", b"abc", b"\x00a\xff", bytes(range(256))]))
-    phrases = draw(st.lists(st.lists(st.sampled_from(alphabet), max_size=12).map(bytes), min_size=1, max_size=4))
+    phrase = st.lists(st.sampled_from(alphabet), max_size=12).map(bytes)
+    phrases = draw(st.lists(phrase, min_size=1, max_size=4))
     return b"".join(draw(st.lists(st.sampled_from(phrases), max_size=30)))
 
 
-@given(st.lists(st.tuples(st.integers(0, 3), st.integers(0, 9), st.booleans())), st.sampled_from([8, 80, 8000]))
+@given(
+    st.lists(st.tuples(st.integers(0, 3), st.integers(0, 9), st.booleans())), st.sampled_from([8, 80, 8000])
+)
 def test_the_queue_is_first_in_first_out_within_the_lowest_priority(steps, memory_bytes):
     waiting = []
     with SpillQueue(memory_bytes) as queue:
@@ -44,7 +48,7 @@ def test_order_and_prefix_lengths_are_those_of_a_plain_sort(data, depth, memory)
     prefixes = [data[at : at + depth] for at in positions]
     assert sorted(positions) == list(range(len(data)))
     assert prefixes == sorted(prefixes, reverse=True)
-    assert shared == [len(os.path.commonprefix(pair)) for pair in zip([b"", *prefixes], prefixes, strict=False)]
+    assert shared == [len(os.path.commonprefix(pair)) for pair in pairwise([b"", *prefixes])]
 
 
 def test_a_text_is_sorted_in_far_less_memory_than_its_suffix_array_takes():
@@ -52,7 +56,7 @@ def test_a_text_is_sorted_in_far_less_memory_than_its_suffix_array_takes():
     previous, n_suffixes = b"\xff", 0
     tracemalloc.start()
     try:
-        for positions, shared in sorted_suffixes(np.frombuffer(data, np.uint8), 100, Memory(1 << 17, 1 << 12)):
+        for positions, shared in sorted_suffixes(np.frombuffer(data, np.uint8), 100, Memory(1 << 17, 4096)):
             first = data[positions[0] : positions[0] + 100]
             assert first <= previous
             assert shared[0] == len(os.path.commonprefix([first, previous]))

@@ -3,7 +3,7 @@ import re
 
 import pytest
 
-from airledger.llm.induced_sort import Memory
+from airledger.llm.spill import Memory
 from airledger.llm.substring_dedup import Sharding, find_repeats, remove_repeats
 from tests.helpers import rows_of
 from tests.llm.corpus import ODD_TEXTS, assert_carried, numbered, prose, table, with_clashing_columns
@@ -54,7 +54,7 @@ def test_crowded_anchors_and_tight_memory_change_nothing(spark, width):
 def test_texts_stay_valid_and_odd_rows_are_defined(spark):
     # The two accented letters begin with the same byte, and the two signs end with the same.
     shared = prose(1, 30)
-    rows = [(1, f"©{shared}é one"), (1, f"©{shared}é one"), (2, f"two é{shared}è two"), (None, shared), (3, None)]
+    rows = [*[(1, f"©{shared}é one")] * 2, (2, f"two é{shared}è two"), (None, shared), (3, None)]
     cleaned = remove_repeats(with_clashing_columns(table(spark, rows)))
     assert rows_of(cleaned, "doc_id", "text") == [(None, ""), *rows[:2], (2, "two  two"), (3, None)]
     assert_carried(cleaned.collect())
