@@ -12,6 +12,7 @@ meet again in a further round, under longer anchors, until no anchor is crowded.
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -26,7 +27,6 @@ from airledger.runtime import discard, freeing_shuffles, measured, scratch_table
 
 _PIECE = [*KEY, "start"]
 _PIECE_COLUMNS = "doc_order BIGINT, doc_hash BIGINT, start BIGINT"
-_REGION_BYTES = 2048
 
 
 @dataclass(frozen=True)
@@ -42,30 +42,39 @@ class Sharding:
     memory: Memory = Memory()
 
 
-def _rounds(width: int, crowd: int) -> Iterator[tuple[int, int]]:
-    """The anchor length and crowd limit of each round.
+class _Round(NamedTuple):
+    """A route takes the windows of at most about ``crowd`` copies of ``region_bytes``."""
 
-    Short anchors are few; long ones tell apart windows that merely share a phrase. The limit grows, so
-    the rounds end whatever the hashes do.
+    anchor_bytes: int
+    region_bytes: int
+    crowd: int
+
+
+def _rounds(width: int, crowd: int) -> Iterator[_Round]:
+    """Short anchors are few; long ones tell apart windows that merely share a phrase.
+
+    Later rounds get only frequent passages, so their regions are small. The crowd limit grows, so the
+    rounds end whatever the hashes do.
     """
-    yield max(width // 4, min(width, 16)), crowd
-    yield width - width // 8, crowd
+    yield _Round(max(width // 4, min(width, 16)), 20 * width, crowd)
+    yield _Round(width - width // 8, width, crowd)
     while True:
         crowd *= 2
-        yield width, crowd
+        yield _Round(width, width, crowd)
 
 
-def _routes(pieces: DataFrame, width: int, anchor_bytes: int, crowd: int) -> tuple[DataFrame, int]:
+def _routes(pieces: DataFrame, width: int, settings: _Round) -> tuple[DataFrame, int]:
     """For each piece with windows that may be repeated, their ``routes``; and the number of such windows.
 
     All windows of an anchor take the route of one region in which it occurs. The anchors along a copied
     passage choose the same region, so the passage travels in one piece.
     """
+    anchor_bytes, region_bytes, crowd = settings
     anchors = pieces.mapInArrow(
         partial(windows.find_anchors, width=width, anchor_bytes=anchor_bytes),
         f"{_PIECE_COLUMNS}, offset BIGINT, n_windows BIGINT, n_places BIGINT, anchor BIGINT",
     )
-    region = F.col("doc_hash").bitwiseXOR(quotient(F.col("start") + F.col("offset"), _REGION_BYTES))
+    region = F.col("doc_hash").bitwiseXOR(quotient(F.col("start") + F.col("offset"), region_bytes))
     shared = scratch_table(
         anchors.groupBy("anchor")
         .agg(F.count("*").alias("n_runs"), F.min(region).alias("home"), F.sum("n_places").alias("n_places"))
@@ -116,8 +125,8 @@ def _merged(repeats: DataFrame) -> DataFrame:
 def _repeated_spans(pieces: DataFrame, width: int, sharding: Sharding) -> DataFrame:
     """For each document with repeats, the ``spans`` that they cover."""
     min_shards, verdicts = int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions")), []
-    for anchor_bytes, crowd in _rounds(width, sharding.crowd):
-        routes, n_windows = _routes(pieces, width, anchor_bytes, crowd)
+    for settings in _rounds(width, sharding.crowd):
+        routes, n_windows = _routes(pieces, width, settings)
         shards = (
             _with_routes(pieces, routes)
             .mapInArrow(

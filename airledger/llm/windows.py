@@ -87,14 +87,17 @@ def find_anchors(
 
 
 def cut_routes(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    """Cut out the windows that each piece's sorted ``routes`` name; neighbours on one route stay together."""
+    """Cut out the windows that each piece's sorted ``routes`` name.
+
+    Runs on one route stay together, even across a few unique windows if that takes fewer bytes.
+    """
     for batch in batches:
         data, bounds = flat_bytes(batch["data"])
         rows, routes = batch["routes"].value_parent_indices().to_numpy(), batch["routes"].flatten()
         offset, n_windows, route, crowded = map(np.asarray, routes.flatten())
         starts = bounds[rows] + offset
         ends = starts + n_windows
-        joins = (starts[1:] == ends[:-1]) & (rows[1:] == rows[:-1])
+        joins = (starts[1:] - ends[:-1] < width) & (rows[1:] == rows[:-1])
         joins &= (route[1:] == route[:-1]) & (crowded[1:] == crowded[:-1])
         heads, tails = np.flatnonzero(np.append(True, ~joins)), np.flatnonzero(np.append(~joins, True))
         sizes = ends[tails] - starts[heads] + width - 1
