@@ -14,6 +14,7 @@ from airledger.llm.ragged import offsets_of, ranges
 _HIDDEN = 32
 _GATES = 16
 _BAGS_PER_STEP = 32
+_PASSAGES_PER_STEP = 1024
 _LEARNING_RATE = 0.01
 _WEIGHT_DECAY = 1e-4
 _MEAN_DECAY, _SQUARE_DECAY = 0.9, 0.999
@@ -28,7 +29,7 @@ def _per_passage(values: np.ndarray, bags: np.ndarray) -> np.ndarray:
 
 
 class Pooling(NamedTuple):
-    """A forward pass: the two gate layers and ``attention`` per passage, ``pooled`` and ``scores`` per bag."""
+    """A forward pass: the gate layers and ``attention`` per passage, ``pooled`` and ``scores`` per bag."""
 
     content: np.ndarray
     gate: np.ndarray
@@ -96,7 +97,7 @@ class Network(NamedTuple):
 
 
 def train(features: np.ndarray, bags: np.ndarray, labels: np.ndarray, steps: int, seed: int) -> Network:
-    """Fit a network by Adam on small random batches of bags, at a rate that falls to zero."""
+    """Fit a network by Adam at a falling rate, on random batches of bags, fewer if they are large."""
     random = np.random.default_rng(seed)
     network = Network.untrained(features.shape[1], random)
     if not len(labels):
@@ -105,6 +106,7 @@ def train(features: np.ndarray, bags: np.ndarray, labels: np.ndarray, steps: int
     sizes = np.diff(bags)
     for step in range(1, steps + 1):
         batch = random.integers(len(labels), size=_BAGS_PER_STEP)
+        batch = batch[: np.searchsorted(np.cumsum(sizes[batch]), _PASSAGES_PER_STEP) + 1]
         rows = ranges(bags[batch], sizes[batch])
         gradient = network.gradient(features[rows].astype(float), offsets_of(sizes[batch]), labels[batch])
         unbiased = np.sqrt(1 - _SQUARE_DECAY**step) / (1 - _MEAN_DECAY**step)

@@ -22,9 +22,14 @@ _SCORE = pa.struct(
 
 @dataclass(frozen=True)
 class Training:
-    """The model is fitted on at most ``max_documents`` whole labelled texts of ``max_bytes`` together."""
+    """The bounds of the labelled sample, and how the model is fitted on it.
+
+    The sample has at most ``max_documents`` whole texts, of ``max_text_bytes`` each and ``max_bytes``
+    together. Scoring has no such bounds.
+    """
 
     max_documents: int = 4000
+    max_text_bytes: int = 512 << 10
     max_bytes: int = 16 << 20
     passage_bytes: int = 512
     steps: int = 1500
@@ -69,15 +74,17 @@ def _training_sample(documents: DataFrame, labels: DataFrame, training: Training
 
     chosen, room = {}, training.max_bytes
     for row in candidates.distinct().orderBy("draw").limit(training.max_documents).collect():
-        if row["size"] <= room:
+        if row["size"] <= min(room, training.max_text_bytes):
             chosen[row["doc_id"], row["draw"]] = row["label"]
             room -= row["size"]
     rows = [(*key, label) for key, label in chosen.items()]
-    sample = F.broadcast(small_frame(documents.sparkSession, rows, "doc_id BIGINT, draw BIGINT, label DOUBLE"))
-    return texts.join(sample, ["doc_id", "draw"]).distinct().toArrow().sort_by("draw")
+    sample = small_frame(documents.sparkSession, rows, "doc_id BIGINT, draw BIGINT, label DOUBLE")
+    return texts.join(F.broadcast(sample), ["doc_id", "draw"]).distinct().toArrow().sort_by("draw")
 
 
-def fit_quality_model(documents: DataFrame, labels: DataFrame, training: Training = Training()) -> QualityModel:
+def fit_quality_model(
+    documents: DataFrame, labels: DataFrame, training: Training = Training()
+) -> QualityModel:
     """Learn from ``labels`` (``doc_id`` and a ``label`` of 0 or 1) which texts are good.
 
     Null ids and null labels teach nothing, several labels of one id are averaged, and a repeated
@@ -86,7 +93,7 @@ def fit_quality_model(documents: DataFrame, labels: DataFrame, training: Trainin
     """
     sample = _training_sample(documents, labels, training)
     passages = cut_passages(*flat_bytes(sample["data"].combine_chunks()), training.passage_bytes)
-    blocks = [passage_features(passages.data, block).astype(np.float32) for block in _in_blocks(passages.bounds)]
+    blocks = [np.float32(passage_features(passages.data, block)) for block in _in_blocks(passages.bounds)]
     features = np.concatenate([np.empty((0, N_FEATURES), np.float32), *blocks])
     network = train(features, passages.bags, sample["label"].to_numpy(), training.steps, training.seed)
     return QualityModel(network, training.passage_bytes)

@@ -63,7 +63,8 @@ def test_the_gradient_is_that_of_small_differences():
 def test_attention_finds_the_one_bad_passage_of_unseen_documents(spark, model):
     cases = [(n, bad) for n in (3, 10, 40) for bad in (None, 0, n // 2, n - 1)]
     texts = [spoiled(1000 + at, *case) for at, case in enumerate(cases)]
-    scored = rows_of(score_documents(numbered(spark, texts), model), "doc_id", "score", "n_passages", "key_passage")
+    scores = score_documents(numbered(spark, texts), model)
+    scored = rows_of(scores, "doc_id", "score", "n_passages", "key_passage")
     for (n_passages, bad), (_, score, found, key) in zip(cases, scored, strict=True):
         assert found == n_passages
         assert score > 0.9 if bad is None else (score < 0.3 and key == bad)
@@ -92,3 +93,16 @@ def test_without_examples_everything_scores_a_half(spark, examples):
     ):
         assert rows_of(score_documents(numbered(spark, ["x"]), untrained), "score") == [(0.5,)]
     assert rows_of(score_documents(table(spark, []), untrained)) == []
+
+
+def test_long_examples_make_no_training_step_larger(spark, monkeypatch):
+    gradient, sizes = Network.gradient, []
+
+    def recording(network, features, *rest):
+        sizes.append(len(features))
+        return gradient(network, features, *rest)
+
+    monkeypatch.setattr(Network, "gradient", recording)
+    documents = numbered(spark, ["x " * 100_000, "Y" * 200_000, "z" * 5_000_000])
+    fit_quality_model(documents, small_frame(spark, [(0, 1), (1, 0), (2, 0)], LABELS), Training(steps=20))
+    assert max(sizes) < 1500
