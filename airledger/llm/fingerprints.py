@@ -28,7 +28,8 @@ def _smallest(hashes: Column, k: int) -> Column:
 
 def _shingle_hashes(tokens: Column, length: int) -> Column:
     def hash_at(first: Column) -> Column:
-        return F.xxhash64(*[F.get(tokens, first + step) for step in range(length)]).bitwiseAND(_HASH_RANGE - 1)
+        shingle = [F.get(tokens, first + step) for step in range(length)]
+        return F.xxhash64(*shingle).bitwiseAND(_HASH_RANGE - 1)
 
     n_shingles = F.greatest(F.size(tokens) - (length - 1), F.least(F.size(tokens), F.lit(1)))
     return F.transform(indexes(n_shingles), hash_at)

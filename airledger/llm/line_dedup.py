@@ -61,7 +61,8 @@ def line_chunks(text: Column | str, chunking: Chunking) -> Column:
 
     @F.arrow_udf("array<string>")
     def split_chunks(texts: pa.Array) -> pa.Array:
-        return pa.array((chunking.split(one.as_py()) for one in texts), pa.list_(pa.string()), size=len(texts))
+        chunks = (chunking.split(one.as_py()) for one in texts)
+        return pa.array(chunks, pa.list_(pa.string()), size=len(texts))
 
     return split_chunks(utf8(text))
 
@@ -110,7 +111,7 @@ def remove_repeated_chunks(documents: DataFrame, chunking: Chunking = Chunking()
 
 
 def drop_repeated_chunks(documents: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
-    """The rows of :func:`remove_repeated_chunks` with their own columns only, but for those it has emptied."""
+    """The rows that :func:`remove_repeated_chunks` does not empty, with their own columns only."""
     view = View(documents, "doc_id", "text")
     cleaned = remove_repeated_chunks(view.rows, chunking)
     return view.restore(cleaned.where("n_chunks = 0 OR n_removed_chunks < n_chunks"))

@@ -9,6 +9,7 @@ with one tilt per source. The tilts minimise the convex dual of that problem and
 method. A long document weighs more in its source's total, so its rate moves further than a short one's.
 """
 
+import sys
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -113,10 +114,11 @@ def _solve_tilts(sized: DataFrame, weights: DataFrame, mix: Mix) -> DataFrame:
         F.max("size").alias("longest"),
         F.try_divide(F.sum(n_words * F.col("size").cast("double")), F.sum(n_words)).alias("typical"),
     )
-    usable = F.when(F.col("weight").between(0, 1e300), F.col("weight"))
-    weight = F.coalesce(usable, F.when(F.col("weight").isNotNull(), F.raise_error("a weight is out of range")))
+    unusable = ~F.col("weight").between(0, sys.float_info.max)
+    weight = F.when(unusable, F.raise_error("a weight is out of range")).otherwise(F.col("weight"))
     weights = weights.groupBy("source").agg(F.sum(weight).cast("double").alias("weight"))
-    sources = _with_targets(scratch_table(lookup(sources, weights, "source", "left").fillna(0, "weight")), mix)
+    weighted = scratch_table(lookup(sources, weights, "source", "left").fillna(0, "weight"))
+    sources = _with_targets(weighted, mix)
 
     # The tilt at which documents of the given size would have just the rate that their source needs.
     def tilt_for(size: str) -> Column:
@@ -124,18 +126,20 @@ def _solve_tilts(sized: DataFrame, weights: DataFrame, mix: Mix) -> DataFrame:
         return F.coalesce(F.try_divide(needed, size), F.lit(0.0))
 
     ends = (tilt_for("shortest"), tilt_for("longest"))
-    tilts = sources.withColumns({"tilt": tilt_for("typical"), "low": F.least(*ends), "high": F.greatest(*ends)})
-    stored = []
+    start = {"tilt": tilt_for("typical"), "low": F.least(*ends), "high": F.greatest(*ends)}
+    tilts, superseded = sources.withColumns(start), weighted
     while True:
-        tilts, facts = measured(scratch_table, _newton_step(sizes, tilts, mix), n=F.count_if(~F.col("settled")))
-        discard(*stored)
-        stored = [tilts]
-        if not facts["n"]:
+        step = _newton_step(sizes, tilts, mix)
+        tilts, facts = measured(scratch_table, step, n_unsettled=F.count_if(~F.col("settled")))
+        discard(superseded)
+        superseded = tilts
+        if not facts["n_unsettled"]:
+            discard(sizes)
             return tilts.select("source", "source_size", "target", "tilt")
 
 
 def _narrowed(rated: DataFrame, ranges: DataFrame, shift: int, hot: Sequence[int]) -> DataFrame:
-    """Cut each source's range of priorities into bands, and keep the last before which words are ``missing``."""
+    """Cut each source's range of priorities into bands; keep the last before which words are ``missing``."""
     so_far = F.sum("offered").over(Window.partitionBy("source").orderBy("low"))
     return (
         salted_lookup(rated, ranges.drop("offered"), ["source"], hot, salt_by=["doc_hash"])
@@ -190,6 +194,7 @@ def mix_sources(documents: DataFrame, weights: DataFrame, mix: Mix = Mix()) -> D
 
     tilts = _solve_tilts(narrow, weights, mix)
     plan = scratch_table(lookup(tilts, _cutoffs(rated(narrow, tilts), hot), "source", "left"))
+    discard(narrow)
     copies = F.floor("rate") + F.when(F.col("priority") <= F.col("cutoff"), 1).otherwise(0)
     mixed = rated(sized, plan).withColumn("copies", copies.cast("int"))
     return view.restore(mixed, "size", "source_size", "target", "rate", "copies")

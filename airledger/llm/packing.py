@@ -63,7 +63,7 @@ def pack_documents(documents: DataFrame, tokenization: Tokenization, capacity: i
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per ``sequence_id``: its ``length``, its ``ids``, and its pieces' ``doc_ids`` and ``offsets``."""
+    """Per ``sequence_id``: its ``length`` and ``ids``, and its pieces' ``doc_ids`` and ``offsets``."""
     ordered = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
     joined = F.aggregate("pieces", F.lit(b""), lambda so_far, piece: F.concat(so_far, piece["ids"]))
     return (

@@ -13,7 +13,7 @@ import numpy as np
 
 
 class Placement(NamedTuple):
-    """``n_sequences`` consecutive sequences each take ``per_sequence`` pieces of a length from an offset on."""
+    """``n_sequences`` sequences in a row each take ``per_sequence`` pieces of a length, from an offset on."""
 
     length: int
     first_sequence: int

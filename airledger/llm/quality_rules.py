@@ -136,8 +136,9 @@ def _comparisons(text: Column | str, languages: Sequence[Language]) -> Column:
         listed, shares = list(language.word_shares), list(language.word_shares.values())
 
         def histogram(hits: Column) -> Column:
-            counts = F.transform(F.lit(listed), lambda word: F.size(hits) - F.size(F.array_remove(hits, word)))
-            return F.concat(counts, F.array(seen["n"] - F.size(hits)))
+            n_hits = F.size(hits)
+            counts = F.transform(F.lit(listed), lambda word: n_hits - F.size(F.array_remove(hits, word)))
+            return F.concat(counts, F.array(seen["n"] - n_hits))
 
         word_counts = bind(F.filter(seen["common"], lambda term: term.isin(listed)), histogram)
         return F.struct(

@@ -8,7 +8,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airledger.llm import line_dedup, mixing, packing, quality_classifier, quality_rules, sharding, simhash, warc
+from airledger.llm import (
+    line_dedup,
+    mixing,
+    packing,
+    quality_classifier,
+    quality_rules,
+    sharding,
+    simhash,
+    warc,
+)
 from airledger.llm.documents import utf8
 from airledger.llm.substring_dedup import find_repeats
 from airledger.llm.tokens import Tokenization, token_pieces
@@ -42,7 +51,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document. A fifth of them is held out: their labels play no part in training."""
     documents = read(spark, data_dir).select("doc_id", "text")
     held_out = F.crc32(F.col("doc_id").cast("string")) % _FOLDS == 0
-    labels = read(spark, data_dir, "labels").where(~held_out).select("doc_id", F.col("quality").alias("label"))
+    labels = read(spark, data_dir, "labels").where(~held_out).selectExpr("doc_id", "quality AS label")
     model = quality_classifier.fit_quality_model(documents, labels)
     return quality_classifier.score_documents(documents, model).select(
         "doc_id",
@@ -94,6 +103,15 @@ def repeated_substring_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+ARCHIVED_PAGES_SQL = """
+SELECT page_id, strlen(payload) AS payload_bytes, sha1(payload) AS payload_digest,
+    if(payload_bytes >= 1000 AND page_id < latest, 'revisit', 'response') AS record_type,
+    if(record_type = 'revisit', latest, NULL) AS refers_to
+FROM (SELECT *, max(page_id) OVER (PARTITION BY payload) AS latest
+      FROM (SELECT page_id, coalesce(html, '') AS payload FROM pages))
+"""
+
+
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive all pages in a scratch folder, and report what reading the archive gives for each."""
     path = scratch_dir(spark, "archive")

@@ -16,6 +16,8 @@ from airledger.llm.documents import text_or_empty
 from airledger.llm.ragged import binary_array, flat_bytes, offsets_of, ranges, slabs
 
 ID_TYPE = np.dtype("<u4")
+# The ids of several texts in a row, and how many each has.
+Encoded = tuple[np.ndarray, np.ndarray]
 
 _PIECE_COLUMNS = "piece INT, start BIGINT, length BIGINT, ids BINARY"
 _VOCABULARY_BYTES = 1 << 25
@@ -37,13 +39,12 @@ class Tokenization:
     word_by_word: bool = False
 
 
-def _encode_each(tokenizer: Tokenizer, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of all the texts in a row, and how many each has."""
+def _encode_each(tokenizer: Tokenizer, texts: list[str]) -> Encoded:
     ids = [encoding.ids for encoding in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
     return np.fromiter(chain.from_iterable(ids), ID_TYPE), np.fromiter(map(len, ids), np.int64)
 
 
-def _encode_words(tokenizer: Tokenizer, words: list[str], marker: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _encode_words(tokenizer: Tokenizer, words: list[str], marker: np.ndarray) -> Encoded:
     """:func:`_encode_each` as a single text with a marker after each word, unless a word has one too."""
     if len(marker) == 1:
         ids, _ = _encode_each(tokenizer, [f" {_MARKER} ".join([*words, ""])])
@@ -53,12 +54,12 @@ def _encode_words(tokenizer: Tokenizer, words: list[str], marker: np.ndarray) ->
     return _encode_each(tokenizer, words)
 
 
-def _by_text(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _by_text(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[Encoded]:
     for first, stop in slabs(flat_bytes(texts)[1], _WORDS_AT_ONCE):
         yield _encode_each(tokenizer, texts[first:stop].to_pylist())
 
 
-def _by_word(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _by_word(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[Encoded]:
     split = pc.ascii_split_whitespace(texts)
     first_words, words = split.offsets.to_numpy(), split.flatten().dictionary_encode()
     marker, _ = _encode_each(tokenizer, [_MARKER])
@@ -75,7 +76,9 @@ def _by_word(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[tuple[np.ndarray
         yield word_ids[ranges(word_starts[used], lengths)], np.diff(bounds)
 
 
-def _pieces(doc_ids: pa.Array, ids: np.ndarray, lengths: np.ndarray, end_id: int, limit: int) -> pa.RecordBatch:
+def _pieces(
+    doc_ids: pa.Array, ids: np.ndarray, lengths: np.ndarray, end_id: int, limit: int
+) -> pa.RecordBatch:
     ids, lengths = np.insert(ids, np.cumsum(lengths), end_id), lengths + 1
     n_pieces = -(-lengths // limit)
     owner, piece = np.repeat(np.arange(len(lengths)), n_pieces), ranges(0, n_pieces)

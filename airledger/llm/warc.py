@@ -45,7 +45,7 @@ _BYTES_AT_ONCE = 8 << 20
 
 @dataclass(frozen=True)
 class Ranges:
-    """Records are fetched in one read of up to ``max_bytes`` if at most ``max_gap`` bytes lie between them."""
+    """Records at most ``max_gap`` bytes apart are fetched in one read of up to ``max_bytes``."""
 
     max_gap: int = 64 << 10
     max_bytes: int = 8 << 20
@@ -154,9 +154,10 @@ def _revisits(pages: DataFrame) -> DataFrame:
         .agg(F.max(F.struct("page_id", "record_id", "url")).alias("original"), F.count("*").alias("n"))
         .where("n > 1")
     )
+    hot = hot_keys(contents, ["content"])
     revisits = scratch_table(
-        salted_lookup(contents.select("record_id", "content"), originals, ["content"], hot_keys(contents, ["content"]))
-        .select("record_id", F.col("original.record_id").alias("refers_to"), F.col("original.url").alias("original_url"))
+        salted_lookup(contents.select("record_id", "content"), originals, ["content"], hot)
+        .selectExpr("record_id", "original.record_id AS refers_to", "original.url AS original_url")
         .where("record_id <> refers_to")
         .distinct()
     )
@@ -195,7 +196,7 @@ def write_archive(
 
 
 def read_index(spark: SparkSession, path: str) -> DataFrame:
-    """Each record's page, URL, type, ids, payload size and SHA-1, and its ``file``, ``offset`` and ``length``."""
+    """Each record's page, URL, type, ids, payload size and SHA-1, ``file``, ``offset`` and ``length``."""
     return spark.read.schema(from_arrow_schema(_INDEX)).parquet((Folder(spark, path) / "index").path)
 
 
@@ -209,7 +210,8 @@ def _fetch(entries: DataFrame, path: str, ranges: Ranges) -> DataFrame:
         .repartitionByRange(n_tasks, "file", "offset")
         .sortWithinPartitions("file", "offset")
     )
-    return _map_rows(ordered, partial(_read_files, uri=(Folder(spark, path) / "records").uri, ranges=ranges), _RECORD)
+    read = partial(_read_files, uri=(Folder(spark, path) / "records").uri, ranges=ranges)
+    return _map_rows(ordered, read, _RECORD)
 
 
 def read_archive(
@@ -227,7 +229,8 @@ def read_archive(
 
     wanted = selected.where("record_type = 'revisit'")
     named = wanted.select(F.col("refers_to").alias("record_id")).distinct()
-    originals = _fetch(index.join(named, "record_id", "semi").dropDuplicates(["record_id"]), path, ranges).select(
+    their_entries = index.join(named, "record_id", "semi").dropDuplicates(["record_id"])
+    originals = _fetch(their_entries, path, ranges).select(
         F.col("record_id").alias("original"), F.col("page_id").alias("refers_to"), "payload"
     )
     revisits = _fetch(wanted, path, ranges).drop("payload")

@@ -25,7 +25,10 @@ ODD_TEXTS = [
 ]
 
 # Names that the operators use for their own columns, and names that need quoting.
-CLASHING = "doc_hash doc_order size rate row place bits chunks spans base words _carried_3 _salt a.b`c".split()
+CLASHING = [
+    *"doc_hash doc_order size rate row place bits chunks spans base words".split(),
+    *("_carried_3", "_salt", "a.b`c"),
+]
 
 
 def words(text: str | None) -> list[str]:

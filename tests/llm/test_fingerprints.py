@@ -60,7 +60,8 @@ def test_merged_parts_give_the_sketch_of_the_whole(spark, many_partitions):
 
 def test_the_text_form_gives_the_sketch_back(spark):
     sketched = fingerprint_documents(with_clashing_columns(numbered(spark, [*ODD_TEXTS, prose(1, 900)])))
-    rows = sketched.withColumn("back", fingerprints.from_text(fingerprints.to_text(F.col("sketch")))).collect()
+    back = fingerprints.from_text(fingerprints.to_text(F.col("sketch")))
+    rows = sketched.withColumn("back", back).collect()
     assert all(row.back == row.sketch == sorted(set(row.sketch)) for row in rows)
     assert_carried(rows)
 

@@ -23,7 +23,8 @@ def plain_counts(text):
     return len(tokens), len("".join(tokens)), len(symbols), len(lines) - len(set(lines)), len(repeated)
 
 
-TEXTS = st.lists(st.sampled_from(["a", "b", "é😀", "<#", " ", " ", "\n", "\r", "\xa0"]), max_size=60).map("".join)
+FRAGMENTS = st.sampled_from(["a", "b", "é😀", "<#", " ", " ", "\n", "\r", "\xa0"])
+TEXTS = st.lists(FRAGMENTS, max_size=60).map("".join)
 
 
 @settings(max_examples=3)
@@ -65,7 +66,8 @@ def test_the_distance_is_that_of_the_definition(spark):
 def test_prose_is_kept_in_every_language_and_at_every_length(spark):
     cases = [(language, n_words) for language in LANGUAGES for n_words in [50, 51, 60, 80, 300, 5000]]
     judged = judge_documents(numbered(spark, [prose(n, n, language) for language, n in cases]))
-    for (language, n_words), (_, kept, nearest) in zip(cases, rows_of(judged, "doc_id", "kept", "nearest_language"), strict=True):
+    verdicts = rows_of(judged, "doc_id", "kept", "nearest_language")
+    for (language, n_words), (_, kept, nearest) in zip(cases, verdicts, strict=True):
         assert kept
         assert nearest == language.name or n_words < 300
 

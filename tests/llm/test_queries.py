@@ -9,7 +9,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from airledger.llm import queries
-from tests.helpers import final_plan, rows_of
+from tests import made_up
+from tests.helpers import final_plan, in_order, rows_of, run_sql
 from tests.llm.test_quality_rules import plain_counts
 from tests.llm.test_simhash import plain_simhash
 from tests.llm.test_substring_dedup import plain_repeats
@@ -27,9 +28,11 @@ def texts(small_data):
 
 
 def test_the_classifier_is_right_on_documents_that_it_has_not_seen(spark, medium_data):
-    labels, scored = column(medium_data, "labels", "quality"), queries.quality_scores(spark, medium_data).collect()
+    labels = column(medium_data, "labels", "quality")
+    scored = queries.quality_scores(spark, medium_data).collect()
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 5 == 0) for row in scored)
-    outcomes = Counter((labels[row.doc_id], row.predicted) for row in scored if row.held_out and row.doc_id in labels)
+    unseen = [row for row in scored if row.held_out and row.doc_id in labels]
+    outcomes = Counter((labels[row.doc_id], row.predicted) for row in unseen)
     assert all(outcomes[label, label] > 20 * outcomes[label, 1 - label] for label in (0, 1))
 
 
@@ -37,7 +40,8 @@ def test_the_rules_count_exactly_and_agree_with_the_labels(spark, medium_data):
     labels, texts = column(medium_data, "labels", "quality"), column(medium_data, "documents", "text")
     judged = queries.quality_verdicts(spark, medium_data).collect()
     assert all(row[1:6] == plain_counts(texts[row.doc_id]) for row in judged)
-    outcomes = Counter((labels[row.doc_id], row.kept) for row in judged if row.doc_id in labels and not row.base_failed)
+    compared = [row for row in judged if row.doc_id in labels and not row.base_failed]
+    outcomes = Counter((labels[row.doc_id], row.kept) for row in compared)
     assert all(outcomes[label, label] > 20 * outcomes[label, 1 - label] for label in (0, 1))
 
 
@@ -56,7 +60,8 @@ def test_simhash_fingerprints(spark, small_data, texts):
 
 def test_shard_sizes_and_checksums(spark, small_data, texts):
     found = rows_of(queries.shard_assignment(spark, small_data), "doc_id", "size", "text_crc32")
-    assert found == [(doc_id, len(text.encode()) + 8, zlib.crc32(text.encode())) for doc_id, text in texts.items()]
+    encoded = {doc_id: text.encode() for doc_id, text in texts.items()}
+    assert found == [(doc_id, len(data) + 8, zlib.crc32(data)) for doc_id, data in encoded.items()]
 
 
 def test_packing_comes_within_one_sequence_of_the_least_possible(spark, small_data):
@@ -64,10 +69,13 @@ def test_packing_comes_within_one_sequence_of_the_least_possible(spark, small_da
     assert len({row.sequence_id for row in pieces}) <= sum(row.length for row in pieces) / 4096 + 2
 
 
-def test_archived_payloads(spark, small_data):
-    payloads = {page_id: html.encode() for page_id, html in column(small_data, "pages", "html").items()}
-    found = rows_of(queries.archived_pages(spark, small_data), "page_id", "payload_bytes", "payload_digest")
-    assert found == [(page_id, len(data), hashlib.sha1(data).hexdigest()) for page_id, data in payloads.items()]
+def test_the_archive_gives_the_rows_of_its_statement(spark, small_data, tmp_path):
+    bodies = list(column(small_data, "pages", "html").values())
+    pages = [(page_id, None, html) for page_id, html in enumerate([*bodies, *bodies[:20], None, None])]
+    data_dir = made_up.write_data_set(tmp_path, {"pages": pages})
+    columns, expected = run_sql(data_dir, queries.ARCHIVED_PAGES_SQL)
+    found = queries.archived_pages(spark, data_dir)
+    assert (found.columns, rows_of(found)) == (columns, in_order(expected))
 
 
 @pytest.mark.parametrize("query", [queries.shard_assignment, queries.quality_verdicts, queries.source_mix])

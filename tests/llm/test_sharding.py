@@ -36,11 +36,12 @@ def test_shards_are_level_and_gapless_however_the_table_is_laid_out(spark, many_
     rows = [(n * n - 50, f"text {n}") for n in range(100)] + [(None, text) for text in ODD_TEXTS]
     documents = table(spark, [*rows, *[(3, "repeated")] * 3, (3, "x" * 10**6)])
     sharded = rows_of(assign_shards(documents, 7), "shard", "slot", "row_number", "doc_id", "text")
-    assert sharded == rows_of(assign_shards(documents.repartition(6), 7), "shard", "slot", "row_number", "doc_id", "text")
+    assert rows_of(assign_shards(documents, 7)) == rows_of(assign_shards(documents.repartition(6), 7))
 
     sizes = Counter(shard for shard, *_ in sharded)
     assert sorted(sizes.values()) == [16] * 5 + [17] * 2
-    assert [row[:2] for row in sharded] == [(shard, slot) for shard in range(7) for slot in range(sizes[shard])]
+    slots = [(shard, slot) for shard in range(7) for slot in range(sizes[shard])]
+    assert [row[:2] for row in sharded] == slots
     ids = [row[3] for row in sorted(sharded, key=lambda row: row[2])]
     assert ids == [*sorted(ids[: -len(ODD_TEXTS)]), *[None] * len(ODD_TEXTS)]
 

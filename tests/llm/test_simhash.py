@@ -29,7 +29,8 @@ def clustered_fingerprints():
     for value in [0, 2**63, 2**64 - 1, *[draw.getrandbits(64) for _ in range(10)]]:
         for _ in range(12):
             values.add(value)
-            value ^= sum(1 << bit for bit in draw.sample([0, 1, 2, 3, 30, 31, 32, 62, 63], draw.randint(1, 3)))
+            flipped = draw.sample([0, 1, 2, 3, 30, 31, 32, 62, 63], draw.randint(1, 3))
+            value ^= sum(1 << bit for bit in flipped)
     values |= {sum((1 + (n >> pair & 1)) << 2 * pair for pair in range(32)) for n in range(64)}
     return sorted((value + 2**63) % 2**64 - 2**63 for value in values)
 
@@ -37,7 +38,7 @@ def clustered_fingerprints():
 @pytest.mark.parametrize("segment_bits", [1, 2, 4])
 def test_the_distance_of_the_points_is_a_lower_bound(spark, segment_bits):
     def counts(value):
-        return [(value >> shift & (1 << segment_bits) - 1).bit_count() for shift in range(0, 64, segment_bits)]
+        return [((value >> shift) % 2**segment_bits).bit_count() for shift in range(0, 64, segment_bits)]
 
     pairs = small_frame(spark, combinations(clustered_fingerprints()[::9], 2), "a BIGINT, b BIGINT")
     points = [simhash.embed(F.col(name), segment_bits).alias(f"{name}_point") for name in "ab"]
@@ -51,7 +52,8 @@ def test_the_distance_of_the_points_is_a_lower_bound(spark, segment_bits):
 def test_the_grid_join_finds_exactly_the_close_pairs(spark, max_distance, cell_capacity):
     values = clustered_fingerprints()
     found = simhash.close_pairs(small_frame(spark, zip(values), "bits BIGINT"), max_distance, cell_capacity)
-    assert rows_of(found) == [pair for pair in combinations(values, 2) if differing_bits(*pair) <= max_distance]
+    expected = [pair for pair in combinations(values, 2) if differing_bits(*pair) <= max_distance]
+    assert rows_of(found) == expected
 
 
 def test_groups_are_those_of_comparing_all_pairs(spark, many_partitions):

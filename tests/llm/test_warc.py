@@ -64,7 +64,8 @@ def test_the_files_are_plain_warc(archive):
     assert len(records) == len(PAGES)
     for headers, block in records:
         payload = by_id[headers.get("WARC-Refers-To", headers["WARC-Record-ID"])].partition(b"\r\n\r\n")[2]
-        assert headers["WARC-Payload-Digest"] == f"sha1:{base64.b32encode(hashlib.sha1(payload).digest()).decode()}"
+        digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
+        assert headers["WARC-Payload-Digest"] == f"sha1:{digest}"
         assert headers["WARC-Date"] == "2020-01-02T00:00:00Z"
         assert headers["WARC-Type"] == "response" or len(block) < 100
 
