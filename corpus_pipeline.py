@@ -4,11 +4,14 @@ Each stage takes ``(spark, docs, sf_dir)`` and works on everything that the one
 result is written as Parquet to the shared folder, so a lost executor costs part of one stage at most.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from airledger.llm import line_dedup, mixing, packing, quality_rules, simhash
 from airledger.llm.queries import SEQUENCE_TOKENS, SOURCE_WEIGHTS, read, word_tokenization
 from airledger.runtime import discard, scratch_table
+from airledger.session import build_session
 
 
 def keep_prose(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,3 +56,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         discard(*stored)
         stored = [docs]
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("data_dir", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="a new Parquet folder for the sequences")
+    arguments = parser.parse_args()
+    packing.assemble_sequences(run(build_session(), arguments.data_dir)).write.parquet(arguments.output)
