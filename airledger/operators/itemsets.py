@@ -47,31 +47,3 @@ def frequent_pairs_and_triples(members: DataFrame, min_baskets: int) -> DataFram
         "n_baskets",
         F.array_compact(F.array("n_a", "n_b", "n_c")).alias("item_baskets"),
     )
-
-
-def _size_limit(sizes: DataFrame, min_baskets: int) -> tuple[int, int]:
-    """The largest basket size to expand, and the number of baskets above it."""
-    # One row per power of two, so at most 64 rows.
-    classes = sizes.where(F.col("size") > _ORDINARY_SIZE).groupBy(F.ceil(F.log2("size"))).count()
-    n_above = 0
-    for exponent, n_baskets in sorted(classes.collect(), reverse=True):
-        if n_above + n_baskets > min_baskets // 2:
-            return 2**exponent, n_above
-        n_above += n_baskets
-    return _ORDINARY_SIZE, n_above
-
-
-def _extended(prefixes: DataFrame, name: str) -> DataFrame:
-    """Add each item of ``rest`` in turn, leaving the later ones in ``rest``."""
-    chosen = prefixes.select("*", F.posexplode("rest").alias("_at", name))
-    return chosen.withColumn("rest", F.slice("rest", F.col("_at") + 2, F.size("rest"))).drop("_at")
-
-
-def _add_baskets(counts: DataFrame, names: list[str], members: DataFrame) -> DataFrame:
-    """Add to each candidate set's count the baskets of ``members`` that hold all its items."""
-    first, *others = (members.select("basket", F.col("item").alias(name)) for name in names)
-    found = counts.select(*names).join(first, names[0])
-    for holders in others:
-        found = found.join(holders, holders.columns, "semi")
-    both = counts.unionByName(found.select(*names, F.lit(1).alias("n_baskets")))
-    return both.groupBy(*names).agg(F.sum("n_baskets").alias("n_baskets"))

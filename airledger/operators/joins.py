@@ -30,15 +30,18 @@ def lookup(
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """Hashes of the keys that have about one row in a hundred or more, from a fixed-size sketch."""
+    """Hashes of the keys that have about one row in a hundred or more, from a fixed-size sketch.
+
+    A key with no more rows than there are salts is never hot, as copying its partner would cost more.
+    """
     top = F.call_function("approx_top_k", F.xxhash64(*keys), F.lit(_MAX_HOT_KEYS), F.lit(_SKETCH_COUNTERS))
     commonest, n_rows = rows.agg(top, F.count("*")).first()
-    return [key for key, n in commonest if n * _MAX_HOT_KEYS >= n_rows]
+    return [key for key, n in commonest if n * _MAX_HOT_KEYS >= n_rows and n > _SALTS]
 
 
 def heaviest_keys(counts: DataFrame, keys: Sequence[str], count: str) -> list[int]:
     """Like :func:`hot_keys`, where a table already has the ``count`` of each key."""
-    heaviest = counts.orderBy(F.desc(count)).limit(_MAX_HOT_KEYS)
+    heaviest = counts.where(F.col(count) > _SALTS).orderBy(F.desc(count)).limit(_MAX_HOT_KEYS)
     return [key for (key,) in heaviest.select(F.xxhash64(*keys)).collect()]
 
 

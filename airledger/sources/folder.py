@@ -1,5 +1,6 @@
 """Paths on whatever file system Spark is configured for."""
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -18,8 +19,8 @@ class Folder:
 
     @property
     def uri(self) -> str:
-        """The path with its scheme and host, for libraries that do not know Spark's default file system."""
-        return self._fs.makeQualified(self._path).toUri().toASCIIString()
+        """The full address as PyArrow wants it, which knows nothing of Spark's default file system."""
+        return re.sub(r"^s3a:", "s3:", self._fs.makeQualified(self._path).toUri().toASCIIString())
 
     def exists(self) -> bool:
         return self._fs.exists(self._path)

@@ -1,7 +1,6 @@
 """Saved pages: a Parquet table of them, or a folder of HTML files."""
 
 import os
-import re
 from collections.abc import Iterator
 from itertools import batched
 
@@ -13,6 +12,7 @@ from pyspark.sql import functions as F
 from airledger import schemas
 from airledger.operators.stations import DEFAULT_SITE, Site
 from airledger.runtime import fan_out, small_frame, spread
+from airledger.sources.folder import Folder
 from airledger.sources.table import Table
 
 _ENTRY = "path STRING, is_file BOOLEAN, n_bytes BIGINT, modified_ns BIGINT, html STRING"
@@ -43,8 +43,7 @@ def scan_page_files(spark: SparkSession, folder: str, site: Site = DEFAULT_SITE)
     Tasks do the listing as well as the reading. Spark's own file sources would hold every name on
     one machine, and they skip zero-byte files, which here are scans that returned nothing.
     """
-    uri = re.sub(r"^s3a:", "s3:", str(folder)) if ":" in str(folder) else os.path.abspath(folder)
-    file_system, root = fs.FileSystem.from_uri(uri)
+    file_system, root = fs.FileSystem.from_uri(Folder(spark, folder).uri)
 
     top = _described(_entries_of(small_frame(spark, [(root,)], "path STRING"), file_system), file_system)
     entries = _entries_of(fan_out(top.where(~F.col("is_file")), "path"), file_system)

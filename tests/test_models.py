@@ -147,6 +147,7 @@ def test_picks_are_those_of_summing_every_vote(spark):
         best = sorted((-sum(votes.get((group, song), 0) for group in own), song) for song in songs)[:10]
         expected += [(station, rank, song, -score) for rank, (score, song) in enumerate(best, 1)]
 
+    memberships = [(station, group) for station, own in groups.items() for group in own]
     picks = recommendation.best_unaired(
         small_frame(spark, memberships, "station STRING, peers INT"),
         small_frame(spark, [(*key, votes[key]) for key in listed], "peers INT, contentid INT, vote BIGINT"),
