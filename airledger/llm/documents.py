@@ -2,7 +2,8 @@
 
 A table of documents has an integer ``doc_id`` and a ``text``. Unless an operator says otherwise:
 
-- a null text counts as empty, and an empty table gives an empty result with the usual columns;
+- a text is processed whole however long it is, and a null text counts as empty;
+- an empty table gives an empty result with the usual columns;
 - rows with the same id and text are one document, and each of them gets that document's result;
 - documents are ordered by id, null last, and texts that share an id by a fixed hash;
 - other columns pass through untouched, but one that is named like a result column gives way to it.

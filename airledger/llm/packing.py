@@ -58,7 +58,11 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
 
 
 def pack_documents(documents: DataFrame, tokenization: Tokenization, capacity: int) -> DataFrame:
-    """The :func:`.token_pieces` of all rows, each with its ``sequence_id`` and ``offset``."""
+    """The :func:`.token_pieces` of all rows, each with its ``sequence_id`` and ``offset``.
+
+    A null or empty text takes one token and a long one several pieces. Repeated rows are each packed,
+    ids may be null, other columns are ignored, and an empty table gives no pieces.
+    """
     return pack_pieces(token_pieces(documents, tokenization, capacity), capacity)
 
 

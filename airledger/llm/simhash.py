@@ -168,7 +168,8 @@ def near_duplicate_groups(
 
     The component is the smallest id that can be reached over fingerprints at most ``max_distance``
     bits apart; it is null only if all those ids are. Null and blank texts have the fingerprint zero and
-    are linked like any other. A repeated row is returned each time, and other columns are ignored.
+    are linked like any other; long texts are hashed whole. A repeated row is returned each time, other
+    columns are ignored, and an empty table has no groups.
     """
     hashed = _hashed(documents, shingle_words)
     members = scratch_table(_members(hashed, max_distance))
@@ -183,7 +184,10 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """Keep exactly one row of each of the :func:`near_duplicate_groups`: that of its first document."""
+    """Keep exactly one row of each of the :func:`near_duplicate_groups`: that of its first document.
+
+    Ties, null ids and other columns are treated as :mod:`.documents` says.
+    """
     view = View(documents, "doc_id", "text")
     leaders = _leaders(_members(_hashed(view.rows, shingle_words), max_distance)).select("leader.*")
     return view.restore(with_key(view.rows).join(leaders, KEY, "semi").dropDuplicates(KEY))

@@ -6,7 +6,7 @@ Each shard is then suffix-sorted on its own by external induced sorting, and tha
 a repeat: anchors only choose the shard, so a hash collision costs time and never a byte.
 
 The windows of a very frequent anchor are spread over many shards. Those that come first in their shard
-meet again in a further round, under longer anchors, until no anchor is crowded.
+meet again in a further pass, under longer anchors, until no anchor is crowded.
 """
 
 from collections.abc import Iterator
@@ -42,7 +42,7 @@ class Sharding:
     memory: Memory = Memory()
 
 
-class _Round(NamedTuple):
+class _Pass(NamedTuple):
     """A route takes the windows of at most about ``crowd`` copies of ``region_bytes``."""
 
     anchor_bytes: int
@@ -50,20 +50,20 @@ class _Round(NamedTuple):
     crowd: int
 
 
-def _rounds(width: int, crowd: int) -> Iterator[_Round]:
+def _passes(width: int, crowd: int) -> Iterator[_Pass]:
     """Short anchors are few; long ones tell apart windows that merely share a phrase.
 
-    Later rounds get only frequent passages, so their regions are small. The crowd limit grows, so the
-    rounds end whatever the hashes do.
+    Later passes get only frequent passages, so their regions are small. The crowd limit grows, so the
+    passes end whatever the hashes do.
     """
-    yield _Round(max(width // 4, min(width, 16)), 20 * width, crowd)
-    yield _Round(width - width // 8, width, crowd)
+    yield _Pass(max(width // 4, min(width, 16)), 20 * width, crowd)
+    yield _Pass(width - width // 8, width, crowd)
     while True:
         crowd *= 2
-        yield _Round(width, width, crowd)
+        yield _Pass(width, width, crowd)
 
 
-def _routes(pieces: DataFrame, width: int, settings: _Round) -> tuple[DataFrame, int]:
+def _routes(pieces: DataFrame, width: int, settings: _Pass) -> tuple[DataFrame, int]:
     """For each piece with windows that may be repeated, their ``routes``; and the number of such windows.
 
     All windows of an anchor take the route of one region in which it occurs. The anchors along a copied
@@ -125,7 +125,7 @@ def _merged(repeats: DataFrame) -> DataFrame:
 def _repeated_spans(pieces: DataFrame, width: int, sharding: Sharding) -> DataFrame:
     """For each document with repeats, the ``spans`` that they cover."""
     min_shards, verdicts = int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions")), []
-    for settings in _rounds(width, sharding.crowd):
+    for settings in _passes(width, sharding.crowd):
         routes, n_windows = _routes(pieces, width, settings)
         shards = (
             _with_routes(pieces, routes)

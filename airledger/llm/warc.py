@@ -178,7 +178,8 @@ def write_archive(
     ``min_revisit_bytes``, that of the largest page id is stored in a response, and the others are
     revisits of it. Null ids count as smallest, and ties go to the larger record id. A repeated row is
     written again under the same record id. A null URL is ``about:blank`` in the record and null in the
-    index. Records are dated ``captured``, by default now. Other columns are ignored.
+    index. Records are dated ``captured``, by default now. A long page is one record, even if it
+    exceeds ``max_file_bytes``. Other columns are ignored, and an empty table gives an empty index.
     """
     archive = Folder(pages.sparkSession, path)
     date = (captured or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
