@@ -2,6 +2,10 @@
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on everything that the one before has kept. Its
 result is written as Parquet to the shared folder, so a lost executor costs part of one stage at most.
+
+Every stage accepts any table of documents, an empty one included, and reads long texts whole. Null ids
+come last, and texts that share an id are told apart by a hash. All but the last stage return the columns
+that they were given, whatever their names.
 """
 
 import argparse
@@ -15,27 +19,36 @@ from airledger.session import build_session
 
 
 def keep_prose(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are too short, too repetitive or unlike prose."""
+    """Drop the documents that are too short (null and empty ones too), too repetitive or unlike prose."""
     return quality_rules.keep_prose(docs)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut blocks of lines that the corpus has had before, and drop the documents that this empties."""
+    """Cut blocks of lines that the corpus has had before, and drop the documents that this empties.
+
+    Null, empty and one-line texts stay as they are, and a repeated row is no repeat of itself.
+    """
     return line_dedup.drop_repeated_chunks(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near duplicates."""
+    """Keep one row of each group of near duplicates. Null and blank texts form one group."""
     return simhash.drop_near_duplicates(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each document up to twice, so that the sources get their target weights."""
+    """Take each document up to twice, so that the sources get their target weights.
+
+    Null is a source like any other, and texts without words are not taken.
+    """
     return mixing.resample(docs, mixing.cycled_weights(docs, SOURCE_WEIGHTS))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give the token ids of every piece of every copy, with its sequence and its offset there."""
+    """Give the token ids of every piece of every copy, with its sequence and its offset there.
+
+    A null or empty text is the end token alone.
+    """
     return packing.pack_documents(docs, word_tokenization(), SEQUENCE_TOKENS)
 
 
