@@ -26,7 +26,9 @@ def import_plays_json(log: DataFrame) -> DataFrame:
     """Add ``corrupt`` and the seven texts of each ``payload``.
 
     A payload is corrupt, and its texts null, unless it is one well-formed JSON object whose record
-    keys hold strings or null. A null or absent key gives ''.
+    keys hold strings or null. A null or absent key gives ''. Spark's JSON reader also refuses, even
+    under an ignored key, over 1,000 levels of nesting or digits in a number, and names of over 50,000
+    characters; such a payload counts as corrupt too.
     """
     text, pieces, record = F.col("payload"), F.col("_pieces"), F.col("_record")
     parsed = with_columns_once(log, _pieces=payload.split_plain_record(text))
