@@ -57,10 +57,10 @@ def _passes(width: int, crowd: int) -> Iterator[_Pass]:
     passes end whatever the hashes do.
     """
     yield _Pass(max(width // 4, min(width, 16)), 20 * width, crowd)
-    yield _Pass(width - width // 8, width, crowd)
+    yield _Pass(width - width // 8, width // 4 + 1, crowd)
     while True:
         crowd *= 2
-        yield _Pass(width, width, crowd)
+        yield _Pass(width, width // 4 + 1, crowd)
 
 
 def _routes(pieces: DataFrame, width: int, settings: _Pass) -> tuple[DataFrame, int]:
@@ -86,7 +86,7 @@ def _routes(pieces: DataFrame, width: int, settings: _Pass) -> tuple[DataFrame,
 
     # A power of two, so that neighbouring anchors mostly agree on it.
     n_parts = F.pow(2, F.ceil(F.log2(F.ceil(F.col("n_runs") / crowd)))).cast("long")
-    route = F.xxhash64("home", F.pmod(F.xxhash64(region), n_parts))
+    route = F.xxhash64("home", n_parts, F.pmod(F.xxhash64(region), n_parts))
     run = F.struct("offset", "n_windows", route.alias("route"), crowded.alias("crowded"))
     routes = (
         salted_lookup(anchors.drop("n_places"), shared, ["anchor"], hot)
