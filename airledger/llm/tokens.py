@@ -1,5 +1,6 @@
 """Turn documents into token ids, cut into pieces that fit a training sequence."""
 
+import os
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import chain
@@ -22,8 +23,9 @@ Encoded = tuple[np.ndarray, np.ndarray]
 _PIECE_COLUMNS = "piece INT, start BIGINT, length BIGINT, ids BINARY"
 _VOCABULARY_BYTES = 1 << 25
 _WORDS_AT_ONCE = 1 << 18
-_WORDS_PER_CALL = 128
-_MARKER = "~"
+_WORDS_PER_CALL = 4096
+_WORDS_PER_LINE = 128
+_MARKER = " \x01 "
 
 
 @dataclass(frozen=True)
@@ -44,14 +46,17 @@ def _encode_each(tokenizer: Tokenizer, texts: list[str]) -> Encoded:
     return np.fromiter(chain.from_iterable(ids), ID_TYPE), np.fromiter(map(len, ids), np.int64)
 
 
-def _encode_words(tokenizer: Tokenizer, words: list[str], marker: np.ndarray) -> Encoded:
-    """:func:`_encode_each` as a single text with a marker after each word, unless a word has one too."""
+def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> Encoded:
+    """Encode words in lines, with a rare one-token marker after each, or singly if that does not work out."""
+    marker, _ = _encode_each(tokenizer, [_MARKER])
     if len(marker) == 1:
-        ids, _ = _encode_each(tokenizer, [f" {_MARKER} ".join([*words, ""])])
+        bounds = [*range(0, len(words), _WORDS_PER_LINE), len(words)]
+        lines = pc.binary_join(pa.ListArray.from_arrays(bounds, words), pa.scalar(_MARKER, words.type))
+        ids, _ = _encode_each(tokenizer, [line + _MARKER for line in lines.to_pylist()])
         is_marker = ids == marker[0]
         if np.count_nonzero(is_marker) == len(words):
             return ids[~is_marker], np.diff(np.flatnonzero(is_marker), prepend=-1) - 1
-    return _encode_each(tokenizer, words)
+    return _encode_each(tokenizer, words.to_pylist())
 
 
 def _by_text(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[Encoded]:
@@ -62,9 +67,8 @@ def _by_text(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[Encoded]:
 def _by_word(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[Encoded]:
     split = pc.ascii_split_whitespace(texts)
     first_words, words = split.offsets.to_numpy(), split.flatten().dictionary_encode()
-    marker, _ = _encode_each(tokenizer, [_MARKER])
     encoded = [
-        _encode_words(tokenizer, words.dictionary[at : at + _WORDS_PER_CALL].to_pylist(), marker)
+        _encode_words(tokenizer, words.dictionary[at : at + _WORDS_PER_CALL])
         for at in range(0, len(words.dictionary), _WORDS_PER_CALL)
     ]
     word_ids, word_lengths = map(np.concatenate, zip(*encoded, strict=True))
@@ -107,6 +111,8 @@ def token_pieces(documents: DataFrame, tokenization: Tokenization, max_tokens: i
     encode = _by_word if tokenization.word_by_word else _by_text
 
     def encode_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A task has one core, and the tokenizer would start a thread for each of the machine's.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_buffer(definition.value)
         tokenizer.no_truncation()
         tokenizer.no_padding()
