@@ -4,7 +4,6 @@ import logging
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from airledger import schemas
 from airledger.operators.stations import DEFAULT_SITE, Site, station_pages
@@ -32,19 +31,18 @@ def page_counts_table(spark: SparkSession, log_path: str, report_path: str | Non
     return Table(spark, report_path or f"{str(log_path).rstrip('/')}_counts", schemas.PAGE_COUNTS)
 
 
-def ingest_pages(
-    stations: DataFrame,
-    pages: DataFrame,
-    log: Table,
-    site: Site = DEFAULT_SITE,
-    source: MicroBatch | None = None,
-) -> Scrape:
-    """Append one record per track to the log, all of them or none."""
+def read_station_pages(stations: DataFrame, pages: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
+    """Parse the pages of listed stations, once: a row per page with its track lists and ``n_tracks``."""
     lists = materialize(station_pages(stations, pages, site, parse=track_lists).drop("url"))
-    n_records = append_play_log(explode_tracks(stamp_context(lists)), LOG_ORDER, log, source)
+    return lists.withColumnRenamed("n_records", "n_tracks")
+
+
+def log_tracks(lists: DataFrame, log: Table, source: MicroBatch | None = None) -> int:
+    """Append one record per track to the log, all of them or none, and return their number."""
+    tracks = explode_tracks(stamp_context(lists.drop("n_tracks")))
+    n_records = append_play_log(tracks, LOG_ORDER, log, source)
     logger.info("logged %d records in %s", n_records, log.folder.path)
-    page_counts = lists.select("page_id", "station", "scan_ts", F.col("n_records").alias("n_tracks"))
-    return Scrape(n_records, page_counts)
+    return n_records
 
 
 def run_scrape(
@@ -60,10 +58,11 @@ def run_scrape(
 
     Like any append, a second run on the same pages logs them again; the load drops such repeats.
     """
-    stations, pages = scan_stations(spark, stations_path), scan_pages(spark, pages_path)
-    scrape = ingest_pages(stations, pages, log_table(spark, log_path), site)
-    page_counts_table(spark, log_path, report_path).append(scrape.page_counts)
-    return scrape
+    lists = read_station_pages(scan_stations(spark, stations_path), scan_pages(spark, pages_path), site)
+    n_records = log_tracks(lists, log_table(spark, log_path))
+    report = page_counts_table(spark, log_path, report_path)
+    report.append(lists)
+    return Scrape(n_records, lists.select(*report.columns))
 
 
 def gather_page_files(

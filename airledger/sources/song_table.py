@@ -19,7 +19,7 @@ class SongTable(Table):
 
     def read(self) -> DataFrame:
         songs, links = super().read(), self._links()
-        if not links.summary().n_rows:
+        if not self._version() or not links.summary().n_rows:
             return songs
         credits = links.read().distinct().withColumnRenamed("artistid", "credited_id")
         return backfill_artist_ids(songs, credits).select(*self.columns)

@@ -185,12 +185,18 @@ class Table:
     def _publish(
         self, rows: DataFrame, stored: Summary, base: Summary, source: MicroBatch | None, deduplicated: bool
     ) -> int:
-        """Write the batch that follows ``base``. A version's first batch arrives with its folder."""
+        """Write the batch that follows ``base``, unless it changes nothing.
+
+        A version's first batch arrives with its folder.
+        """
         pending, number = OwnFolder(self.folder, "_pending"), base.batch + 1
         target = self.folder / f"version={base.version}"
         batch, target = (pending, target / f"batch={number}") if base.batch else (pending / "batch=1", target)
         try:
             n_rows, last_id = self._write(rows.select(*self.columns), batch.path)
+            if not n_rows and base == stored:
+                pending.remove()
+                return 0
             growth = {source.stream: base.n_rows + n_rows - stored.n_rows} if source else {}
             summary = dataclasses.replace(
                 base,

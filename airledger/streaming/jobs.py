@@ -6,8 +6,8 @@ from pyspark.sql.streaming import StreamingQuery
 from airledger.functions.fields import DEFAULT_YEAR, Year
 from airledger.operators.stations import DEFAULT_SITE, Site
 from airledger.plans.load import refresh_warehouse
-from airledger.plans.scrape import ingest_pages, page_counts_table
-from airledger.runtime import spread
+from airledger.plans.scrape import log_tracks, page_counts_table, read_station_pages
+from airledger.runtime import concurrently, spread
 from airledger.sources.pages import stream_pages
 from airledger.sources.play_log import log_table
 from airledger.sources.stations import scan_stations
@@ -36,11 +36,10 @@ def stream_ingest(
     report = page_counts_table(spark, log_path, report_path)
 
     def apply(pages: DataFrame, source: MicroBatch) -> None:
-        if report.summary().includes(source):
+        if log.summary().includes(source) and report.summary().includes(source):
             return
-        stations = scan_stations(spark, stations_path)
-        scrape = ingest_pages(stations, spread(pages, "page_id"), log, site, source)
-        report.append(scrape.page_counts, source)
+        lists = read_station_pages(scan_stations(spark, stations_path), spread(pages, "page_id"), site)
+        concurrently(spark, lambda: log_tracks(lists, log, source), lambda: report.append(lists, source))
 
     landing = stream_pages(spark, landing_path, files_per_batch)
     return start_stream(landing, apply, progress_path, every=every)

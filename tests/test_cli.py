@@ -1,16 +1,21 @@
 import pytest
 
 from airledger.cli import build_parser, main
+from airledger.plans.scrape import page_counts_table
+from airledger.sources.play_log import scan_play_log
 from airledger.sources.warehouse import Warehouse
 from airledger.streaming.views import NewAirings
 from tests import made_up
 from tests.helpers import minute, rows_of
 
 
-def test_from_saved_files_to_a_report(spark, tmp_path):
-    def run(line: str) -> int:
-        return main(line.replace("@", f"{tmp_path}/").split())
+@pytest.fixture
+def run(spark, tmp_path):
+    """Run a command line in which ``@`` stands for the test's folder."""
+    return lambda line: main(line.replace("@", f"{tmp_path}/").split())
 
+
+def test_from_saved_files_to_a_report(spark, tmp_path, run):
     (tmp_path / "files" / "a").mkdir(parents=True)
     tracks = [("3:05 PM", "Bells", "Bo & Co", "7"), ("On air", "Talk", "", "8")]
     (tmp_path / "files" / "a" / "1.html").write_text(made_up.page(tracks))
@@ -30,6 +35,30 @@ def test_from_saved_files_to_a_report(spark, tmp_path):
     assert rows_of(NewAirings(spark, tmp_path / "live").read()) == [("a", 7, minute(905))]
 
 
+def test_the_upkeep_commands_follow_one_another(spark, tmp_path, run):
+    tracks = [("3:05 PM", "Bells", "Bo & Co", "7"), ("2:05 PM", "Bells", "Bo & Co", "no id")]
+    pages = [(1, made_up.url("a"), minute(910), made_up.page(tracks))]
+    made_up.write_data_set(tmp_path, {"station_list": [(1, "a")], "landed_pages": pages})
+    for line in (
+        "scrape-and-load @station_list.parquet @landed_pages.parquet @log @warehouse",
+        "recover @log @warehouse",
+        "archive-log @log @warehouse @archive",
+        "consolidate @warehouse @cleaned",
+    ):
+        assert run(line) == 0
+    assert rows_of(page_counts_table(spark, tmp_path / "log").read(), "page_id", "n_tracks") == [(1, 2)]
+    assert rows_of(scan_play_log(spark, tmp_path / "archive"), "seq") == [(1,)]
+    cleaned = Warehouse(spark, tmp_path / "cleaned").play.read()
+    assert rows_of(cleaned, "id", "contentid", "playtime") == [(1, 7, minute(905)), (2, 7, minute(845))]
+
+
+def test_a_warehouse_is_imported_from_the_database_that_a_load_made(spark, tmp_path, run, database_url):
+    made_up.write_data_set(tmp_path, {"play_log": [(1, made_up.payload())]})
+    assert run(f"load-database @play_log.parquet {database_url} @quarantine") == 0
+    assert run(f"import-warehouse {database_url} @warehouse") == 0
+    assert rows_of(Warehouse(spark, tmp_path / "warehouse").song.read()) == [(7, "Bells", 1)]
+
+
 @pytest.mark.parametrize("line", ["", "load only-one-path", "report nothing a b", "gather a b --site no-id"])
 def test_bad_arguments_are_refused_before_spark_starts(line):
     with pytest.raises(SystemExit):
