@@ -1,5 +1,7 @@
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
 from airledger.runtime import scratch_table
 from tests.helpers import rows_of
@@ -46,3 +48,24 @@ def test_a_run_gives_full_sequences(spark, small_data):
 def test_a_corpus_without_prose_gives_no_sequence(spark, tmp_path):
     table(spark, enumerate(ODD_TEXTS)).write.parquet(f"{tmp_path}/documents.parquet")
     assert rows_of(corpus_pipeline.run(spark, str(tmp_path))) == []
+
+
+@pytest.mark.parametrize(
+    ("name", "expected_ids"),
+    [
+        ("quality_rules", [None, 3, 3]),
+        ("line_dedup", [1, 2, 3, 3]),
+        ("simhash_near_dedup", [1, 3]),
+        ("source_mixing", None),
+        ("best_fit_packing", [None, 1, 2, 3, 3]),
+    ],
+)
+def test_each_stage_takes_nulls_and_repeated_rows_on_its_own(spark, name, expected_ids):
+    text = prose(1, 100)
+    docs = with_clashing_columns(table(spark, [(1, None), (2, ""), (3, text), (3, text), (None, text)]))
+    ids = [doc_id for (doc_id,) in rows_of(dict(corpus_pipeline.STAGES)[name](spark, docs, ""), "doc_id")]
+    if expected_ids is None:
+        # 450 words are wanted, and either the repeated row or the one without an id is taken twice.
+        assert ids in ([None, 3, 3, 3, 3], [None, None, 3, 3])
+    else:
+        assert ids == expected_ids
