@@ -25,6 +25,10 @@ class Folder:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def n_bytes(self) -> int:
+        """The size of this file, or of all files in this folder."""
+        return self._fs.getContentSummary(self._path).getLength()
+
     def has(self, name: str) -> bool:
         return self._fs.exists(self._path.suffix(f"/{name}"))
 
