@@ -22,6 +22,7 @@ from airledger.llm.documents import utf8
 from airledger.llm.substring_dedup import find_repeats
 from airledger.llm.tokens import Tokenization, token_pieces
 from airledger.runtime import scratch_dir
+from airledger.sources.folder import Folder
 
 N_SHARDS = 24
 SEQUENCE_TOKENS = 4096
@@ -30,10 +31,16 @@ GOOD_SCORE = 0.3
 
 _FOLDS = 5
 _ID_BYTES = 8
+_SMALL_TABLE_BYTES = 16 << 20
 
 
 def read(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    """Read a table. One so small that a single task would get all of it is dealt out to every core."""
+    place = Folder(spark, data_dir) / f"{name}.parquet"
+    rows = spark.read.parquet(place.path)
+    if place.n_bytes() > _SMALL_TABLE_BYTES:
+        return rows
+    return rows.repartition(spark.sparkContext.defaultParallelism, rows[0])
 
 
 def word_tokenization(tokenizer_dir: str | None = None) -> Tokenization:
