@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airledger.sources.table import MicroBatch, Table
@@ -49,19 +49,22 @@ class KeyedTable:
         if retired is not None:
             removals = retired.select(*self.keys, F.lit(True).alias("retired"))
             changes = changes.unionByName(removals, allowMissingColumns=True)
-        revision = self._changes.summary().batch + 1
-        self._changes.append(changes.withColumn("revision", F.lit(revision).cast("bigint")), source)
-        self._compact(revision)
+        self._changes.append(changes.withColumn("revision", self._next_revision()), source)
+        self._compact()
 
-    def _compact(self, revision: int) -> None:
-        def as_revision(rows: DataFrame, number: int) -> DataFrame:
-            return rows.withColumns({"retired": F.lit(False), "revision": F.lit(number).cast("bigint")})
+    def _next_revision(self) -> Column:
+        return F.lit(self._changes.summary().batch + 1).cast("bigint")
+
+    def _compact(self) -> None:
+        def as_revision(rows: DataFrame, revision: Column) -> DataFrame:
+            return rows.withColumns({"retired": F.lit(False), "revision": revision})
 
         crowded = [value for value, updates in self.partitions().items() if len(updates) > self.compact_every]
         if crowded:
-            self._changes.append(as_revision(self.read_partitions(crowded), revision + 1), restates=crowded)
-        elif revision > self.compact_every and not self._changes.partition_by:
-            self._changes.replace(as_revision(self.read(), 1))
+            restated = as_revision(self.read_partitions(crowded), self._next_revision())
+            self._changes.append(restated, restates=crowded)
+        elif not self._changes.partition_by and self._changes.summary().batch > self.compact_every:
+            self._changes.replace(as_revision(self.read(), F.lit(1).cast("bigint")))
 
     def _latest(self, changes: DataFrame) -> DataFrame:
         values = F.struct(*[name for name in self.columns if name not in self.keys], "retired")

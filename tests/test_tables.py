@@ -128,3 +128,14 @@ def test_a_busy_partition_is_compacted_alone(spark, tmp_path, frame):
     assert rows_of(table.read()) == [(0, 1), (5, 2)]
     assert len(table.partitions()["2"]) <= 2
     assert len(list(tmp_path.rglob("part=1"))) == 1
+
+
+def test_an_update_wins_over_a_compaction_that_a_replay_made_up_for(spark, tmp_path, frame):
+    def table(compact_every):
+        return KeyedTable(spark, tmp_path, SCHEMA, ["part", "id"], compact_every, partition_by="part")
+
+    for number in range(2):
+        table(9).upsert(frame((number, 1)), MicroBatch("s", number))
+    table(1).upsert(frame((1, 1)), MicroBatch("s", 1))
+    table(9).upsert(frame(), MicroBatch("s", 2), retired=frame((0, 1)))
+    assert rows_of(table(9).read()) == [(1, 1)]
