@@ -77,10 +77,10 @@ def join_in_blocks(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Da
     keys, sides = list(keys), ("_left", "_right")
     tagged = stacked("_side", _left=left.select(*keys), _right=right.select(*keys))
     counts = [F.ceil(F.count_if(F.col("_side") == side) / _BLOCK_ROWS).alias(f"_n{side}") for side in sides]
-    crowded = scratch_table(tagged.groupBy(*keys).agg(*counts).where("_n_left * _n_right > 1"))
+    crowded = scratch_table(tagged.groupBy(*keys).agg(*counts).where("_n_left > 1 OR _n_right > 1"))
 
     def in_blocks(rows: DataFrame, own: str, other: str) -> DataFrame:
-        n_own, n_other = (F.coalesce(f"_n{side}", F.lit(1)) for side in (own, other))
+        n_own, n_other = (F.greatest(f"_n{side}", F.lit(1)) for side in (own, other))
         own_block = F.pmod(F.xxhash64(*rows.columns), n_own).alias(own)
         other_blocks = F.explode(F.sequence(F.lit(0), n_other - 1)).alias(other)
         dealt = lookup(rows, crowded, keys, "left").select(*rows.columns, own_block, other_blocks)
