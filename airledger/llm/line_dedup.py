@@ -1,117 +1,126 @@
 """Remove blocks of lines that the corpus repeats, such as footers, menus and copied sections.
 
-Texts are cut where a rolling hash of the last few lines says so. The cuts move with the content, so a
-block falls into the same chunks wherever it stands, apart from the chunks at its two ends.
+Texts are cut into the content-defined chunks of :mod:`.line_chunks`. Their hashes tell which chunks may
+be repeated, and only those are shuffled in full. A comparison of their bytes then decides.
 """
 
-from dataclasses import dataclass
-from itertools import pairwise
-
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from airledger.llm.documents import KEY, View, utf8, with_key
-from airledger.runtime import freeing_shuffles, scratch_table, with_columns_once
+from airledger.llm.line_chunks import Chunking, filled_lines, without_lines
+from airledger.operators.joins import heaviest_keys, salted_lookup
+from airledger.runtime import discard, freeing_shuffles, scratch_table, with_columns_once
 
-_BASE = 1_000_000_007
-_MODULUS = 2**61 - 1
+_SPAN = {"start": pa.int32(), "stop": pa.int32()}
+_HASHED = pa.list_(pa.struct({**_SPAN, "hash": pa.int64()}))
+_CUT_OUT = pa.list_(pa.struct({**_SPAN, "chunk": pa.binary()}))
 
 
-@dataclass(frozen=True)
-class Chunking:
-    """How texts are cut. Blank lines neither count nor enter the hash; they join the next line.
+def _hashed_chunks(chunking: Chunking) -> Column:
+    """The array of all chunks of ``text``, with the ``hash`` of each."""
 
-    A chunk ends where the hash of the last ``window`` lines is a multiple of ``divisor``, once it has
-    ``min_lines``, and at ``max_lines`` in any case. A shorter rest joins the text's last chunk.
-    """
+    @F.arrow_udf(from_arrow_type(_HASHED))
+    def hash_chunks(texts: pa.Array) -> pa.Array:
+        return pa.array((chunking.hashed_spans(one.as_py()) for one in texts), _HASHED, size=len(texts))
+
+    return hash_chunks(utf8("text"))
+
+
+def _chunks_at_spans() -> Column:
+    """The array of ``spans``, with the bytes that ``text`` has at each as ``chunk``."""
+
+    def chunks_of(text: pa.Scalar, spans: pa.Scalar) -> list[dict]:
+        lines = filled_lines(text.as_py())
+        return [{**span, "chunk": b"\n".join(lines[span["start"] : span["stop"]])} for span in spans.as_py()]
+
+    @F.arrow_udf(from_arrow_type(_CUT_OUT))
+    def cut_out_chunks(texts: pa.Array, spans: pa.Array) -> pa.Array:
+        return pa.array(map(chunks_of, texts, spans), _CUT_OUT, size=len(texts))
+
+    return cut_out_chunks(utf8("text"), "spans")
+
+
+def _remaining_text() -> Column:
+    """``text`` without its ``repeated`` lines. One that has none never leaves the JVM."""
+
+    def rest_of(text: pa.Scalar, numbers: pa.Scalar) -> bytes | None:
+        return without_lines(text.as_py(), set(numbers.as_py())) if text.is_valid else None
 
-    window: int = 2
-    divisor: int = 2
-    min_lines: int = 2
-    max_lines: int = 16
-
-    def __post_init__(self) -> None:
-        if min(self.window, self.divisor) < 1 or not 2 <= self.min_lines <= self.max_lines:
-            raise ValueError(f"not a valid way to cut multi-line chunks: {self}")
-
-    def split(self, text: bytes) -> list[bytes]:
-        """The chunks, which give the text when joined by line feeds; none if it has too few lines."""
-        lines = text.split(b"\n")
-        leaving = pow(_BASE, self.window, _MODULUS)
-        hashes, rolling, n_lines, cuts = [0] * self.window, 0, 0, [0]
-        for stop, line in enumerate(lines, 1):
-            if not line or line.isspace():
-                continue
-            hashes.append(xxhash.xxh3_64_intdigest(line))
-            rolling = (rolling * _BASE + hashes[-1] - hashes[-1 - self.window] * leaving) % _MODULUS
-            n_lines += 1
-            if n_lines == self.max_lines or (n_lines >= self.min_lines and rolling % self.divisor == 0):
-                cuts.append(stop)
-                n_lines = 0
-        if n_lines < self.min_lines:
-            cuts.pop()
-        cuts.append(len(lines))
-        return [b"\n".join(lines[start:stop]) for start, stop in pairwise(cuts)]
-
-
-def line_chunks(text: Column | str, chunking: Chunking) -> Column:
-    """The array of a text's chunks."""
-
-    @F.arrow_udf("array<string>")
-    def split_chunks(texts: pa.Array) -> pa.Array:
-        chunks = (chunking.split(one.as_py()) for one in texts)
-        return pa.array(chunks, pa.list_(pa.string()), size=len(texts))
-
-    return split_chunks(utf8(text))
-
-
-def _first_chunks(documents: DataFrame, chunking: Chunking) -> DataFrame:
-    """For each document, the positions of the chunks that are the corpus's ``firsts`` with their bytes.
+    @F.arrow_udf("string")
+    def leave_out_lines(texts: pa.Array, numbers: pa.Array) -> pa.Array:
+        return pa.array(map(rest_of, texts, numbers), pa.string(), size=len(texts))
+
+    affected = F.when(F.col("repeated").isNotNull(), utf8("text"))
+    return F.coalesce(leave_out_lines(affected, "repeated"), "text")
+
+
+def _suspects(documents: DataFrame, chunking: Chunking) -> DataFrame:
+    """For each document, the ``spans`` of its chunks whose hash the corpus has more than once."""
+    chunks = scratch_table(documents.select(*KEY, F.inline(_hashed_chunks(chunking))))
+    shared = scratch_table(chunks.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1"))
+    suspects = scratch_table(
+        salted_lookup(chunks, shared.drop("n"), ["hash"], heaviest_keys(shared, ["hash"], "n"))
+        .groupBy(*KEY)
+        .agg(F.collect_set(F.struct(*_SPAN)).alias("spans"))
+    )
+    discard(chunks, shared)
+    return suspects
+
+
+def _repeated_lines(documents: DataFrame, suspects: DataFrame) -> DataFrame:
+    """For each document, the numbers of the ``repeated`` lines: those in a chunk whose bytes stand earlier.
 
     The hash only speeds up the sort; chunks fall into one group if their bytes are equal. Every task
     reduces its own copies of a chunk to one row first, so no chunk is too frequent.
     """
-    return (
-        documents.select(*KEY, F.posexplode(line_chunks("text", chunking)).alias("at", "chunk"))
+    firsts = (
+        documents.join(suspects, KEY)
+        .select(*KEY, F.inline(_chunks_at_spans()))
         .groupBy(F.xxhash64("chunk"), "chunk")
-        .agg(F.min(F.struct(*KEY, "at")).alias("first"))
+        .agg(F.min(F.struct(*KEY, *_SPAN)).alias("first"))
         .select("first.*")
         .groupBy(*KEY)
-        .agg(F.sort_array(F.collect_list("at")).alias("firsts"))
+        .agg(F.collect_list(F.struct(*_SPAN)).alias("firsts"))
+    )
+    repeats = F.array_except("spans", F.coalesce("firsts", F.array()))
+    numbers = F.flatten(F.transform(repeats, lambda span: F.sequence(span["start"], span["stop"] - 1)))
+    return (
+        suspects.join(firsts, KEY, "left")
+        .where("firsts IS NULL OR size(firsts) < size(spans)")
+        .select(*KEY, F.array_distinct(numbers).alias("repeated"))
     )
 
 
 def remove_repeated_chunks(documents: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
     """Cut from each ``text`` the chunks that also stand earlier in it or in an earlier document.
 
-    Every row is returned, with ``n_chunks``, ``n_removed_chunks`` and ``n_removed_bytes``. A whole
-    copy ends up empty. A text of fewer than ``min_lines`` lines has no chunks and stays as it is, null
-    included. Repeated rows, null ids and other columns are treated as :mod:`.documents` says.
+    Every row is returned, with ``n_removed_lines`` and ``n_removed_bytes``. Chunks are judged on the
+    input, without their blank lines, and the corpus's first copy of any line stays. A whole copy ends
+    up empty. A text too short for a chunk stays as it is, null included. Repeated rows, null ids and
+    other columns are treated as :mod:`.documents` says.
     """
     view = View(documents, "doc_id", "text")
     keyed = with_key(view.rows)
     with freeing_shuffles(documents.sparkSession):
-        firsts = scratch_table(_first_chunks(keyed, chunking))
+        suspects = _suspects(keyed, chunking)
+        repeats = scratch_table(_repeated_lines(keyed, suspects))
+        discard(suspects)
 
-    chunked = with_columns_once(keyed.join(firsts, KEY, "left"), chunks=line_chunks("text", chunking))
-    kept = F.coalesce("firsts", F.array())
-    n_removed = F.size("chunks") - F.size(kept)
-    rest = F.array_join(F.transform(kept, lambda at: F.col("chunks")[at]), "\n")
-    cleaned = chunked.withColumns(
+    cleaned = with_columns_once(keyed.join(repeats, KEY, "left"), rest=_remaining_text()).withColumns(
         {
-            "n_chunks": F.size("chunks").cast("long"),
-            "n_removed_chunks": n_removed.cast("long"),
-            "n_bytes": F.length(utf8("text")).cast("long"),
-            "text": F.when(n_removed > 0, rest).otherwise(F.col("text")),
+            "n_removed_lines": F.size(F.coalesce("repeated", F.array())).cast("long"),
+            "n_removed_bytes": (F.length(utf8("text")) - F.length(utf8("rest"))).cast("long"),
+            "text": F.col("rest"),
         }
-    ).withColumn("n_removed_bytes", F.col("n_bytes") - F.length(utf8("text")))
-    return view.restore(cleaned, "n_chunks", "n_removed_chunks", "n_removed_bytes")
+    )
+    return view.restore(cleaned, "n_removed_lines", "n_removed_bytes")
 
 
 def drop_repeated_chunks(documents: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
     """The rows that :func:`remove_repeated_chunks` does not empty, with their own columns only."""
     view = View(documents, "doc_id", "text")
     cleaned = remove_repeated_chunks(view.rows, chunking)
-    return view.restore(cleaned.where("n_chunks = 0 OR n_removed_chunks < n_chunks"))
+    return view.restore(cleaned.where("n_removed_lines = 0 OR text <> ''"))

@@ -26,7 +26,7 @@ def keep_prose(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut blocks of lines that the corpus has had before, and drop the documents that this empties.
 
-    Null, empty and one-line texts stay as they are, and a repeated row is no repeat of itself.
+    Null and blank texts and those of one short line stay as they are. A repeated row is no repeat of itself.
     """
     return line_dedup.drop_repeated_chunks(docs)
 
