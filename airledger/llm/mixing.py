@@ -155,7 +155,7 @@ def _narrowed(rated: DataFrame, ranges: DataFrame, shift: int, hot: Sequence[int
 
 
 def _cutoffs(rated: DataFrame, hot: Sequence[int]) -> DataFrame:
-    """For each source, the highest ``priority`` whose rate is rounded up, as ``cutoff``.
+    """For each source, the highest ``priority`` to round up as ``cutoff``, and the words then ``missing``.
 
     Rates are rounded up in order of priority while that brings the source nearer to its target, which
     is Pareto sampling (Rosén, 1997). No source is sorted for it: sums over ever narrower bands of
@@ -172,7 +172,29 @@ def _cutoffs(rated: DataFrame, hot: Sequence[int]) -> DataFrame:
         if not facts["n_open"]:
             break
     overshoots = F.col("offered") >= 2 * F.col("missing")
-    return ranges.select("source", (F.col("low") - overshoots.cast("int")).alias("cutoff"))
+    missing = F.col("missing") - F.when(overshoots, 0).otherwise(F.col("offered"))
+    cutoff = F.col("low") - overshoots.cast("int")
+    return ranges.select("source", cutoff.alias("cutoff"), missing.alias("missing"))
+
+
+def _roundings(rated: DataFrame, hot: Sequence[int]) -> DataFrame:
+    """Each source's ``cutoff``, and the priority of one ``exception`` that is rounded the other way.
+
+    A long document at the cutoff leaves a wide gap to the target. The exception is the document that
+    closes it best, and null if none makes it narrower.
+    """
+    cutoffs, missing = _cutoffs(rated, hot), F.col("missing")
+    gain = F.when(F.col("priority") <= F.col("cutoff"), -F.col("size")).otherwise(F.col("size"))
+    exceptions = (
+        salted_lookup(rated.where("priority IS NOT NULL"), cutoffs, ["source"], hot, salt_by=["doc_hash"])
+        .where(F.abs(missing - gain) < F.abs(missing) - _TOLERANCE * F.col("target"))
+        .groupBy("source", "missing", "priority")
+        .agg(F.abs(missing - F.sum(gain)).alias("gap"))
+        .where("gap < abs(missing)")
+        .groupBy("source")
+        .agg(F.min(F.struct("gap", "priority"))["priority"].alias("exception"))
+    )
+    return lookup(cutoffs.drop("missing"), exceptions, "source", "left")
 
 
 def mix_sources(documents: DataFrame, weights: DataFrame, mix: Mix = Mix()) -> DataFrame:
@@ -193,9 +215,10 @@ def mix_sources(documents: DataFrame, weights: DataFrame, mix: Mix = Mix()) -> D
         return joined.withColumn("rate", mix.rate()).withColumn("priority", mix.priority())
 
     tilts = _solve_tilts(narrow, weights, mix)
-    plan = scratch_table(lookup(tilts, _cutoffs(rated(narrow, tilts), hot), "source", "left"))
+    plan = scratch_table(lookup(tilts, _roundings(rated(narrow, tilts), hot), "source", "left"))
     discard(narrow)
-    copies = F.floor("rate") + F.when(F.col("priority") <= F.col("cutoff"), 1).otherwise(0)
+    rounded_up = (F.col("priority") <= F.col("cutoff")) != F.col("priority").eqNullSafe(F.col("exception"))
+    copies = F.floor("rate") + F.when(rounded_up, 1).otherwise(0)
     mixed = rated(sized, plan).withColumn("copies", copies.cast("int"))
     return view.restore(mixed, "size", "source_size", "target", "rate", "copies")
 
