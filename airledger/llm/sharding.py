@@ -62,7 +62,10 @@ def assign_shards(documents: DataFrame, n_shards: int, seed: int = 0) -> DataFra
         raise ValueError("there must be at least one shard")
     view = View(documents, "doc_id")
     content = F.xxhash64(F.to_json(F.struct(*view.rows.columns)))
-    numbered = assign_sequence(view.rows, [F.asc_nulls_last("doc_id"), content], "row_number", after=-1)
+    # Equal rows can swap places unnoticed, so their origin may order them and spread them over tasks.
+    traced = view.rows.withColumn("origin", F.spark_partition_id())
+    order = [F.asc_nulls_last("doc_id"), content, "origin"]
+    numbered = assign_sequence(traced, order, "row_number", after=-1)
     placed = numbered.withColumn("place", permute(F.col("row_number"), numbered.count(), seed))
     dealt = {"shard": (F.col("place") % n_shards).cast("int"), "slot": quotient(F.col("place"), n_shards)}
     return view.restore(placed.withColumns(dealt), "row_number", "shard", "slot")

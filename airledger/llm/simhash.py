@@ -189,5 +189,9 @@ def drop_near_duplicates(
     Ties, null ids and other columns are treated as :mod:`.documents` says.
     """
     view = View(documents, "doc_id", "text")
-    leaders = _leaders(_members(_hashed(view.rows, shingle_words), max_distance)).select("leader.*")
-    return view.restore(with_key(view.rows).join(leaders, KEY, "semi").dropDuplicates(KEY))
+    keyed, hashed = with_key(view.rows), _hashed(view.rows, shingle_words)
+    leaders = _leaders(_members(hashed, max_distance)).select("leader.*")
+    # A row that is repeated very often is reduced to one before the join would send it all to one task.
+    is_hot = F.xxhash64(*KEY).isin(hot_keys(hashed, KEY))
+    thinned = keyed.where(~is_hot).union(keyed.where(is_hot).dropDuplicates(KEY))
+    return view.restore(thinned.join(leaders, KEY, "semi").dropDuplicates(KEY))

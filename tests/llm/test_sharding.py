@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from airledger.llm.sharding import assign_shards, permute, row_number_at, write_shards
-from tests.helpers import rows_of
+from airledger.runtime import scratch_table
+from tests.helpers import rows_of, rows_per_task
 from tests.llm.corpus import ODD_TEXTS, assert_carried, numbered, table, with_clashing_columns
 
 
@@ -65,3 +66,11 @@ def test_other_columns_pass_through_and_an_empty_table_stays_empty(spark):
     assert_carried(sharded.collect())
     assert "SHARD" not in sharded.columns
     assert rows_of(assign_shards(table(spark, []), 24)) == []
+
+
+def test_the_copies_of_one_row_are_numbered_by_several_tasks(spark, many_partitions):
+    copies = spark.range(4000, numPartitions=8).selectExpr("CAST(NULL AS BIGINT) AS doc_id", "'same' AS text")
+    stored = scratch_table(copies)
+    sharded = assign_shards(stored, 4)
+    assert max(rows_per_task(sharded)) <= 2000
+    assert rows_of(sharded, "shard", "slot") == [(shard, slot) for shard in range(4) for slot in range(1000)]

@@ -77,5 +77,12 @@ def test_exactly_one_row_of_each_group_stays(spark):
     assert_carried(kept)
 
 
+def test_a_row_that_makes_up_most_of_the_table_stays_once(spark):
+    others = [(n, prose(n, 60)) for n in range(1, 20)]
+    rows = [*[(None, prose(0, 60)), (None, prose(1, 60))] * 400, *others]
+    kept = simhash.drop_near_duplicates(with_clashing_columns(table(spark, rows)))
+    assert rows_of(kept, "doc_id", "text") == [rows[0], *others]
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert rows_of(simhash.near_duplicate_groups(table(spark, []))) == []
