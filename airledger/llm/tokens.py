@@ -34,11 +34,13 @@ class Tokenization:
 
     ``word_by_word`` says that the tokenizer drops white space and never looks across it. Each distinct
     word of a batch is then encoded only once, which gives the same ids several times faster.
+    With ``special_as_text``, a text that spells out a special token cannot pass itself off as one.
     """
 
     path: str
     end_id: int
     word_by_word: bool = False
+    special_as_text: bool = False
 
 
 def _encode_each(tokenizer: Tokenizer, texts: list[str]) -> Encoded:
@@ -116,6 +118,7 @@ def token_pieces(documents: DataFrame, tokenization: Tokenization, max_tokens: i
         tokenizer = Tokenizer.from_buffer(definition.value)
         tokenizer.no_truncation()
         tokenizer.no_padding()
+        tokenizer.encode_special_tokens = tokenization.special_as_text
         for batch in batches:
             for done, stop in slabs(flat_bytes(batch["text"])[1], _VOCABULARY_BYTES):
                 for ids, lengths in encode(tokenizer, batch["text"][done:stop]):
