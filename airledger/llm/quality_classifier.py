@@ -4,7 +4,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
@@ -15,6 +15,7 @@ from airledger.llm.ragged import flat_bytes, slabs
 from airledger.runtime import small_frame, with_columns_once
 
 _PASSAGES_AT_ONCE = 512
+_STORED_MODEL = "layer STRING, shape ARRAY<INT>, weights ARRAY<DOUBLE>, passage_bytes INT"
 _SCORE = pa.struct(
     {"score": pa.float64(), "n_passages": pa.int64(), "key_passage": pa.int64(), "key_weight": pa.float64()}
 )
@@ -47,6 +48,21 @@ class QualityModel:
     network: Network
     passage_bytes: int
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write a new Parquet folder with a row per layer, so that later jobs can score without labels."""
+        rows = [
+            (layer, weights.shape, weights.ravel().tolist(), self.passage_bytes)
+            for layer, weights in self.network._asdict().items()
+        ]
+        small_frame(spark, rows, _STORED_MODEL).coalesce(1).write.parquet(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "QualityModel":
+        """Read what :meth:`save` has written."""
+        rows = spark.read.schema(_STORED_MODEL).parquet(path).collect()
+        layers = {row["layer"]: np.reshape(row["weights"], row["shape"]) for row in rows}
+        return cls(Network(**layers), rows[0]["passage_bytes"])
+
     def _score_bags(self, passages: Passages, first: int, stop: int) -> pa.Array:
         bounds = passages.bounds[passages.bags[first] : passages.bags[stop] + 1]
         bags = passages.bags[first : stop + 1] - passages.bags[first]

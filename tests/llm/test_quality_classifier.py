@@ -6,7 +6,7 @@ import pytest
 
 from airledger.llm.attention import Network
 from airledger.llm.passages import cut_passages, passage_features
-from airledger.llm.quality_classifier import Training, fit_quality_model, score_documents
+from airledger.llm.quality_classifier import QualityModel, Training, fit_quality_model, score_documents
 from airledger.llm.ragged import flat_bytes
 from airledger.runtime import small_frame
 from tests.helpers import rows_of
@@ -106,3 +106,9 @@ def test_long_examples_make_no_training_step_larger(spark, monkeypatch):
     documents = numbered(spark, ["x " * 100_000, "Y" * 200_000, "z" * 5_000_000])
     fit_quality_model(documents, small_frame(spark, [(0, 1), (1, 0), (2, 0)], LABELS), Training(steps=20))
     assert max(sizes) < 1500
+
+
+def test_a_saved_model_scores_like_the_one_that_was_fitted(spark, model, tmp_path):
+    model.save(spark, f"{tmp_path}/model")
+    texts = pa.array([spoiled(n, 5, n % 7).encode() for n in range(20)])
+    assert QualityModel.load(spark, f"{tmp_path}/model").score(texts) == model.score(texts)
