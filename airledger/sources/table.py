@@ -25,6 +25,7 @@ from airledger.runtime import measured, small_frame
 from airledger.sources.folder import Folder, OwnFolder
 
 _SUMMARY_FILE = "_summary.json"
+_FIRST_VERSION = "first_version="
 
 
 class MicroBatch(NamedTuple):
@@ -111,13 +112,23 @@ class Table:
         reader = self.spark.read.schema(self.schema).option("basePath", root)
         return reader.parquet(*paths).select(*self.columns) if paths else self._no_rows()
 
-    def read_stream(self) -> DataFrame:
-        """Follow the appends to the current version. Each trigger sees whole batches only."""
-        version = max(self._version(), 1)
-        # As a glob pattern the path need not exist yet, so a reader may start before the writer.
-        path = f"{self.folder.path}/version={{{version}}}"
+    def read_stream(self, progress: Folder) -> DataFrame:
+        """Follow the current rows and all later appends. Each trigger sees whole batches only.
+
+        The version at the stream's first start is noted in its ``progress`` folder. The rows that begin
+        a later version are taken to restate earlier ones, as after compaction, and are left out.
+        """
+        if not progress.names(f"{_FIRST_VERSION}*"):
+            progress.write_text(f"{_FIRST_VERSION}{max(self._version(), 1)}", "")
+        first = int(progress.names(f"{_FIRST_VERSION}*")[0].removeprefix(_FIRST_VERSION))
+        version, batch = (
+            F.regexp_extract("_metadata.file_path", rf".*/{name}=(\d+)/", 1).cast("bigint")
+            for name in ("version", "batch")
+        )
         reader = self.spark.readStream.schema(self.schema).option("recursiveFileLookup", "true")
-        return reader.parquet(path)
+        # As a glob pattern the path need not exist yet, so a reader may start before the writer.
+        rows = reader.parquet(f"{self.folder.path}/version=*")
+        return rows.where((version == first) | ((version > first) & (batch > 1)))
 
     def append(
         self,

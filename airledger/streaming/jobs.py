@@ -8,6 +8,7 @@ from airledger.operators.stations import DEFAULT_SITE, Site
 from airledger.plans.load import refresh_warehouse
 from airledger.plans.scrape import log_tracks, page_counts_table, read_station_pages
 from airledger.runtime import concurrently, spread
+from airledger.sources.folder import Folder
 from airledger.sources.pages import stream_pages
 from airledger.sources.play_log import log_table
 from airledger.sources.stations import scan_stations
@@ -62,4 +63,5 @@ def stream_refresh(
         if not warehouse.audit.summary().includes(source):
             refresh_warehouse(spread(records, "seq"), warehouse, year=year, source=source)
 
-    return start_stream(log_table(spark, log_path).read_stream(), apply, progress_path, every=every)
+    growing_log = log_table(spark, log_path).read_stream(Folder(spark, progress_path))
+    return start_stream(growing_log, apply, progress_path, every=every)

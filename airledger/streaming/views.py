@@ -21,6 +21,7 @@ from airledger.operators.ordering import top_per_group
 from airledger.operators.records import check_log, valid_records
 from airledger.runtime import materialize, measured, partition_values, spread
 from airledger.schemas import AIRING_KEY, SCAN_KEY
+from airledger.sources.folder import Folder
 from airledger.sources.keyed_table import KeyedTable
 from airledger.sources.play_log import log_table
 from airledger.sources.table import MicroBatch, Table
@@ -37,6 +38,7 @@ class LiveView(ABC):
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, str(path)
+        self._progress = Folder(spark, path) / "progress"
 
     def follow(self, log_path: str, *, year: Year = DEFAULT_YEAR, every: str | None = None) -> StreamingQuery:
         """Start or resume the stream of the log's valid records into this view."""
@@ -44,8 +46,8 @@ class LiveView(ABC):
         def apply_decoded(log: DataFrame, source: MicroBatch) -> None:
             self.apply(valid_records(check_log(spread(log, "seq"), year)), source)
 
-        growing_log = log_table(self.spark, log_path).read_stream()
-        return start_stream(growing_log, apply_decoded, f"{self.path}/progress", every=every)
+        growing_log = log_table(self.spark, log_path).read_stream(self._progress)
+        return start_stream(growing_log, apply_decoded, self._progress.path, every=every)
 
     def read(self) -> DataFrame:
         """The result so far."""
@@ -126,12 +128,12 @@ class NowPlaying(LiveView):
         self.output = KeyedTable(spark, f"{path}/stations", schema, ["station"])
 
     def follow(self, log_path: str, *, year: Year = DEFAULT_YEAR, every: str | None = None) -> StreamingQuery:
-        records = valid_records(check_log(log_table(self.spark, log_path).read_stream(), year))
+        records = valid_records(check_log(log_table(self.spark, log_path).read_stream(self._progress), year))
         # Pages list the newest track first, so within a scan the lowest seq wins.
         recency = F.struct("scantime", F.bitwise_not("seq"))
         latest = F.max_by(F.struct(*self.output.columns), recency).alias("latest")
         changes = records.groupBy("station").agg(latest).select("latest.*")
-        return start_stream(changes, self.apply, f"{self.path}/progress", every=every, output_mode="update")
+        return start_stream(changes, self.apply, self._progress.path, every=every, output_mode="update")
 
     def apply(self, batch: DataFrame, source: MicroBatch) -> None:
         # The state is saved only if the batch is computed, even when the output has it already.

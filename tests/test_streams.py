@@ -166,6 +166,29 @@ def test_hourly_counts_are_not_doubled_by_a_stop(spark, tmp_path, log, stop_at):
     assert rows_of(view.read()) == [("st01", minute(15 * 60), 3, 2, 1)]
 
 
+def test_every_record_counts_once_although_the_log_is_rewritten(spark, tmp_path, log):
+    def archive_all_but_the_last():
+        log.replace(log.read().where(f"seq = {log.summary().last_id}"))
+
+    view = views.HourlyAirplay(spark, tmp_path / "view")
+    deliver(log, scanned(0), scanned(1))
+    running = view.follow(log.folder.path, every="100 milliseconds")
+    running.processAllAvailable()
+    archive_all_but_the_last()
+    deliver(log, scanned(2))
+    running.processAllAvailable()
+    running.stop()
+    assert rows_of(view.read(), "n_records") == [(3,)]
+
+    deliver(log, scanned(3), scanned(4))
+    archive_all_but_the_last()
+    deliver(log, scanned(5))
+    newcomer = views.HourlyAirplay(spark, tmp_path / "newcomer")
+    for follower, n_records in [(view, 6), (newcomer, 2)]:
+        follower.follow(log.folder.path).awaitTermination()
+        assert rows_of(follower.read(), "n_records") == [(n_records,)]
+
+
 def test_a_late_record_never_replaces_what_is_playing_now(spark, tmp_path, log):
     view = views.NowPlaying(spark, tmp_path / "view")
     running = view.follow(log.folder.path, every="100 milliseconds")
