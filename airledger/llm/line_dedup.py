@@ -57,28 +57,29 @@ def _remaining_text() -> Column:
     return F.coalesce(leave_out_lines(affected, "repeated"), "text")
 
 
-def _suspects(documents: DataFrame, chunking: Chunking) -> DataFrame:
-    """For each document, the ``spans`` of its chunks whose hash the corpus has more than once."""
+def _with_suspect_spans(documents: DataFrame, chunking: Chunking) -> DataFrame:
+    """Store the rows with the ``spans`` of their chunks whose hash is not unique; null if there are none."""
     chunks = scratch_table(documents.select(*KEY, F.inline(_hashed_chunks(chunking))))
     shared = scratch_table(chunks.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1"))
-    suspects = scratch_table(
+    spans = scratch_table(
         salted_lookup(chunks, shared.drop("n"), ["hash"], heaviest_keys(shared, ["hash"], "n"))
         .groupBy(*KEY)
         .agg(F.collect_set(F.struct(*_SPAN)).alias("spans"))
     )
     discard(chunks, shared)
-    return suspects
+    marked = scratch_table(documents.join(spans, KEY, "left"))
+    discard(spans)
+    return marked
 
 
-def _repeated_lines(documents: DataFrame, suspects: DataFrame) -> DataFrame:
+def _repeated_lines(suspects: DataFrame) -> DataFrame:
     """For each document, the numbers of the ``repeated`` lines: those in a chunk whose bytes stand earlier.
 
     The hash only speeds up the sort; chunks fall into one group if their bytes are equal. Every task
     reduces its own copies of a chunk to one row first, so no chunk is too frequent.
     """
     firsts = (
-        documents.join(suspects, KEY)
-        .select(*KEY, F.inline(_chunks_at_spans()))
+        suspects.select(*KEY, F.inline(_chunks_at_spans()))
         .groupBy(F.xxhash64("chunk"), "chunk")
         .agg(F.min(F.struct(*KEY, *_SPAN)).alias("first"))
         .select("first.*")
@@ -88,7 +89,9 @@ def _repeated_lines(documents: DataFrame, suspects: DataFrame) -> DataFrame:
     repeats = F.array_except("spans", F.coalesce("firsts", F.array()))
     numbers = F.flatten(F.transform(repeats, lambda span: F.sequence(span["start"], span["stop"] - 1)))
     return (
-        suspects.join(firsts, KEY, "left")
+        suspects.select(*KEY, "spans")
+        .dropDuplicates(KEY)
+        .join(firsts, KEY, "left")
         .where("firsts IS NULL OR size(firsts) < size(spans)")
         .select(*KEY, F.array_distinct(numbers).alias("repeated"))
     )
@@ -103,20 +106,19 @@ def remove_repeated_chunks(documents: DataFrame, chunking: Chunking = Chunking()
     other columns are treated as :mod:`.documents` says.
     """
     view = View(documents, "doc_id", "text")
-    keyed = with_key(view.rows)
     with freeing_shuffles(documents.sparkSession):
-        suspects = _suspects(keyed, chunking)
-        repeats = scratch_table(_repeated_lines(keyed, suspects))
-        discard(suspects)
-
-    cleaned = with_columns_once(keyed.join(repeats, KEY, "left"), rest=_remaining_text()).withColumns(
-        {
-            "n_removed_lines": F.size(F.coalesce("repeated", F.array())).cast("long"),
-            "n_removed_bytes": (F.length(utf8("text")) - F.length(utf8("rest"))).cast("long"),
-            "text": F.col("rest"),
-        }
-    )
-    return view.restore(cleaned, "n_removed_lines", "n_removed_bytes")
+        marked = _with_suspect_spans(with_key(view.rows), chunking)
+        suspects = marked.where("spans IS NOT NULL")
+        repeats = scratch_table(_repeated_lines(suspects))
+
+    counts = {
+        "n_removed_lines": F.size(F.coalesce("repeated", F.array())).cast("long"),
+        "n_removed_bytes": (F.length(utf8("text")) - F.length(utf8("rest"))).cast("long"),
+    }
+    cut = with_columns_once(suspects.join(repeats, KEY, "left"), rest=_remaining_text())
+    cleaned = cut.withColumns({**counts, "text": F.col("rest")})
+    untouched = marked.where("spans IS NULL").withColumns(dict.fromkeys(counts, F.lit(0)))
+    return view.restore(cleaned, *counts).union(view.restore(untouched, *counts))
 
 
 def drop_repeated_chunks(documents: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
