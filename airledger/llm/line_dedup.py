@@ -9,22 +9,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from airledger.llm.documents import KEY, View, utf8, with_key
+from airledger.llm.documents import KEY, View, quotient, utf8, with_key
 from airledger.llm.line_chunks import Chunking, filled_lines, without_lines
 from airledger.operators.joins import heaviest_keys, salted_lookup
 from airledger.runtime import discard, freeing_shuffles, scratch_table, with_columns_once
 
-_SPAN = {"start": pa.int32(), "stop": pa.int32()}
-_HASHED = pa.list_(pa.struct({**_SPAN, "hash": pa.int64()}))
-_CUT_OUT = pa.list_(pa.struct({**_SPAN, "chunk": pa.binary()}))
+# A span travels as one number, start * _RADIX + stop, since set operations on structs take quadratic time.
+_RADIX = 2**31 - 1
+_HASHED = pa.list_(pa.struct({"span": pa.int64(), "hash": pa.int64()}))
+_CUT_OUT = pa.list_(pa.struct({"span": pa.int64(), "chunk": pa.binary()}))
 
 
 def _hashed_chunks(chunking: Chunking) -> Column:
-    """The array of all chunks of ``text``, with the ``hash`` of each."""
+    """The array of all chunks of ``text``, with the ``span`` and ``hash`` of each."""
+
+    def chunks_of(text: pa.Scalar) -> list[tuple[int, int]]:
+        return [(start * _RADIX + stop, value) for start, stop, value in chunking.hashed_spans(text.as_py())]
 
     @F.arrow_udf(from_arrow_type(_HASHED))
     def hash_chunks(texts: pa.Array) -> pa.Array:
-        return pa.array((chunking.hashed_spans(one.as_py()) for one in texts), _HASHED, size=len(texts))
+        return pa.array(map(chunks_of, texts), _HASHED, size=len(texts))
 
     return hash_chunks(utf8("text"))
 
@@ -32,9 +36,9 @@ def _hashed_chunks(chunking: Chunking) -> Column:
 def _chunks_at_spans() -> Column:
     """The array of ``spans``, with the bytes that ``text`` has at each as ``chunk``."""
 
-    def chunks_of(text: pa.Scalar, spans: pa.Scalar) -> list[dict]:
+    def chunks_of(text: pa.Scalar, spans: pa.Scalar) -> list[tuple[int, bytes]]:
         lines = filled_lines(text.as_py())
-        return [{**span, "chunk": b"\n".join(lines[span["start"] : span["stop"]])} for span in spans.as_py()]
+        return [(span, b"\n".join(lines[slice(*divmod(span, _RADIX))])) for span in spans.as_py()]
 
     @F.arrow_udf(from_arrow_type(_CUT_OUT))
     def cut_out_chunks(texts: pa.Array, spans: pa.Array) -> pa.Array:
@@ -64,7 +68,7 @@ def _with_suspect_spans(documents: DataFrame, chunking: Chunking) -> DataFrame:
     spans = scratch_table(
         salted_lookup(chunks, shared.drop("n"), ["hash"], heaviest_keys(shared, ["hash"], "n"))
         .groupBy(*KEY)
-        .agg(F.collect_set(F.struct(*_SPAN)).alias("spans"))
+        .agg(F.collect_set("span").alias("spans"))
     )
     discard(chunks, shared)
     marked = scratch_table(documents.join(spans, KEY, "left"))
@@ -81,19 +85,19 @@ def _repeated_lines(suspects: DataFrame) -> DataFrame:
     firsts = (
         suspects.select(*KEY, F.inline(_chunks_at_spans()))
         .groupBy(F.xxhash64("chunk"), "chunk")
-        .agg(F.min(F.struct(*KEY, *_SPAN)).alias("first"))
+        .agg(F.min(F.struct(*KEY, "span")).alias("first"))
         .select("first.*")
         .groupBy(*KEY)
-        .agg(F.collect_list(F.struct(*_SPAN)).alias("firsts"))
+        .agg(F.collect_list("span").alias("firsts"))
     )
     repeats = F.array_except("spans", F.coalesce("firsts", F.array()))
-    numbers = F.flatten(F.transform(repeats, lambda span: F.sequence(span["start"], span["stop"] - 1)))
+    numbers = F.transform(repeats, lambda span: F.sequence(quotient(span, _RADIX), span % _RADIX - 1))
     return (
         suspects.select(*KEY, "spans")
         .dropDuplicates(KEY)
         .join(firsts, KEY, "left")
         .where("firsts IS NULL OR size(firsts) < size(spans)")
-        .select(*KEY, F.array_distinct(numbers).alias("repeated"))
+        .select(*KEY, F.array_distinct(F.flatten(numbers)).alias("repeated"))
     )
 
 
