@@ -38,7 +38,8 @@ def shared_dir(spark: SparkSession) -> str:
     if not folder:
         if context.master.partition("[")[0] != "local":
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="airledger-")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="airledger-"))
+        folder = context.getCheckpointDir()
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -93,10 +94,19 @@ def scratch_table(rows: DataFrame) -> DataFrame:
     Loops use this instead of a checkpoint. A checkpoint inherits the size estimate of its plan,
     which every join multiplies, whereas a table is planned by its true size.
     """
-    spark = rows.sparkSession
+    return _stored_in(_scratch_folder(rows.sparkSession, "step"), rows)
+
+
+def scratch_result(spark: SparkSession, step: Callable[[], DataFrame]) -> DataFrame:
+    """A :func:`scratch_table` of what ``step`` returns. Whatever scratch it made on the way is removed."""
     folder = _scratch_folder(spark, "step")
+    with scratch_scope():
+        return _stored_in(folder, step())
+
+
+def _stored_in(folder: OwnFolder, rows: DataFrame) -> DataFrame:
     rows.write.parquet(f"{folder.path}/rows")
-    table = spark.read.schema(rows.schema).parquet(f"{folder.path}/rows")
+    table = rows.sparkSession.read.schema(rows.schema).parquet(f"{folder.path}/rows")
     _table_folders[table] = folder
     return table
 
