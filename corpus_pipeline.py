@@ -9,12 +9,13 @@ that they were given, whatever their names.
 """
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from airledger.llm import line_dedup, mixing, packing, quality_rules, simhash
 from airledger.llm.queries import SEQUENCE_TOKENS, SOURCE_WEIGHTS, read, word_tokenization
-from airledger.runtime import discard, scratch_table
+from airledger.runtime import discard, scratch_result
 from airledger.session import build_session
 
 
@@ -62,10 +63,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the ``documents`` of a data set, and return the last one's table."""
+    """Apply the stages to the ``documents`` of a data set, and return the last one's table.
+
+    A stage's working tables and its stored input are removed as soon as its result is written.
+    """
     docs, stored = read(spark, sf_dir), []
     for _, stage in STAGES:
-        docs = scratch_table(stage(spark, docs, sf_dir))
+        docs = scratch_result(spark, partial(stage, spark, docs, sf_dir))
         discard(*stored)
         stored = [docs]
     return docs

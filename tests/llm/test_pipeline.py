@@ -3,7 +3,8 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
-from airledger.runtime import scratch_table
+from airledger.runtime import scratch_table, shared_dir
+from airledger.sources.folder import Folder
 from tests.helpers import rows_of
 from tests.llm.corpus import ODD_TEXTS, assert_carried, prose, table, with_clashing_columns
 
@@ -38,8 +39,11 @@ def test_each_stage_acts_on_what_the_one_before_has_kept(spark):
     assert_carried(results[-2])
 
 
-def test_a_run_gives_full_sequences(spark, small_data):
+def test_a_run_gives_full_sequences_and_leaves_no_other_table(spark, small_data):
+    shared = Folder(spark, shared_dir(spark))
+    n_tables = len(shared.names("step-*"))
     fills = corpus_pipeline.run(spark, small_data).groupBy("sequence_id").sum("length")
+    assert len(shared.names("step-*")) == n_tables + 1
     lengths = [length for _, length in rows_of(fills)]
     assert max(lengths) == 4096
     assert len(lengths) <= sum(lengths) / 4096 + 2
