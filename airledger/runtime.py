@@ -88,13 +88,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def scratch_table(rows: DataFrame) -> DataFrame:
+def scratch_table(rows: DataFrame, bulky: bool = False) -> DataFrame:
     """Compute ``rows`` once, into a shared Parquet table.
 
     Loops use this instead of a checkpoint. A checkpoint inherits the size estimate of its plan,
-    which every join multiplies, whereas a table is planned by its true size.
+    which every join multiplies, whereas a table is planned by its true size. ``bulky`` rows, such as
+    whole texts, are compressed with Zstandard, which trades a little time for much less disk.
     """
-    return _stored_in(_scratch_folder(rows.sparkSession, "step"), rows)
+    return _stored_in(_scratch_folder(rows.sparkSession, "step"), rows, "zstd" if bulky else None)
 
 
 def scratch_result(spark: SparkSession, step: Callable[[], DataFrame]) -> DataFrame:
@@ -104,8 +105,8 @@ def scratch_result(spark: SparkSession, step: Callable[[], DataFrame]) -> DataFr
         return _stored_in(folder, step())
 
 
-def _stored_in(folder: OwnFolder, rows: DataFrame) -> DataFrame:
-    rows.write.parquet(f"{folder.path}/rows")
+def _stored_in(folder: OwnFolder, rows: DataFrame, compression: str | None = None) -> DataFrame:
+    rows.write.parquet(f"{folder.path}/rows", compression=compression)
     table = rows.sparkSession.read.schema(rows.schema).parquet(f"{folder.path}/rows")
     _table_folders[table] = folder
     return table

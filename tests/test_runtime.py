@@ -79,3 +79,12 @@ def test_only_small_scans_are_spread(spark):
 )
 def test_empty_tables_give_an_empty_result(spark, empty_data, query):
     assert query(spark, empty_data).collect() == []
+
+
+def test_a_bulky_table_holds_the_same_rows_in_less_room(spark):
+    rows = spark.range(20_000, numPartitions=1).selectExpr("sha2(CAST(id AS STRING), 256) AS text")
+    with scratch_scope():
+        plain, bulky = scratch_table(rows), scratch_table(rows, bulky=True)
+        assert bulky.collect() == plain.collect()
+        small, large = (Folder(spark, table.inputFiles()[0]).n_bytes() for table in (bulky, plain))
+        assert small < 0.7 * large
