@@ -71,7 +71,7 @@ def _with_suspect_spans(documents: DataFrame, chunking: Chunking) -> DataFrame:
         .agg(F.collect_set("span").alias("spans"))
     )
     discard(chunks, shared)
-    marked = scratch_table(documents.join(spans, KEY, "left"))
+    marked = scratch_table(documents.join(spans, KEY, "left"), bulky=True)
     discard(spans)
     return marked
 

@@ -37,7 +37,7 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     and ``capacity`` is an error. Other columns pass through unless they are named like the added ones.
     """
     view = View(pieces, "doc_id", "piece", "length")
-    stored = scratch_table(view.rows.withColumn("row", F.monotonically_increasing_id()))
+    stored = scratch_table(view.rows.withColumn("row", F.monotonically_increasing_id()), bulky=True)
     # The plan has a few runs of sequences per length and under sqrt(2 * capacity) lengths per run.
     plan = F.broadcast(_plan_table(stored, capacity))
 
