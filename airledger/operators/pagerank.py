@@ -6,13 +6,14 @@ its equation is still off. A cycle walks the residuals a few steps along the mov
 combination of those steps that leaves the smallest residual (restarted GMRES: Saad and Schultz, 1986).
 """
 
+from collections.abc import Callable
 from functools import reduce
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airledger.operators.graph import bundle_links, sent_along
+from airledger.operators.graph import resident_links
 from airledger.runtime import discard, measured, scratch_table
 
 # Steps of the walk that one cycle takes before it combines them.
@@ -26,13 +27,19 @@ def page_rank(
 
     The errors of all scores together stay below ``tolerance``.
     """
-    moves = bundle_links(moves.select("node", "target", F.col("probability") * damping))
+    with resident_links(moves.select("node", "target", F.col("probability") * damping)) as send:
+        return _scores(nodes, send, damping, tolerance)
+
+
+def _scores(
+    nodes: DataFrame, send: Callable[[DataFrame], DataFrame], damping: float, tolerance: float
+) -> DataFrame:
     sums = {name: F.zeroifnull(F.sum(F.abs(name))) for name in ("visits", "residual")}
     start = nodes.select("node", F.lit(0.0).alias("visits"), F.lit(1.0).alias("residual"))
     state, total = measured(scratch_table, start, **sums)
     # A residual r stands for at most r / (1 - damping) visits, and scaling can double an error.
     while 2 * total["residual"] / (1 - damping) > tolerance * total["visits"]:
-        steps = _walk(state, moves)
+        steps = _walk(state, send)
         plain_limit = total["residual"] * damping**_STEPS_PER_CYCLE
         # Plain summation always reaches its limit, so it takes over whenever the fit does not.
         for weights in (_fitted_weights(steps), np.ones(_STEPS_PER_CYCLE)):
@@ -41,22 +48,23 @@ def page_rank(
             if total["residual"] <= plain_limit:
                 break
         discard(steps)
-    discard(moves)
     return state.select("node", F.try_divide("visits", F.lit(total["visits"])).alias("score"))
 
 
-def _walk(state: DataFrame, moves: DataFrame) -> DataFrame:
+def _walk(state: DataFrame, send: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Per node, its ``visits`` and the residual that reaches it after 0, 1, ... steps."""
     masses = [state.select("node", F.col("residual").alias("mass"))]
     for _ in range(_STEPS_PER_CYCLE):
-        arrived = sent_along(moves, masses[-1]).groupBy("node").agg(F.expr("sum(mass * weight) AS mass"))
-        masses.append(scratch_table(arrived))
+        arrived = send(masses[-1]).groupBy("node").agg(F.expr("sum(mass * weight) AS mass"))
+        masses.append(scratch_table(arrived.sortWithinPartitions("node")))
     trail = [mass.withColumn("step", F.lit(step)) for step, mass in enumerate(masses)]
     by_step = [
         F.sum(F.when(F.col("step") == step, F.col("mass")).otherwise(0.0)).alias(f"after_{step}")
         for step in range(_STEPS_PER_CYCLE + 1)
     ]
-    steps = scratch_table(reduce(DataFrame.union, trail).groupBy("node").agg(*by_step).join(state, "node"))
+    # A task holds one step, so summing ahead of the shuffle would only widen its rows.
+    by_node = reduce(DataFrame.union, trail).repartition("node").groupBy("node")
+    steps = scratch_table(by_node.agg(*by_step).join(state, "node"))
     discard(*masses[1:])
     return steps
 

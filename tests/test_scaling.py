@@ -63,3 +63,12 @@ def test_waves_give_the_rows_of_a_single_job(spark, writes, monkeypatch):
     with runtime.in_waves(rows, "key", 100, lambda some: some.groupBy("key").count()) as counts:
         assert rows_of(counts) == [(key, 10) for key in range(10)]
     assert [Path(write.path.removeprefix("file:")).exists() for write in writes] == [False] * 3
+
+
+def test_page_rank_keeps_its_links_in_place_and_spreads_those_of_hubs(spark, writes, monkeypatch):
+    moves = [(0, 1, 0.5), (0, 2, 0.5), (1, 0, 1.0), (2, 0, 1.0)]
+    moves = runtime.small_frame(spark, moves, "node BIGINT, target BIGINT, probability DOUBLE")
+    monkeypatch.setattr(graph, "_HUB_LINKS", 1)
+    scores = pagerank.page_rank(spark.range(3).toDF("node"), moves)
+    assert_same_rows(scores.collect(), [(0, 36 / 74), (1, 19 / 74), (2, 19 / 74)])
+    assert {"InMemoryTableScan" in write.plan for write in writes if "sum((mass" in write.plan} == {True}
