@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from airledger import schemas
 from airledger.analytics.catalog import artist_alias_groups, song_identity_groups
 from airledger.operators.joins import hot_keys, salted_lookup, stacked
-from airledger.operators.plays import first_play_ids
-from airledger.runtime import concurrently, scratch_scope, scratch_table
+from airledger.operators.plays import first_play_ids, in_scan_order
+from airledger.runtime import concurrently, scratch_scope, scratch_table, small_tasks
 from airledger.sources.dataset import read_tables
 from airledger.sources.folder import Folder
 from airledger.sources.table import Table
@@ -25,12 +25,16 @@ logger = logging.getLogger(__name__)
 
 
 class Consolidated(NamedTuple):
-    """The cleaned warehouse, the maps from old to surviving ids, and the rows that stand for several."""
+    """The cleaned warehouse, the maps from old to surviving ids, and the rows that stand for several.
+
+    ``counted_plays`` is the warehouse's play table, read with the ``n_merged`` that its files also hold.
+    """
 
     warehouse: Warehouse
     artist_map: Table
     song_map: Table
     merges: Table
+    counted_plays: Table
 
 
 def _repointed(rows: DataFrame, column: str, id_map: DataFrame) -> DataFrame:
@@ -58,10 +62,12 @@ def run_consolidate(spark: SparkSession, source_path: str, target_path: str) ->
         raise ValueError("the cleaned warehouse needs a place of its own")
     target = Warehouse(spark, target_path)
     maps = [Table(spark, f"{target_path}/{name}_map", schemas.ID_MAP) for name in ("artist", "song")]
-    result = Consolidated(target, *maps, Table(spark, f"{target_path}/merges", schemas.MERGES))
+    layout = {"id_column": target.play.id_column, "partition_by": target.play.partition_by}
+    counted = Table(spark, target.play.folder.path, f"{target.play.schema}, n_merged BIGINT", **layout)
+    result = Consolidated(target, *maps, Table(spark, f"{target_path}/merges", schemas.MERGES), counted)
     artist, song, play = read_tables(spark, source_path, "artist", "song", "play")
 
-    with scratch_scope():
+    with scratch_scope(), small_tasks(spark):
         aliases = scratch_table(artist_alias_groups(artist))
         artist_map = aliases.select("id", "group_id").toDF("old_id", "surviving_id")
         artists = aliases.where("id = group_id").withColumnRenamed("group_size", "n_merged")
@@ -73,16 +79,19 @@ def run_consolidate(spark: SparkSession, source_path: str, target_path: str) ->
         song_map = scratch_table(releases.toDF("old_id", "surviving_id"))
         songs = scratch_table(_surviving_songs(song, song_map))
 
+        # Repointing can make a key hot, but only out of plays that agree in all else.
+        n_rows, hot = play.count(), bool(hot_keys(play, ["scantime", "station", "playtime"]))
         play = _repointed(play, "contentid", song_map)
-        play = play.withColumn("contentid", F.coalesce(survivor, "contentid"))
-        plays = scratch_table(first_play_ids(play).withColumnRenamed("n_copies", "n_merged"))
+        play = play.withColumn("contentid", F.coalesce(survivor, "contentid")).drop(survivor)
+        plays = in_scan_order(play, n_rows, first_play_ids, hot=hot).withColumnRenamed("n_copies", "n_merged")
+        plays = with_scan_date(plays).sortWithinPartitions("scan_date", "id")
+        n_plays = counted.replace(plays, deduplicated=True, gathered=True)
 
-        merges = stacked("table_name", artist=artists, song=songs, play=plays).where("n_merged > 1")
-        n_artists, n_songs, n_plays, *_ = concurrently(
+        merges = stacked("table_name", artist=artists, song=songs, play=counted.read()).where("n_merged > 1")
+        n_artists, n_songs, *_ = concurrently(
             spark,
             partial(target.artist.replace, artists),
             partial(target.song.replace, songs),
-            partial(target.play.replace, with_scan_date(plays), deduplicated=True),
             partial(result.artist_map.replace, artist_map),
             partial(result.song_map.replace, song_map),
             partial(result.merges.replace, merges),

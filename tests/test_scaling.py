@@ -72,3 +72,9 @@ def test_page_rank_keeps_its_links_in_place_and_spreads_those_of_hubs(spark, wri
     scores = pagerank.page_rank(spark.range(3).toDF("node"), moves)
     assert_same_rows(scores.collect(), [(0, 36 / 74), (1, 19 / 74), (2, 19 / 74)])
     assert {"InMemoryTableScan" in write.plan for write in writes if "sum((mass" in write.plan} == {True}
+
+
+def test_consolidation_writes_plays_once_and_in_place(spark, awkward_data, writes):
+    upkeep.consolidate_catalog(spark, awkward_data)
+    (merging,) = [write for write in writes if "keys=[scantime" in write.plan]
+    assert "/play/" in merging.path and "REBALANCE" not in merging.plan
