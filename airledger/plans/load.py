@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from airledger import schemas
 from airledger.functions.fields import DEFAULT_YEAR, Year
 from airledger.operators import dimensions, plays
+from airledger.operators.joins import hot_keys
 from airledger.operators.records import check_log, rejected_records, typed_records, valid_records
-from airledger.runtime import concurrently, materialize, measured, partition_values, small_frame
+from airledger.runtime import concurrently, materialize, measured, partition_values, small_frame, small_tasks
 from airledger.sources.play_log import scan_play_log
 from airledger.sources.song_table import SongTable
 from airledger.sources.staging import Staging
@@ -66,13 +67,14 @@ class Batch(NamedTuple):
 def prepare_batch(checked: DataFrame, *, strict: bool = False) -> Batch:
     """Run the checks to the end. With ``strict``, fail if any record is at fault."""
     only_if_rejected = F.when(~F.col("valid"), F.col("payload"))
-    rows, facts = measured(
-        materialize,
-        checked.withColumn("payload", only_if_rejected),
-        n_records=F.count("*"),
-        n_valid=F.count_if("valid"),
-        scan_dates=partition_values(F.to_date("scanned_at")),
-    )
+    with small_tasks(checked.sparkSession):
+        rows, facts = measured(
+            materialize,
+            checked.withColumn("payload", only_if_rejected),
+            n_records=F.count("*"),
+            n_valid=F.count_if("valid"),
+            scan_dates=partition_values(F.to_date("scanned_at")),
+        )
     batch = Batch(rows, facts["n_records"], facts["n_valid"], facts["scan_dates"].split())
     if strict and batch.n_valid < batch.n_records:
         first = batch.rejected.orderBy("seq").first()
@@ -122,12 +124,19 @@ def merge_plays(batch: Batch, warehouse: Warehouse) -> DataFrame:
     return added
 
 
+def _first_plays(play: Table) -> DataFrame:
+    """The first stored row of each key, gathered by scan date."""
+    rows = play.read().drop("scan_date")
+    hot = bool(hot_keys(rows, schemas.PLAY_KEY))
+    return with_scan_date(plays.in_scan_order(rows, play.summary().n_rows, plays.dedup_plays, hot=hot))
+
+
 def remove_duplicate_plays(play: Table) -> int:
     """Rewrite the table with the first row of each key and return the number of rows removed."""
     stored, n_removed = play.summary(), 0
     if not stored.deduplicated:
-        kept = with_scan_date(plays.dedup_plays(play.read()))
-        n_removed = stored.n_rows - play.replace(kept, deduplicated=True)
+        with small_tasks(play.spark):
+            n_removed = stored.n_rows - play.replace(_first_plays(play), deduplicated=True, gathered=True)
     logger.info("removed %d duplicate plays from %s", n_removed, play.folder.path)
     return n_removed
 
@@ -161,8 +170,8 @@ def _fold_plays(batch: Batch, play: Table, source: MicroBatch | None) -> int:
     if stored.deduplicated:
         return batch.n_valid - play.append(added, source, deduplicated=True)
     # A table taken over from elsewhere may hold repeats, so its first load rewrites it once.
-    everything = with_scan_date(plays.dedup_plays(play.read())).unionByName(added.select(*play.columns))
-    return stored.n_rows + batch.n_valid - play.replace(everything, source, deduplicated=True)
+    everything = _first_plays(play).unionByName(added.select(*play.columns).hint("rebalance", "scan_date"))
+    return stored.n_rows + batch.n_valid - play.replace(everything, source, deduplicated=True, gathered=True)
 
 
 def refresh_warehouse(
@@ -186,14 +195,16 @@ def load_batch(batch: Batch, warehouse: Warehouse, source: MicroBatch | None = N
 
     Each table notes what a micro-batch did to it, so one that is resumed reports the same counts.
     """
-    quarantine = warehouse.quarantine
-    n_duplicates, (n_artists, n_songs, n_linked), staged, _ = concurrently(
-        warehouse.spark,
-        lambda: _fold_plays(batch, warehouse.play, source),
-        lambda: _fold_dimensions(batch.valid, warehouse, source),
-        lambda: warehouse.staging.load(batch.readable, source),
-        lambda: quarantine.append(batch.rejected, source) if source else quarantine.replace(batch.rejected),
-    )
+    set_aside = warehouse.quarantine.append if source else warehouse.quarantine.replace
+    # A micro-batch comes with a session of its own.
+    with small_tasks(warehouse.spark), small_tasks(batch.checked.sparkSession):
+        n_duplicates, (n_artists, n_songs, n_linked), staged, _ = concurrently(
+            warehouse.spark,
+            lambda: _fold_plays(batch, warehouse.play, source),
+            lambda: _fold_dimensions(batch.valid, warehouse, source),
+            lambda: warehouse.staging.load(batch.readable, source),
+            lambda: set_aside(batch.rejected, source),
+        )
     counts = LoadCounts(
         cleared=staged.n_removed,
         found=batch.n_records,

@@ -7,17 +7,28 @@ from pyspark.sql import functions as F
 
 from airledger import schemas
 from airledger.operators.joins import not_stored
-from airledger.runtime import concurrently
+from airledger.runtime import concurrently, small_tasks
 from airledger.sources.song_table import SongTable
 from airledger.sources.staging import FolderStaging, Staging
 from airledger.sources.table import Table
 
+_FILES_PER_DATE_OR_TASK = 4
+_LEAST_ROWS_PER_FILE = 20_000
+
 
 def with_scan_date(plays: DataFrame) -> DataFrame:
     """Add the column by which the play table is partitioned."""
     return plays.withColumn("scan_date", F.to_date("scantime"))
 
 
+def _makes_few_files(plays: DataFrame) -> bool:
+    """Whether writing the plays by scan date, as they lie, gives few files or at least large ones."""
+    files = plays.select(F.spark_partition_id().alias("task"), "scan_date").groupBy("task", "scan_date")
+    n_least = F.count_distinct("task") + F.count_distinct("scan_date")
+    allowed = F.greatest(n_least * _FILES_PER_DATE_OR_TASK, F.sum("count") / _LEAST_ROWS_PER_FILE)
+    return files.count().agg(F.count("*") <= allowed).first()[0]
+
+
 def quarantine_table(spark: SparkSession, path: str) -> Table:
     """A table of the records that a job set aside, each with its reason."""
     return Table(spark, path, schemas.QUARANTINE)
@@ -63,8 +74,13 @@ class Warehouse:
         copies = [
             (self.artist.replace, artist),
             (self.song.replace, song),
-            (lambda rows: self.play.replace(with_scan_date(rows)), play),
+            (self._copy_plays, play),
             (self.staging.load, staged_plays),
         ]
-        concurrently(self.spark, *[partial(write, rows) for write, rows in copies if rows is not None])
+        with small_tasks(self.spark):
+            concurrently(self.spark, *[partial(write, rows) for write, rows in copies if rows is not None])
         return self
+
+    def _copy_plays(self, plays: DataFrame) -> None:
+        dated = with_scan_date(plays)
+        self.play.replace(dated, gathered=_makes_few_files(dated))

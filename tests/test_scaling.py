@@ -78,3 +78,16 @@ def test_consolidation_writes_plays_once_and_in_place(spark, awkward_data, write
     upkeep.consolidate_catalog(spark, awkward_data)
     (merging,) = [write for write in writes if "keys=[scantime" in write.plan]
     assert "/play/" in merging.path and "REBALANCE" not in merging.plan
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        streams.stream_refresh,
+    ],
+)
+def test_a_load_shuffles_the_stored_plays_once(spark, awkward_data, writes, job):
+    job(spark, awkward_data)
+    copy, rewrite, *_ = [write.plan for write in writes if "/play/" in write.path]
+    assert "Exchange" not in copy
+    assert "Exchange" not in rewrite.partition("Exchange rangepartitioning(scantime")[0]
