@@ -84,6 +84,7 @@ def test_consolidation_writes_plays_once_and_in_place(spark, awkward_data, write
     "job",
     [
         streams.stream_refresh,
+        loading.load_nearest_year,
     ],
 )
 def test_a_load_shuffles_the_stored_plays_once(spark, awkward_data, writes, job):
