@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from airledger.models.features import TEST_DAYS, aged_airings, unit_profiles
 from airledger.operators.joins import hot_keys, join_in_blocks, lookup, salted_lookup
 from airledger.operators.ordering import rank_in_group, top_per_group
-from airledger.runtime import concurrently, materialize, measured, scratch_table
+from airledger.runtime import concurrently, materialize, measured, scratch_table, small_tasks
 
 _HALF_LIFE_DAYS = 7
 _GROUPS_PER_STATION = 8
@@ -34,6 +34,11 @@ class Recommendations(NamedTuple):
 
 def recommend_songs(play: DataFrame, n_picks: int = 10) -> Recommendations:
     """Pick unaired songs per station from all but the last week, and score them on that week."""
+    with small_tasks(play.sparkSession):
+        return _recommendations(play, n_picks)
+
+
+def _recommendations(play: DataFrame, n_picks: int) -> Recommendations:
     age = F.col("age")
     recency = F.when(age >= TEST_DAYS, F.greatest(F.pow(0.5, age / _HALF_LIFE_DAYS), F.lit(1e-9)))
     history = materialize(
@@ -107,42 +112,62 @@ def best_unaired(memberships: DataFrame, votes: DataFrame, known: DataFrame, n_p
     readers = scratch_table(groups.join(depths, "station"))
     settled = []
     while True:
-        picks = scratch_table(_picks_so_far(readers, lists, known, n_picks))
-        readers, facts = measured(scratch_table, _unsettled(readers, lists, picks, n_picks), n=F.count("*"))
+        reading = scratch_table(_next_entries(readers, lists))
+        picks = scratch_table(_picks_so_far(reading, lists, known, n_picks))
+        readers, facts = measured(scratch_table, _unsettled(readers, reading, picks, n_picks), n=F.count("*"))
         settled.append(picks.join(readers, "station", "anti"))
         if not facts["n"]:
             return reduce(DataFrame.union, settled)
         readers = readers.withColumn("depth", F.col("depth") * _DEEPENING)
+        still_read = readers.select(F.explode("groups").alias("peers")).distinct()
+        lists = scratch_table(lookup(lists, scratch_table(still_read), "peers", "semi"))
+
+
+def _next_entries(readers: DataFrame, lists: DataFrame) -> DataFrame:
+    """Per station and group, the first entry beyond its ``depth``; ``next_id`` is null past the end."""
+    entries = lists.selectExpr("peers", "place - 1 AS depth", "vote AS next_vote", "contentid AS next_id")
+    reading = readers.select("station", "depth", F.explode("groups").alias("peers"))
+    return lookup(reading, entries, ["peers", "depth"], "left").fillna({"next_vote": 0})
 
 
-def _picks_so_far(readers: DataFrame, lists: DataFrame, known: DataFrame, n_picks: int) -> DataFrame:
-    """The best unaired songs among those within each station's ``depth``, by all their votes."""
+def _picks_so_far(reading: DataFrame, lists: DataFrame, known: DataFrame, n_picks: int) -> DataFrame:
+    """The best unaired songs among those within each station's ``depth``, by all their votes.
+
+    Votes are looked up only for the songs that could still match the ``n_picks`` best sums read so far.
+    """
     pages = F.explode(F.sequence(F.lit(0), F.floor(F.col("depth") / _PAGE_SIZE)))
-    requests = readers.withColumn("peers", F.explode("groups")).withColumn("page", pages)
-    candidates = (
-        join_in_blocks(requests.drop("groups"), lists.drop("vote"), ["peers", "page"])
+    requests = reading.drop("next_id").withColumn("page", pages)
+    # A list whose read part lacks a song can give it no more than the vote of its next entry.
+    met = scratch_table(
+        join_in_blocks(requests, lists, ["peers", "page"])
         .where(F.col("place") <= F.col("depth"))
-        .select(*_PAIR)
-        .distinct()
+        .groupBy(*_PAIR)
+        .agg(F.sum("vote").alias("at_least"), F.sum(F.col("vote") - F.col("next_vote")).alias("lead"))
         .join(known.select(*_PAIR), _PAIR, "anti")
     )
-    wanted = lookup(candidates, readers, "station").select(*_PAIR, F.explode("groups").alias("peers"))
+    surest = top_per_group(met.drop("lead"), ["station"], [F.desc("at_least")], n_picks, "place")
+    bars = surest.where(F.col("place") == n_picks).select("station", F.col("at_least").alias("bar"))
+    limits = (
+        reading.groupBy("station")
+        .agg(F.sum("next_vote").alias("unread"), F.collect_list("peers").alias("groups"))
+        .join(bars, "station", "left")
+    )
+    candidates = lookup(met.drop("at_least"), limits, "station").where("bar IS NULL OR lead + unread >= bar")
+    wanted = candidates.select(*_PAIR, F.explode("groups").alias("peers"))
     scores = lookup(wanted, lists, ["peers", "contentid"]).groupBy(*_PAIR).agg(F.sum("vote").alias("score"))
     return top_per_group(scores, ["station"], [F.desc("score"), "contentid"], n_picks, "pick_rank")
 
 
-def _unsettled(readers: DataFrame, lists: DataFrame, picks: DataFrame, n_picks: int) -> DataFrame:
+def _unsettled(readers: DataFrame, reading: DataFrame, picks: DataFrame, n_picks: int) -> DataFrame:
     """The readers for which an unread song might still be among the best.
 
     To reach the threshold exactly, such a song would have to tie with the next entry of every list, and
     its id could then be no lower than theirs.
     """
-    next_place = (F.col("depth") + 1).alias("place")
-    next_places = readers.select("station", F.explode("groups").alias("peers"), next_place)
     unread = (
-        lookup(next_places, lists, ["peers", "place"])
+        reading.where(F.col("next_id").isNotNull())
         .groupBy("station")
-        .agg(F.sum("vote").alias("threshold"), F.max("contentid").alias("lowest_id"))
+        .agg(F.sum("next_vote").alias("threshold"), F.max("next_id").alias("lowest_id"))
     )
     last_picks = picks.where(F.col("pick_rank") == n_picks)
     doubtful = unread.join(last_picks, "station", "left").where(

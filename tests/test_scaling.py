@@ -94,3 +94,22 @@ def test_a_load_shuffles_the_stored_plays_once(spark, awkward_data, writes, job)
     copy, rewrite, *_ = [write.plan for write in writes if "/play/" in write.path]
     assert "Exchange" not in copy
     assert "Exchange" not in rewrite.partition("Exchange rangepartitioning(scantime")[0]
+
+
+def test_votes_are_not_looked_up_for_songs_that_cannot_be_picked(spark, monkeypatch):
+    looked_up, lookup = [], recommendation.lookup
+
+    def counting(rows, per_key, keys, *how):
+        if keys == ["peers", "contentid"]:
+            looked_up.append(rows.count())
+        return lookup(rows, per_key, keys, *how)
+
+    monkeypatch.setattr(recommendation, "lookup", counting)
+    picks = recommendation.best_unaired(
+        runtime.small_frame(spark, [("a", 0)], "station STRING, peers INT"),
+        spark.range(100).selectExpr("0 AS peers", "id AS contentid", "id AS vote"),
+        spark.range(50).selectExpr("'a' AS station", "id AS contentid"),
+        2,
+    )
+    assert rows_of(picks, "pick_rank", "contentid") == [(1, 99), (2, 98)]
+    assert looked_up == [2]
