@@ -87,6 +87,7 @@ def test_consolidation_writes_plays_once_and_in_place(spark, awkward_data, write
         loading.load_nearest_year,
         upkeep.trace_pages_to_plays,
         loading.load_audit,
+        loading.refresh_warehouse,
     ],
 )
 def test_a_load_shuffles_the_stored_plays_once(spark, awkward_data, writes, job):
