@@ -114,3 +114,14 @@ def test_votes_are_not_looked_up_for_songs_that_cannot_be_picked(spark, monkeypa
     )
     assert rows_of(picks, "pick_rank", "contentid") == [(1, 99), (2, 98)]
     assert looked_up == [2]
+
+
+@pytest.mark.parametrize(("n_copies", "n_shuffles"), [(2, 1), (1000, 2)])
+def test_removing_duplicates_takes_one_shuffle_unless_a_key_is_hot(
+    spark, tmp_path, writes, n_copies, n_shuffles
+):
+    rows = play_of(spark, [("a", 1, minute(0))] * n_copies + [("a", 2, minute(4))])
+    table = Warehouse(spark, str(tmp_path)).copy_in(play=rows).play
+    assert load.remove_duplicate_plays(table) == n_copies - 1
+    assert rows_of(table.read(), "id") == [(0,), (n_copies,)]
+    assert writes[-1].plan.count("Exchange") == n_shuffles
