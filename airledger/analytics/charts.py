@@ -13,6 +13,7 @@ from airledger.analytics.airings import (
 from airledger.functions.clock import span, week_start
 from airledger.operators.joins import lookup
 from airledger.operators.ordering import rank_in_group, top_per_group
+from airledger.runtime import scratch_table, small_tasks
 
 
 def weekly_song_chart(play: DataFrame, song: DataFrame, size: int = 100) -> DataFrame:
@@ -101,9 +102,9 @@ def airplay_rollup(play: DataFrame) -> DataFrame:
         .cube(*group)
         .agg(level, F.count_distinct("station", "scantime").alias("n_scans"))
     )
-    return lookup(songs, scans, ["level", *group]).select(
-        "level", *group, "n_rows", "n_airings", "n_songs", "n_scans"
-    )
+    totals = lookup(songs, scans, ["level", *group])
+    with small_tasks(play.sparkSession):
+        return scratch_table(totals.select("level", *group, "n_rows", "n_airings", "n_songs", "n_scans"))
 
 
 def song_spread(play: DataFrame) -> DataFrame:

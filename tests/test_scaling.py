@@ -125,3 +125,8 @@ def test_removing_duplicates_takes_one_shuffle_unless_a_key_is_hot(
     assert load.remove_duplicate_plays(table) == n_copies - 1
     assert rows_of(table.read(), "id") == [(0,), (n_copies,)]
     assert writes[-1].plan.count("Exchange") == n_shuffles
+
+
+def test_the_rollup_reads_plays_in_small_splits(play, writes):
+    assert rows_of(charts.airplay_rollup(play).where("level = 'all'"), "n_airings") == [(60,)]
+    assert [write.split_size for write in writes] == ["16m"]
