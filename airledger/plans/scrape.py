@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from airledger import schemas
 from airledger.operators.stations import DEFAULT_SITE, Site, station_pages
 from airledger.operators.tracks import explode_tracks, stamp_context, track_lists
-from airledger.runtime import materialize
+from airledger.runtime import materialize, small_tasks
 from airledger.sources.pages import scan_page_files, scan_pages
 from airledger.sources.play_log import append_play_log, log_table
 from airledger.sources.stations import scan_stations
@@ -33,14 +33,16 @@ def page_counts_table(spark: SparkSession, log_path: str, report_path: str | Non
 
 def read_station_pages(stations: DataFrame, pages: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
     """Parse the pages of listed stations, once: a row per page with its track lists and ``n_tracks``."""
-    lists = materialize(station_pages(stations, pages, site, parse=track_lists).drop("url"))
+    with small_tasks(pages.sparkSession):
+        lists = materialize(station_pages(stations, pages, site, parse=track_lists).drop("url"))
     return lists.withColumnRenamed("n_records", "n_tracks")
 
 
 def log_tracks(lists: DataFrame, log: Table, source: MicroBatch | None = None) -> int:
     """Append one record per track to the log, all of them or none, and return their number."""
     tracks = explode_tracks(stamp_context(lists.drop("n_tracks")))
-    n_records = append_play_log(tracks, LOG_ORDER, log, source)
+    with small_tasks(tracks.sparkSession):
+        n_records = append_play_log(tracks, LOG_ORDER, log, source)
     logger.info("logged %d records in %s", n_records, log.folder.path)
     return n_records
 

@@ -130,3 +130,12 @@ def test_removing_duplicates_takes_one_shuffle_unless_a_key_is_hot(
 def test_the_rollup_reads_plays_in_small_splits(play, writes):
     assert rows_of(charts.airplay_rollup(play).where("level = 'all'"), "n_airings") == [(60,)]
     assert [write.split_size for write in writes] == ["16m"]
+
+
+def test_a_scrape_hands_pages_to_python_in_small_batches(spark, writes):
+    stations = runtime.small_frame(spark, [("a",)], "station STRING")
+    # The page is made up for the test.
+    page = 1, made_up.url("a"), made_up.page([("1:05 PM", "Title", "Artist", "7")])
+    pages = runtime.small_frame(spark, [page], "page_id BIGINT, url STRING, html STRING")
+    assert rows_of(scrape.read_station_pages(stations, pages), "n_tracks") == [(1,)]
+    assert [write.batch_size for write in writes if "ArrowEvalPython" in write.plan] == ["2m"]
