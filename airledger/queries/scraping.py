@@ -1,5 +1,8 @@
 """Stations, pages and the scrape job."""
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +13,7 @@ from airledger.operators.records import import_plays_json
 from airledger.plans.scrape import run_scrape
 from airledger.queries.definitions import URL
 from airledger.queries.inputs import log_copy
+from airledger.runtime import scratch_table, small_tasks
 from airledger.schemas import RECORD_FIELDS
 from airledger.sources.dataset import read_for_parsing, read_table, read_tables, table_path
 
@@ -41,16 +45,30 @@ def station_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return listed.select("page_id", "station", "url", scantime)
 
 
+def _in_small_batches(query: Callable[[SparkSession, str], DataFrame]) -> Callable[..., DataFrame]:
+    """Parse at once and store the result, so that Python never holds more than a few megabytes of pages."""
+
+    @wraps(query)
+    def stored(spark: SparkSession, data_dir: str) -> DataFrame:
+        with small_tasks(spark):
+            return scratch_table(query(spark, data_dir))
+
+    return stored
+
+
+@_in_small_batches
 def extract_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tracks of every landed page; a missing time, title or artist is the previous track's."""
     return tracks.extract_tracks(_landed(spark, data_dir)).select(*_TRACK_COLUMNS)
 
 
+@_in_small_batches
 def extract_tracks_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tracks of every landed page, with null wherever markup is missing."""
     return tracks.extract_tracks(_landed(spark, data_dir), inherit=False).select(*_TRACK_COLUMNS)
 
 
+@_in_small_batches
 def extract_tracks_dated(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every track with the date of the header above it, which matters around midnight."""
     return tracks.extract_dated_tracks(_landed(spark, data_dir)).select(
@@ -58,6 +76,7 @@ def extract_tracks_dated(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@_in_small_batches
 def plays_per_page(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of tracks that each scan of a listed station found, zero included."""
     listed, pages = read_table(spark, data_dir, "station_list"), _landed(spark, data_dir)
@@ -65,12 +84,14 @@ def plays_per_page(spark: SparkSession, data_dir: str) -> DataFrame:
     return counted.select("page_id", "station", "scan_ts", "n_tracks")
 
 
+@_in_small_batches
 def page_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article heading and the advert text of arbitrary web pages."""
     paths = {"heading": ("article", "h1"), "ad_text": (".ad",)}
     return extraction.page_text(read_for_parsing(spark, data_dir, "pages"), paths).drop("url")
 
 
+@_in_small_batches
 def page_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The list items of arbitrary web pages, each with its first link."""
     wanted = {"item_text": Field(), "link_text": Field(("a",)), "href": Field(("a",), "href")}

@@ -139,3 +139,9 @@ def test_a_scrape_hands_pages_to_python_in_small_batches(spark, writes):
     pages = runtime.small_frame(spark, [page], "page_id BIGINT, url STRING, html STRING")
     assert rows_of(scrape.read_station_pages(stations, pages), "n_tracks") == [(1,)]
     assert [write.batch_size for write in writes if "ArrowEvalPython" in write.plan] == ["2m"]
+
+
+@pytest.mark.parametrize("query", [scraping.extract_tracks_dated, scraping.extract_tracks])
+def test_extractions_hand_pages_to_python_in_small_batches(spark, awkward_data, writes, query):
+    assert query(spark, awkward_data).count()
+    assert [write.batch_size for write in writes if "ArrowEvalPython" in write.plan] == ["2m"]
