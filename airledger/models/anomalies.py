@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from airledger.functions.clock import seconds_between, span
 from airledger.operators.joins import hot_keys, lookup, salted_lookup
 from airledger.operators.plays import dedup_plays
-from airledger.runtime import materialize
-from airledger.schemas import SCAN_KEY
+from airledger.runtime import materialize, small_tasks
+from airledger.schemas import PLAY_KEY, SCAN_KEY
 
 # The measures, each with the least spread that is assumed of it, however steady a station is.
 _LEAST_SPREAD = {"n_tracks": 4.0, "lag_minutes": 5.0, "novelty": 0.3}
@@ -35,8 +35,12 @@ def scan_measures(play: DataFrame) -> DataFrame:
     # the one nearer to the scan is believed.
     first, latest = F.min_by(aired, F.when(played.isNotNull(), F.col("id"))), F.max(aired)
     newest = F.when(F.abs(first - scanned) < F.abs(latest - scanned), first).otherwise(latest)
+    tracks = salted_lookup(play, song_days, pair, hot_keys(play, pair))
+    if not hot_keys(play, SCAN_KEY):
+        # One shuffle then serves both groupings. A huge scan has to be combined before it is gathered.
+        tracks = tracks.repartition(*SCAN_KEY)
     scans = materialize(
-        salted_lookup(dedup_plays(play), song_days, pair, hot_keys(play, pair))
+        dedup_plays(tracks, carried=["song_days"])
         .groupBy(*SCAN_KEY)
         .agg(
             F.count("*").alias("n_tracks"),
@@ -56,7 +60,8 @@ def scan_measures(play: DataFrame) -> DataFrame:
 
 def detect_scan_anomalies(play: DataFrame, threshold: float = 4.0) -> DataFrame:
     """Every scan with its measures and ``score``; from ``threshold`` up it has a ``finding``."""
-    scans = materialize(scan_measures(play))
+    with small_tasks(play.sparkSession):
+        scans = materialize(scan_measures(play))
     baselines = scans.groupBy("station").agg(
         *[F.percentile_approx(name, [0.25, 0.5, 0.75]).alias(f"usual_{name}") for name in _LEAST_SPREAD]
     )

@@ -47,10 +47,13 @@ def first_play_ids(play: DataFrame) -> DataFrame:
     return play.groupBy(*PLAY_KEY).agg(F.min("id").alias("id"), F.count("*").alias("n_copies"))
 
 
-def dedup_plays(play: DataFrame, keys: Sequence[str] = PLAY_KEY) -> DataFrame:
-    """The row with the lowest id of each key. By default an airing that two scans saw stays twice."""
-    others = [F.min_by(name, "id").alias(name) for name in PLAY_KEY if name not in keys]
-    return play.groupBy(*keys).agg(F.min("id").alias("id"), *others).select("id", *PLAY_KEY)
+def dedup_plays(play: DataFrame, keys: Sequence[str] = PLAY_KEY, carried: Sequence[str] = ()) -> DataFrame:
+    """The row with the lowest id of each key. By default an airing that two scans saw stays twice.
+
+    ``carried`` names further columns of that row to keep.
+    """
+    others = [F.min_by(name, "id").alias(name) for name in (*PLAY_KEY, *carried) if name not in keys]
+    return play.groupBy(*keys).agg(F.min("id").alias("id"), *others).select("id", *PLAY_KEY, *carried)
 
 
 def duplicate_plays(play: DataFrame) -> DataFrame:

@@ -145,3 +145,8 @@ def test_a_scrape_hands_pages_to_python_in_small_batches(spark, writes):
 def test_extractions_hand_pages_to_python_in_small_batches(spark, awkward_data, writes, query):
     assert query(spark, awkward_data).count()
     assert [write.batch_size for write in writes if "ArrowEvalPython" in write.plan] == ["2m"]
+
+
+def test_tracks_are_deduplicated_within_the_shuffle_by_scan(play, writes):
+    assert anomalies.scan_measures(play).count() == 60
+    assert not [line for line in writes[0].plan.splitlines() if "Exchange" in line and "playtime" in line]
