@@ -150,3 +150,14 @@ def test_extractions_hand_pages_to_python_in_small_batches(spark, awkward_data,
 def test_tracks_are_deduplicated_within_the_shuffle_by_scan(play, writes):
     assert anomalies.scan_measures(play).count() == 60
     assert not [line for line in writes[0].plan.splitlines() if "Exchange" in line and "playtime" in line]
+
+
+def test_archiving_copies_the_stored_plays_without_a_shuffle(spark, awkward_data, writes):
+    upkeep.archive_loaded_log(spark, awkward_data)
+    assert ["Exchange" in write.plan for write in writes if "/play/" in write.path] == [False]
+
+
+def test_plays_of_scattered_dates_are_still_gathered_into_few_files(spark, tmp_path):
+    scattered = play_of(spark, [("a", 1, minute(at * 36)) for at in range(800)]).repartition(20)
+    table = Warehouse(spark, str(tmp_path)).copy_in(play=scattered).play
+    assert len(table.read().inputFiles()) == 20
