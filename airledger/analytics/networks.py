@@ -10,7 +10,7 @@ from airledger.functions.hashing import fingerprint
 from airledger.operators.graph import hops_to_lowest
 from airledger.operators.joins import lookup
 from airledger.operators.overlap import overlapping_pairs
-from airledger.runtime import materialize, scratch_table
+from airledger.runtime import materialize, scratch_table, small_tasks
 
 # A simulcast shares this many airings, and this part of the airings of the smaller station.
 MIN_SHARED_AIRINGS = 20
@@ -25,7 +25,8 @@ def _part_of(size: Column, share: Fraction) -> Column:
 
 def _slots(play: DataFrame) -> DataFrame:
     slot = F.struct("contentid", "playtime")
-    return materialize(airings(play).select(F.col("station").alias("owner"), slot.alias("item")))
+    with small_tasks(play.sparkSession):
+        return materialize(airings(play).select(F.col("station").alias("owner"), slot.alias("item")))
 
 
 def _simulcast_minimum(smaller: Column, _larger: Column) -> Column:
@@ -34,7 +35,8 @@ def _simulcast_minimum(smaller: Column, _larger: Column) -> Column:
 
 def simulcast_pairs(play: DataFrame) -> DataFrame:
     """Pairs of stations that air the same songs at the same times."""
-    pairs = overlapping_pairs(_slots(play), _simulcast_minimum).withColumnsRenamed(_STATION_NAMES)
+    with small_tasks(play.sparkSession):
+        pairs = overlapping_pairs(_slots(play), _simulcast_minimum).withColumnsRenamed(_STATION_NAMES)
     return pairs.withColumn("overlap", F.col("n_shared") / F.least("n_a", "n_b"))
 
 
@@ -51,7 +53,8 @@ def simulcast_networks(play: DataFrame) -> DataFrame:
     stations = scratch_table(lookup(feeds, firsts, "feed", "left").select("owner", "node"))
 
     searched = lookup(slots, stations.where(F.col("owner") == F.col("node")), "owner", "semi")
-    links = overlapping_pairs(searched, _simulcast_minimum).select("owner_a", "owner_b")
+    with small_tasks(play.sparkSession):
+        links = overlapping_pairs(searched, _simulcast_minimum).select("owner_a", "owner_b")
     is_relay = (F.col("owner") != F.col("node")).cast("int")
     placed = lookup(stations, hops_to_lowest(links), "node", "left").select(
         F.col("owner").alias("station"),

@@ -161,3 +161,8 @@ def test_plays_of_scattered_dates_are_still_gathered_into_few_files(spark, tmp_p
     scattered = play_of(spark, [("a", 1, minute(at * 36)) for at in range(800)]).repartition(20)
     table = Warehouse(spark, str(tmp_path)).copy_in(play=scattered).play
     assert len(table.read().inputFiles()) == 20
+
+
+def test_simulcast_pairs_read_plays_in_small_splits(play, writes):
+    assert rows_of(networks.simulcast_pairs(play), "station_a", "station_b", "n_shared") == [("a", "b", 30)]
+    assert {write.split_size for write in writes} == {"16m"}
