@@ -166,3 +166,8 @@ def test_plays_of_scattered_dates_are_still_gathered_into_few_files(spark, tmp_p
 def test_simulcast_pairs_read_plays_in_small_splits(play, writes):
     assert rows_of(networks.simulcast_pairs(play), "station_a", "station_b", "n_shared") == [("a", "b", 30)]
     assert {write.split_size for write in writes} == {"16m"}
+
+
+def test_simulcast_networks_read_plays_in_small_splits(play, writes):
+    assert rows_of(networks.simulcast_networks(play), "station", "network") == [("a", "a"), ("b", "a")]
+    assert writes[0].split_size == "16m"
