@@ -57,6 +57,13 @@ def test_embeddings_free_the_shuffles_of_each_step(spark, play, writes):
     assert spark.conf.get(SPLIT_SIZE, None) is None
 
 
+def test_embeddings_are_the_same_in_waves(play, monkeypatch):
+    expected = rows_of(embeddings.song_embeddings(play), "contentid", "neighbour_ids")
+    monkeypatch.setattr(runtime, "_WAVE_ROWS", 1)
+    monkeypatch.setattr(runtime, "_MAX_WAVES", 2)
+    assert rows_of(embeddings.song_embeddings(play), "contentid", "neighbour_ids") == expected
+
+
 def test_waves_give_the_rows_of_a_single_job(spark, writes, monkeypatch):
     monkeypatch.setattr(runtime, "_WAVE_ROWS", 40)
     rows = spark.range(100).select((F.col("id") % 10).alias("key"))
