@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airledger.functions.clock import at_minute, hour_start, span
-from airledger.operators.joins import hot_keys, salted_lookup
+from airledger.operators.joins import hot_keys, long_tail_lookup, salted_lookup
 from airledger.schemas import AIRING_KEY
 
 
@@ -59,8 +59,7 @@ def with_song_texts(play: DataFrame, song: DataFrame, artist: DataFrame) -> Data
         .groupBy("contentid")
         .agg(F.lit(True).alias("has_song"), *[F.min(name).alias(name) for name in ("title", "artist_name")])
     )
-    named = salted_lookup(play, songs, ["contentid"], hot_keys(play, ["contentid"]), "left")
-    return named.fillna({"has_song": False})
+    return long_tail_lookup(play, songs, "contentid").fillna({"has_song": False})
 
 
 def song_credits(song: DataFrame, artist: DataFrame) -> DataFrame:

@@ -6,12 +6,13 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airledger.runtime import fan_out, scratch_table
+from airledger.runtime import fan_out, measured, scratch_table
 
 _MAX_HOT_KEYS = 100
 _SKETCH_COUNTERS = 700
 _SALTS = 256
 _BLOCK_ROWS = 256
+_MAX_FREQUENT_KEYS = 10_000
 
 
 def lookup(
@@ -68,6 +69,20 @@ def salted_lookup(
     return lookup(salted, copied, [*keys, "_salt"], how).drop("_salt")
 
 
+def long_tail_lookup(rows: DataFrame, per_key: DataFrame, key: str) -> DataFrame:
+    """A left :func:`lookup` that shuffles only the rows of rare keys. ``rows`` is read three times.
+
+    A key is frequent if it has one row in 10,000 or more. No table has more than 10,000 of those, so
+    their partners are broadcast and their rows stay where they are. None of the other keys can be hot.
+    """
+    counts, total = measured(scratch_table, rows.groupBy(key).count(), n_rows=F.zeroifnull(F.sum("count")))
+    frequent = counts.where(F.col("count") * _MAX_FREQUENT_KEYS >= total["n_rows"]).select(key)
+    per_key = scratch_table(per_key, bulky=True)
+    partners = scratch_table(lookup(frequent, per_key, key, "left"))
+    rare = lookup(rows, F.broadcast(partners.select(key)), key, "anti")
+    return lookup(rows, F.broadcast(partners), key).unionByName(lookup(rare, per_key, key, "left"))
+
+
 def join_in_blocks(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """An inner join for keys that may have many rows on both sides. Each side is read twice.
 

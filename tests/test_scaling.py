@@ -1,5 +1,6 @@
 """What jobs shuffle, keep on disk and hold in a task, which decides how large their input may be."""
 
+import re
 from pathlib import Path
 from typing import NamedTuple
 
@@ -7,15 +8,15 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from airledger import runtime
-from airledger.analytics import charts, networks
+from airledger import runtime, schemas
+from airledger.analytics import airings, charts, networks
 from airledger.models import anomalies, embeddings, recommendation
-from airledger.operators import graph, pagerank
+from airledger.operators import graph, joins, pagerank
 from airledger.plans import load, scrape
 from airledger.queries import loading, scraping, streams, upkeep
 from airledger.sources.warehouse import Warehouse
 from tests import made_up
-from tests.helpers import assert_same_rows, minute, play_of, rows_of
+from tests.helpers import assert_same_rows, final_plan, minute, play_of, rows_of, spark_settings
 
 SPLIT_SIZE = "spark.sql.files.maxPartitionBytes"
 BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -46,6 +47,19 @@ def writes(monkeypatch):
         yield seen
 
 
+@pytest.fixture
+def no_broadcasts(spark):
+    """Join small tables as large ones are joined."""
+    with spark_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield
+
+
+def shuffles(frame):
+    """Run a query and return the keys of each of its shuffles."""
+    found = re.findall(r"- Exchange hashpartitioning\((.*)", final_plan(frame))
+    return [set(re.findall(r"(\w+)#", keys)) for keys in found]
+
+
 @pytest.fixture
 def play(spark):
     return play_of(spark, [(station, at * at % 23, minute(4 * at)) for station in "ab" for at in range(30)])
@@ -178,3 +192,16 @@ def test_simulcast_pairs_read_plays_in_small_splits(play, writes):
 def test_simulcast_networks_read_plays_in_small_splits(play, writes):
     assert rows_of(networks.simulcast_networks(play), "station", "network") == [("a", "a"), ("b", "a")]
     assert writes[0].split_size == "16m"
+
+
+def test_plays_of_frequent_songs_get_their_texts_without_moving(spark, no_broadcasts, monkeypatch):
+    monkeypatch.setattr(joins, "_MAX_FREQUENT_KEYS", 10)
+    contentid = "CASE WHEN id < 40 THEN 1 WHEN id < 60 THEN 2 WHEN id >= 97 THEN id END AS contentid"
+    rows = spark.range(100, numPartitions=5).selectExpr("id", contentid, "spark_partition_id() AS task")
+    song = runtime.small_frame(spark, [(1, "B", 7), (1, "A", None), (98, "C", 7), (99, "D", 8)], schemas.SONG)
+    named = airings.with_song_texts(rows, song, runtime.small_frame(spark, [(7, "X")], schemas.ARTIST))
+    texts = dict.fromkeys(range(40), ("A", "X", True)) | {98: ("C", "X", True), 99: ("D", None, True)}
+    expected = [(number, *texts.get(number, (None, None, False))) for number in range(100)]
+    assert rows_of(named, "id", "title", "artist_name", "has_song") == expected
+    places = rows_of(named.select("id", "task", F.spark_partition_id()))
+    assert [number for number, before, after in places if before != after] == [97, 98, 99]
