@@ -8,20 +8,23 @@ from airledger.analytics.airings import named_catalog
 from airledger.functions.fields import DEFAULT_YEAR, Year
 from airledger.operators import dimensions
 from airledger.operators.joins import hot_keys, salted_lookup, stacked
-from airledger.operators.plays import missing_plays
 from airledger.operators.records import check_log
 from airledger.operators.stations import DEFAULT_SITE, Site
-from airledger.plans.load import Batch, LoadCounts, load_batch, prepare_batch
+from airledger.plans.load import Batch, LoadCounts, load_batch, prepare_batch, unstored_plays
 from airledger.plans.scrape import run_scrape
+from airledger.runtime import small_tasks
 from airledger.sources.play_log import log_table, scan_play_log
 from airledger.sources.table import Table
 from airledger.sources.warehouse import Warehouse
 
 
-def page_account(page_counts: DataFrame, logged: DataFrame, batch: Batch, warehouse: Warehouse) -> DataFrame:
+def page_account(
+    page_counts: DataFrame, logged: DataFrame, batch: Batch, warehouse: Warehouse, unstored: DataFrame
+) -> DataFrame:
     """What loading the batch into the warehouse, as it is now, does with each page's ``logged`` records.
 
     A new play, song or artist is put down to the first valid record of the batch that has it.
+    ``unstored`` holds the batch's :func:`unstored_plays`.
     """
 
     def firsts(key: str) -> DataFrame:
@@ -29,7 +32,7 @@ def page_account(page_counts: DataFrame, logged: DataFrame, batch: Batch, wareho
 
     effects = {
         "n_rejected": batch.rejected,
-        "n_loaded": missing_plays(batch.valid, warehouse.play.read_partitions(batch.scan_dates)),
+        "n_loaded": unstored,
         "n_new_songs": dimensions.unknown_songs(firsts("contentid"), warehouse.song.read()),
         "n_new_artists": dimensions.unknown_artists(firsts("trackartist"), warehouse.artist.read()),
     }
@@ -73,9 +76,12 @@ def run_scrape_and_load(
     batch = prepare_batch(check_log(log, year))
     if not account_path:
         return load_batch(batch, warehouse)
-    account = page_account(scrape.page_counts, log.where(F.col("seq") > last_seq), batch, warehouse)
-    counts = load_batch(batch, warehouse)
-    Table(spark, account_path, schemas.PAGE_ACCOUNT).append(account)
+    logged = log_table(spark, log_path).read().where(F.col("seq") > last_seq)
+    with small_tasks(spark):
+        unstored = unstored_plays(batch, warehouse.play)
+        account = page_account(scrape.page_counts, logged, batch, warehouse, unstored)
+        counts = load_batch(batch, warehouse, unstored=unstored)
+        Table(spark, account_path, schemas.PAGE_ACCOUNT).append(account)
     return counts
 
 

@@ -164,9 +164,9 @@ def _fold_dimensions(
     return n_artists, n_songs, n_songs + n_old_songs
 
 
-def _fold_plays(batch: Batch, play: Table, source: MicroBatch | None) -> int:
+def _fold_plays(batch: Batch, play: Table, source: MicroBatch | None, unstored: DataFrame | None) -> int:
     """Add the batch's plays, leave one row per key and return the number of duplicates."""
-    stored, added = play.summary(), unstored_plays(batch, play)
+    stored, added = play.summary(), unstored_plays(batch, play) if unstored is None else unstored
     if stored.deduplicated:
         return batch.n_valid - play.append(added, source, deduplicated=True)
     # A table taken over from elsewhere may hold repeats, so its first load rewrites it once.
@@ -190,17 +190,20 @@ def refresh_warehouse(
     return load_batch(prepare_batch(check_log(log, year), strict=strict), warehouse, source)
 
 
-def load_batch(batch: Batch, warehouse: Warehouse, source: MicroBatch | None = None) -> LoadCounts:
+def load_batch(
+    batch: Batch, warehouse: Warehouse, source: MicroBatch | None = None, *, unstored: DataFrame | None = None
+) -> LoadCounts:
     """The writing half of :func:`refresh_warehouse`.
 
     Each table notes what a micro-batch did to it, so one that is resumed reports the same counts.
+    A caller that already has the batch's :func:`unstored_plays` may hand them in.
     """
     set_aside = warehouse.quarantine.append if source else warehouse.quarantine.replace
     # A micro-batch comes with a session of its own.
     with small_tasks(warehouse.spark), small_tasks(batch.checked.sparkSession):
         n_duplicates, (n_artists, n_songs, n_linked), staged, _ = concurrently(
             warehouse.spark,
-            lambda: _fold_plays(batch, warehouse.play, source),
+            lambda: _fold_plays(batch, warehouse.play, source, unstored),
             lambda: _fold_dimensions(batch.valid, warehouse, source),
             lambda: warehouse.staging.load(batch.readable, source),
             lambda: set_aside(batch.rejected, source),

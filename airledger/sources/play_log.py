@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from airledger import schemas
 from airledger.functions.payload import encode_payload
 from airledger.operators.ordering import assign_sequence
-from airledger.runtime import spread
+from airledger.runtime import small_tasks, spread
 from airledger.sources.table import MicroBatch, Table
 
 _ORIGIN = {"page_id": "bigint", "pos": "int"}
@@ -18,18 +18,23 @@ def log_table(spark: SparkSession, path: str) -> Table:
     return Table(spark, path, schemas.PLAY_LOG, id_column="seq")
 
 
-def scan_play_log(spark: SparkSession, path: str) -> DataFrame:
-    """Read every record of a log; ``seq`` carries their order."""
+def _records(spark: SparkSession, path: str) -> DataFrame:
     log = log_table(spark, path)
     if not log.folder.exists():
         raise FileNotFoundError(path)
-    return spread(log.read(), "seq")
+    return log.read()
+
+
+def scan_play_log(spark: SparkSession, path: str) -> DataFrame:
+    """Read every record of a log; ``seq`` carries their order."""
+    return spread(_records(spark, path), "seq")
 
 
 def copy_play_log(spark: SparkSession, source_path: str, path: str) -> Table:
     """Start a log as a copy of another, or of a plain Parquet table of ``seq`` and ``payload``."""
     log = log_table(spark, path)
-    log.replace(scan_play_log(spark, source_path))
+    with small_tasks(spark):
+        log.replace(_records(spark, source_path))
     return log
 
 

@@ -3,6 +3,7 @@
 import re
 from pathlib import Path
 from typing import NamedTuple
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from airledger import runtime, schemas
 from airledger.analytics import airings, charts, networks
 from airledger.models import anomalies, embeddings, recommendation
-from airledger.operators import graph, joins, pagerank
+from airledger.operators import graph, joins, pagerank, plays
 from airledger.plans import load, scrape
 from airledger.queries import loading, scraping, streams, upkeep
 from airledger.sources.warehouse import Warehouse
@@ -205,3 +206,11 @@ def test_plays_of_frequent_songs_get_their_texts_without_moving(spark, no_broadc
     assert rows_of(named, "id", "title", "artist_name", "has_song") == expected
     places = rows_of(named.select("id", "task", F.spark_partition_id()))
     assert [number for number, before, after in places if before != after] == [97, 98, 99]
+
+
+def test_tracing_copies_the_log_in_place_and_finds_new_plays_once(spark, awkward_data, writes, monkeypatch):
+    monkeypatch.setattr(plays, "missing_plays", search := Mock(wraps=plays.missing_plays))
+    upkeep.trace_pages_to_plays(spark, awkward_data)
+    assert "/log/" in writes[0].path and "Exchange" not in writes[0].plan
+    assert "/page_account/" in writes[-1].path and "keys=[scantime" not in writes[-1].plan
+    assert search.call_count == 1
