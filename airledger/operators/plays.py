@@ -10,6 +10,7 @@ from airledger.operators.ordering import assign_sequence
 from airledger.schemas import PLAY_KEY
 
 _ROWS_PER_STRETCH = 1_000_000
+_FEW_RECORDS = 50_000
 
 
 def assign_surrogate_ids(rows: DataFrame, last_id: int) -> DataFrame:
@@ -23,10 +24,16 @@ def append_plays(play: DataFrame, records: DataFrame, last_id: int) -> DataFrame
     return play.select("id", *PLAY_KEY).unionByName(added.select("id", *PLAY_KEY))
 
 
-def missing_plays(records: DataFrame, play: DataFrame) -> DataFrame:
-    """One row per key of ``records`` that is not stored, with its lowest ``seq`` and row count."""
+def missing_plays(records: DataFrame, play: DataFrame, n_records: int | None = None) -> DataFrame:
+    """One row per key of ``records`` that is not stored, with its lowest ``seq`` and row count.
+
+    One shuffle of the records serves both grouping and comparing them. If ``n_records`` says that they
+    are few enough to broadcast, the stored plays are merely scanned instead.
+    """
     keys = records.groupBy(*PLAY_KEY).agg(F.min("seq").alias("seq"), F.count("*").alias("n_staged"))
-    return not_stored(keys, play, PLAY_KEY)
+    if n_records is not None and n_records <= _FEW_RECORDS:
+        return not_stored(keys, play, PLAY_KEY)
+    return keys.join(play.select(*PLAY_KEY).distinct(), list(PLAY_KEY), "anti")
 
 
 def in_scan_order(

@@ -111,7 +111,7 @@ def link_songs(records: DataFrame, song: SongTable, artist: DataFrame) -> tuple[
 
 def unstored_plays(batch: Batch, play: Table) -> DataFrame:
     """The plays of a batch that the table lacks, with new ids. Reads the batch's scan dates only."""
-    missing = plays.missing_plays(batch.valid, play.read_partitions(batch.scan_dates))
+    missing = plays.missing_plays(batch.valid, play.read_partitions(batch.scan_dates), batch.n_valid)
     return with_scan_date(plays.assign_surrogate_ids(missing, play.summary().last_id or 0))
 
 

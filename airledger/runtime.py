@@ -210,10 +210,13 @@ def with_columns_once(rows: DataFrame, **columns: Column) -> DataFrame:
 def spread(scan: DataFrame, key: str) -> DataFrame:
     """Give every core a share of a small file scan; leave a scan with more splits than cores alone.
 
-    Even one split per core is not enough to go by, as splits that hold no row group are empty.
+    Even one split per core is not enough to go by, as splits that hold no row group are empty. Splits
+    are counted as in :func:`small_tasks`, so that no more than one small split per core is ever shuffled.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if scan.rdd.getNumPartitions() > cores else scan.repartition(cores, key)
+    with small_tasks(scan.sparkSession):
+        n_splits = scan.rdd.getNumPartitions()
+    return scan if n_splits > cores else scan.repartition(cores, key)
 
 
 def fan_out(rows: DataFrame, *keys: str) -> DataFrame:

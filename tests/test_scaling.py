@@ -214,3 +214,18 @@ def test_tracing_copies_the_log_in_place_and_finds_new_plays_once(spark, awkward
     assert "/log/" in writes[0].path and "Exchange" not in writes[0].plan
     assert "/page_account/" in writes[-1].path and "keys=[scantime" not in writes[-1].plan
     assert search.call_count == 1
+
+
+def test_many_records_are_grouped_and_compared_in_one_shuffle(spark, no_broadcasts):
+    stored = play_of(spark, [("a", 1, minute(0))] * 2 + [("a", None, minute(4))])
+    records = play_of(spark, [("a", 1, minute(0))] + [("a", 2, minute(4))] * 2).withColumnRenamed("id", "seq")
+    many, few = plays.missing_plays(records, stored), plays.missing_plays(records, stored, 3)
+    assert shuffles(many) == [set(schemas.PLAY_KEY)] * 2
+    assert rows_of(many) == rows_of(few) == [(minute(5), "a", 2, minute(4), 1, 2)]
+
+
+def test_a_scan_of_many_small_splits_is_not_shuffled_for_parsing(spark, tmp_path, monkeypatch):
+    monkeypatch.setitem(runtime._SMALL_TASKS, SPLIT_SIZE, "1k")
+    spark.range(5000, numPartitions=2).write.parquet(str(tmp_path / "rows"))
+    scan = spark.read.parquet(str(tmp_path / "rows"))
+    assert runtime.spread(scan, "id") is scan
