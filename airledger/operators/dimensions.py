@@ -31,6 +31,17 @@ def mentioned_songs(song: DataFrame, records: DataFrame) -> DataFrame:
     return lookup(song, records.select("contentid").distinct(), "contentid", "semi")
 
 
+def song_states(song: DataFrame) -> DataFrame:
+    """Each stored content id once, and whether any of its songs is ``unlinked``."""
+    return song.groupBy("contentid").agg(F.bool_or(F.col("artistid").isNull()).alias("unlinked"))
+
+
+def unsettled_mentions(records: DataFrame, song: DataFrame) -> DataFrame:
+    """The records that can change the songs: their content id is unseen or has a song without an artist."""
+    settled = song_states(song).where(~F.col("unlinked")).select("contentid")
+    return lookup(records, settled, "contentid", "anti")
+
+
 def unknown_artists(records: DataFrame, artist: DataFrame) -> DataFrame:
     """The records whose credit is not a stored name."""
     stored = artist.select(F.col("name").alias("trackartist")).distinct()

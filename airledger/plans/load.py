@@ -149,11 +149,12 @@ def _fold_dimensions(
     n_artists, known = concurrently(
         warehouse.spark,
         lambda: insert_artists(records, warehouse.artist, source),
-        lambda: materialize(dimensions.mentioned_songs(song.read(), records)),
+        lambda: materialize(dimensions.mentioned_songs(song.read().drop("title"), records)),
     )
+    records = materialize(dimensions.unsettled_mentions(records, known))
     # Every record's artist is stored by now, so each mentioned song without one gets linked.
     artists = dimensions.mentioned_artists(warehouse.artist.read(), records)
-    credits = dimensions.first_credits(records, artists)
+    credits = materialize(dimensions.first_credits(records, artists))
     added, linked = (
         dimensions.backfill_artist_ids(unlinked, credits)
         for unlinked in (dimensions.new_songs(records, known), dimensions.unlinked_songs(known))

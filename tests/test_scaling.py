@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from airledger import runtime, schemas
 from airledger.analytics import airings, charts, networks
 from airledger.models import anomalies, embeddings, recommendation
-from airledger.operators import graph, joins, pagerank, plays
+from airledger.operators import dimensions, graph, joins, pagerank, plays
+from airledger.operators.records import check_staged
 from airledger.plans import load, scrape
 from airledger.queries import loading, scraping, streams, upkeep
 from airledger.sources.warehouse import Warehouse
@@ -229,3 +230,18 @@ def test_a_scan_of_many_small_splits_is_not_shuffled_for_parsing(spark, tmp_path
     spark.range(5000, numPartitions=2).write.parquet(str(tmp_path / "rows"))
     scan = spark.read.parquet(str(tmp_path / "rows"))
     assert runtime.spread(scan, "id") is scan
+
+
+def test_a_load_looks_up_credits_only_for_new_and_unlinked_songs(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(dimensions, "first_credits", credits := Mock(wraps=dimensions.first_credits))
+    warehouse = Warehouse(spark, str(tmp_path)).copy_in(
+        artist=runtime.small_frame(spark, [(1, "Old")], schemas.ARTIST),
+        song=runtime.small_frame(spark, [(1, "A", 1), (2, "B", 1), (2, "C", None)], schemas.SONG),
+    )
+    # The records are made up for the test.
+    scan = "Monday, 04-Dec-17 13:10:00 UTC", "a", "Monday, Dec 4", "1:05 PM"
+    staged = runtime.small_frame(spark, [(n, *scan, "D", "New", str(n)) for n in (1, 2, 3)], schemas.STAGING)
+    counts = load.load_batch(load.prepare_batch(check_staged(staged)), warehouse)
+    assert (counts.artists, counts.songs, counts.linked) == (1, 1, 2)
+    assert rows_of(warehouse.song.read()) == [(1, "A", 1), (2, "B", 1), (2, "C", 2), (3, "D", 2)]
+    assert rows_of(credits.call_args.args[0], "contentid") == [(2,), (3,)]
