@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 
 from airledger.operators.joins import hot_keys, not_stored, salted_lookup
 from airledger.operators.ordering import assign_sequence
-from airledger.schemas import PLAY_KEY
+from airledger.runtime import materialize, measured
+from airledger.schemas import PLAY_KEY, SCAN_KEY
 
 _ROWS_PER_STRETCH = 1_000_000
 _FEW_RECORDS = 50_000
+_FEW_PLAYS = 50_000
+_MAX_SUSPECT_SCANS = 2_000_000
 
 
 def assign_surrogate_ids(rows: DataFrame, last_id: int) -> DataFrame:
@@ -63,6 +66,32 @@ def dedup_plays(play: DataFrame, keys: Sequence[str] = PLAY_KEY, carried: Sequen
     return play.groupBy(*keys).agg(F.min("id").alias("id"), *others).select("id", *PLAY_KEY, *carried)
 
 
+def dedup_stored_plays(play: DataFrame, n_rows: int) -> DataFrame:
+    """:func:`dedup_plays` for plays that lie together by scan date, and are to stay so.
+
+    A scan has no repeat if its plays all have different two-byte digests. Its rows stay where they are, and
+    only the other scans are shuffled and compared in full. A small table is shuffled whole, as is one with
+    too many suspect scans to broadcast their hashes.
+    """
+
+    def shuffled(rows: DataFrame, n_shuffled: int) -> DataFrame:
+        return in_scan_order(rows, n_shuffled, dedup_plays, hot=bool(hot_keys(rows, PLAY_KEY)))
+
+    if n_rows <= _FEW_PLAYS:
+        return shuffled(play, n_rows)
+    scan, digest = F.xxhash64(*SCAN_KEY), F.shiftright(F.xxhash64(*PLAY_KEY), 48).cast("smallint")
+    scans = play.groupBy(scan.alias("scan")).agg(
+        F.count("*").alias("n_plays"), F.size(F.collect_set(digest)).alias("n_digests")
+    )
+    totals = {"n_scans": F.count("*"), "n_plays": F.zeroifnull(F.sum("n_plays"))}
+    suspects, found = measured(materialize, scans.where("n_digests < n_plays"), **totals)
+    if found["n_scans"] > _MAX_SUSPECT_SCANS:
+        return shuffled(play, n_rows)
+    hashes = F.broadcast(suspects.select("scan"))
+    clean, doubtful = (play.join(hashes, scan == F.col("scan"), how) for how in ("anti", "semi"))
+    return clean.select("id", *PLAY_KEY).unionByName(shuffled(materialize(doubtful), found["n_plays"]))
+
+
 def duplicate_plays(play: DataFrame) -> DataFrame:
     """The rows that :func:`dedup_plays` drops, each with the ``kept_id`` that stands for it."""
     repeated = first_play_ids(play).where(F.col("n_copies") > 1)

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from airledger import schemas
 from airledger.functions.fields import DEFAULT_YEAR, Year
 from airledger.operators import dimensions, plays
-from airledger.operators.joins import hot_keys
 from airledger.operators.records import check_log, rejected_records, typed_records, valid_records
 from airledger.runtime import concurrently, materialize, measured, partition_values, small_frame, small_tasks
 from airledger.sources.play_log import scan_play_log
@@ -126,9 +125,7 @@ def merge_plays(batch: Batch, warehouse: Warehouse) -> DataFrame:
 
 def _first_plays(play: Table) -> DataFrame:
     """The first stored row of each key, gathered by scan date."""
-    rows = play.read().drop("scan_date")
-    hot = bool(hot_keys(rows, schemas.PLAY_KEY))
-    return with_scan_date(plays.in_scan_order(rows, play.summary().n_rows, plays.dedup_plays, hot=hot))
+    return with_scan_date(plays.dedup_stored_plays(play.read().drop("scan_date"), play.summary().n_rows))
 
 
 def remove_duplicate_plays(play: Table) -> int:

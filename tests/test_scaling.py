@@ -245,3 +245,17 @@ def test_a_load_looks_up_credits_only_for_new_and_unlinked_songs(spark, tmp_path
     assert (counts.artists, counts.songs, counts.linked) == (1, 1, 2)
     assert rows_of(warehouse.song.read()) == [(1, "A", 1), (2, "B", 1), (2, "C", 2), (3, "D", 2)]
     assert rows_of(credits.call_args.args[0], "contentid") == [(2,), (3,)]
+
+
+@pytest.mark.parametrize(("max_suspects", "n_shuffled"), [(2, 22), (1, 102)])
+def test_only_scans_under_suspicion_are_shuffled(spark, tmp_path, monkeypatch, max_suspects, n_shuffled):
+    monkeypatch.setattr(plays, "_FEW_PLAYS", 0)
+    monkeypatch.setattr(plays, "_MAX_SUSPECT_SCANS", max_suspects)
+    monkeypatch.setattr(plays, "in_scan_order", shuffle := Mock(wraps=plays.in_scan_order))
+    firsts = [(n, minute(n // 10 * 500), "a", n % 10 or None, minute(n) if n else None) for n in range(100)]
+    repeats = [(100, *firsts[0][1:]), (101, *firsts[57][1:])]
+    rows = runtime.small_frame(spark, repeats + firsts, schemas.PLAY)
+    table = Warehouse(spark, str(tmp_path)).copy_in(play=rows).play
+    assert load.remove_duplicate_plays(table) == 2
+    assert rows_of(table.read().drop("scan_date")) == firsts
+    assert shuffle.call_args.args[0].count() == n_shuffled
