@@ -259,3 +259,11 @@ def test_only_scans_under_suspicion_are_shuffled(spark, tmp_path, monkeypatch, m
     assert load.remove_duplicate_plays(table) == 2
     assert rows_of(table.read().drop("scan_date")) == firsts
     assert shuffle.call_args.args[0].count() == n_shuffled
+
+
+def test_archiving_joins_the_payloads_once(spark, awkward_data, writes, no_broadcasts):
+    upkeep.archive_loaded_log(spark, awkward_data)
+    assert len([write for write in writes if "Join" in write.plan and "payload#" in write.plan]) == 1
+    archive, log = writes[-2:]
+    assert "/log_archive/" in archive.path and "Exchange" not in archive.plan
+    assert "/log/" in log.path and "Exchange" not in log.plan
