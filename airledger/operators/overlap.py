@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airledger.functions.hashing import fingerprint
-from airledger.operators.joins import join_in_blocks, lookup
+from airledger.operators.joins import hot_keys, join_in_blocks, lookup
+from airledger.operators.ordering import assign_sequence
 from airledger.runtime import materialize, scratch_table
 
 # Items with at most this many owners are cheaper to pair up than to look up afterwards.
@@ -25,6 +26,9 @@ _SMALL_CROWD = 8
 # The part of the required overlap that a set may skip; the rest is what weeds out weak pairs.
 _SKIPPED_SHARE = 0.75
 _NEVER = 2**62
+# Items with at most this many owners carry them along as a list.
+_LISTED_CROWD = 256
+_AS_PARTNER = {"owner": "partner"} | {name: f"partner_{name}" for name in ("number", "size", "skips")}
 
 
 def overlapping_pairs(
@@ -34,38 +38,48 @@ def overlapping_pairs(
 ) -> DataFrame:
     """Pairs of owners that share at least ``least_shared(smaller size, larger size)`` items.
 
-    ``members`` holds distinct ``(owner, item)`` rows and is read three times, so checkpoint it.
+    ``members`` holds distinct ``(owner, item)`` rows and is read several times, so checkpoint it.
     ``least_shared`` must be positive and must not fall as either size grows. ``smallest_partner`` may
     tell the least size that can qualify with a set. Returns ``owner_a`` below ``owner_b``,
     ``n_shared`` and the two sizes ``n_a`` and ``n_b``.
     """
-    shared = materialize(_weighted_shared_items(members))
+    sizes = members.groupBy("owner").agg(F.count("*").alias("size"))
+    owners = scratch_table(assign_sequence(sizes, ["size", "owner"], "number"))
+    shared = materialize(lookup(_weighted_shared_items(members), owners, "owner"))
     size = F.col("size")
-    as_smaller, as_larger = (
-        lookup(shared, scratch_table(_skip_plan(shared, least_shared(other, size))), "owner", "left").fillna(
-            {"skip_from": _NEVER, "n_skipped": 0}
-        )
+    smaller_plan, larger_plan = (
+        scratch_table(_skip_plan(shared, least_shared(other, size)))
         for other in (size, smallest_partner(size))
     )
+
+    def with_skips(rows: DataFrame, plan: DataFrame) -> DataFrame:
+        planned = lookup(rows, plan, "owner", "left").fillna({"skip_from": _NEVER, "n_skipped": 0})
+        return planned.withColumn("skips", F.struct("skip_from", "n_skipped", "number"))
+
     skipped = F.col("crowd") >= F.col("skip_from")
-    skips = F.struct("skip_from", "n_skipped", "owner")
-    own = as_smaller.where(~skipped).select("item", "weight", "owner", "size", skips.alias("skips"))
-    theirs = as_larger.where(~skipped).select(
-        "item", F.col("owner").alias("partner"), size.alias("partner_size"), skips.alias("partner_skips")
-    )
+    as_smaller, as_larger = with_skips(shared, smaller_plan), with_skips(shared, larger_plan)
+    own = as_smaller.where(~skipped).select("item", "weight", "number", "size", "skips")
+    theirs = as_larger.where(~skipped).select("item", "number", "size", "skips")
 
     # The shared items that a pair has not met through were all skipped by the one that skips earlier.
-    needed = least_shared(size, F.col("partner_size"))
+    needed, skips = least_shared(size, F.col("partner_size")), F.least("skips", "partner_skips")
+    # Most pairs meet by chance, so they are shuffled as numbers and only the promising ones get their names.
+    promising = (
+        join_in_blocks(own, theirs.withColumnsRenamed(_AS_PARTNER), ["item"])
+        .where((F.col("number") < F.col("partner_number")) & (size >= needed))
+        .groupBy("number", "partner_number", (needed - skips["n_skipped"]).alias("enough"))
+        .agg(F.sum("weight").alias("weight"))
+        .where(F.col("weight") >= F.col("enough"))
+    )
+    smaller, larger = (with_skips(owners, plan).select(*_AS_PARTNER) for plan in (smaller_plan, larger_plan))
     pair = ["owner", "partner", "size", "partner_size"]
     candidates = materialize(
-        join_in_blocks(own, theirs, ["item"])
-        .where((F.struct("size", "owner") < F.struct("partner_size", "partner")) & (size >= needed))
-        .groupBy(*pair, F.least("skips", "partner_skips").alias("skips"))
-        .agg(F.sum("weight").alias("weight"))
-        .where(F.col("weight") + F.col("skips.n_skipped") >= needed)
+        lookup(lookup(promising, smaller, "number"), larger.withColumnsRenamed(_AS_PARTNER), "partner_number")
+        .select(*pair, "number", "weight", skips.alias("skips"))
     )
-    skipper = F.col("skips.owner")
-    other = F.when(skipper == F.col("owner"), F.col("partner")).otherwise(F.col("owner"))
+    owner_skips = F.col("skips.number") == F.col("number")
+    skipper = F.when(owner_skips, F.col("owner")).otherwise(F.col("partner"))
+    other = F.when(owner_skips, F.col("partner")).otherwise(F.col("owner"))
     open_pairs = candidates.where("skips.n_skipped > 0").select(
         *pair, skipper.alias("skipper"), other.alias("other"), "skips.skip_from"
     )
@@ -93,7 +107,32 @@ def overlapping_pairs(
 
 
 def _weighted_shared_items(members: DataFrame) -> DataFrame:
-    """Memberships in items with several owners, one item standing for all with the same owners."""
+    """Memberships in items with several owners, one item standing for all with the same owners.
+
+    One shuffle by item drops the unshared items and lists the owners of the others. Hot items stay out of
+    it, and no list is made for a large crowd.
+    """
+    is_hot, is_large = F.xxhash64("item").isin(hot_keys(members, ["item"])), F.col("crowd") > _LISTED_CROWD
+    lists = materialize(
+        members.where(~is_hot)
+        .withColumn("crowd", F.count("*").over(Window.partitionBy("item")))
+        .where(F.col("crowd") > 1)
+        .groupBy("item", "crowd", F.when(is_large, F.col("owner")).alias("unlisted"))
+        .agg(F.sort_array(F.collect_list("owner")).alias("owners"))
+    )
+    in_small_crowds = (
+        lists.where(~is_large)
+        .groupBy("owners")
+        .agg(F.min("item").alias("item"), F.count("*").alias("weight"))
+        .select(F.explode("owners").alias("owner"), "item", F.size("owners").alias("crowd"), "weight")
+    )
+    unlisted = lists.where(is_large).selectExpr("unlisted AS owner", "item")
+    others = unlisted.unionByName(members.where(is_hot).select("owner", "item"))
+    return in_small_crowds.unionByName(_weighted_by_fingerprint(others))
+
+
+def _weighted_by_fingerprint(members: DataFrame) -> DataFrame:
+    """:func:`_weighted_shared_items` in fixed space per item, at the price of a second shuffle."""
     representatives = scratch_table(
         members.groupBy("item")
         .agg(fingerprint("owner").alias("owners"))
@@ -102,8 +141,7 @@ def _weighted_shared_items(members: DataFrame) -> DataFrame:
         .agg(F.min("item").alias("item"), F.count("*").alias("weight"))
         .select("item", F.col("owners.size").alias("crowd"), "weight")
     )
-    sizes = members.groupBy("owner").agg(F.count("*").alias("size"))
-    return lookup(lookup(members, representatives, "item"), sizes, "owner")
+    return lookup(members, representatives, "item")
 
 
 def _skip_plan(shared: DataFrame, needed: Column) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from airledger import runtime, schemas
 from airledger.analytics import airings, charts, networks
 from airledger.models import anomalies, embeddings, recommendation
-from airledger.operators import dimensions, graph, joins, pagerank, plays
+from airledger.operators import dimensions, graph, joins, overlap, pagerank, plays
 from airledger.operators.records import check_staged
 from airledger.plans import load, scrape
 from airledger.queries import loading, scraping, streams, upkeep
@@ -267,3 +267,21 @@ def test_archiving_joins_the_payloads_once(spark, awkward_data, writes, no_broad
     archive, log = writes[-2:]
     assert "/log_archive/" in archive.path and "Exchange" not in archive.plan
     assert "/log/" in log.path and "Exchange" not in log.plan
+
+
+@pytest.mark.parametrize("listed_crowd", [2, 256])
+def test_overlaps_are_exact_for_any_crowd_and_pairs_are_shuffled_as_numbers(
+    spark, writes, monkeypatch, listed_crowd
+):
+    monkeypatch.setattr(overlap, "_LISTED_CROWD", listed_crowd)
+    sets = {
+        f"s{n:03}": {0, 100 + n // 12, 200 + n // 3, 400 + n // 2, 600 + n // 2, 900 + n} for n in range(300)
+    }
+    members = [(owner, item) for owner, items in sets.items() for item in items]
+    members = runtime.small_frame(spark, members, "owner STRING, item INT")
+    pairs = overlap.overlapping_pairs(members, lambda smaller, larger: F.lit(3))
+    shared = [(a, b, len(sets[a] & sets[b])) for a in sets for b in sets if a < b]
+    assert rows_of(pairs, "owner_a", "owner_b", "n_shared") == [pair for pair in shared if pair[2] >= 3]
+    exchanges = [line for write in writes for line in write.plan.splitlines() if "Exchange hash" in line]
+    assert any("partner_number#" in line for line in exchanges)
+    assert not any("partner#" in line for line in exchanges)
